@@ -3,68 +3,34 @@
 Each definition has a `slot`, counted from 0. Slots are grouped into blocks of 64, and within a
 `block` a set of phenotypes is one integer. A row per person and block therefore stands for 64
 rows per person and phenotype, which keeps the person-by-phenotype grid out of the shuffles.
+
+Sets are written as SQL: `a & b` is the intersection, `a | b` the union, `a & ~b` the difference.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 64
-_BLOCK_BITS = 6
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def empty_set() -> Column:
-    """The set without any phenotype."""
-    return F.lit(0).cast("bigint")
-
-
-def block_of(slot: Column | str = "slot") -> Column:
-    """The block that holds the slot."""
-    return F.shiftright(slot, _BLOCK_BITS)
-
-
-def singleton(slot: Column | str = "slot") -> Column:
-    """The set holding only this slot, within its block."""
-    position = _column(slot).bitwiseAND(BLOCK_SIZE - 1)
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-
-
-def contains(phenotypes: Column | str, slot: Column | str = "slot") -> Column:
-    """Whether the slot is in the set, which must belong to the slot's block."""
-    return F.getbit(phenotypes, _column(slot).bitwiseAND(BLOCK_SIZE - 1)) == 1
-
-
-def intersect(left: Column | str, right: Column | str) -> Column:
-    """The phenotypes in both sets."""
-    return _column(left).bitwiseAND(_column(right))
-
 
-def union(left: Column | str, right: Column | str) -> Column:
-    """The phenotypes in either set."""
-    return _column(left).bitwiseOR(_column(right))
+BLOCK_OF_SLOT = f"int(slot DIV {BLOCK_SIZE})"
+SET_OF_SLOT = f"shiftleft(1L, slot % {BLOCK_SIZE})"
 
 
-def minus(left: Column | str, right: Column | str) -> Column:
-    """The phenotypes of the left set that are not in the right one."""
-    return _column(left).bitwiseAND(F.bitwise_not(right))
+def contains(phenotypes: str) -> Column:
+    """Whether the row's `slot` is in the set, which must belong to the slot's block."""
+    return F.expr(f"getbit({phenotypes}, slot & {BLOCK_SIZE - 1}) = 1")
 
 
-def union_agg(phenotypes: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: the union of the sets, of only the rows that meet `where` if it is given."""
-    if where is None:
-        return F.bit_or(phenotypes)
-    return F.bit_or(F.when(where, _column(phenotypes)).otherwise(empty_set()))
+def union_where(phenotypes: str, condition: str) -> str:
+    """Aggregate: the union of the sets of the rows that meet the condition; empty if none does."""
+    return f"bit_or(if({condition}, {phenotypes}, 0L))"
 
 
-def unpack(rows: DataFrame, phenotypes: Column | str) -> DataFrame:
+def unpack(rows: DataFrame, phenotypes: str) -> DataFrame:
     """Repeat each row for every member of its set, named in a new `slot` column. No shuffle."""
-    positions = F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1)))
     return (
-        rows.where(_column(phenotypes) != 0)
-        .withColumn("slot", positions)
-        .where(contains(phenotypes))
-        .withColumn("slot", F.col("block") * BLOCK_SIZE + F.col("slot"))
+        rows.where(f"({phenotypes}) != 0")
+        .selectExpr("*", f"explode(sequence(0, {BLOCK_SIZE - 1})) AS bit")
+        .where(f"getbit({phenotypes}, bit) = 1")
+        .selectExpr("* EXCEPT (bit)", f"block * {BLOCK_SIZE} + bit AS slot")
     )

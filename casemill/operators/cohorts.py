@@ -3,52 +3,70 @@
 Each cohort is held per person, as the set of phenotypes for which the person is in it.
 """
 
-from pyspark.sql import Column
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import contains, empty_set, intersect, minus, union
-from casemill.operators.evidence import EVIDENCE
+from casemill.functions.bitsets import contains
 
 CASE = 1
 CONTROL = 0
 
+LABELLED = "cases | controls"
+
 
-def cohort_sets(evidence: Column) -> dict[str, Column]:
-    """Every cohort on the way to the labels. `evidence` is null for a person without matches.
+def cohort_sets(evidence: str = "evidence", ignoring: Collection[str] = ()) -> dict[str, str]:
+    """Every cohort on the way to the labels, as SQL over a row of one person and block.
 
-    The row must also have the sets `eligible` (all phenotypes), `needs_condition` and
-    `needs_procedure` (those whose universe has seeds in that domain).
+    The row needs the column named by `evidence`, which is null without matches, and the sets
+    `eligible` (all phenotypes), `needs_condition` and `needs_procedure` (those whose universe has
+    seeds in that domain). Requirements or evidence named in `ignoring` count as empty.
     """
-    nothing = empty_set()
-    has = {name: F.coalesce(evidence[name], nothing) for name in EVIDENCE}
+
+    def needs(requirement: str) -> str:
+        return "0L" if requirement in ignoring else requirement
+
+    def has(name: str) -> str:
+        return "0L" if name in ignoring else f"coalesce({evidence}.{name}, 0L)"
 
     # A universe with conditions and procedures needs one of each.
-    with_condition = minus("eligible", minus("needs_condition", has["universe_condition"]))
-    with_procedure = minus(with_condition, minus("needs_procedure", has["universe_procedure"]))
-    universe = minus(with_procedure, has["universe_excl"])
+    lacks_condition = f"({needs('needs_condition')} & ~{has('universe_condition')})"
+    lacks_procedure = f"({needs('needs_procedure')} & ~{has('universe_procedure')})"
+    with_condition = f"eligible & ~{lacks_condition}"
+    with_procedure = f"{with_condition} & ~{lacks_procedure}"
+    universe = f"{with_procedure} & ~{has('universe_excl')}"
 
     # Anyone with a case event is out as a control, even if they then fail as a case.
-    case_candidates = intersect(universe, has["case"])
-    control_candidates = minus(universe, has["case"])
-    age_ok = intersect(case_candidates, minus(has["case_in_time"], has["case_too_early"]))
+    case_candidates = f"{universe} & {has('case_event')}"
+    control_candidates = f"{universe} & ~{has('case_event')}"
+    age_ok = f"{case_candidates} & {has('case_in_time')} & ~{has('case_too_early')}"
     return {
         "with_condition": with_condition,
         "with_procedure": with_procedure,
         "universe": universe,
         "case_candidates": case_candidates,
         "age_ok": age_ok,
-        "cases": minus(age_ok, has["case_excl"]),
+        "cases": f"{age_ok} & ~{has('case_excl')}",
         "control_candidates": control_candidates,
-        "controls": minus(control_candidates, has["ctrl_excl"]),
+        "controls": f"{control_candidates} & ~{has('ctrl_excl')}",
     }
 
 
-def labelled() -> Column:
-    """The phenotypes for which the person is a case or a control."""
-    return union("cases", "controls")
+def with_cohorts(rows: DataFrame) -> DataFrame:
+    """Add a column for each of the `cohort_sets`."""
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in cohort_sets().items()))
+
+
+def per_person(cohorts: DataFrame, *attributes: str) -> DataFrame:
+    """One row per person, where `cases` and `controls` are arrays with one set per block."""
+    blocks = F.sort_array(F.collect_list(F.struct("block", "cases", "controls")))
+    return cohorts.groupBy("person_id", *attributes).agg(
+        blocks["cases"].alias("cases"), blocks["controls"].alias("controls")
+    )
 
 
-def status(cases: Column | str = "cases", controls: Column | str = "controls") -> Column:
+def status(cases: str = "cases", controls: str = "controls") -> Column:
     """For an unpacked row: 1 for a case, 0 for a control, otherwise null."""
     return F.when(contains(cases), CASE).when(contains(controls), CONTROL)
 

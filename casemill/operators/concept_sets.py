@@ -1,45 +1,46 @@
 """From the lists of a definition to the concepts that its criteria match.
 
-A criterion is one role of one definition in one domain. `key` names the column that identifies
-the definition.
+A criterion is one role of one definition in one domain. `keys` names the columns of the
+definition that are carried along, at least one of which identifies it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.reshaping import stack
 from casemill.functions.text import strip
 from casemill.operators.events import CONCEPT_KEY
 from casemill.schemas import LIST_FIELDS
 
 
-def _items(definitions: DataFrame, key: str, holds_codes: bool, name: str) -> DataFrame:
+def _items(definitions: DataFrame, keys: tuple[str, ...], holds_codes: bool) -> DataFrame:
     lists = [
-        f"'{field.name}', '{field.role}', '{field.domain.name}', {field.name}"
+        (f"'{field.name}'", f"'{field.role}'", f"'{field.domain.name}'", field.name)
         for field in LIST_FIELDS.values()
         if field.holds_codes == holds_codes
     ]
-    stacked = definitions.selectExpr(
-        key, f"stack({len(lists)}, {', '.join(lists)}) AS (field_name, role, domain_id, items)"
+    stacked = stack(lists, "field_name", "role", "domain_id", "items")
+    item = "icd_code" if holds_codes else "concept_id"
+    return definitions.selectExpr(*keys, stacked).selectExpr(
+        "* EXCEPT (items)", f"explode(items) AS {item}"
     )
-    return stacked.withColumn(name, F.explode("items")).drop("items")
 
 
-def listed_ids(definitions: DataFrame, key: str = "phenotype_id") -> DataFrame:
+def listed_ids(definitions: DataFrame, *keys: str) -> DataFrame:
     """One row per listed `concept_id`, with its `field_name`, `role` and `domain_id`."""
-    items = _items(definitions, key, holds_codes=False, name="concept_id")
-    return items.where(F.col("concept_id").isNotNull())
+    return _items(definitions, keys, holds_codes=False).where("concept_id IS NOT NULL")
 
 
-def listed_codes(definitions: DataFrame, key: str = "phenotype_id") -> DataFrame:
+def listed_codes(definitions: DataFrame, *keys: str) -> DataFrame:
     """One row per non-blank `icd_code`, stripped, with its `field_name`, `role` and `domain_id`."""
-    items = _items(definitions, key, holds_codes=True, name="icd_code")
-    return items.withColumn("icd_code", strip(F.col("icd_code"))).where(F.col("icd_code") != "")
+    items = _items(definitions, keys, holds_codes=True)
+    return items.withColumn("icd_code", strip(F.col("icd_code"))).where("icd_code != ''")
 
 
 def code_targets(crosswalk: DataFrame) -> DataFrame:
     """The distinct pairs of `icd_code` and `concept_id`, whichever vocabulary has the code."""
-    pairs = crosswalk.select("icd_code", F.col("omop_concept_id").alias("concept_id"))
-    return pairs.where(F.col("icd_code").isNotNull()).distinct()
+    pairs = crosswalk.selectExpr("icd_code", "omop_concept_id AS concept_id")
+    return pairs.where("icd_code IS NOT NULL").distinct()
 
 
 def resolve_codes(codes: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -47,17 +48,17 @@ def resolve_codes(codes: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return codes.join(code_targets(crosswalk), "icd_code")
 
 
-def concept_seeds(
-    definitions: DataFrame, crosswalk: DataFrame, key: str = "phenotype_id"
-) -> DataFrame:
+def concept_seeds(definitions: DataFrame, crosswalk: DataFrame, *keys: str) -> DataFrame:
     """Each criterion's distinct concepts: the listed ones and those that its codes map to."""
-    criterion = [key, "role", *CONCEPT_KEY]
-    listed = listed_ids(definitions, key).select(*criterion, F.lit(True).alias("listed"))
-    mapped = resolve_codes(listed_codes(definitions, key), crosswalk)
+    mapped = resolve_codes(listed_codes(definitions, *keys), crosswalk)
     return (
-        listed.unionByName(mapped.select(*criterion, F.lit(False).alias("listed")))
-        .groupBy(*criterion)
-        .agg(F.bool_or("listed").alias("is_listed"), F.bool_or(~F.col("listed")).alias("is_from_icd"))
+        listed_ids(definitions, *keys)
+        .unionByName(mapped, allowMissingColumns=True)
+        .groupBy(*keys, "role", *CONCEPT_KEY)
+        .agg(
+            F.expr("bool_or(icd_code IS NULL) AS is_listed"),
+            F.expr("bool_or(icd_code IS NOT NULL) AS is_from_icd"),
+        )
     )
 
 
@@ -67,10 +68,16 @@ def with_descendants(seeds: DataFrame, hierarchy: DataFrame) -> DataFrame:
     The hierarchy is looked up once and not followed further. `is_seed` marks the original rows;
     a concept reached in several ways is repeated.
     """
-    pairs = hierarchy.withColumnRenamed("ancestor_concept_id", "concept_id")
-    below = seeds.join(pairs, CONCEPT_KEY).withColumn("concept_id", F.col("descendant_concept_id"))
-    return seeds.withColumn("is_seed", F.lit(True)).unionByName(
-        below.select(*seeds.columns, F.lit(False).alias("is_seed"))
+    # One copy of a seed stays as it is and the other is looked up, so the seeds are read once.
+    copies = seeds.selectExpr("*", "explode(array(NULL, concept_id)) AS ancestor_concept_id")
+    return (
+        copies.join(hierarchy, ["domain_id", "ancestor_concept_id"], "left")
+        .where("ancestor_concept_id IS NULL OR descendant_concept_id IS NOT NULL")
+        .selectExpr(
+            *(name for name in seeds.columns if name != "concept_id"),
+            "coalesce(descendant_concept_id, concept_id) AS concept_id",
+            "ancestor_concept_id IS NULL AS is_seed",
+        )
     )
 
 
@@ -80,7 +87,7 @@ def concept_sets(seeds: DataFrame, hierarchy: DataFrame, *keys: str) -> DataFram
     return reached.groupBy(*keys, *CONCEPT_KEY).agg(F.bool_or("is_seed").alias("is_seed"))
 
 
-def rollup_sets(standard: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Every standard concept as the `ancestor_id` of itself and of each of its descendants."""
-    seeds = standard.withColumn("ancestor_id", F.col("concept_id"))
+def rollup_sets(concepts: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Each of the `concepts` as the `ancestor_id` of itself and of each of its descendants."""
+    seeds = concepts.withColumn("ancestor_id", F.col("concept_id"))
     return concept_sets(seeds, hierarchy, "ancestor_id").drop("is_seed")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import contains, unpack
+from casemill.functions.bitsets import BLOCK_SIZE, contains, unpack
 from casemill.functions.masking import mask_small
+from casemill.functions.reshaping import stack
+from casemill.operators.events import CONCEPT_KEY
 from casemill.operators.panel import Panel
 
 REPORT_COLUMNS = ["phenotype_id", "ancestry", "ncases", "ncontrols"]
@@ -24,6 +26,30 @@ def status_counts(cohorts: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def concept_counts(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`n_cases_with` and `n_controls_with` per slot and concept.
+
+    `pairs` holds each person's distinct concepts. Unpacking them would give a row per person,
+    concept and phenotype, so the bits are added up in place and only the sums are unpacked.
+    """
+    sides = stack([("true", "cases"), ("false", "controls")], "is_case", "members")
+    sums = ", ".join(f"sum(getbit(members, {bit}))" for bit in range(BLOCK_SIZE))
+    return (
+        pairs.join(labels, "person_id")
+        .selectExpr(*CONCEPT_KEY, "block", sides)
+        .groupBy(*CONCEPT_KEY, "block", "is_case")
+        .agg(F.expr(f"array({sums}) AS sums"))
+        .groupBy(*CONCEPT_KEY, "block")
+        .agg(
+            F.expr("first(sums) FILTER (WHERE is_case) AS n_cases_with"),
+            F.expr("first(sums) FILTER (WHERE NOT is_case) AS n_controls_with"),
+        )
+        .selectExpr("*", "posexplode(arrays_zip(n_cases_with, n_controls_with)) AS (bit, counts)")
+        .selectExpr(f"block * {BLOCK_SIZE} + bit AS slot", *CONCEPT_KEY, "counts.*")
+        .where("n_cases_with + n_controls_with > 0")
+    )
+
+
 def masked(counts: DataFrame) -> DataFrame:
     """The groups with any case or control, their true counts replaced by masked text."""
     return (
@@ -35,6 +61,6 @@ def masked(counts: DataFrame) -> DataFrame:
     )
 
 
-def counts_report(panel: Panel, cohorts: DataFrame, *fields: str) -> DataFrame:
+def counts_report(cohorts: DataFrame, panel: Panel, *fields: str) -> DataFrame:
     """Masked counts per phenotype and ancestry, with `definition_no` and any further `fields`."""
     return panel.named(masked(status_counts(cohorts, "ancestry")), "definition_no", *fields)

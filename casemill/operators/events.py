@@ -42,7 +42,7 @@ def raw_events(source: Source, *domains: Domain) -> DataFrame:
 
 def dated(events: DataFrame) -> DataFrame:
     """The events with a person and a date. No other event counts for any criterion."""
-    return events.where(F.col("person_id").isNotNull() & F.col("event_date").isNotNull())
+    return events.where("person_id IS NOT NULL AND event_date IS NOT NULL")
 
 
 def event_days(events: DataFrame) -> DataFrame:
@@ -52,12 +52,9 @@ def event_days(events: DataFrame) -> DataFrame:
 
 
 def first_events(events: DataFrame) -> DataFrame:
-    """Each person's earliest `event_date` per concept.
-
-    This is all that labelling needs. It also leaves a person with at most one row per concept,
-    so later joins by person are not skewed however many records one person has.
-    """
-    return events.groupBy("person_id", *CONCEPT_KEY).agg(F.min("event_date").alias("event_date"))
+    """The earliest of the events that differ only in `event_date`: all that labelling needs."""
+    keys = [name for name in events.columns if name != "event_date"]
+    return events.groupBy(*keys).agg(F.min("event_date").alias("event_date"))
 
 
 def person_concepts(events: DataFrame, people: DataFrame | None = None) -> DataFrame:

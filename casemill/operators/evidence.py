@@ -1,7 +1,7 @@
 """Which criteria a person's events match, for all phenotypes in one pass.
 
 The concept sets are turned inside out: for each concept, the index holds per role the set of
-phenotypes that list it. A person's evidence is then the union of those sets over their concepts.
+phenotypes that list it. A person's evidence is then the union of those sets over their events.
 """
 
 from dataclasses import dataclass
@@ -9,24 +9,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions import bitsets
+from casemill.functions.bitsets import BLOCK_OF_SLOT, SET_OF_SLOT, union_where
 from casemill.functions.dates import age_at
 from casemill.operators.events import CONCEPT_KEY
-from casemill.operators.extracts import in_domain
 from casemill.schemas import CONDITION, PROCEDURE, ROLES
 
+# The index column of each role.
+ROLE_SETS = {role: f"as_{role}" for role in ROLES}
+
 # The bounds on onset age where a definition gives none. An onset before birth never qualifies.
-DEFAULT_MIN_AGE = 0.0
-DEFAULT_MAX_AGE = float("inf")
+_INFINITY = "double('inf')"
+_DEFAULT_MIN_AGE = "0D"
+_DEFAULT_MAX_AGE = _INFINITY
 
 # The first case event lies within the age bounds exactly if no case event is too early and some
-# case event is in time. Unlike a first date per phenotype, these two are sets, so evidence of any
-# two batches of events combines by union.
+# case event is in time. Unlike a first date per phenotype, these two are sets, so the evidence of
+# any two batches of events combines by union.
 EVIDENCE = (
     "universe_condition",
     "universe_procedure",
     "universe_excl",
-    "case",
+    "case_event",
     "case_too_early",
     "case_in_time",
     "case_excl",
@@ -34,72 +37,71 @@ EVIDENCE = (
 )
 
 
-def with_age_bounds(seeds: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Add the `min_age` and `max_age` that apply to each seed. Nobody meets a NaN bound."""
-    bounds = definitions.select("slot", "case_min_age", "case_max_age")
+def with_age_bounds(seeds: DataFrame) -> DataFrame:
+    """Turn a definition's ages into the bounds of its case seeds. Nobody meets a NaN bound."""
 
-    def bound(field: str, default: float, unreachable: float) -> Column:
-        given = F.when(F.col("role") == "case", F.nanvl(field, F.lit(unreachable)))
-        return F.coalesce(given, F.lit(default))
+    def bound(field: str, default: str, unreachable: str) -> str:
+        return f"coalesce(if(role = 'case', nanvl({field}, {unreachable}), NULL), {default})"
 
-    return seeds.join(bounds, "slot").select(
+    return seeds.selectExpr(
         "slot",
         "role",
         *CONCEPT_KEY,
-        bound("case_min_age", DEFAULT_MIN_AGE, float("inf")).alias("min_age"),
-        bound("case_max_age", DEFAULT_MAX_AGE, float("-inf")).alias("max_age"),
+        f"{bound('case_min_age', _DEFAULT_MIN_AGE, _INFINITY)} AS min_age",
+        f"{bound('case_max_age', _DEFAULT_MAX_AGE, '-' + _INFINITY)} AS max_age",
     )
 
 
 def concept_index(members: DataFrame, *apart: str) -> DataFrame:
-    """Per concept and block, a column for each role with the phenotypes that match it so.
+    """Per concept and block, the `ROLE_SETS`: the phenotypes that have the concept in that role.
 
-    `members` has a row per slot, role and concept. Rows that differ in the `apart` columns are
-    kept apart.
+    `as_case_seed` holds those whose case criterion names the concept itself. `members` has a row
+    per slot, role and concept; rows that differ in the `apart` columns are kept apart.
     """
-    phenotypes = bitsets.singleton()
-    return members.groupBy(*CONCEPT_KEY, bitsets.block_of().alias("block"), *apart).agg(
-        *(bitsets.union_agg(phenotypes, F.col("role") == role).alias(role) for role in ROLES)
+    sets = {name: f"role = '{role}'" for role, name in ROLE_SETS.items()}
+    sets["as_case_seed"] = "role = 'case' AND is_seed"
+    return members.groupBy(*CONCEPT_KEY, F.expr(f"{BLOCK_OF_SLOT} AS block"), *apart).agg(
+        *(F.expr(f"{union_where(SET_OF_SLOT, test)} AS {name}") for name, test in sets.items())
     )
 
 
-def match_events(first_events: DataFrame, people: DataFrame, index: DataFrame) -> DataFrame:
-    """The eligible people's first events, each with `dob` and the index rows of its concept."""
-    return first_events.join(people.select("person_id", "dob"), "person_id").join(index, CONCEPT_KEY)
-
-
 @dataclass(frozen=True)
 class Reading:
     """One way to read matched events. The default takes the definitions as they stand.
 
-    Several readings can be gathered in one pass, to compare releases or variants of definitions.
+    Only rows that meet the SQL condition `where` count, and for the case role only those that
+    also meet `case_where`. Several readings can be gathered in one pass, to compare releases of
+    the data or variants of the definitions.
     """
 
-    date: str = "event_date"
-    where: Column | None = None
-    case_where: Column | None = None
+    where: str = "true"
+    case_where: str = "true"
     age_bounds: bool = True
 
     def evidence(self) -> Column:
         """Aggregate: a struct with one phenotype set for each name in `EVIDENCE`."""
-        counts = F.col(self.date).isNotNull()
-        if self.where is not None:
-            counts &= self.where
-        case_counts = counts if self.case_where is None else counts & self.case_where
-        age = age_at(self.date)
-        min_age = F.col("min_age") if self.age_bounds else F.lit(DEFAULT_MIN_AGE)
-        max_age = F.col("max_age") if self.age_bounds else F.lit(DEFAULT_MAX_AGE)
+        counts = f"({self.where})"
+        is_case = f"{counts} AND ({self.case_where})"
+        min_age = "min_age" if self.age_bounds else _DEFAULT_MIN_AGE
+        max_age = "max_age" if self.age_bounds else _DEFAULT_MAX_AGE
         sets = {
-            "universe_condition": bitsets.union_agg("universe", counts & in_domain(CONDITION)),
-            "universe_procedure": bitsets.union_agg("universe", counts & in_domain(PROCEDURE)),
-            "universe_excl": bitsets.union_agg("universe_excl", counts),
-            "case": bitsets.union_agg("case", case_counts),
-            "case_too_early": bitsets.union_agg("case", case_counts & (age < min_age)),
-            "case_in_time": bitsets.union_agg("case", case_counts & (age <= max_age)),
-            "case_excl": bitsets.union_agg("case_excl", counts),
-            "ctrl_excl": bitsets.union_agg("ctrl_excl", counts),
+            "universe_condition": ("as_universe", f"{counts} AND domain_id = '{CONDITION.name}'"),
+            "universe_procedure": ("as_universe", f"{counts} AND domain_id = '{PROCEDURE.name}'"),
+            "universe_excl": ("as_universe_excl", counts),
+            "case_event": ("as_case", is_case),
+            "case_too_early": ("as_case", f"{is_case} AND age < {min_age}"),
+            "case_in_time": ("as_case", f"{is_case} AND age <= {max_age}"),
+            "case_excl": ("as_case_excl", counts),
+            "ctrl_excl": ("as_ctrl_excl", counts),
         }
-        return F.struct(*(sets[name].alias(name) for name in EVIDENCE))
+        fields = ", ".join(f"{union_where(*sets[name])} AS {name}" for name in EVIDENCE)
+        return F.expr(f"struct({fields})")
+
+
+def match_events(events: DataFrame, people: DataFrame, index: DataFrame) -> DataFrame:
+    """The events of `people`, each with the `age` then and the index rows of its concept."""
+    aged = events.join(people.select("person_id", "dob"), "person_id")
+    return aged.withColumn("age", age_at("event_date")).join(index, CONCEPT_KEY)
 
 
 def gather_evidence(matches: DataFrame, **readings: Reading) -> DataFrame:
@@ -109,7 +111,7 @@ def gather_evidence(matches: DataFrame, **readings: Reading) -> DataFrame:
     )
 
 
-def combine_evidence(left: Column, right: Column) -> Column:
-    """The evidence of two batches of events together. `right` may be null."""
-    sets = (bitsets.union(left[name], right[name]).alias(name) for name in EVIDENCE)
-    return F.when(right.isNull(), left).otherwise(F.struct(*sets))
+def combine_evidence(left: str, right: str) -> Column:
+    """The evidence of two batches of events together. The `right` column may be null."""
+    sets = (f"{left}.{name} | coalesce({right}.{name}, 0L) AS {name}" for name in EVIDENCE)
+    return F.expr(f"struct({', '.join(sets)})")

@@ -7,10 +7,8 @@ from casemill.schemas import CONDITION, DOMAINS, ICD_VOCABULARIES, Domain
 
 MAPS_TO = "Maps to"
 
-
-def is_standard() -> Column:
-    """Whether a row of `concept` is a standard concept; never null."""
-    return F.col("standard_concept").eqNullSafe("S")
+# Whether a row of `concept` is a standard concept; never null.
+IS_STANDARD = "standard_concept <=> 'S'"
 
 
 def in_domain(domain: Domain) -> Column:
@@ -20,43 +18,41 @@ def in_domain(domain: Domain) -> Column:
 
 def standard_concepts(concept: DataFrame, *domains: Domain) -> DataFrame:
     """The standard concepts of the given domains, by default of both."""
-    names = [domain.name for domain in domains or DOMAINS]
-    return concept.where(is_standard() & F.col("domain_id").isin(names))
-
-
-def _ids(standard: DataFrame, domain: Domain, name: str) -> DataFrame:
-    return standard.where(in_domain(domain)).select(F.col("concept_id").alias(name))
+    names = ", ".join(f"'{domain.name}'" for domain in domains or DOMAINS)
+    return concept.where(f"{IS_STANDARD} AND domain_id IN ({names})")
 
 
 def extract_events(raw: DataFrame, standard: DataFrame, domain: Domain) -> DataFrame:
     """Events coded with a standard concept of their domain. Repeats and null dates stay."""
-    kept = raw.join(_ids(standard, domain, domain.concept_id), domain.concept_id, "left_semi")
+    ids = standard.where(in_domain(domain)).selectExpr(f"concept_id AS {domain.concept_id}")
+    kept = raw.join(ids, domain.concept_id, "left_semi")
     return kept.select("person_id", domain.concept_id, domain.date)
 
 
-def extract_descendants(
-    concept_ancestor: DataFrame, concept: DataFrame, standard: DataFrame, domain: Domain
-) -> DataFrame:
-    """Hierarchy pairs with a standard concept of the domain at both ends, as they are listed."""
-    names = standard_concepts(concept, domain).select(
-        F.col("concept_id").alias("descendant_concept_id"),
-        F.col("concept_name").alias("descendant_name"),
-    )
-    ancestors = _ids(standard, domain, "ancestor_concept_id")
-    return (
-        concept_ancestor.join(ancestors, "ancestor_concept_id", "left_semi")
-        .join(names, "descendant_concept_id")
-        .select("ancestor_concept_id", "descendant_concept_id", "descendant_name")
+def standard_pairs(concept_ancestor: DataFrame, standard: DataFrame) -> DataFrame:
+    """The hierarchy pairs, as listed, whose ends are standard concepts of one `domain_id`."""
+    above = standard.withColumnRenamed("concept_id", "ancestor_concept_id")
+    below = standard.withColumnRenamed("concept_id", "descendant_concept_id")
+    pairs = concept_ancestor.join(above, "ancestor_concept_id")
+    return pairs.join(below, ["domain_id", "descendant_concept_id"], "left_semi")
+
+
+def extract_descendants(pairs: DataFrame, concept: DataFrame, domain: Domain) -> DataFrame:
+    """The `standard_pairs` of one domain, with the descendant's name."""
+    names = concept.selectExpr(
+        "concept_id AS descendant_concept_id", "concept_name AS descendant_name"
     )
+    named = pairs.where(in_domain(domain)).join(names, "descendant_concept_id")
+    return named.select("ancestor_concept_id", "descendant_concept_id", "descendant_name")
 
 
 def icd_concepts(concept: DataFrame) -> DataFrame:
     """The concepts of ICD-9-CM and ICD-10-CM, of any domain."""
-    return concept.where(F.col("vocabulary_id").isin(*ICD_VOCABULARIES)).select(
-        F.col("concept_id").alias("icd_concept_id"),
-        F.col("concept_code").alias("icd_code"),
-        F.col("concept_name").alias("icd_name"),
-        F.col("vocabulary_id").alias("icd_vocabulary"),
+    return concept.where(F.col("vocabulary_id").isin(*ICD_VOCABULARIES)).selectExpr(
+        "concept_id AS icd_concept_id",
+        "concept_code AS icd_code",
+        "concept_name AS icd_name",
+        "vocabulary_id AS icd_vocabulary",
     )
 
 
@@ -66,27 +62,27 @@ def extract_crosswalk(concept: DataFrame, concept_relationship: DataFrame) -> Da
     The `source_*` columns describe the link's target.
     """
     codes = icd_concepts(concept)
-    targets = standard_concepts(concept, CONDITION).select(
-        F.col("concept_id").alias("omop_concept_id"),
-        F.col("vocabulary_id").alias("source_vocabulary"),
-        F.col("concept_code").alias("source_code"),
-        F.col("concept_name").alias("source_name"),
+    targets = standard_concepts(concept, CONDITION).selectExpr(
+        "concept_id AS omop_concept_id",
+        "vocabulary_id AS source_vocabulary",
+        "concept_code AS source_code",
+        "concept_name AS source_name",
     )
-    links = concept_relationship.where(F.col("relationship_id") == MAPS_TO).select(
-        F.col("concept_id_1").alias("icd_concept_id"),
-        F.col("concept_id_2").alias("omop_concept_id"),
+    links = concept_relationship.where(f"relationship_id = '{MAPS_TO}'").selectExpr(
+        "concept_id_1 AS icd_concept_id", "concept_id_2 AS omop_concept_id"
     )
     mapped = links.join(codes, "icd_concept_id").join(targets, "omop_concept_id")
     return mapped.select(*codes.columns, *targets.columns)
 
 
-def extract_demographics(people: DataFrame) -> DataFrame:
+def extract_demographics(people: DataFrame, *carried: str) -> DataFrame:
     """The person columns of the store. `has_srwgs` says that a short-read genome exists."""
-    return people.select(
+    return people.selectExpr(
         "person_id",
-        F.col("has_whole_genome_variant").alias("has_srwgs"),
+        "has_whole_genome_variant AS has_srwgs",
         "has_ehr_data",
         "dob",
         "age_at_consent",
         "sex_at_birth",
+        *carried,
     )

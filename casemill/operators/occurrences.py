@@ -3,25 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import intersect, union_agg, unpack
+from casemill.functions.bitsets import unpack
 from casemill.functions.dates import age_at
-from casemill.operators.events import CONCEPT_KEY
+from casemill.functions.reshaping import stack
+from casemill.operators.events import CONCEPT_KEY, first_events
+from casemill.operators.evidence import ROLE_SETS
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.parallel import spread
-from casemill.schemas import ROLES
 
 
 def _per_criterion(rows: DataFrame) -> DataFrame:
     """Turn the role columns of the index into one row per `role` and `slot`."""
-    others = [name for name in rows.columns if name not in ROLES]
-    pairs = (F.struct(F.lit(r).alias("role"), F.col(r).alias("phenotypes")) for r in ROLES)
-    # Unlike `unpivot`, a generator keeps the partitioning for the aggregation that follows.
-    return unpack(rows.select(*others, F.inline(F.array(*pairs))), "phenotypes")
+    by_role = stack([(f"'{role}'", name) for role, name in ROLE_SETS.items()], "role", "phenotypes")
+    return unpack(rows.selectExpr("*", by_role), "phenotypes")
+
+
+def set_matches(events: DataFrame, sets: DataFrame, people: DataFrame) -> DataFrame:
+    """Each person's first event per concept, beside every row of `sets` that has the concept.
+
+    `sets` should be a `lookup_table`. Only `people` are kept, with their columns. The result is
+    partitioned by person before it multiplies, so grouping it by person and set needs no shuffle.
+    """
+    firsts = first_events(events.join(sets, CONCEPT_KEY, "left_semi"))
+    return spread(firsts, "person_id").join(people, "person_id").join(sets, CONCEPT_KEY)
 
 
 def matching_events(study: Study) -> DataFrame:
     """Every dated event, repeats included, once for each `slot` and `role` that it matches."""
-    matched = _per_criterion(study.store.events().join(study.index, CONCEPT_KEY))
+    matched = _per_criterion(study.events.join(study.index, CONCEPT_KEY))
     return matched.select("slot", "role", "domain_id", "person_id", "concept_id", "event_date")
 
 
@@ -32,10 +41,9 @@ def matching_days(study: Study) -> DataFrame:
     the last shuffle.
     """
     days = (
-        study.store.events()
-        .join(study.index, CONCEPT_KEY)
+        study.events.join(study.index, CONCEPT_KEY)
         .groupBy(*BLOCK_KEY, "domain_id", "event_date")
-        .agg(*(union_agg(role).alias(role) for role in ROLES))
+        .agg(*(F.bit_or(name).alias(name) for name in ROLE_SETS.values()))
     )
     matched = _per_criterion(spread(days, "person_id"))
     return matched.select("slot", "role", "domain_id", "person_id", "event_date")
@@ -72,22 +80,21 @@ def occurrence_summary(study: Study) -> DataFrame:
 
 def onsets(study: Study) -> DataFrame:
     """Date and age of each eligible person's first case event in either domain, per slot."""
-    firsts = unpack(study.matches(), "case").groupBy("slot", "person_id", "dob")
+    firsts = unpack(study.matches(), "as_case").groupBy("slot", "person_id", "dob")
     dated = firsts.agg(F.min("event_date").alias("first_date"))
     return dated.withColumn("onset_age", age_at("first_date")).drop("dob")
 
 
 def case_histories(study: Study) -> DataFrame:
     """Each case with `ancestry`, `first_date`, `onset_age` and the `n_dates` of case events."""
+    cases = study.cohorts().select(*BLOCK_KEY, "ancestry", "dob", "cases")
     days = (
-        study.store.events()
-        .join(study.index.where(F.col("case") != 0), CONCEPT_KEY)
+        study.events.join(study.index.where("as_case != 0"), CONCEPT_KEY)
         .groupBy(*BLOCK_KEY, "event_date")
-        .agg(union_agg("case").alias("case"))
+        .agg(F.bit_or("as_case").alias("as_case"))
     )
-    cases = study.cohorts().select(*BLOCK_KEY, "ancestry", "dob", "cases")
     return (
-        unpack(spread(days, *BLOCK_KEY).join(cases, BLOCK_KEY), intersect("case", "cases"))
+        unpack(spread(days, *BLOCK_KEY).join(cases, BLOCK_KEY), "as_case & cases")
         .groupBy(*BLOCK_KEY, "slot", "ancestry", "dob")
         .agg(F.min("event_date").alias("first_date"), F.count("*").alias("n_dates"))
         .withColumn("onset_age", age_at("first_date"))

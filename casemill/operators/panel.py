@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.bitsets import BLOCK_SIZE
-from casemill.plans.broadcasts import broadcast_within_limit, row_bytes
-from casemill.plans.checkpoints import checkpoint_measured
-from casemill.plans.numbering import number_rows
+from casemill.plans.broadcasts import Sized, total_bytes
+from casemill.plans.numbering import dense_ids
 from casemill.schemas import LIST_FIELDS
 
 
@@ -24,21 +23,10 @@ class Panel:
     @classmethod
     def of(cls, definitions: DataFrame) -> "Panel":
         """Assign slots. Definitions stored by an earlier panel keep theirs."""
-        if "slot" not in definitions.columns:
-            definitions = definitions.withColumn("slot", F.monotonically_increasing_id())
-        rows, measured = checkpoint_measured(
-            definitions,
-            size=F.count("*"),
-            last_slot=F.max("slot"),
-            name_bytes=F.sum(row_bytes(definitions.drop(*LIST_FIELDS))),
-        )
-        size = measured["size"]
-        if size and measured["last_slot"] >= size:
-            # The definitions came in several partitions, which leaves gaps between the ids.
-            numbered = number_rows(rows, "place", ["slot"])
-            rows = numbered.withColumn("slot", F.col("place") - 1).drop("place")
-        rows = rows.withColumn("slot", F.col("slot").cast("int"))
-        return cls(rows, size, measured["name_bytes"] or 0)
+        names = definitions.selectExpr(f"* EXCEPT ({', '.join(LIST_FIELDS)})")
+        rows, measured = dense_ids(definitions, "slot", name_bytes=total_bytes(names))
+        rows = rows.withColumn("slot", F.expr("int(slot)"))
+        return cls(rows, measured["n_rows"], measured["name_bytes"])
 
     @property
     def n_blocks(self) -> int:
@@ -47,12 +35,15 @@ class Panel:
 
     def per_block(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `block`."""
-        return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1))))
+        return rows.selectExpr("*", f"explode(sequence(0, {self.n_blocks - 1})) AS block")
+
+    def names(self, *fields: str) -> DataFrame:
+        """`slot`, `phenotype_id` and any further scalar `fields`, as the small side of a join."""
+        return Sized(self.definitions.select("slot", "phenotype_id", *fields), self.name_bytes).hinted
 
     def named(self, rows: DataFrame, *fields: str) -> DataFrame:
-        """Replace `slot` by `phenotype_id` and any further scalar `fields`, as first columns."""
-        names = self.definitions.select("slot", "phenotype_id", *fields)
-        return broadcast_within_limit(names, self.name_bytes).join(rows, "slot").drop("slot")
+        """Replace `slot` by `phenotype_id` and any further `fields`, as the first columns."""
+        return self.names(*fields).join(rows, "slot").drop("slot")
 
     def completed(self, rows: DataFrame, **each: list[str]) -> DataFrame:
         """Like `named`, with a row of nulls for each phenotype that `rows` lacks.

@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import minus, unpack
+from casemill.functions.bitsets import unpack
 from casemill.functions.dates import age_at
 from casemill.operators import concept_sets as sets
 from casemill.operators import counts, events, extracts, occurrences
-from casemill.operators.cohorts import labelled, missing_reason
-from casemill.operators.store import Store
+from casemill.operators.cohorts import LABELLED, missing_reason
+from casemill.operators.store import SourceStore
 from casemill.operators.study import Study
 from casemill.sources.omop import Source
 
 
-def _store(spark: SparkSession, data_dir: str) -> Store:
-    return Store.derive(Source.from_folder(spark, data_dir))
-
-
 def standard_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard Condition and Procedure concepts, which are all that the store keeps."""
     standard = extracts.standard_concepts(Source.from_folder(spark, data_dir)["concept"])
@@ -25,27 +21,27 @@ def standard_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnoses that are coded with a standard Condition."""
-    return _store(spark, data_dir)["condition_occurrence"]
+    return SourceStore.from_folder(spark, data_dir)["condition_occurrence"]
 
 
 def procedure_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedures that are coded with a standard Procedure."""
-    return _store(spark, data_dir)["procedure_occurrence"]
+    return SourceStore.from_folder(spark, data_dir)["procedure_occurrence"]
 
 
 def condition_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hierarchy among standard Conditions, with each descendant's name."""
-    return _store(spark, data_dir)["condition_descendants"]
+    return SourceStore.from_folder(spark, data_dir)["condition_descendants"]
 
 
 def procedure_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hierarchy among standard Procedures, with each descendant's name."""
-    return _store(spark, data_dir)["procedure_descendants"]
+    return SourceStore.from_folder(spark, data_dir)["procedure_descendants"]
 
 
 def icd_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from ICD-9-CM and ICD-10-CM codes to standard Conditions."""
-    return _store(spark, data_dir)["icd2omop"]
+    return SourceStore.from_folder(spark, data_dir)["icd2omop"]
 
 
 def demographics_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +49,9 @@ def demographics_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.extract_demographics(Source.from_folder(spark, data_dir)["cb_search_person"])
 
 
-def demographics_with_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every enrolled person with their predicted ancestry, if they have one."""
-    return _store(spark, data_dir)["demographics"]
-
-
 def base_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people with a genome, health records, an ancestry and a recorded sex."""
-    return _store(spark, data_dir).people()
+    return SourceStore.from_folder(spark, data_dir).people()
 
 
 def universe_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +61,12 @@ def universe_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline that criteria are matched against: one row per person, concept and day."""
-    return events.event_days(_store(spark, data_dir).events())
+    return events.event_days(SourceStore.from_folder(spark, data_dir).events())
 
 
 def event_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline with the person's age on each day, null without a birth date."""
-    store = _store(spark, data_dir)
+    store = SourceStore.from_folder(spark, data_dir)
     days = events.event_days(store.events()).drop("n_records")
     born = days.join(store["demographics"].select("person_id", "dob"), "person_id", "left")
     return born.select(*days.columns, age_at("event_date").alias("age"))
@@ -84,30 +75,31 @@ def event_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 def icd_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts that each definition's ICD codes map to."""
     source = Source.from_folder(spark, data_dir)
-    codes = sets.listed_codes(source["phenotype_library"])
-    resolved = sets.resolve_codes(codes, Store.derive(source)["icd2omop"])
+    codes = sets.listed_codes(source["phenotype_library"], "phenotype_id")
+    resolved = sets.resolve_codes(codes, SourceStore(source)["icd2omop"])
     return resolved.select("phenotype_id", "role", "icd_code", "concept_id").distinct()
 
 
 def concept_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts that each criterion names, by id or through an ICD code."""
     source = Source.from_folder(spark, data_dir)
-    return sets.concept_seeds(source["phenotype_library"], Store.derive(source)["icd2omop"])
+    crosswalk = SourceStore(source)["icd2omop"]
+    return sets.concept_seeds(source["phenotype_library"], crosswalk, "phenotype_id")
 
 
 def concept_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts that each criterion matches: its seeds and their descendants."""
     source = Source.from_folder(spark, data_dir)
-    store = Store.derive(source)
-    seeds = sets.concept_seeds(source["phenotype_library"], store["icd2omop"])
+    store = SourceStore(source)
+    seeds = sets.concept_seeds(source["phenotype_library"], store["icd2omop"], "phenotype_id")
     return sets.concept_sets(seeds, store.hierarchy(), "phenotype_id", "role")
 
 
 def seed_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each seed in use brings into a concept set: itself and its descendants."""
     source = Source.from_folder(spark, data_dir)
-    store = Store.derive(source)
-    seeds = sets.concept_seeds(source["phenotype_library"], store["icd2omop"])
+    store = SourceStore(source)
+    seeds = sets.concept_seeds(source["phenotype_library"], store["icd2omop"], "phenotype_id")
     expanded = sets.rollup_sets(seeds.select(*events.CONCEPT_KEY).distinct(), store.hierarchy())
     return expanded.withColumnRenamed("ancestor_id", "seed_id")
 
@@ -190,7 +182,7 @@ def statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each missing label, the first rule that left the person out."""
     study = Study.from_folder(spark, data_dir)
-    left_out = unpack(study.cohorts(), minus("eligible", labelled()))
+    left_out = unpack(study.cohorts(), f"eligible & ~({LABELLED})")
     return study.panel.named(left_out.select("slot", "person_id", missing_reason().alias("reason")))
 
 
@@ -204,4 +196,4 @@ def ancestry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`ancestry_counts` with every count under 20 masked."""
     study = Study.from_folder(spark, data_dir)
-    return counts.counts_report(study.panel, study.cohorts()).select(*counts.REPORT_COLUMNS)
+    return counts.counts_report(study.cohorts(), study.panel).select(*counts.REPORT_COLUMNS)

@@ -1,15 +1,15 @@
 """The analysis store: the six tables that labelling reads."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casemill.operators import extracts
-from casemill.operators.events import as_events, dated, stack_domains
+from casemill.operators.events import CONCEPT_KEY, as_events, dated, raw_events, stack_domains
 from casemill.operators.people import base_universe, with_ancestry
 from casemill.plans.broadcasts import lookup_table
-from casemill.schemas import CONDITION, PROCEDURE, Domain
+from casemill.schemas import DOMAINS, Domain
 from casemill.sources.ancestry import ancestry_labels
 from casemill.sources.omop import Source
 
@@ -23,11 +23,8 @@ STORE_KEYS = {
     "demographics": ["person_id"],
 }
 
-
-def standard_lookup(source: Source) -> DataFrame:
-    """`domain_id` and `concept_id` of the standard concepts, ready to be joined to events."""
-    standard = extracts.standard_concepts(source["concept"])
-    return lookup_table(standard.select("domain_id", "concept_id"))
+EVENT_COLUMNS = ["domain_id", "person_id", "concept_id", "event_date"]
+_PAIR_COLUMNS = ["ancestor_concept_id", "descendant_concept_id"]
 
 
 class Store:
@@ -36,51 +33,76 @@ class Store:
     def __init__(self, load: Callable[[str], DataFrame]):
         self._load = cache(load)
 
-    @classmethod
-    def derive(cls, source: Source, ancestry: DataFrame | None = None) -> "Store":
-        """A store of views on the raw tables.
-
-        `ancestry` holds `person_id` and `ancestry_pred`; by default it comes from the source's
-        `ancestry_preds` table.
-        """
-        standard = cache(lambda: standard_lookup(source))
-
-        def events(domain: Domain) -> DataFrame:
-            return extracts.extract_events(source[domain.events], standard(), domain)
-
-        def descendants(domain: Domain) -> DataFrame:
-            pairs, concept = source["concept_ancestor"], source["concept"]
-            return extracts.extract_descendants(pairs, concept, standard(), domain)
-
-        def crosswalk() -> DataFrame:
-            return extracts.extract_crosswalk(source["concept"], source["concept_relationship"])
-
-        def demographics() -> DataFrame:
-            labels = ancestry_labels(source["ancestry_preds"]) if ancestry is None else ancestry
-            return with_ancestry(extracts.extract_demographics(source["cb_search_person"]), labels)
-
-        views = {
-            "condition_occurrence": lambda: events(CONDITION),
-            "procedure_occurrence": lambda: events(PROCEDURE),
-            "condition_descendants": lambda: descendants(CONDITION),
-            "procedure_descendants": lambda: descendants(PROCEDURE),
-            "icd2omop": crosswalk,
-            "demographics": demographics,
-        }
-        return cls(lambda table: views[table]())
-
     def __getitem__(self, table: str) -> DataFrame:
         return self._load(table)
 
     def events(self, *domains: Domain) -> DataFrame:
-        """Dated events with their repeats: `domain_id`, `person_id`, `concept_id`, `event_date`."""
-        return dated(stack_domains(lambda domain: as_events(self[domain.events], domain), *domains))
+        """The `EVENT_COLUMNS` of the dated events, repeats included; by default of both domains."""
+        both = stack_domains(lambda domain: as_events(self[domain.events], domain), *domains)
+        return dated(both).select(*EVENT_COLUMNS)
 
-    def hierarchy(self, *domains: Domain) -> DataFrame:
+    def hierarchy(self) -> DataFrame:
         """The listed pairs: `domain_id`, `ancestor_concept_id`, `descendant_concept_id`."""
-        ends = ["ancestor_concept_id", "descendant_concept_id"]
-        return stack_domains(lambda domain: self[domain.descendants].select(*ends), *domains)
+        return stack_domains(lambda domain: self[domain.descendants].select(*_PAIR_COLUMNS))
 
     def people(self) -> DataFrame:
         """The people who are eligible for any phenotype."""
         return base_universe(self["demographics"])
+
+
+class SourceStore(Store):
+    """A store of views on the raw tables: what a build writes, usable without writing it.
+
+    `ancestry` holds `person_id` and `ancestry_pred`; by default it comes from the source's
+    `ancestry_preds` table.
+    """
+
+    def __init__(self, source: Source, ancestry: DataFrame | None = None):
+        super().__init__(self._extract)
+        self.source = source
+        self._ancestry = ancestry
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "SourceStore":
+        """The store of a folder of raw tables."""
+        return cls(Source.from_folder(spark, folder))
+
+    def standard_ids(self) -> DataFrame:
+        """`domain_id` and `concept_id` of the standard concepts."""
+        return extracts.standard_concepts(self.source["concept"]).select(*CONCEPT_KEY)
+
+    @cached_property
+    def standard(self) -> DataFrame:
+        """`standard_ids`, measured and ready to be joined to events."""
+        return lookup_table(self.standard_ids())
+
+    def ancestry(self) -> DataFrame:
+        """The rows of the ancestry file."""
+        if self._ancestry is None:
+            self._ancestry = ancestry_labels(self.source["ancestry_preds"])
+        return self._ancestry
+
+    def usable_events(self, *domains: Domain) -> DataFrame:
+        """The rows behind `events`, with all their raw columns."""
+        raw = raw_events(self.source, *domains)
+        return dated(raw).join(self.standard, CONCEPT_KEY, "left_semi")
+
+    def events(self, *domains: Domain) -> DataFrame:
+        return self.usable_events(*domains).select(*EVENT_COLUMNS)
+
+    def hierarchy(self) -> DataFrame:
+        return extracts.standard_pairs(self.source["concept_ancestor"], self.standard_ids())
+
+    def _extract(self, table: str) -> DataFrame:
+        source = self.source
+        for domain in DOMAINS:
+            if table == domain.events:
+                return extracts.extract_events(source[table], self.standard, domain)
+            if table == domain.descendants:
+                return extracts.extract_descendants(self.hierarchy(), source["concept"], domain)
+        if table == "icd2omop":
+            return extracts.extract_crosswalk(source["concept"], source["concept_relationship"])
+        if table == "demographics":
+            people = extracts.extract_demographics(source["cb_search_person"])
+            return with_ancestry(people, self.ancestry())
+        raise KeyError(table)

@@ -1,50 +1,63 @@
 """A store and a set of definitions: the starting point of labels and of every report on them."""
 
+import copy
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.functions import bitsets
+from casemill.functions.bitsets import BLOCK_OF_SLOT, SET_OF_SLOT, union_where, unpack
 from casemill.operators import concept_sets, evidence
-from casemill.operators.cohorts import cohort_sets, status
-from casemill.operators.events import first_events
-from casemill.operators.extracts import in_domain
+from casemill.operators.cohorts import status, with_cohorts
+from casemill.operators.events import CONCEPT_KEY, first_events
 from casemill.operators.panel import Panel
-from casemill.operators.store import Store
-from casemill.plans.broadcasts import FIELD_BYTES, broadcast_within_limit, lookup_table
-from casemill.plans.parallel import spread
-from casemill.schemas import CONDITION, OMOP_TABLES, PROCEDURE
+from casemill.operators.store import SourceStore, Store
+from casemill.plans.broadcasts import FIELD_BYTES, Sized, lookup_table, measure
+from casemill.plans.checkpoints import checkpoint
+from casemill.plans.parallel import spread, together
+from casemill.schemas import AGE_FIELDS, CONDITION, PROCEDURE
 from casemill.sources.omop import Source
 
 BLOCK_KEY = ["person_id", "block"]
 
-STUDY_TABLES = (*OMOP_TABLES, "ancestry_preds", "phenotype_library")
-
 
 class Study:
     """Labels the people of `store` for all `definitions` at once.
 
     `definitions` holds the 19 typed fields, and `definition_no` for ordered outputs. The events
-    are scanned once however many definitions there are. What derives from the definitions alone
-    is computed on first use and then kept.
+    are scanned once however many definitions there are. The eligible people and what derives
+    from the definitions are computed on first use and then kept. With `mark_seeds`, the index
+    also says whether a concept `is_seed`.
     """
 
-    def __init__(self, store: Store, definitions: DataFrame):
+    def __init__(self, store: Store, definitions: DataFrame, mark_seeds: bool = False):
         self.spark = definitions.sparkSession
         self.store = store
         self._definitions = definitions
+        self._index_keys = ["min_age", "max_age", *(["is_seed"] if mark_seeds else [])]
 
     @classmethod
-    def from_source(cls, source: Source) -> "Study":
+    def from_source(cls, source: Source, **options) -> "Study":
         """The source's `phenotype_library` over its raw tables, without a written store."""
-        source.open(*STUDY_TABLES)
-        return cls(Store.derive(source), source["phenotype_library"])
+        source.open("phenotype_library", "concept", "concept_ancestor", "concept_relationship")
+        return cls(SourceStore(source), source["phenotype_library"], **options)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Study":
+    def from_folder(cls, spark: SparkSession, folder: str, **options) -> "Study":
         """`from_source` for a folder of tables."""
-        return cls.from_source(Source.from_folder(spark, folder))
+        return cls.from_source(Source.from_folder(spark, folder), **options)
+
+    def with_people(self, people: DataFrame) -> "Study":
+        """This study for other eligible `people`. The panel and the index are shared."""
+        other = copy.copy(self)
+        other.panel, other.index, other._people = self.panel, self.index, measure(people)
+        return other
+
+    def with_definitions(self, definitions: DataFrame) -> "Study":
+        """This study for other `definitions`. The eligible people are shared."""
+        other = Study(self.store, definitions)
+        other._people = self._people
+        return other
 
     @cached_property
     def panel(self) -> Panel:
@@ -52,67 +65,79 @@ class Study:
         return Panel.of(self._definitions)
 
     @cached_property
+    def _people(self) -> Sized:
+        return measure(self.store.people())
+
+    @property
     def people(self) -> DataFrame:
         """The eligible people."""
-        return self.store.people()
+        return self._people.rows
+
+    @property
+    def people_lookup(self) -> DataFrame:
+        """The eligible people as the side of a join that is broadcast if it is small."""
+        return self._people.hinted
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The dated events of everyone, eligible or not."""
+        return self.store.events()
 
     @cached_property
     def seeds(self) -> DataFrame:
         """The listed and ICD-derived concepts per `slot`, `role` and `domain_id`."""
-        return concept_sets.concept_seeds(self.panel.definitions, self.store["icd2omop"], "slot")
+        crosswalk = self.store["icd2omop"]
+        return concept_sets.concept_seeds(self.panel.definitions, crosswalk, "slot", *AGE_FIELDS)
 
     def concept_sets(self, *roles: str) -> DataFrame:
         """The seeds and their descendants, of the given roles or of all."""
         seeds = self.seeds.where(F.col("role").isin(*roles)) if roles else self.seeds
         return concept_sets.concept_sets(seeds, self.store.hierarchy(), "slot", "role")
 
-    def concept_index(self, *apart: str) -> DataFrame:
-        """Which phenotypes each concept counts for; see `evidence.concept_index`."""
-        seeds = evidence.with_age_bounds(self.seeds, self.panel.definitions)
-        members = concept_sets.with_descendants(seeds, self.store.hierarchy())
-        return lookup_table(evidence.concept_index(members, "min_age", "max_age", *apart))
-
     @cached_property
     def index(self) -> DataFrame:
-        """The concept index that labelling uses."""
-        return self.concept_index()
+        """Which phenotypes each concept counts for; see `evidence.concept_index`."""
+        seeds = evidence.with_age_bounds(self.seeds)
+        members = concept_sets.with_descendants(seeds, self.store.hierarchy())
+        return lookup_table(evidence.concept_index(members, *self._index_keys))
 
-    def matches(self, events: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
-        """Eligible people's first events beside the index rows that they match.
+    def matches(self, events: DataFrame | None = None) -> DataFrame:
+        """Eligible people's `events`, by default the store's, beside the index rows they match.
 
-        Events of concepts that no definition mentions are dropped before the first shuffle.
+        If the people fit a broadcast, no event is shuffled. Otherwise the events of concepts in
+        use are first reduced to the earliest per person and concept. That gives the same
+        evidence, and no person has enough rows left to skew the join.
         """
-        events = self.store.events() if events is None else events
-        index = self.index if index is None else index
-        relevant = events.join(index, evidence.CONCEPT_KEY, "left_semi")
-        return evidence.match_events(first_events(relevant), self.people, index)
-
-    def beside_people(
-        self, gathered: DataFrame, people: DataFrame | None = None, index: DataFrame | None = None
-    ) -> DataFrame:
-        """One row per person and block with the `gathered` evidence, ready for `cohort_sets`."""
-        people = self.people if people is None else people
-        grid = spread(self.panel.per_block(people), *BLOCK_KEY)
-        return self.with_requirements(grid.join(gathered, BLOCK_KEY, "left"), index)
+        index, people, events = together(
+            self.spark,
+            lambda: self.index,
+            lambda: self._people,
+            lambda: self.events if events is None else events,
+        )
+        if not people.is_small:
+            events = first_events(events.join(index, CONCEPT_KEY, "left_semi"))
+        return evidence.match_events(events, people.hinted, index)
 
-    def with_requirements(self, rows: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    def with_requirements(self, rows: DataFrame) -> DataFrame:
         """Add the sets `eligible`, `needs_condition` and `needs_procedure` of each row's block."""
-        defined = self.panel.definitions.select(
-            bitsets.block_of().alias("block"), bitsets.singleton().alias("eligible")
-        )
-        blocks = self.spark.range(self.panel.n_blocks).select(F.col("id").cast("int").alias("block"))
-        requirements = (
-            blocks.unionByName(defined, allowMissingColumns=True)
-            .unionByName(self.index if index is None else index, allowMissingColumns=True)
+        sets = {
+            "eligible": union_where("defined", "defined IS NOT NULL"),
+            "needs_condition": union_where("as_universe", f"domain_id = '{CONDITION.name}'"),
+            "needs_procedure": union_where("as_universe", f"domain_id = '{PROCEDURE.name}'"),
+        }
+        blocks = (
+            self.panel.definitions.selectExpr(f"{BLOCK_OF_SLOT} AS block", f"{SET_OF_SLOT} AS defined")
+            .unionByName(self.index, allowMissingColumns=True)
             .groupBy("block")
-            .agg(
-                bitsets.union_agg("eligible", F.col("eligible").isNotNull()).alias("eligible"),
-                bitsets.union_agg("universe", in_domain(CONDITION)).alias("needs_condition"),
-                bitsets.union_agg("universe", in_domain(PROCEDURE)).alias("needs_procedure"),
-            )
+            .agg(*(F.expr(f"{sql} AS {name}") for name, sql in sets.items()))
         )
-        n_bytes = self.panel.n_blocks * FIELD_BYTES * (len(requirements.columns) + 1)
-        return rows.join(broadcast_within_limit(requirements, n_bytes), "block")
+        n_bytes = self.panel.n_blocks * FIELD_BYTES * (len(sets) + 2)
+        return rows.join(Sized(blocks, n_bytes).hinted, "block", "left")
+
+    def beside_people(self, gathered: DataFrame, people: DataFrame | None = None) -> DataFrame:
+        """One row per person and block with the `gathered` evidence, ready for `cohort_sets`."""
+        grid = spread(self.panel.per_block(self.people if people is None else people), *BLOCK_KEY)
+        return self.with_requirements(grid.join(gathered.hint("merge"), BLOCK_KEY, "left"))
 
     def cohorts(self, people: DataFrame | None = None) -> DataFrame:
         """One row per eligible person and block, with every set of `cohort_sets`.
@@ -121,14 +146,19 @@ class Study:
         report groups by belong there: joined after unpacking, they would cost 64 times as much.
         """
         gathered = evidence.gather_evidence(self.matches(), evidence=evidence.Reading())
-        rows = self.beside_people(gathered, people)
-        return rows.withColumns(cohort_sets(F.col("evidence"))).drop("evidence")
+        return with_cohorts(self.beside_people(gathered, people))
+
+    def kept_labels(self, *attributes: str, people: DataFrame | None = None) -> DataFrame:
+        """The final sets of `cohorts` with some `attributes`, checkpointed for repeated use."""
+        sets = ["eligible", "cases", "controls"]
+        return checkpoint(self.cohorts(people).select(*BLOCK_KEY, *attributes, *sets))
 
-    def members(self, cohort: Column | str) -> DataFrame:
+    def members(self, cohort: str) -> DataFrame:
         """`phenotype_id` and `person_id` of everyone in one cohort."""
-        return self.panel.named(bitsets.unpack(self.cohorts(), cohort).select("slot", "person_id"))
+        rows = unpack(self.cohorts(), cohort)
+        return self.panel.named(rows.select("slot", "person_id"))
 
     def labels(self, cohorts: DataFrame | None = None) -> DataFrame:
         """`phenotype_id`, `person_id` and `status` for every definition and eligible person."""
-        rows = bitsets.unpack(self.cohorts() if cohorts is None else cohorts, "eligible")
+        rows = unpack(self.cohorts() if cohorts is None else cohorts, "eligible")
         return self.panel.named(rows.select("slot", "person_id", status().alias("status")))

@@ -6,6 +6,8 @@ measured first. One that is too large gets no hint and joins by shuffle, where a
 splits the partitions of common concepts.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
@@ -18,24 +20,42 @@ DEFAULT_LIMIT = 128 * 2**20
 FIELD_BYTES = 8
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """An upper bound on the size of each row in Spark's binary format."""
-    size = F.lit(FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: an upper bound on the size of the rows in Spark's binary format."""
+    sizes = [f"{FIELD_BYTES * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"Cannot measure the nested column {field.name}")
         if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0)) + FIELD_BYTES
-    return size
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0) + {FIELD_BYTES}")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
+@dataclass(frozen=True)
+class Sized:
+    """Rows whose size has been measured."""
+
+    rows: DataFrame
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are within the session's `spark.casemill.broadcastBytes`."""
+        limit = self.rows.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT))
+        return self.n_bytes <= int(limit)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, with a broadcast hint only if they are small."""
+        return self.rows.hint("broadcast") if self.is_small else self.rows
 
 
-def broadcast_within_limit(rows: DataFrame, n_bytes: int | None) -> DataFrame:
-    """Hint a broadcast if the measured `n_bytes` (None for no rows) are within the limit."""
-    limit = int(rows.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
-    return F.broadcast(rows) if (n_bytes or 0) <= limit else rows
+def measure(rows: DataFrame) -> Sized:
+    """Compute and keep the rows, and take their size on the way."""
+    kept, measured = checkpoint_measured(rows, n_bytes=total_bytes(rows))
+    return Sized(kept, measured["n_bytes"])
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a join side once, measure it on the way, and have it broadcast if it is small."""
-    kept, measured = checkpoint_measured(rows, n_bytes=F.sum(row_bytes(rows)))
-    return broadcast_within_limit(kept, measured["n_bytes"])
+    """A join side that is computed once, and broadcast if it turns out to be small."""
+    return measure(rows).hinted

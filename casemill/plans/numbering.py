@@ -5,12 +5,13 @@ that are numbered side by side, and only one summary row per run goes through a
 """
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.plans.broadcasts import lookup_table
-from casemill.plans.checkpoints import checkpoint
+from casemill.plans.broadcasts import Sized, lookup_table, total_bytes
+from casemill.plans.checkpoints import checkpoint, checkpoint_measured
 
 
 def chain_runs(
@@ -43,3 +44,29 @@ def number_rows(
         {"_run": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     )
     return chain_runs(checkpoint(placed), name, ["_run"], within).drop("_run")
+
+
+def dense_ids(rows: DataFrame, name: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows with ids from 0 without gaps, and measure `n_rows` and `aggregates`.
+
+    The order is arbitrary, unless the rows have such ids already.
+    """
+    if name not in rows.columns:
+        rows = rows.withColumn(name, F.monotonically_increasing_id())
+    rows, measured = checkpoint_measured(rows, n_rows=F.count("*"), last=F.max(name), **aggregates)
+    if measured["n_rows"] and measured["last"] >= measured["n_rows"]:
+        # The rows came in several partitions, which leaves gaps between the ids.
+        numbered = number_rows(rows, "_place", [name])
+        rows = numbered.withColumn(name, F.col("_place") - 1).drop("_place")
+    return rows, measured
+
+
+def for_every(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The frame of a report that has a line for each row and group, even where nothing was seen.
+
+    The rows are repeated once per group and joined to the groups by number, so the work is that
+    of the output, and the groups are broadcast only if they are measured to be small.
+    """
+    numbered, measured = dense_ids(groups, "_group", n_bytes=total_bytes(groups))
+    repeated = rows.selectExpr("*", f"explode(sequence(0L, {measured['n_rows'] - 1}L)) AS _group")
+    return repeated.join(Sized(numbered, measured["n_bytes"]).hinted, "_group").drop("_group")

@@ -24,13 +24,23 @@ def concurrently(
         return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """`concurrently` for steps that differ from each other."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` ahead of a step that multiplies the rows or the work on them.
 
     Adaptive execution sizes partitions by the bytes that go in, so it would merge them into too
     few tasks. An explicit number of partitions is left alone.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def map_batches(

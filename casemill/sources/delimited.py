@@ -1,21 +1,31 @@
 """CSV and TSV files in the common dialect: a header, and quotes doubled inside quotes."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from casemill.plans.checkpoints import checkpoint
+from casemill.plans.checkpoints import checkpoint, checkpoint_measured
 from casemill.plans.numbering import chain_runs
 
+log = logging.getLogger(__name__)
+
 TAB = "\t"
 
 # What association tools expect in the place of a missing value.
 NOT_AVAILABLE = "NA"
 
+_LOGGED_ROWS = 20
+
 
 def read_delimited(
-    spark: SparkSession, path: str | list[str], separator: str, schema: str | None = None, **options
+    spark: SparkSession,
+    path: str | list[str],
+    separator: str,
+    schema: StructType | str | None = None,
+    **options,
 ) -> DataFrame:
     """Read files with a header, as text unless a schema is given. An empty field is null.
 
@@ -52,6 +62,16 @@ def write_tsv(rows: DataFrame, path: str, null: str = "") -> None:
     )
 
 
+def write_report(rows: DataFrame, path: str, subject: str) -> None:
+    """Write rows that need attention as TSV, and log how many there are and the first of them."""
+    rows, measured = checkpoint_measured(rows, n_rows=F.count("*"))
+    write_tsv(rows, path)
+    if measured["n_rows"]:
+        log.warning("%d %s, all listed in %s", measured["n_rows"], subject, path)
+        for row in rows.take(_LOGGED_ROWS):
+            log.warning("  %s", row.asDict())
+
+
 def tsv_record(fields: Sequence[str]) -> str:
     """One TSV record. Only fields holding a tab, a double quote or a line break are quoted."""
 
@@ -78,7 +98,7 @@ def number_in_file_order(placed: DataFrame, name: str, within: Sequence[str] = (
     return numbered.withColumnRenamed("position", name).drop("file", "split")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The unparsed records of TSV files: `file`, `record_no` from 1 in the file, and `text`.
 
     A line continues the record before it while an odd number of quotes precedes it.

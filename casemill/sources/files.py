@@ -4,7 +4,9 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,6 +29,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def entry_name(spark: SparkSession, folder: str, file_uri: str) -> Column:
+    """For a column with the URI of a file somewhere under `folder`: its name in `list_names`."""
+    system, location = _locate(spark, folder)
+    depth = system.makeQualified(location).depth()
+    segment = F.split(F.parse_url(file_uri, F.lit("PATH")), "/")[depth + 1]
+    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+
+
+def text_table(spark: SparkSession, **columns: list[str]) -> DataFrame:
+    """A few columns of text, such as a listing, as a table."""
+    arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}
+    return spark.createDataFrame(pa.table(arrays))
+
+
 def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The content of a marker file, or None if it was never written."""
     system, location = _locate(spark, path)

@@ -31,14 +31,7 @@ class Source:
 
         Each may be a single file or a folder of parts.
         """
-
-        def load(table: str) -> DataFrame:
-            for extension in FILE_FORMATS:
-                if files.exists(spark, path := f"{folder}/{table}.{extension}"):
-                    return read_file(spark, path)
-            raise SourceError(f"Table {table} not found in {folder}")
-
-        return cls(spark, load)
+        return cls(spark, lambda table: read_file(spark, find_table(spark, folder, table)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Source":
@@ -53,6 +46,22 @@ class Source:
 
         return cls(spark, load)
 
+    def with_streams(self, folder: str, *tables: str, **options) -> "Source":
+        """This source, but with `tables` read as streams of Parquet files, in declared schemas.
+
+        A table's files arrive as, or inside, `<folder>/<table>.parquet`. `options` are those of
+        Spark's file source, such as `maxBytesPerTrigger`.
+        """
+
+        def load(table: str) -> DataFrame:
+            if table not in tables:
+                return self[table]
+            reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[table])).options(**options)
+            # The file source takes a single file only through a glob, hence the braces.
+            return reader.parquet(f"{folder}/{{{table}.parquet}}")
+
+        return Source(self.spark, load)
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
             self._tables[table] = conform(self._load(table), table, SOURCE_TABLES[table])
@@ -76,6 +85,14 @@ def open_source(spark: SparkSession, catalog: str, dataset: str) -> Source:
     return Source.from_catalog(spark, qualified_dataset(catalog, dataset))
 
 
+def find_table(spark: SparkSession, folder: str, table: str) -> str:
+    """The path of a table in a folder, whichever of the `FILE_FORMATS` it has."""
+    for extension in FILE_FORMATS:
+        if files.exists(spark, path := f"{folder}/{table}.{extension}"):
+            return path
+    raise SourceError(f"Table {table} not found in {folder}")
+
+
 def read_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or a folder of parts by its extension; anything unknown is taken as TSV."""
     if not files.exists(spark, path):
@@ -86,13 +103,6 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, _SEPARATORS.get(extension, TAB))
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
-    """Stream the Parquet files that arrive as, or inside, `<folder>/<table>.parquet`."""
-    reader = spark.readStream.schema(ddl(SOURCE_TABLES[table])).options(**options)
-    # The file source takes a single file only through a glob, hence the braces.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
-
-
 def conform(raw: DataFrame, label: str, declared: dict[str, str]) -> DataFrame:
     """Select the declared columns by name and convert them to the declared types.
 
@@ -102,13 +112,14 @@ def conform(raw: DataFrame, label: str, declared: dict[str, str]) -> DataFrame:
     missing = [name for name in declared if name not in found and name not in OPTIONAL_COLUMNS]
     if missing:
         raise SourceError(f"Missing columns in {label}: {', '.join(missing)}")
-    return raw.select(
-        *(
-            name if found[name] == kind else _convert(name, found[name], kind, label).alias(name)
-            for name, kind in declared.items()
-            if name in found
-        )
-    )
+    present = [name for name in declared if name in found]
+    converted = {
+        name: _convert(name, found[name], declared[name], label)
+        for name in present
+        if found[name] != declared[name]
+    }
+    selected = raw.selectExpr(*present)
+    return selected.withColumns(converted) if converted else selected
 
 
 def _convert(name: str, found: str, declared: str, label: str) -> Column:
