@@ -111,7 +111,12 @@ def gather_evidence(matches: DataFrame, **readings: Reading) -> DataFrame:
     )
 
 
+def no_evidence() -> Column:
+    """The evidence of a person without events."""
+    return F.expr(f"struct({', '.join(f'0L AS {name}' for name in EVIDENCE)})")
+
+
 def combine_evidence(left: str, right: str) -> Column:
-    """The evidence of two batches of events together. The `right` column may be null."""
-    sets = (f"{left}.{name} | coalesce({right}.{name}, 0L) AS {name}" for name in EVIDENCE)
+    """The evidence of two batches of events together, from the columns of each."""
+    sets = (f"{left}.{name} | {right}.{name} AS {name}" for name in EVIDENCE)
     return F.expr(f"struct({', '.join(sets)})")

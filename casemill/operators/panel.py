@@ -53,4 +53,5 @@ class Panel:
         wanted = self.definitions.select("slot", "phenotype_id")
         for column, values in each.items():
             wanted = wanted.withColumn(column, F.explode(F.lit(values)))
-        return wanted.join(rows, ["slot", *each], "left").drop("slot")
+        joined = wanted.join(rows, ["slot", *each], "left")
+        return joined.selectExpr("phenotype_id", "* EXCEPT (slot, phenotype_id)")

@@ -11,6 +11,7 @@ from casemill.operators import concept_sets, evidence
 from casemill.operators.cohorts import status, with_cohorts
 from casemill.operators.events import CONCEPT_KEY, first_events
 from casemill.operators.panel import Panel
+from casemill.operators.people import base_universe
 from casemill.operators.store import SourceStore, Store
 from casemill.plans.broadcasts import FIELD_BYTES, Sized, lookup_table, measure
 from casemill.plans.checkpoints import checkpoint
@@ -19,6 +20,7 @@ from casemill.schemas import AGE_FIELDS, CONDITION, PROCEDURE
 from casemill.sources.omop import Source
 
 BLOCK_KEY = ["person_id", "block"]
+LABEL_SETS = ["eligible", "cases", "controls"]
 
 
 class Study:
@@ -47,10 +49,15 @@ class Study:
         """`from_source` for a folder of tables."""
         return cls.from_source(Source.from_folder(spark, folder), **options)
 
-    def with_people(self, people: DataFrame) -> "Study":
-        """This study for other eligible `people`. The panel and the index are shared."""
-        other = copy.copy(self)
-        other.panel, other.index, other._people = self.panel, self.index, measure(people)
+    def prepare(self) -> "Study":
+        """Compute the index and the eligible people now, side by side."""
+        together(self.spark, lambda: self.index, lambda: self._people, lambda: self.events)
+        return self
+
+    def restricted_to(self, demographics: DataFrame, events: DataFrame) -> "Study":
+        """This study for other people and events. The panel and the index are shared."""
+        other = copy.copy(self.prepare())
+        other._people, other.events = measure(base_universe(demographics)), events
         return other
 
     def with_definitions(self, definitions: DataFrame) -> "Study":
@@ -108,15 +115,11 @@ class Study:
         use are first reduced to the earliest per person and concept. That gives the same
         evidence, and no person has enough rows left to skew the join.
         """
-        index, people, events = together(
-            self.spark,
-            lambda: self.index,
-            lambda: self._people,
-            lambda: self.events if events is None else events,
-        )
-        if not people.is_small:
-            events = first_events(events.join(index, CONCEPT_KEY, "left_semi"))
-        return evidence.match_events(events, people.hinted, index)
+        self.prepare()
+        events = self.events if events is None else events
+        if not self._people.is_small:
+            events = first_events(events.join(self.index, CONCEPT_KEY, "left_semi"))
+        return evidence.match_events(events, self.people_lookup, self.index)
 
     def with_requirements(self, rows: DataFrame) -> DataFrame:
         """Add the sets `eligible`, `needs_condition` and `needs_procedure` of each row's block."""
@@ -149,9 +152,8 @@ class Study:
         return with_cohorts(self.beside_people(gathered, people))
 
     def kept_labels(self, *attributes: str, people: DataFrame | None = None) -> DataFrame:
-        """The final sets of `cohorts` with some `attributes`, checkpointed for repeated use."""
-        sets = ["eligible", "cases", "controls"]
-        return checkpoint(self.cohorts(people).select(*BLOCK_KEY, *attributes, *sets))
+        """The `LABEL_SETS` of `cohorts` with some `attributes`, checkpointed for repeated use."""
+        return checkpoint(self.cohorts(people).select(*BLOCK_KEY, *attributes, *LABEL_SETS))
 
     def members(self, cohort: str) -> DataFrame:
         """`phenotype_id` and `person_id` of everyone in one cohort."""

@@ -16,8 +16,7 @@ EARLIER_RELEASE = datetime(2023, 1, 1)
 def case_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phenotype's cases with the date and age of their first qualifying event."""
     study = Study.from_folder(spark, data_dir)
-    histories = case_histories(study)
-    return study.panel.named(histories)
+    return study.panel.named(case_histories(study))
 
 
 def control_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
