@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, for checking results in DuckDB.
 
 Each package keeps them in its `sql` folder. A statement may select from another one by its file
-name; `load_sql` puts those in front as common table expressions. A line such as
+name, and those are put in front as common table expressions. A line such as
 `-- use merged_library as study_definitions` has all of them read the first in place of the second.
 """
 
@@ -12,23 +12,31 @@ _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+([a-z_0-9]+)")
 _STAND_IN = re.compile(r"^-- use (\w+) as (\w+)$", re.MULTILINE)
 
 
-def load_sql(name: str, *more_roots: Path) -> str:
-    """The self-contained statement called `name`, from this library or under `more_roots`."""
-    texts = {
-        path.stem: path.read_text(encoding="utf-8")
-        for root in (Path(__file__).parent, *more_roots)
-        for path in root.rglob("*.sql")
-    }
-    for stand_in, replaced in _STAND_IN.findall(texts[name]):
-        texts[replaced] = f"SELECT * FROM {stand_in}\n"
-    ordered: dict[str, str] = {}
-
-    def include(relation: str) -> None:
-        for used in _RELATION.findall(texts[relation]):
-            if used in texts and used not in ordered:
-                include(used)
-        ordered[relation] = texts[relation]
-
-    include(name)
-    tables = ",\n".join(f"{key} AS MATERIALIZED (\n{text})" for key, text in ordered.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+class SqlCatalog:
+    """Self-contained statements by name: those of this library and any under `more_roots`."""
+
+    def __init__(self, *more_roots: Path):
+        self._texts = {
+            path.stem: path.read_text(encoding="utf-8")
+            for root in (Path(__file__).parent, *more_roots)
+            for path in root.rglob("*.sql")
+        }
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
+
+    def __getitem__(self, name: str) -> str:
+        texts = dict(self._texts)
+        for stand_in, replaced in _STAND_IN.findall(texts[name]):
+            texts[replaced] = f"SELECT * FROM {stand_in}\n"
+        ordered: dict[str, str] = {}
+
+        def include(relation: str) -> None:
+            for used in _RELATION.findall(texts[relation]):
+                if used in texts and used not in ordered:
+                    include(used)
+            ordered[relation] = texts[relation]
+
+        include(name)
+        tables = ",\n".join(f"{key} AS MATERIALIZED (\n{text})" for key, text in ordered.items())
+        return f"WITH {tables}\nSELECT * FROM {name}"

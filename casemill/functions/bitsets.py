@@ -26,6 +26,28 @@ def union_where(phenotypes: str, condition: str) -> str:
     return f"bit_or(if({condition}, {phenotypes}, 0L))"
 
 
+def sums_per_bit(term: str) -> str:
+    """Aggregate: an array with the sum of `term` for each place in the block, put in for `{bit}`.
+
+    This adds up values per phenotype without unpacking the rows first.
+    """
+    return f"array({', '.join(f'sum({term.format(bit=bit)})' for bit in range(BLOCK_SIZE))})"
+
+
+def member_counts(phenotypes: str) -> str:
+    """Aggregate: an array with the number of rows whose set holds each phenotype of the block."""
+    return sums_per_bit(f"getbit({phenotypes}, {{bit}})")
+
+
+def unpack_arrays(rows: DataFrame, *arrays: str) -> DataFrame:
+    """Repeat each row for every `slot` of its block, each of the `arrays` reduced to its entry."""
+    return rows.selectExpr("*", f"explode(sequence(0, {BLOCK_SIZE - 1})) AS bit").selectExpr(
+        f"* EXCEPT (bit, {', '.join(arrays)})",
+        f"block * {BLOCK_SIZE} + bit AS slot",
+        *(f"{name}[bit] AS {name}" for name in arrays),
+    )
+
+
 def unpack(rows: DataFrame, phenotypes: str) -> DataFrame:
     """Repeat each row for every member of its set, named in a new `slot` column. No shuffle."""
     return (

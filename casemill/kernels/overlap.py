@@ -1,4 +1,4 @@
-"""The part of the overlap count that runs inside each task."""
+"""Counting the people that phenotypes share."""
 
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
@@ -6,9 +6,9 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pyarrow as pa
 
-COUNTS = ("n_case_case", "n_case_control", "n_control_case", "n_control_control", "n_either_case")
+from casemill.kernels.bits import BITS, indicators
 
-_BLOCK_SIZE = 64
+COUNTS = ("n_case_case", "n_case_control", "n_control_case", "n_control_control", "n_either_case")
 
 # Small enough for the counts to be exact in 32-bit floats, and for the matrices to fit in memory.
 _PEOPLE_PER_PRODUCT = 100_000
@@ -26,25 +26,19 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _indicators(sets: np.ndarray) -> np.ndarray:
-    """One block's case and control sets as a 0/1 matrix with 64 columns for each."""
-    as_bytes = np.ascontiguousarray(sets, dtype="<i8").view(np.uint8)
-    return np.unpackbits(as_bytes, axis=1, bitorder="little").astype(np.float32)
-
-
 def count_overlaps(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
     """Partial `COUNTS` for every `slot_a` < `slot_b`, as products of indicator matrices."""
-    bit_a, bit_b = np.indices((_BLOCK_SIZE, _BLOCK_SIZE), dtype=np.int32).reshape(2, -1)
+    bit_a, bit_b = np.indices((BITS, BITS), dtype=np.int32).reshape(2, -1)
     for chunk in _chunks(batches):
         sides = [chunk[side].flatten().to_numpy() for side in ("cases", "controls")]
         sets = np.stack(sides, axis=1).reshape(chunk.num_rows, -1, 2)
         for block_a, block_b in combinations_with_replacement(range(sets.shape[1]), 2):
-            left, right = _indicators(sets[:, block_a]), _indicators(sets[:, block_b])
-            product = (left.T @ right).reshape(2, _BLOCK_SIZE, 2, _BLOCK_SIZE)
+            left, right = (indicators(sets[:, block], np.float32) for block in (block_a, block_b))
+            product = (left.T @ right).reshape(2, BITS, 2, BITS)
             shared = [product[side_a, bit_a, side_b, bit_b] for side_a, side_b in np.ndindex(2, 2)]
             either = left.sum(axis=0)[bit_a] + right.sum(axis=0)[bit_b] - shared[0]
 
-            slot_a, slot_b = block_a * _BLOCK_SIZE + bit_a, block_b * _BLOCK_SIZE + bit_b
+            slot_a, slot_b = block_a * BITS + bit_a, block_b * BITS + bit_b
             wanted = (slot_a < slot_b) & (slot_b < n_slots)
             counts = [count[wanted].astype(np.int64) for count in (*shared, either)]
             columns = [slot_a[wanted], slot_b[wanted], *counts]

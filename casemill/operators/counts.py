@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import BLOCK_SIZE, contains, unpack
+from casemill.functions.bitsets import contains, member_counts, unpack
 from casemill.functions.masking import mask_small
 from casemill.functions.reshaping import stack
 from casemill.operators.events import CONCEPT_KEY
@@ -27,26 +27,21 @@ def status_counts(cohorts: DataFrame, *by: str) -> DataFrame:
 
 
 def concept_counts(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`n_cases_with` and `n_controls_with` per slot and concept.
+    """Per concept and block, arrays of the `n_cases_with` and `n_controls_with` that concept.
 
-    `pairs` holds each person's distinct concepts. Unpacking them would give a row per person,
-    concept and phenotype, so the bits are added up in place and only the sums are unpacked.
+    `pairs` holds each person's distinct concepts.
     """
     sides = stack([("true", "cases"), ("false", "controls")], "is_case", "members")
-    sums = ", ".join(f"sum(getbit(members, {bit}))" for bit in range(BLOCK_SIZE))
     return (
         pairs.join(labels, "person_id")
         .selectExpr(*CONCEPT_KEY, "block", sides)
         .groupBy(*CONCEPT_KEY, "block", "is_case")
-        .agg(F.expr(f"array({sums}) AS sums"))
+        .agg(F.expr(f"{member_counts('members')} AS counts"))
         .groupBy(*CONCEPT_KEY, "block")
         .agg(
-            F.expr("first(sums) FILTER (WHERE is_case) AS n_cases_with"),
-            F.expr("first(sums) FILTER (WHERE NOT is_case) AS n_controls_with"),
+            F.expr("first(counts) FILTER (WHERE is_case) AS n_cases_with"),
+            F.expr("first(counts) FILTER (WHERE NOT is_case) AS n_controls_with"),
         )
-        .selectExpr("*", "posexplode(arrays_zip(n_cases_with, n_controls_with)) AS (bit, counts)")
-        .selectExpr(f"block * {BLOCK_SIZE} + bit AS slot", *CONCEPT_KEY, "counts.*")
-        .where("n_cases_with + n_controls_with > 0")
     )
 
 

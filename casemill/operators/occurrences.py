@@ -85,9 +85,10 @@ def onsets(study: Study) -> DataFrame:
     return dated.withColumn("onset_age", age_at("first_date")).drop("dob")
 
 
-def case_histories(study: Study) -> DataFrame:
+def case_histories(study: Study, cohorts: DataFrame | None = None) -> DataFrame:
     """Each case with `ancestry`, `first_date`, `onset_age` and the `n_dates` of case events."""
-    cases = study.cohorts().select(*BLOCK_KEY, "ancestry", "dob", "cases")
+    cohorts = study.cohorts() if cohorts is None else cohorts
+    cases = cohorts.select(*BLOCK_KEY, "ancestry", "dob", "cases")
     days = (
         study.events.join(study.index.where("as_case != 0"), CONCEPT_KEY)
         .groupBy(*BLOCK_KEY, "event_date")

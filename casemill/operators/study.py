@@ -108,6 +108,11 @@ class Study:
         members = concept_sets.with_descendants(seeds, self.store.hierarchy())
         return lookup_table(evidence.concept_index(members, *self._index_keys))
 
+    def case_index(self) -> DataFrame:
+        """One row per concept and block with `as_case`: the phenotypes whose cases it defines."""
+        defining = self.index.where("as_case != 0").groupBy(*CONCEPT_KEY, "block")
+        return defining.agg(F.bit_or("as_case").alias("as_case"))
+
     def matches(self, events: DataFrame | None = None) -> DataFrame:
         """Eligible people's `events`, by default the store's, beside the index rows they match.
 

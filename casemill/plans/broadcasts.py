@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from casemill.plans.checkpoints import checkpoint_measured
 
@@ -24,10 +24,13 @@ def total_bytes(rows: DataFrame) -> Column:
     """Aggregate: an upper bound on the size of the rows in Spark's binary format."""
     sizes = [f"{FIELD_BYTES * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, StringType | BinaryType):
+        kind = field.dataType
+        if isinstance(kind, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0) + {FIELD_BYTES}")
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            sizes.append(f"(coalesce(array_size(`{field.name}`), 0) + 2) * {FIELD_BYTES + 1}")
+        elif not isinstance(kind, AtomicType):
+            raise TypeError(f"Cannot measure the nested column {field.name}")
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 

@@ -1,14 +1,14 @@
 """Keeping the cluster busy: side-by-side actions, fixed partition counts and Arrow tasks."""
 
-import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from casemill import kernels
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -43,9 +43,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def map_batches(
-    rows: DataFrame, kernel: Callable[..., Iterator], schema: str, **arguments: Any
-) -> DataFrame:
-    """`mapInArrow` with the kernel's code shipped along, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[kernel.__module__])
-    return rows.mapInArrow(partial(kernel, **arguments), schema)
+def shipped(kernel: Callable, **arguments: Any) -> Callable:
+    """A kernel with its `arguments` bound, for `mapInArrow` or `applyInPandas`.
+
+    The code of `casemill.kernels` travels with the task, so executors need not install it.
+    """
+    cloudpickle.register_pickle_by_value(kernels)
+    return lambda data: kernel(data, **arguments)

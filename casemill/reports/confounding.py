@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import contains, unpack
+from casemill.functions.bitsets import contains, unpack, unpack_arrays
 from casemill.functions.reshaping import stack
 from casemill.operators.cohorts import LABELLED
 from casemill.operators.counts import concept_counts, status_counts
 from casemill.operators.events import CONCEPT_KEY, UNKNOWN_SITE, person_concepts
 from casemill.operators.people import is_female
 from casemill.operators.study import Study
+from casemill.plans.broadcasts import lookup_table
 
 _BALANCED = ["age_at_consent", "is_female", "n_event_days"]
 
@@ -77,10 +78,11 @@ def site_case_rates(study: Study, raw_events: DataFrame) -> DataFrame:
 
 
 def outside_concept_counts(study: Study, pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`concept_counts` beside the phenotype's totals, for concepts outside its case criteria."""
-    defining = unpack(study.index, "as_case").select("slot", *CONCEPT_KEY)
-    outside = concept_counts(pairs, labels).join(defining, ["slot", *CONCEPT_KEY], "left_anti")
-    return outside.join(status_counts(labels).drop("n_people"), "slot")
+    """Per slot and concept outside its case criteria: cases and controls with it, and in all."""
+    counts = concept_counts(pairs, labels).join(study.case_index(), [*CONCEPT_KEY, "block"], "left")
+    rows = unpack_arrays(counts, "n_cases_with", "n_controls_with")
+    outside = rows.where(~contains("coalesce(as_case, 0L)"))
+    return outside.join(lookup_table(status_counts(labels)), "slot")
 
 
 def comorbidity_enrichment(study: Study, min_cases: int = 5) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.kernels.overlap import COUNTS, count_overlaps
 from casemill.operators.cohorts import per_person
 from casemill.operators.counts import status_counts
 from casemill.operators.graphs import connected_components
 from casemill.operators.panel import Panel
 from casemill.operators.study import Study
-from casemill.plans.parallel import map_batches
-from casemill.reports.overlap_kernel import COUNTS, count_overlaps
+from casemill.plans.parallel import shipped
 from casemill.schemas import ddl
 
 
@@ -24,7 +24,7 @@ def slot_overlaps(cohorts: DataFrame, panel: Panel) -> DataFrame:
     nobody = cohorts.sparkSession.sql(f"SELECT {no_sets} AS cases, {no_sets} AS controls")
     people = per_person(cohorts).select("cases", "controls").union(nobody)
     schema = ddl({"slot_a": "int", "slot_b": "int"} | dict.fromkeys(COUNTS, "bigint"))
-    partial = map_batches(people, count_overlaps, schema, n_slots=panel.size)
+    partial = people.mapInArrow(shipped(count_overlaps, n_slots=panel.size), schema)
     return partial.groupBy("slot_a", "slot_b").agg(*(F.sum(name).alias(name) for name in COUNTS))
 
 
