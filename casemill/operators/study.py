@@ -140,7 +140,7 @@ class Study:
             .agg(*(F.expr(f"{sql} AS {name}") for name, sql in sets.items()))
         )
         n_bytes = self.panel.n_blocks * FIELD_BYTES * (len(sets) + 2)
-        return rows.join(Sized(blocks, n_bytes).hinted, "block", "left")
+        return rows.join(Sized(blocks, n_bytes).hinted, "block", "left").fillna(0, list(sets))
 
     def beside_people(self, gathered: DataFrame, people: DataFrame | None = None) -> DataFrame:
         """One row per person and block with the `gathered` evidence, ready for `cohort_sets`."""
