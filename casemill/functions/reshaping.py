@@ -6,8 +6,8 @@ from collections.abc import Iterable, Sequence
 def stack(rows: Iterable[Sequence[str]], *names: str) -> str:
     """SQL for a generator that yields the given rows of SQL expressions under `names`.
 
-    Unlike `unpivot`, it can yield several columns and it keeps the partitioning of its input.
+    Unlike `unpivot` it can yield several columns and keeps the partitioning of its input, and
+    unlike SQL's own `stack` it brings the rows to a common type.
     """
-    rows = list(rows)
-    values = ", ".join(value for row in rows for value in row)
-    return f"stack({len(rows)}, {values}) AS ({', '.join(names)})"
+    fields = (", ".join(map("{} AS {}".format, row, names)) for row in rows)
+    return f"inline(array({', '.join(map('struct({})'.format, fields))}))"

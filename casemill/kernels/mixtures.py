@@ -1,69 +1,87 @@
 """Latent classes of one phenotype's cases, from a histogram of their markers and onset ages.
 
-Within a class the markers are independent and onset age is normal.
+Each class has its own mix of markers and its own mean onset age. How many markers a case has is
+taken as given, or else the classes would merely sort people by the amount of their records.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 
 from casemill.kernels.bits import indicators
 
-_STARTS = 3
-_MAX_STEPS = 150
-_GAIN_PER_CASE = 1e-4
+# Several random starts are tried briefly, and only the best is followed to the end.
+_STARTS = 5
+_TRIAL_STEPS = 20
+_MAX_STEPS = 200
+_GAIN_PER_CASE = 1e-5
 
 # Keeps a class from collapsing onto a single band of onset ages.
 _MIN_AGE_VARIANCE = 25.0
 
 
-def _improve(markers: np.ndarray, ages: np.ndarray, counts: np.ndarray, shares: np.ndarray):
-    """Expectation-maximisation from the cells' `shares` in each class: log-likelihood and shares."""
-    likelihood = -np.inf
-    for _ in range(_MAX_STEPS):
-        members = shares * counts[:, None]
-        sizes = members.sum(axis=0) + 1e-9
-        rates = (markers.T @ members + 0.5) / (sizes + 1)
-        distances = (ages[:, None] - ages @ members / sizes) ** 2
-        variance = max((members * distances).sum() / sizes.sum(), _MIN_AGE_VARIANCE)
+@dataclass(frozen=True)
+class _Histogram:
+    markers: np.ndarray
+    ages: np.ndarray
+    counts: np.ndarray
+
+    def _step(self, shares: np.ndarray) -> tuple[float, np.ndarray]:
+        members = shares * self.counts
+        sizes = members.sum(axis=1, keepdims=True) + 1e-9
+        mix = members @ self.markers.T + 0.5
+        distances = (self.ages - members @ self.ages[:, None] / sizes) ** 2
+        variance = max(np.vdot(members, distances) / sizes.sum(), _MIN_AGE_VARIANCE)
 
-        joint = markers @ np.log(rates / (1 - rates)) + np.log1p(-rates).sum(axis=0)
-        joint += np.log(sizes / sizes.sum()) - (distances / variance + np.log(variance)) / 2
-        peak = joint.max(axis=1, keepdims=True)
+        joint = np.log(mix / mix.sum(axis=1, keepdims=True)) @ self.markers
+        joint += np.log(sizes / sizes.sum() / np.sqrt(variance)) - distances / (2 * variance)
+        peak = joint.max(axis=0)
         odds = np.exp(joint - peak)
-        total = odds.sum(axis=1, keepdims=True)
-        previous, likelihood, shares = likelihood, counts @ (peak + np.log(total))[:, 0], odds / total
-        if likelihood - previous < _GAIN_PER_CASE * counts.sum():
-            break
-    return likelihood, shares
+        total = odds.sum(axis=0)
+        return self.counts @ (peak + np.log(total)), odds / total
+
+    def improve(self, shares: np.ndarray, n_steps: int) -> tuple[float, np.ndarray]:
+        """Expectation-maximisation from each class's `shares` of the cells, with log-likelihood."""
+        likelihood = -np.inf
+        for _ in range(n_steps):
+            previous, (likelihood, shares) = likelihood, self._step(shares)
+            if likelihood - previous < _GAIN_PER_CASE * self.counts.sum():
+                break
+        return likelihood, shares
+
+    def fit(self, n_classes: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+        """The best fit found with this many classes."""
+        trials = []
+        for _ in range(_STARTS):
+            odds = np.exp(random.normal(size=(n_classes, len(self.markers))) @ self.markers)
+            odds *= np.exp(random.normal(0, 0.03, (n_classes, 1)) * (self.ages - self.ages.mean()))
+            trials.append(self.improve(odds / odds.sum(axis=0), _TRIAL_STEPS))
+        return self.improve(max(trials, key=lambda trial: trial[0])[1], _MAX_STEPS)
 
 
 def assign_classes(cells: pd.DataFrame, max_classes: int, min_size: int) -> pd.DataFrame:
     """Give each cell a `subtype_no`, from 1 by falling size, and the `confidence` in it.
 
-    A cell has a bit set of `markers`, an `onset_band` in years and its `n_cases`. The number of
-    classes is chosen by the Bayesian information criterion, among fits whose classes all have
-    `min_size` cases.
+    A cell has a bit set of `markers`, an `onset_band` in years and its `n_cases`. Classes are added
+    while the Bayesian information criterion improves and each keeps `min_size` cases.
     """
     cells = cells.sort_values(["markers", "onset_band"])
-    markers = indicators(cells["markers"].to_numpy(), np.uint8)
-    markers = markers[:, markers.any(axis=0)].astype(float)
+    markers = indicators(cells["markers"].to_numpy(), np.uint8).T
     ages, counts = (cells[name].to_numpy(float) for name in ("onset_band", "n_cases"))
-    cost_per_class = (markers.shape[1] + 2) * np.log(counts.sum()) / 2
+    histogram = _Histogram(markers[markers.any(axis=1)].astype(float), ages, counts)
+    cost_per_class = (len(histogram.markers) + 1) * np.log(counts.sum()) / 2
 
     random = np.random.default_rng(0)
-    best_score, best = _improve(markers, ages, counts, np.ones((len(cells), 1)))
+    best_likelihood, best = histogram.improve(np.ones((1, len(cells))), 1)
     for n_classes in range(2, min(max_classes, int(counts.sum() // min_size)) + 1):
-        for _ in range(_STARTS):
-            start = random.dirichlet(np.full(n_classes, 0.3), len(cells))
-            likelihood, shares = _improve(markers, ages, counts, start)
-            score = likelihood - (n_classes - 1) * cost_per_class
-            smallest = np.bincount(shares.argmax(axis=1), counts, n_classes).min()
-            if score > best_score and smallest >= min_size:
-                best_score, best = score, shares
-        if best.shape[1] < n_classes:
+        likelihood, shares = histogram.fit(n_classes, random)
+        smallest = np.bincount(shares.argmax(axis=0), counts, n_classes).min()
+        if likelihood - cost_per_class <= best_likelihood or smallest < min_size:
             break
+        best_likelihood, best = likelihood, shares
 
-    classes = best.argmax(axis=1)
+    classes = best.argmax(axis=0)
     by_size = np.argsort(-np.bincount(classes, counts), kind="stable")
     numbers = (np.argsort(by_size)[classes] + 1).astype(np.int32)
-    return cells.assign(subtype_no=numbers, confidence=best.max(axis=1))
+    return cells.assign(subtype_no=numbers, confidence=best.max(axis=0))

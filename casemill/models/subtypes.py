@@ -1,9 +1,9 @@
 """Subtypes among each phenotype's cases, as proposals for narrower definitions.
 
 A case is described by their onset age and by which of the phenotype's *markers* they have: the
-outside concepts that its cases have most in excess of its controls. Cases that look alike are
-counted together, so a phenotype is clustered on a histogram of bounded size however many cases it
-has, and every case then looks up its cell.
+outside concepts that are common among its cases, above all if controls have them less. Cases that
+look alike are counted together, so a phenotype is clustered on a histogram of bounded size however
+many cases it has, and every case then looks up its cell.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -36,12 +36,13 @@ _SUBTYPE = ["slot", "subtype_no"]
 
 def _markers(study: Study, pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each slot's marker concepts, with a `marker_no` from 0."""
-    excess = F.expr("n_cases_with / n_cases - n_controls_with / greatest(n_controls, 1)")
-    strongest_first = Window.partitionBy("slot").orderBy(F.desc("excess"), *CONCEPT_KEY)
+    among_cases = F.expr("n_cases_with / n_cases")
+    excess = among_cases - F.expr("n_controls_with / greatest(n_controls, 1)")
+    strongest_first = Window.partitionBy("slot").orderBy(F.desc("strength"), *CONCEPT_KEY)
     return (
         outside_concept_counts(study, pairs, labels)
         .where(F.col("n_cases_with") >= _MIN_MARKER_CASES)
-        .withColumn("excess", excess)
+        .withColumn("strength", among_cases + F.greatest(excess, F.lit(0)))
         .withColumn("place", F.row_number().over(strongest_first))
         .where(F.col("place") <= N_MARKERS)
         .selectExpr("slot", *CONCEPT_KEY, "place - 1 AS marker_no")

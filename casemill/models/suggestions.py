@@ -21,12 +21,17 @@ from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import spread, together
 
-# People imagined to co-occur by chance, so that a few coincidences do not make a similarity.
+# Chance is granted this many standard errors, and this many imagined people who co-occur by chance,
+# so that among thousands of concepts the luckiest do not come out on top.
+_CHANCE_ERRORS = 2
 _CHANCE_PEOPLE = 5
 
 # A family covered less than this says nothing about its other members.
 _MIN_COVERAGE = 0.1
 
+# Imagined members that are not covered, so that one member of a tiny family does not count much.
+_UNCOVERED_MEMBERS = 5
+
 _CANDIDATE = ["slot", *CONCEPT_KEY]
 
 
@@ -43,12 +48,13 @@ def _history_similarity(study: Study, pairs: DataFrame) -> DataFrame:
     usage = pairs.groupBy(*CONCEPT_KEY).agg(F.count("*").alias("n_people"))
     n_records = pairs.agg(F.count("*")).scalar()
     matched_share = F.sum("n_shared").over(Window.partitionBy("slot")) / n_records
-    chance = f"(n_people * matched_share + {_CHANCE_PEOPLE}) / (n_shared + {_CHANCE_PEOPLE})"
+    beyond_chance = f"greatest(0D, n_shared - expected - {_CHANCE_ERRORS} * sqrt(expected))"
+    similarity = f"{beyond_chance} / (n_shared + {_CHANCE_PEOPLE}) AS history_similarity"
     return (
         unpack_arrays(shared.join(usage, CONCEPT_KEY), "n_shared")
         .where("n_shared > 0")
-        .withColumn("matched_share", matched_share)
-        .selectExpr(*_CANDIDATE, "n_shared", f"greatest(0D, 1 - {chance}) AS history_similarity")
+        .withColumn("expected", F.col("n_people") * matched_share)
+        .selectExpr(*_CANDIDATE, "n_shared", similarity)
     )
 
 
@@ -62,7 +68,7 @@ def _hierarchy_similarity(members: DataFrame, families: DataFrame) -> DataFrame:
         .where(f"count < size AND count >= {_MIN_COVERAGE} * size")
         .join(families, "ancestor_id")
         .groupBy(*_CANDIDATE)
-        .agg(F.expr("max(count / size) AS hierarchy_similarity"))
+        .agg(F.expr(f"max(count / (size + {_UNCOVERED_MEMBERS})) AS hierarchy_similarity"))
     )
 
 

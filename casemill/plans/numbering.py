@@ -30,7 +30,7 @@ def chain_runs(
     return (
         rows.join(lookup_table(shifts), keys)
         .withColumn(position, F.col(position) + F.col("_shift"))
-        .select(*rows.columns)
+        .select(*(f"`{name}`" for name in rows.columns))
     )
 
 

@@ -6,26 +6,31 @@ from pyspark.sql import functions as F
 from casemill.plans.broadcasts import lookup_table, measure
 from casemill.plans.parallel import shuffle_partitions
 
+# Hot keys are cut into pieces this much smaller than a task, so that the pieces spread evenly.
+_PIECES_PER_TASK = 32
+
 
 def salted_left_join(rows: DataFrame, other: DataFrame, key: str, row_id: Column) -> DataFrame:
     """Left-join `other`, which has one row per `key`, although a key may hold most of `rows`.
 
     A small `other` is broadcast. Otherwise the keys with more rows than one task's fair share are
-    found first, and there are fewer of those than tasks. Their rows, and those without a key, are
-    scattered by `row_id` over all tasks, and only their partners are copied.
+    found first, null among them, and there are fewer of those than tasks. Their rows are scattered
+    by `row_id`, and only their partners are copied.
     """
     side = measure(other)
     if side.is_small:
         return rows.join(side.hinted, key, "left")
 
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(key).count()
-    fair_share = counts.agg(F.sum("count") / n_tasks).scalar()
-    hot = lookup_table(counts.where(F.col("count") > fair_share).selectExpr(key, "true AS _hot"))
-
-    scattered = F.when(F.col("_hot") | F.isnull(key), F.pmod(F.hash(row_id), F.lit(n_tasks)))
-    salted = rows.join(hot, key, "left").withColumn("_salt", scattered.otherwise(0)).drop("_hot")
-    copies = side.rows.join(hot, key, "left").selectExpr(
-        "* EXCEPT (_hot)", f"explode(sequence(0, if(_hot, {n_tasks - 1}, 0))) AS _salt"
-    )
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    counts = rows.groupBy(F.col(key).alias("_hot_key")).count()
+    fair_share = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    n_pieces = F.ceil(F.col("count") / fair_share * _PIECES_PER_TASK).alias("_pieces")
+    hot = lookup_table(counts.where(F.col("count") > fair_share).select("_hot_key", n_pieces))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        joined = frame.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return joined.withColumn("_salt", salt).drop("_hot_key", "_pieces")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    scattered = salted(rows, F.pmod(F.xxhash64(row_id), pieces))
+    copied = salted(side.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return scattered.join(copied, [key, "_salt"], "left").drop("_salt")

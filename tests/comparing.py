@@ -4,9 +4,14 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from casemill.crosscheck import SqlCatalog
+
+SQL = SqlCatalog()
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for every table in the folder."""
@@ -48,5 +53,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: {shown[0]} != {shown[1]}")
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+def stated(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements."""
+    return run_sql(SQL[name], data_dir).to_pandas()
+
+
+def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(SQL[name], data_dir))

@@ -4,14 +4,16 @@ from pathlib import Path
 import pytest
 
 from casemill.session import build_session
+from tests.awkward import awkward_tables
+from tests.building import write_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=8g pyspark-shell")
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -19,10 +21,50 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Take the routes meant for large data: nothing is broadcast and no partitions are merged."""
+    configure(
+        {
+            "spark.casemill.broadcastBytes": "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward():
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("awkward"), awkward, n_parts=2)
