@@ -31,11 +31,18 @@ def columns_by(definitions: DataFrame, matrix: str, *fields: str) -> dict[str, l
     return grouped
 
 
-def _status_of(slot: str) -> str:
-    def has(sets: str) -> str:
-        return f"getbit({sets}[int({slot} DIV {BLOCK_SIZE})], {slot} % {BLOCK_SIZE}) = 1"
-
-    return f"CASE WHEN {has('cases')} THEN {CASE} WHEN {has('controls')} THEN {CONTROL} END"
+def _cells(columns: Sequence[Row]) -> Column:
+    """A person's labels for the `columns`, as an array of text."""
+    places = (divmod(column.slot, BLOCK_SIZE) for column in columns)
+    listed = ", ".join(f"struct({block}, shiftleft(1L, {bit}))" for block, bit in places)
+    return F.expr(f"""transform(
+        cast(array({listed}) AS array<struct<block: int, bit: bigint>>),
+        place -> CASE
+            WHEN controls[place.block] & place.bit = place.bit THEN '{CONTROL}'
+            WHEN cases[place.block] & place.bit = place.bit THEN '{CASE}'
+            ELSE '{NOT_AVAILABLE}'
+        END
+    )""")
 
 
 class Matrix:
@@ -53,8 +60,12 @@ class Matrix:
 
     def frame(self, columns: Sequence[Row]) -> DataFrame:
         """The matrix as a DataFrame: `person_id` and a nullable status for each of `columns`."""
-        statuses = (F.expr(_status_of(str(c.slot))).alias(c.phenotype_id) for c in columns)
-        return self._rows.where("person_id IS NOT NULL").select("person_id", *statuses)
+        statuses = (
+            F.get("cells", place).try_cast("int").alias(column.phenotype_id)
+            for place, column in enumerate(columns)
+        )
+        people = self._rows.where("person_id IS NOT NULL").withColumn("cells", _cells(columns))
+        return people.select("person_id", *statuses)
 
     def write(
         self,
@@ -72,9 +83,7 @@ class Matrix:
         rows = self._rows if people is None else self._rows.where(people | is_header)
         if single_file:
             rows = rows.repartition(1).sortWithinPartitions("person_id")
-        slots = f"cast(array({', '.join(str(column.slot) for column in columns)}) AS array<int>)"
-        cell = f"coalesce(string({_status_of('slot')}), '{NOT_AVAILABLE}')"
-        record = F.concat_ws(TAB, "person_id", F.expr(f"transform({slots}, slot -> {cell})"))
+        record = F.concat_ws(TAB, "person_id", _cells(columns))
         header = tsv_record(["person_id", *(column.phenotype_id for column in columns)])
         opens_part = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
         text = F.concat_ws("\n", F.when(opens_part, header), F.when(~is_header, record))

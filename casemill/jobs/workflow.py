@@ -9,6 +9,7 @@ from casemill.jobs.matrix import read_matrix_cells
 from casemill.jobs.phenotypes import Outputs, write_results
 from casemill.jobs.store import StoreFolder, build_store
 from casemill.operators.study import Study
+from casemill.plans.broadcasts import lookup_table
 from casemill.plans.parallel import together
 from casemill.sources import files
 from casemill.sources.omop import qualified_dataset
@@ -75,7 +76,7 @@ class StudyFolder:
         paths = [self.outputs(name).matrix for name in self._file_names()]
         origin = files.entry_name(self.spark, self.results_path, "file")
         cells = read_matrix_cells(self.spark, paths, file_name=origin)
-        return self.sheets.names.read().join(cells, "file_name").drop("file_name")
+        return lookup_table(self.sheets.names.read()).join(cells, "file_name").drop("file_name")
 
 
 def run_study(

@@ -1,7 +1,7 @@
 """Latent classes of one phenotype's cases, from a histogram of their markers and onset ages.
 
-Each class has its own mix of markers and its own mean onset age. How many markers a case has is
-taken as given, or else the classes would merely sort people by the amount of their records.
+Each class has its own mean onset age and its own mix of markers and other concepts. How many
+concepts a case has is taken as given, or the classes would sort people by their amount of records.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ _MAX_STEPS = 200
 _GAIN_PER_CASE = 1e-5
 
 # Keeps a class from collapsing onto a single band of onset ages.
-_MIN_AGE_VARIANCE = 25.0
+_MIN_AGE_VARIANCE = 100.0
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class _Histogram:
         """The best fit found with this many classes."""
         trials = []
         for _ in range(_STARTS):
-            odds = np.exp(random.normal(size=(n_classes, len(self.markers))) @ self.markers)
+            odds = np.exp(random.normal(size=(n_classes, len(self.markers) - 1)) @ self.markers[:-1])
             odds *= np.exp(random.normal(0, 0.03, (n_classes, 1)) * (self.ages - self.ages.mean()))
             trials.append(self.improve(odds / odds.sum(axis=0), _TRIAL_STEPS))
         return self.improve(max(trials, key=lambda trial: trial[0])[1], _MAX_STEPS)
@@ -63,13 +63,13 @@ class _Histogram:
 def assign_classes(cells: pd.DataFrame, max_classes: int, min_size: int) -> pd.DataFrame:
     """Give each cell a `subtype_no`, from 1 by falling size, and the `confidence` in it.
 
-    A cell has a bit set of `markers`, an `onset_band` in years and its `n_cases`. Classes are added
-    while the Bayesian information criterion improves and each keeps `min_size` cases.
+    A cell has a bit set of `markers`, `n_others` concepts, an `onset_band` and its `n_cases`.
+    Classes are added while the Bayesian information criterion improves and each keeps `min_size`.
     """
-    cells = cells.sort_values(["markers", "onset_band"])
+    cells = cells.sort_values(["markers", "n_others", "onset_band"])
     markers = indicators(cells["markers"].to_numpy(), np.uint8).T
-    ages, counts = (cells[name].to_numpy(float) for name in ("onset_band", "n_cases"))
-    histogram = _Histogram(markers[markers.any(axis=1)].astype(float), ages, counts)
+    others, ages, counts = cells[["n_others", "onset_band", "n_cases"]].to_numpy(float).T.copy()
+    histogram = _Histogram(np.vstack([markers[markers.any(axis=1)], others]), ages, counts)
     cost_per_class = (len(histogram.markers) + 1) * np.log(counts.sum()) / 2
 
     random = np.random.default_rng(0)

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from casemill.functions import bitsets
 from casemill.functions.masking import MIN_PUBLISHED_COUNT
 from casemill.kernels.logistic import fit_histogram
+from casemill.kernels.weights import shrunk_log_odds
 from casemill.models.evaluation import FOLD, IS_HELD_OUT, auc_per_phenotype
 from casemill.operators.cohorts import status
-from casemill.operators.counts import concept_counts, status_counts
-from casemill.operators.events import CONCEPT_KEY, person_concepts
+from casemill.operators.counts import concept_counts
+from casemill.operators.events import CONCEPT_KEY
 from casemill.operators.people import is_female
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import lookup_table
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import shipped, spread, together
+from casemill.plans.parallel import shipped, spread
 from casemill.sources.delimited import NOT_AVAILABLE, write_tsv
 from casemill.sources.tables import Table
 
@@ -46,54 +47,41 @@ _FEATURES = {
 _WEIGHT_KEY = [*CONCEPT_KEY, "block"]
 
 
-def _concept_weights(study: Study, pairs: DataFrame, train: DataFrame, sizes: DataFrame) -> DataFrame:
+def _concept_weights(study: Study, pairs: DataFrame, train: DataFrame, totals: DataFrame) -> DataFrame:
     """Per concept and block, three `weights` a slot: in full, less a case, and less a control."""
-    imagined = f"{_PRIOR_PEOPLE} / least(n_cases, n_controls)"
-    priors = sizes.groupBy(F.expr(f"{bitsets.BLOCK_OF_SLOT} AS block")).agg(
-        F.expr(f"""map_from_entries(collect_list(struct(
-            slot % {bitsets.BLOCK_SIZE},
-            struct(n_cases * {imagined} AS cases, n_controls * {imagined} AS controls)
-        ))) AS priors""")
-    )
-    in_place = f"transform(sequence(0, {bitsets.BLOCK_SIZE - 1}), bit -> priors[bit]) AS priors"
-
-    def weight(own_case: int, own_control: int) -> str:
-        return f"""float(
-            log1p(greatest(n_cases_with[bit] - {own_case}, 0) / double(prior.cases))
-            - log1p(greatest(n_controls_with[bit] - {own_control}, 0) / double(prior.controls)))"""
-
-    weights = f"""flatten(transform(priors, (prior, bit) -> if(
-        prior IS NULL OR getbit(as_case, bit) = 1,
-        array_repeat(0F, 3),
-        array({weight(0, 0)}, {weight(1, 0)}, {weight(0, 1)})
-    ))) AS weights"""
-    return (
+    counts = (
         concept_counts(pairs, train)
-        .join(study.case_index().hint("merge"), _WEIGHT_KEY, "full")
+        .join(study.case_index(), _WEIGHT_KEY, "left")
         .fillna(0, "as_case")
-        .join(priors.selectExpr("block", in_place), "block")
-        .selectExpr(*_WEIGHT_KEY, "as_case", weights)
+        .join(totals, "block")
     )
+    schema = "block int, domain_id string, concept_id bigint, weights array<float>"
+    return counts.mapInArrow(shipped(shrunk_log_odds, prior=_PRIOR_PEOPLE), schema)
 
 
-def _weigh(pairs: DataFrame, labels: DataFrame, weights: DataFrame) -> DataFrame:
+def _weigh(study: Study, pairs: DataFrame, labels: DataFrame, weights: DataFrame) -> DataFrame:
     """`labels` with each person's `n_concepts`, and arrays of their `weight` and `n_inside`."""
     own = labels.selectExpr(
         *BLOCK_KEY, *(f"if({IS_HELD_OUT}, 0L, {side}) AS {side}" for side in ("cases", "controls"))
     )
-    own_weight = "weights[3 * {bit} + getbit(cases, {bit}) + 2 * getbit(controls, {bit})]"
-    sums = (
-        spread(pairs, "person_id")
-        .join(own, "person_id")
-        .join(lookup_table(weights), _WEIGHT_KEY, "left")
+    own_weight = "get(weights, 3 * {bit} + (getbit(cases, {bit}) | getbit(controls, {bit}) << 1))"
+    by_person = spread(pairs, "person_id").sortWithinPartitions("person_id")
+    weight = (
+        by_person.join(own.hint("merge"), "person_id")
+        .join(lookup_table(weights), _WEIGHT_KEY)
         .groupBy(*BLOCK_KEY)
-        .agg(
-            F.count("*").alias("n_concepts"),
-            F.expr(f"{bitsets.sums_per_bit(own_weight)} AS weight"),
-            F.expr(f"{bitsets.member_counts('as_case')} AS n_inside"),
-        )
+        .agg(F.expr(f"{bitsets.sums_per_bit(own_weight)} AS weight"))
+    )
+    inside = (
+        by_person.join(study.index.where("as_case != 0"), CONCEPT_KEY)
+        .groupBy(*BLOCK_KEY)
+        .agg(F.expr(f"{bitsets.member_counts('as_case')} AS n_inside"))
+    )
+    return (
+        labels.join(by_person.groupBy("person_id").agg(F.count("*").alias("n_concepts")), "person_id", "left")
+        .join(weight, BLOCK_KEY, "left")
+        .join(inside, BLOCK_KEY, "left")
     )
-    return labels.join(sums, BLOCK_KEY, "left")
 
 
 def _features(weighed: DataFrame, slots: DataFrame) -> DataFrame:
@@ -126,19 +114,20 @@ def score_cases(study: Study, output: str) -> DataFrame:
     The models are saved as `output/weights` and `output/calibrations` and scored from there. The
     AUC of each on the test fold is written to `output/test_auc`.
     """
-    study.prepare()
-    labels, pairs = together(
-        study.spark,
-        lambda: study.kept_labels("sex_at_birth", "age_at_consent"),
-        lambda: checkpoint(person_concepts(study.events, study.people_lookup)),
-    )
+    pairs = study.first_events()
+    labels = study.kept_labels("sex_at_birth", "age_at_consent", events=pairs)
     train = labels.where(f"NOT {IS_HELD_OUT}")
+    totals = lookup_table(
+        train.groupBy("block").agg(
+            *(F.expr(f"{bitsets.member_counts(side)} AS n_{side}") for side in ("cases", "controls"))
+        )
+    )
     large_enough = F.least("n_cases", "n_controls") >= MIN_PUBLISHED_COUNT
-    sizes = lookup_table(status_counts(train).where(large_enough))
+    sizes = bitsets.unpack_arrays(totals, "n_cases", "n_controls").where(large_enough)
 
     weights = Table(study.spark, f"{output}/weights")
-    weights.replace(_concept_weights(study, pairs, train, sizes))
-    weighed = checkpoint(_weigh(pairs, labels, weights.read()))
+    weights.replace(_concept_weights(study, pairs, train, totals))
+    weighed = checkpoint(_weigh(study, pairs, labels, weights.read()))
     calibrations = Table(study.spark, f"{output}/calibrations")
     fitted = _calibrations(_features(weighed, sizes.select("slot")))
     calibrations.replace(study.panel.names().join(fitted, "slot"))

@@ -9,28 +9,31 @@ many cases it has, and every case then looks up its cell.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import BLOCK_OF_SLOT, contains
+from casemill.functions.bitsets import BLOCK_OF_SLOT, contains, unpack
+from casemill.functions.dates import age_at
 from casemill.functions.masking import MIN_PUBLISHED_COUNT
 from casemill.kernels.mixtures import assign_classes
-from casemill.operators.events import CONCEPT_KEY, person_concepts
-from casemill.operators.occurrences import case_histories
+from casemill.operators.events import CONCEPT_KEY
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import lookup_table
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import shipped, spread, together
+from casemill.plans.parallel import shipped, spread
 from casemill.reports.confounding import outside_concept_counts
 
-N_MARKERS = 16
+N_MARKERS = 14
 MAX_SUBTYPES = 5
 
 _MIN_MARKER_CASES = 5
-_BAND_YEARS = 5
+
+# Onset ages go by decade, and the number of a case's other concepts by power of three.
+_BAND_YEARS = 10
 _OLDEST_BAND = 100
+_LAST_OTHERS_BAND = 5
 
 # A marker describes a subtype if its cases have it this many times as often as all cases do.
 _TYPICAL_RATIO = 1.5
 
-_CELL = ["slot", "markers", "onset_band"]
+_CELL = ["slot", "markers", "n_others", "onset_band"]
 _SUBTYPE = ["slot", "subtype_no"]
 
 
@@ -49,22 +52,27 @@ def _markers(study: Study, pairs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(study: Study, pairs: DataFrame, labels: DataFrame, markers: DataFrame) -> DataFrame:
-    """Each case with `onset_age`, its `onset_band`, and the bit set of the `markers` they have."""
-    had = (
-        pairs.join(markers, CONCEPT_KEY, "left_semi")
-        .join(labels.select(*BLOCK_KEY, "cases"), "person_id")
-        .join(markers.withColumn("block", F.expr(BLOCK_OF_SLOT)), [*CONCEPT_KEY, "block"])
-        .where(contains("cases"))
-        .groupBy("slot", "person_id")
-        .agg(F.expr("bit_or(shiftleft(1L, marker_no)) AS markers"))
-    )
-    band = f"rint(greatest(0, least(onset_age, {_OLDEST_BAND})) / {_BAND_YEARS}) * {_BAND_YEARS}"
+def _profiles(study: Study, firsts: DataFrame, labels: DataFrame, markers: DataFrame) -> DataFrame:
+    """Each case with their `onset_age` and their cell of the histogram."""
+    defining = unpack(study.index, "as_case").select("slot", *CONCEPT_KEY)
+    telling = defining.unionByName(markers, allowMissingColumns=True)
+    by_person = spread(firsts, "person_id")
+    onset_band = f"rint(greatest(0, least(onset_age, {_OLDEST_BAND})) / {_BAND_YEARS})"
+    other_band = f"least({_LAST_OTHERS_BAND}, rint(log(3, n_concepts - bit_count(markers))))"
     return (
-        case_histories(study, labels)
-        .join(had, ["slot", "person_id"], "left")
+        by_person.withColumn("n_concepts", F.count("*").over(Window.partitionBy("person_id")))
+        .join(labels.select(*BLOCK_KEY, "dob", "cases"), "person_id")
+        .join(lookup_table(telling.withColumn("block", F.expr(BLOCK_OF_SLOT))), [*CONCEPT_KEY, "block"])
+        .where(contains("cases"))
+        .groupBy("slot", "person_id", "n_concepts")
+        .agg(
+            F.min(F.when(F.isnull("marker_no"), age_at("event_date"))).alias("onset_age"),
+            F.expr("bit_or(coalesce(shiftleft(1L, marker_no), 0L)) AS markers"),
+        )
         .selectExpr(
-            "slot", "person_id", "onset_age", "coalesce(markers, 0L) AS markers", f"{band} AS onset_band"
+            "* EXCEPT (n_concepts)",
+            f"{onset_band} * {_BAND_YEARS} AS onset_band",
+            f"power(3, {other_band}) AS n_others",
         )
     )
 
@@ -96,14 +104,10 @@ def case_subtypes(study: Study) -> DataFrame:
 
     A phenotype is split only where the data support it and each part keeps 20 cases.
     """
-    study.prepare()
-    labels, pairs = together(
-        study.spark,
-        lambda: study.kept_labels("ancestry", "dob"),
-        lambda: checkpoint(person_concepts(study.events, study.people_lookup)),
-    )
-    markers = lookup_table(_markers(study, pairs, labels))
-    cases = checkpoint(_profiles(study, pairs, labels, markers))
+    firsts = study.first_events()
+    labels = study.kept_labels("dob", events=firsts)
+    markers = lookup_table(_markers(study, firsts, labels))
+    cases = checkpoint(_profiles(study, firsts, labels, markers))
     histogram = cases.groupBy(*_CELL).agg(
         F.count("*").alias("n_cases"), F.sum("onset_age").alias("onset_years")
     )

@@ -22,7 +22,7 @@ def _items(definitions: DataFrame, keys: tuple[str, ...], holds_codes: bool) ->
     stacked = stack(lists, "field_name", "role", "domain_id", "items")
     item = "icd_code" if holds_codes else "concept_id"
     return definitions.selectExpr(*keys, stacked).selectExpr(
-        "* EXCEPT (items)", f"explode(items) AS {item}"
+        "* EXCEPT (items)", f"explode(array_distinct(items)) AS {item}"
     )
 
 
@@ -38,13 +38,13 @@ def listed_codes(definitions: DataFrame, *keys: str) -> DataFrame:
 
 
 def code_targets(crosswalk: DataFrame) -> DataFrame:
-    """The distinct pairs of `icd_code` and `concept_id`, whichever vocabulary has the code."""
+    """The pairs of `icd_code` and `concept_id`, whichever vocabulary has the code."""
     pairs = crosswalk.selectExpr("icd_code", "omop_concept_id AS concept_id")
-    return pairs.where("icd_code IS NOT NULL").distinct()
+    return pairs.where("icd_code IS NOT NULL")
 
 
 def resolve_codes(codes: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Give each code the `concept_id`s that it maps to. Codes match exactly or not at all."""
+    """Give each code the `concept_id` of each of its links. Codes match exactly or not at all."""
     return codes.join(code_targets(crosswalk), "icd_code")
 
 

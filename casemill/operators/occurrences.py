@@ -45,7 +45,7 @@ def matching_days(study: Study) -> DataFrame:
         .groupBy(*BLOCK_KEY, "domain_id", "event_date")
         .agg(*(F.bit_or(name).alias(name) for name in ROLE_SETS.values()))
     )
-    matched = _per_criterion(spread(days, "person_id"))
+    matched = _per_criterion(spread(days, "person_id").sortWithinPartitions("person_id"))
     return matched.select("slot", "role", "domain_id", "person_id", "event_date")
 
 
@@ -85,10 +85,9 @@ def onsets(study: Study) -> DataFrame:
     return dated.withColumn("onset_age", age_at("first_date")).drop("dob")
 
 
-def case_histories(study: Study, cohorts: DataFrame | None = None) -> DataFrame:
+def case_histories(study: Study) -> DataFrame:
     """Each case with `ancestry`, `first_date`, `onset_age` and the `n_dates` of case events."""
-    cohorts = study.cohorts() if cohorts is None else cohorts
-    cases = cohorts.select(*BLOCK_KEY, "ancestry", "dob", "cases")
+    cases = study.cohorts().select(*BLOCK_KEY, "ancestry", "dob", "cases")
     days = (
         study.events.join(study.index.where("as_case != 0"), CONCEPT_KEY)
         .groupBy(*BLOCK_KEY, "event_date")

@@ -113,6 +113,11 @@ class Study:
         defining = self.index.where("as_case != 0").groupBy(*CONCEPT_KEY, "block")
         return defining.agg(F.bit_or("as_case").alias("as_case"))
 
+    def first_events(self) -> DataFrame:
+        """The eligible people's earliest event of each of their concepts, kept for repeated use."""
+        firsts = first_events(self.prepare().events)
+        return checkpoint(firsts.join(self.people_lookup.select("person_id"), "person_id"))
+
     def matches(self, events: DataFrame | None = None) -> DataFrame:
         """Eligible people's `events`, by default the store's, beside the index rows they match.
 
@@ -147,18 +152,18 @@ class Study:
         grid = spread(self.panel.per_block(self.people if people is None else people), *BLOCK_KEY)
         return self.with_requirements(grid.join(gathered.hint("merge"), BLOCK_KEY, "left"))
 
-    def cohorts(self, people: DataFrame | None = None) -> DataFrame:
+    def cohorts(self, people: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
         """One row per eligible person and block, with every set of `cohort_sets`.
 
         The columns of `people`, by default `self.people`, are carried along. Attributes that a
         report groups by belong there: joined after unpacking, they would cost 64 times as much.
         """
-        gathered = evidence.gather_evidence(self.matches(), evidence=evidence.Reading())
+        gathered = evidence.gather_evidence(self.matches(events), evidence=evidence.Reading())
         return with_cohorts(self.beside_people(gathered, people))
 
-    def kept_labels(self, *attributes: str, people: DataFrame | None = None) -> DataFrame:
-        """The `LABEL_SETS` of `cohorts` with some `attributes`, checkpointed for repeated use."""
-        return checkpoint(self.cohorts(people).select(*BLOCK_KEY, *attributes, *LABEL_SETS))
+    def kept_labels(self, *attributes: str, **inputs: DataFrame) -> DataFrame:
+        """The `LABEL_SETS` and `attributes` of `cohorts(**inputs)`, kept for repeated use."""
+        return checkpoint(self.cohorts(**inputs).select(*BLOCK_KEY, *attributes, *LABEL_SETS))
 
     def members(self, cohort: str) -> DataFrame:
         """`phenotype_id` and `person_id` of everyone in one cohort."""

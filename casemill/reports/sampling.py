@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from casemill.functions.bitsets import unpack
 from casemill.operators.cohorts import CASE, CONTROL, LABELLED, status
 from casemill.operators.study import Study
-from casemill.plans.broadcasts import lookup_table
-from casemill.plans.numbering import number_rows
+from casemill.plans.broadcasts import Sized, lookup_table, total_bytes
+from casemill.plans.numbering import dense_ids
+from casemill.plans.parallel import shuffle_partitions
 
-_STRATUM = ["slot", "ancestry", "sex_at_birth", "birth_period"]
+_STRATUM = ["ancestry", "sex_at_birth", "birth_period"]
 _BIRTH_PERIOD_YEARS = 5
 
 
-def _labelled(study: Study, people: DataFrame | None = None) -> DataFrame:
-    rows = unpack(study.cohorts(people), LABELLED).withColumn("status", status())
-    return rows.join(study.panel.names(), "slot")
+def _labelled(study: Study, labels: DataFrame) -> DataFrame:
+    return unpack(labels, LABELLED).withColumn("status", status()).join(study.panel.names(), "slot")
 
 
 def chart_review_sample(study: Study, size: int = 25) -> DataFrame:
@@ -25,44 +25,69 @@ def chart_review_sample(study: Study, size: int = 25) -> DataFrame:
     but who has the label. Each task passes on only its own first `size` of each group.
     """
     ticket = F.sha2(F.concat_ws(":", "phenotype_id", "person_id"), 256)
-    draw = Window.partitionBy("slot", "status").orderBy("ticket", "person_id")
+    lowest_first = Window.partitionBy("slot", "status").orderBy("ticket", "person_id")
     return study.panel.named(
-        _labelled(study)
+        _labelled(study, study.cohorts())
         .select("slot", "status", "person_id", ticket.alias("ticket"))
-        .select("slot", "status", F.row_number().over(draw).alias("draw_no"), "person_id")
+        .select("slot", "status", F.row_number().over(lowest_first).alias("draw_no"), "person_id")
         .where(F.col("draw_no") <= size)
     )
 
 
+def _stratified_people(study: Study, n_runs: int) -> DataFrame:
+    """The people with a birth date, the number of their `stratum`, and the `id_range` they are in."""
+    people = study.people.where("dob IS NOT NULL").selectExpr(
+        "*", f"floor(year(dob) / {_BIRTH_PERIOD_YEARS}) AS birth_period"
+    )
+    distinct = people.select(*_STRATUM).distinct()
+    strata, measured = dense_ids(distinct, "stratum", n_bytes=total_bytes(distinct))
+    return (
+        people.join(Sized(strata, measured["n_bytes"]).hinted, _STRATUM)
+        .repartitionByRange(n_runs, "person_id")
+        .select("person_id", "stratum", F.spark_partition_id().alias("id_range"))
+    )
+
+
 def matched_controls(study: Study, per_case: int = 4) -> DataFrame:
     """Deal each case up to `per_case` controls of its ancestry, sex and five-year birth period.
 
-    Cases are numbered by id and controls in a hashed order, so that the choice says nothing about
-    when a person enrolled. With m cases, control number i then goes to case i mod m. The numbering
-    splits large strata over many tasks, and no case is ever paired with all of its stratum.
+    In a *pool*, the people of one phenotype and stratum, cases are numbered by id and controls in
+    a hashed order, which says nothing about when they enrolled. With m cases, control number i
+    goes to case i mod m, so no case is ever compared with the rest of its pool.
+
+    No pool goes through one task either. Each is cut into runs that are counted first, which gives
+    every run its first number and shows which runs of controls are not needed at all.
     """
-    people = study.people.where("dob IS NOT NULL").selectExpr(
-        "*", f"int(floor(year(dob) / {_BIRTH_PERIOD_YEARS})) AS birth_period"
-    )
-    queued = _labelled(study, people).selectExpr(
-        *_STRATUM,
+    n_runs = shuffle_partitions(study.spark)
+    people = _stratified_people(study.prepare(), n_runs)
+    labels = study.kept_labels("stratum", "id_range", people=people)
+    queued = _labelled(study, labels).selectExpr(
+        f"stratum * {study.panel.size} + slot AS pool",
         "status",
-        f"if(status = {CASE}, 0L, xxhash64(phenotype_id, person_id)) AS lot",
         "person_id",
+        f"if(status = {CASE}, person_id, xxhash64(phenotype_id, person_id)) AS lot",
+        f"if(status = {CASE}, id_range, floor(lot / {2**64}D * {n_runs})) AS run",
     )
-    placed = number_rows(queued, "place", ["lot", "person_id"], within=[*_STRATUM, "status"])
-    cases = placed.where(f"status = {CASE}").selectExpr(*_STRATUM, "place", "person_id AS case_id")
-    n_cases = lookup_table(cases.groupBy(*_STRATUM).agg(F.count("*").alias("n_cases")))
-    dealt = (
-        placed.where(f"status = {CONTROL}")
-        .join(n_cases, _STRATUM)
-        .where(f"place <= {per_case} * n_cases")
+
+    run = ["pool", "status", "run"]
+    n_cases = F.sum(F.expr(f"if(status = {CASE}, count, 0)")).over(Window.partitionBy("pool"))
+    so_far = F.sum("count").over(Window.partitionBy("pool", "status").orderBy("run"))
+    runs = queued.groupBy(*run).count().withColumn("n_cases", n_cases)
+    runs = runs.select(*run, "n_cases", (so_far - F.col("count")).alias("first"))
+    is_needed = f"{{}} < {per_case} * n_cases"
+
+    in_run = F.row_number().over(Window.partitionBy(*run).orderBy("lot", "person_id"))
+    matched_set = Window.partitionBy("pool", F.expr("place % n_cases"))
+    return study.panel.named(
+        queued.join(lookup_table(runs.where(is_needed.format("first"))), run)
+        .withColumn("place", F.col("first") + in_run - 1)
+        .where(is_needed.format("place"))
+        .withColumn("case_id", F.expr(f"max(if(status = {CASE}, person_id, NULL))").over(matched_set))
+        .where(f"status = {CONTROL}")
         .selectExpr(
-            *_STRATUM,
-            "int((place - 1) DIV n_cases + 1) AS match_no",
-            "(place - 1) % n_cases + 1 AS place",
+            f"int(pool % {study.panel.size}) AS slot",
+            "case_id",
+            "int(place DIV n_cases + 1) AS match_no",
             "person_id AS control_id",
         )
     )
-    pairs = cases.join(dealt, [*_STRATUM, "place"])
-    return study.panel.named(pairs.select("slot", "case_id", "match_no", "control_id"))

@@ -16,7 +16,10 @@ from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import spread
 
 # The chance that a pair right at the threshold shares no band.
-_MISS_RATE = 0.002
+_MISS_RATE = 0.0025
+
+# Spark generates fast code only for aggregations of up to 100 columns, so signatures come in parts.
+_HASHES_PER_PART = 64
 
 # Standard errors by which a signature may understate a pair's similarity and still be counted.
 _SLACK = 3.5
@@ -25,12 +28,18 @@ _SLACK = 3.5
 _TILE_SIZE = 256
 
 
-def _signatures(pairs: DataFrame, n_hashes: int, min_people: int) -> DataFrame:
-    lowest = ", ".join(f"min(hash(xxhash64(person_id), {seed}))" for seed in range(n_hashes))
+def _signatures(pairs: DataFrame, n_parts: int, min_people: int) -> DataFrame:
+    """Each concept's `n_people` and its `signature` of least hashes."""
+    lowest = ", ".join(f"min(hash(seeded, {seed}))" for seed in range(_HASHES_PER_PART))
+    in_order = "flatten(sort_array(collect_list(struct(part, hashes))).hashes)"
     return (
-        pairs.groupBy("concept_id")
-        .agg(F.count("*").alias("n_people"), F.expr(f"array({lowest}) AS signature"))
+        pairs.selectExpr("*", f"explode(sequence(1, {n_parts})) AS part")
+        .withColumn("seeded", F.xxhash64("person_id", "part"))
+        .groupBy("concept_id", "part")
+        .agg(F.count("*").alias("n_people"), F.expr(f"array({lowest}) AS hashes"))
         .where(F.col("n_people") >= min_people)
+        .groupBy("concept_id", "n_people")
+        .agg(F.expr(f"{in_order} AS signature"))
     )
 
 
@@ -55,9 +64,10 @@ def _band_mates(signatures: DataFrame, n_bands: int, threshold: float) -> DataFr
 
 
 def _candidates(pairs: DataFrame, threshold: float, min_people: int) -> DataFrame:
-    n_bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-min(threshold, 0.5) ** 2))
-    n_hashes = 2 * n_bands
-    signatures = checkpoint(_signatures(pairs, n_hashes, min_people))
+    n_bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(min(threshold, 0.5) ** 2)))
+    n_parts = math.ceil(2 * n_bands / _HASHES_PER_PART)
+    n_hashes = n_parts * _HASHES_PER_PART
+    signatures = checkpoint(_signatures(pairs, n_parts, min_people))
     needed = threshold * n_hashes - _SLACK * math.sqrt(threshold * (1 - threshold) * n_hashes)
     own = signatures.drop("n_people")
     return (
@@ -72,7 +82,7 @@ def _candidates(pairs: DataFrame, threshold: float, min_people: int) -> DataFram
 def cooccurring_concepts(events: DataFrame, threshold: float = 0.25, min_people: int = 5) -> DataFrame:
     """Pairs whose shared people are at least `threshold` of those who have either concept.
 
-    The figures of a returned pair are exact. About one in 500 pairs right at the threshold is
+    The figures of a returned pair are exact. About one in 400 pairs right at the threshold is
     missed, and far fewer above it.
     """
     pairs = checkpoint(events.select("concept_id", "person_id").distinct())

@@ -15,7 +15,7 @@ def _values(table: str, rows: DataFrame) -> DataFrame:
     for name, kind in rows.dtypes:
         number = {"string": "NULL", "date": f"unix_date({name})"}.get(kind, name)
         text = name if kind == "string" else "NULL"
-        cells.append((f"'{table}.{name}'", f"bigint({number})", f"string({text})"))
+        cells.append((f"xxhash64('{table}', '{name}')", f"bigint({number})", f"string({text})"))
     return rows.selectExpr(stack(cells, "source", "number", "text"))
 
 
@@ -49,7 +49,7 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
         )
     )
     return (
-        columns.withColumn("source", F.concat_ws(".", "table_name", "column_name"))
+        columns.withColumn("source", F.xxhash64("table_name", "column_name"))
         .join(figures, "source", "left")
         .fillna(0, ["n_rows", "n_null", "n_distinct"])
         .select(

@@ -136,6 +136,9 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: int, **note: Any) -> None:
         """Insert or replace `rows` by key. Batches count up; the latest may be sent again."""
+        if not self.exists():
+            self._base.replace(rows, folded_batch=batch, folded_note=note)
+            return
         pending = self._pending()
         replayed = [commit.folder for commit in pending if commit.version == batch]
         folders = [f"{self._changes}/{number}" for number in range(len(pending) + 1)]

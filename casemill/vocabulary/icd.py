@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.reshaping import stack
 from casemill.operators import concept_sets
 from casemill.operators.counts import masked
 from casemill.operators.events import dated, raw_events
 from casemill.operators.extracts import icd_concepts
 from casemill.operators.graphs import connected_components
 from casemill.operators.occurrences import set_matches
+from casemill.operators.rollups import distinct_sets, memberships
 from casemill.operators.store import EVENT_COLUMNS, SourceStore, Store
 from casemill.plans.broadcasts import lookup_table, measure
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.numbering import for_every
+from casemill.plans.numbering import dense_ids, for_every
 from casemill.plans.parallel import together
 from casemill.schemas import CONDITION, ICD9, ICD10
 
@@ -42,26 +44,37 @@ def phenome_counts(store: Store) -> DataFrame:
     their ancestry.
     """
     targets = concept_sets.code_targets(store["icd2omop"])
-    sets, people = together(
+
+    def numbered_codes() -> tuple[DataFrame, DataFrame]:
+        by_code = targets.groupBy("icd_code").agg(F.collect_set("concept_id").alias("targets"))
+        codes, _ = dense_ids(by_code, "code_no")
+        seeds = codes.withColumn("concept_id", F.explode("targets"))
+        return codes.drop("targets"), memberships(_expanded(seeds, store, "code_no"), "code_no")
+
+    (codes, sets), people, events = together(
         targets.sparkSession,
-        lambda: measure(_expanded(targets, store, "icd_code")),
+        numbered_codes,
         lambda: measure(store.people().select("person_id", "ancestry", "dob")),
+        lambda: store.events(CONDITION),
     )
+    kinds = stack([("true", "matched"), ("false", "without_onset_age")], "is_match", "code_nos")
     matched = (
-        set_matches(store.events(CONDITION), sets.hinted, people.hinted)
-        .groupBy("person_id", "ancestry", "icd_code")
-        .agg(F.expr("bool_and(event_date >= dob) AS is_case"))
-        .groupBy("icd_code", "ancestry")
-        .agg(F.count_if("is_case").alias("n_cases"), F.count("*").alias("n_matched"))
+        set_matches(events, sets, people.hinted)
+        .groupBy("person_id", "ancestry")
+        .agg(
+            distinct_sets().alias("matched"),
+            distinct_sets("dob IS NULL OR event_date < dob").alias("without_onset_age"),
+        )
+        .selectExpr("ancestry", kinds)
+        .withColumn("code_no", F.explode("code_nos"))
+        .groupBy("code_no", "ancestry")
+        .agg(F.expr("sum(if(is_match, 1, -1)) AS n_cases"), F.count_if("is_match").alias("n_matched"))
     )
     ancestries = people.rows.groupBy("ancestry").agg(F.count("*").alias("n_people"))
-    counts = (
-        for_every(sets.rows.select("icd_code").distinct(), ancestries)
-        .join(matched, ["icd_code", "ancestry"], "left")
-        .fillna(0)
-        .withColumn("n_controls", F.expr("n_people - n_matched"))
+    counts = for_every(codes, ancestries).join(matched, ["code_no", "ancestry"], "left").fillna(0)
+    return masked(
+        counts.selectExpr("icd_code", "ancestry", "n_cases", "n_people - n_matched AS n_controls")
     )
-    return masked(counts.drop("n_matched"))
 
 
 def source_concordance(store: SourceStore, definitions: DataFrame) -> DataFrame:
@@ -100,9 +113,8 @@ def code_collisions(store: Store) -> DataFrame:
         .where("size(icd9_concepts) > 0 AND size(icd10_concepts) > 0")
         .where("icd9_concepts != icd10_concepts")
     )
-    targets = collisions.selectExpr(
-        "icd_code", "stack(2, true, icd9_concepts, false, icd10_concepts) AS (is_icd9, concepts)"
-    ).withColumn("concept_id", F.explode("concepts"))
+    sides = stack([("true", "icd9_concepts"), ("false", "icd10_concepts")], "is_icd9", "ids")
+    targets = collisions.selectExpr("icd_code", sides).withColumn("concept_id", F.explode("ids"))
     sets = lookup_table(_expanded(targets, store, "icd_code", "is_icd9"))
     matches = set_matches(store.events(CONDITION), sets, store.people().select("person_id"))
     counts = _compare(matches, "icd_code", "is_icd9", ("n_icd9_only", "n_icd10_only", "n_both"))

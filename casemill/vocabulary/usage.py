@@ -5,35 +5,43 @@ from pyspark.sql import functions as F
 
 from casemill.operators.concept_sets import rollup_sets
 from casemill.operators.events import CONCEPT_KEY
+from casemill.operators.rollups import distinct_sets, memberships
 from casemill.operators.store import SourceStore
-from casemill.plans.broadcasts import lookup_table
-from casemill.plans.parallel import spread
+from casemill.plans.checkpoints import checkpoint
+from casemill.plans.parallel import spread, together
 
 
 def usage_rollup(store: SourceStore) -> DataFrame:
     """Exact records and people of every standard concept, alone and with its descendants.
 
-    Each person's concepts are brought together before they are rolled up, so that the person
-    counts once per ancestor without the rolled-up rows being shuffled.
+    Records simply add up along the hierarchy. Only the people of a set need a pass by person.
     """
-    sets = lookup_table(rollup_sets(store.standard_ids(), store.hierarchy()))
-    records = store.events().groupBy("person_id", *CONCEPT_KEY).count()
-    usage = (
-        spread(records, "person_id")
+    sets, records = together(
+        store.source.spark,
+        lambda: memberships(rollup_sets(store.standard_ids(), store.hierarchy()), "ancestor_id"),
+        lambda: checkpoint(store.events().groupBy("person_id", *CONCEPT_KEY).count()),
+    )
+    set_people = (
+        spread(records.drop("count"), "person_id")
         .join(sets, CONCEPT_KEY)
-        .groupBy("person_id", "ancestor_id")
-        .agg(
-            F.expr("sum(if(concept_id = ancestor_id, count, NULL)) AS own"),
-            F.sum("count").alias("below"),
-        )
+        .groupBy("person_id")
+        .agg(distinct_sets().alias("set_ids"))
+        .select(F.explode("set_ids").alias("ancestor_id"))
         .groupBy("ancestor_id")
+        .agg(F.count("*").alias("n_set_people"))
+    )
+    alone = records.groupBy(*CONCEPT_KEY).agg(F.sum("count").alias("n"), F.count("*").alias("people"))
+    return (
+        sets.join(alone, CONCEPT_KEY, "left")
+        .withColumn("ancestor_id", F.explode("set_ids"))
+        .groupBy("ancestor_id", "domain_id")
         .agg(
-            F.sum("own").alias("n_records"),
-            F.count("own").alias("n_people"),
-            F.sum("below").alias("n_set_records"),
-            F.count("*").alias("n_set_people"),
+            F.count("*").alias("n_set_concepts"),
+            F.expr("sum(n) FILTER (WHERE concept_id = ancestor_id) AS n_records"),
+            F.expr("sum(people) FILTER (WHERE concept_id = ancestor_id) AS n_people"),
+            F.sum("n").alias("n_set_records"),
         )
+        .join(set_people, "ancestor_id", "left")
+        .fillna(0)
+        .withColumnRenamed("ancestor_id", "concept_id")
     )
-    sizes = sets.groupBy("ancestor_id", "domain_id").agg(F.count("*").alias("n_set_concepts"))
-    rows = sizes.join(usage, "ancestor_id", "left").fillna(0)
-    return rows.withColumnRenamed("ancestor_id", "concept_id")

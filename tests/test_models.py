@@ -1,6 +1,8 @@
 """The models against their optimality conditions, held-out people and planted structure."""
 
 import io
+import random
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -151,12 +153,25 @@ def test_case_scores_ignore_test_labels_and_defining_concepts(spark, awkward, tm
     np.testing.assert_allclose(before.case_score, after.case_score, atol=1e-9)
 
 
-def test_subtypes_recover_planted_traits(spark, awkward, tmp_path):
+@pytest.fixture(scope="module")
+def planted(awkward):
+    """The awkward tables, where each person with a trait has most of its conditions."""
+    rng = random.Random(4)
+    diagnoses = [
+        {"person_id": person, "condition_concept_id": concept, "condition_start_date": date(2020, 1, 1)}
+        for person in (row["person_id"] for row in awkward["cb_search_person"])
+        if person % 7 < len(TRAITS)
+        for concept in rng.sample(TRAITS[person % 7], 5)
+    ]
+    return awkward | {"condition_occurrence": awkward["condition_occurrence"] + diagnoses}
+
+
+def test_subtypes_recover_planted_traits(spark, planted, tmp_path):
     library = [
         {"phenotype_id": "any procedure", "case_proc": [200]},
         {"phenotype_id": "few", "case_proc": [229], "case_max_age": 45.0},
     ]
-    folder = write_folder(tmp_path, awkward | {"phenotype_library": library})
+    folder = write_folder(tmp_path, planted | {"phenotype_library": library})
 
     cases = queries.case_subtypes(spark, folder).toPandas()
 
@@ -171,7 +186,7 @@ def test_subtypes_recover_planted_traits(spark, awkward, tmp_path):
         if traits.index[0] < len(TRAITS) and traits.iloc[0] > 0.7:
             assert members.subtype_concepts.iloc[0][0] in TRAITS[traits.index[0]]
             recovered.add(traits.index[0])
-    assert len(recovered) >= 2
+    assert recovered == set(range(len(TRAITS)))
 
 
 def test_cases_without_structure_are_not_split():
@@ -180,7 +195,7 @@ def test_cases_without_structure_are_not_split():
         {"markers": rng.integers(0, 256, 3000), "onset_band": 5 * np.rint(rng.normal(10, 2, 3000))}
     )
 
-    cells = assign_classes(cases.value_counts().reset_index(name="n_cases"), 5, 20)
+    cells = assign_classes(cases.assign(n_others=9).value_counts().reset_index(name="n_cases"), 5, 20)
 
     assert set(cells.subtype_no) == {1}
 
@@ -205,9 +220,9 @@ def test_suggestions_recover_concepts_held_out_of_definitions(spark, data_dir):
     assert len(suggested.merge(sets, on=["phenotype_id", "concept_id"])) >= 0.7 * len(suggested)
 
 
-def test_suggestions_are_ranked_standard_concepts_outside_the_definition(spark, awkward, tmp_path):
-    library = [*awkward["phenotype_library"], {"phenotype_id": "trait", "case_cond": TRAITS[0][:1]}]
-    folder = write_folder(tmp_path, awkward | {"phenotype_library": library})
+def test_suggestions_are_ranked_standard_concepts_outside_the_definition(spark, planted, tmp_path):
+    library = [*planted["phenotype_library"], {"phenotype_id": "trait", "case_cond": TRAITS[0][:1]}]
+    folder = write_folder(tmp_path, planted | {"phenotype_library": library})
 
     suggested = queries.concept_suggestions(spark, folder).toPandas().sort_values("rank")
 
