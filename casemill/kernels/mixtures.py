@@ -63,10 +63,10 @@ class _Histogram:
 def assign_classes(cells: pd.DataFrame, max_classes: int, min_size: int) -> pd.DataFrame:
     """Give each cell a `subtype_no`, from 1 by falling size, and the `confidence` in it.
 
-    A cell has a bit set of `markers`, `n_others` concepts, an `onset_band` and its `n_cases`.
+    A cell has a bit set of `markers`, an `onset_band`, its `n_cases` and their mean `n_others`.
     Classes are added while the Bayesian information criterion improves and each keeps `min_size`.
     """
-    cells = cells.sort_values(["markers", "n_others", "onset_band"])
+    cells = cells.sort_values(["markers", "onset_band"])
     markers = indicators(cells["markers"].to_numpy(), np.uint8).T
     others, ages, counts = cells[["n_others", "onset_band", "n_cases"]].to_numpy(float).T.copy()
     histogram = _Histogram(np.vstack([markers[markers.any(axis=1)], others]), ages, counts)

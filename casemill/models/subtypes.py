@@ -20,20 +20,18 @@ from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import shipped, spread
 from casemill.reports.confounding import outside_concept_counts
 
-N_MARKERS = 14
+# With the onset bands, this bounds a phenotype's histogram at about three million cells.
+N_MARKERS = 18
 MAX_SUBTYPES = 5
 
 _MIN_MARKER_CASES = 5
-
-# Onset ages go by decade, and the number of a case's other concepts by power of three.
 _BAND_YEARS = 10
 _OLDEST_BAND = 100
-_LAST_OTHERS_BAND = 5
 
 # A marker describes a subtype if its cases have it this many times as often as all cases do.
 _TYPICAL_RATIO = 1.5
 
-_CELL = ["slot", "markers", "n_others", "onset_band"]
+_CELL = ["slot", "markers", "onset_band"]
 _SUBTYPE = ["slot", "subtype_no"]
 
 
@@ -53,12 +51,11 @@ def _markers(study: Study, pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _profiles(study: Study, firsts: DataFrame, labels: DataFrame, markers: DataFrame) -> DataFrame:
-    """Each case with their `onset_age` and their cell of the histogram."""
+    """Each case with `onset_age`, `onset_band`, a bit set of `markers` and `n_others` concepts."""
     defining = unpack(study.index, "as_case").select("slot", *CONCEPT_KEY)
     telling = defining.unionByName(markers, allowMissingColumns=True)
     by_person = spread(firsts, "person_id")
     onset_band = f"rint(greatest(0, least(onset_age, {_OLDEST_BAND})) / {_BAND_YEARS})"
-    other_band = f"least({_LAST_OTHERS_BAND}, rint(log(3, n_concepts - bit_count(markers))))"
     return (
         by_person.withColumn("n_concepts", F.count("*").over(Window.partitionBy("person_id")))
         .join(labels.select(*BLOCK_KEY, "dob", "cases"), "person_id")
@@ -72,7 +69,7 @@ def _profiles(study: Study, firsts: DataFrame, labels: DataFrame, markers: DataF
         .selectExpr(
             "* EXCEPT (n_concepts)",
             f"{onset_band} * {_BAND_YEARS} AS onset_band",
-            f"power(3, {other_band}) AS n_others",
+            "n_concepts - bit_count(markers) AS n_others",
         )
     )
 
@@ -109,7 +106,9 @@ def case_subtypes(study: Study) -> DataFrame:
     markers = lookup_table(_markers(study, firsts, labels))
     cases = checkpoint(_profiles(study, firsts, labels, markers))
     histogram = cases.groupBy(*_CELL).agg(
-        F.count("*").alias("n_cases"), F.sum("onset_age").alias("onset_years")
+        F.count("*").alias("n_cases"),
+        F.avg("n_others").alias("n_others"),
+        F.sum("onset_age").alias("onset_years"),
     )
     kernel = shipped(assign_classes, max_classes=MAX_SUBTYPES, min_size=MIN_PUBLISHED_COUNT)
     schema = f"{histogram.schema.toDDL()}, subtype_no int, confidence double"
