@@ -13,5 +13,9 @@ class DefinitionError(InputError):
     """A definition sheet or file cannot be used."""
 
 
+class OutputError(InputError):
+    """An output path holds something other than an earlier output."""
+
+
 class IncompleteStoreError(InputError):
     """A store was never built, or its last build did not finish."""

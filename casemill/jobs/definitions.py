@@ -11,6 +11,7 @@ from casemill.functions.text import folder_name
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import together
 from casemill.sources.delimited import write_report
+from casemill.sources.files import replacing
 from casemill.sources.tables import Table
 
 
@@ -33,7 +34,7 @@ def convert_sheet(cells: DataFrame, sheet: str | int, output: str) -> None:
     checked = checkpoint(sheets.check_rows(_pick_sheet(sheets.check_header(cells), sheet)))
     if fault := sheets.first_violations(checked).first():
         raise DefinitionError(sheets.describe(fault))
-    checked.orderBy("row_id").select(json_line()).write.mode("overwrite").text(output)
+    replacing(checked.orderBy("row_id").select(json_line()), output).text(output)
 
 
 class ConvertedSheets:
@@ -58,11 +59,10 @@ class ConvertedSheets:
         if self.names.exists():
             self.names.replace(names.limit(0))
         lines = accepted.sortWithinPartitions("sheet", "row_id").select("sheet", json_line())
-        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
         rejected = sheets.first_violations(checked)
         together(
             self.spark,
-            lambda: writer.partitionBy("sheet").text(self.jsonl_path),
+            lambda: replacing(lines, self.jsonl_path, partition_by="sheet").text(self.jsonl_path),
             lambda: write_report(rejected, self.rejected_path, "rejected sheets"),
         )
         self.names.replace(names.distinct(), **note)

@@ -10,6 +10,7 @@ from casemill.operators.cohorts import CASE, CONTROL, per_person
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.numbering import chain_runs
 from casemill.sources.delimited import NOT_AVAILABLE, TAB, read_records, tsv_record
+from casemill.sources.files import replacing
 
 # Spark puts a row's place in its partition into the low bits of an increasing id.
 _PLACE_IN_PARTITION = 2**33 - 1
@@ -87,7 +88,7 @@ class Matrix:
         header = tsv_record(["person_id", *(column.phenotype_id for column in columns)])
         opens_part = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
         text = F.concat_ws("\n", F.when(opens_part, header), F.when(~is_header, record))
-        rows.select(text.alias("value")).write.mode("overwrite").text(path)
+        replacing(rows.select(text.alias("value")), path).text(path)
 
 
 def read_matrix_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -15,8 +15,8 @@ from casemill.kernels.bits import BITS, indicators
 _MAX_STEPS = 200
 
 # A Newton step this small, relative to the coefficient, leaves an error of about its square.
-_RELATIVE_STEP = 1e-3
-_ABSOLUTE_STEP = 1e-5
+_RELATIVE_STEP = 5e-4
+_ABSOLUTE_STEP = 5e-7
 
 
 def moments(

@@ -25,7 +25,7 @@ from casemill.operators.people import is_female
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import lookup_table
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import shipped, spread
+from casemill.plans.parallel import shipped
 from casemill.sources.delimited import NOT_AVAILABLE, write_tsv
 from casemill.sources.tables import Table
 
@@ -65,7 +65,7 @@ def _weigh(study: Study, pairs: DataFrame, labels: DataFrame, weights: DataFrame
         *BLOCK_KEY, *(f"if({IS_HELD_OUT}, 0L, {side}) AS {side}" for side in ("cases", "controls"))
     )
     own_weight = "get(weights, 3 * {bit} + (getbit(cases, {bit}) | getbit(controls, {bit}) << 1))"
-    by_person = spread(pairs, "person_id").sortWithinPartitions("person_id")
+    by_person = pairs.repartition("person_id").sortWithinPartitions("person_id")
     weight = (
         by_person.join(own.hint("merge"), "person_id")
         .join(lookup_table(weights), _WEIGHT_KEY)

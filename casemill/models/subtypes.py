@@ -9,7 +9,7 @@ many cases it has, and every case then looks up its cell.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import BLOCK_OF_SLOT, contains, unpack
+from casemill.functions.bitsets import BLOCK_OF_SLOT, contains
 from casemill.functions.dates import age_at
 from casemill.functions.masking import MIN_PUBLISHED_COUNT
 from casemill.kernels.mixtures import assign_classes
@@ -17,7 +17,7 @@ from casemill.operators.events import CONCEPT_KEY
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import lookup_table
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import shipped, spread
+from casemill.plans.parallel import shipped, shuffle_partitions
 from casemill.reports.confounding import outside_concept_counts
 
 # With the onset bands, this bounds a phenotype's histogram at about three million cells.
@@ -31,6 +31,9 @@ _OLDEST_BAND = 100
 # A marker describes a subtype if its cases have it this many times as often as all cases do.
 _TYPICAL_RATIO = 1.5
 
+# The histograms are small but slow to fit, so their tasks are counted out rather than sized.
+_FITS_PER_TASK = 8
+
 _CELL = ["slot", "markers", "onset_band"]
 _SUBTYPE = ["slot", "subtype_no"]
 
@@ -52,9 +55,8 @@ def _markers(study: Study, pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _profiles(study: Study, firsts: DataFrame, labels: DataFrame, markers: DataFrame) -> DataFrame:
     """Each case with `onset_age`, `onset_band`, a bit set of `markers` and `n_others` concepts."""
-    defining = unpack(study.index, "as_case").select("slot", *CONCEPT_KEY)
-    telling = defining.unionByName(markers, allowMissingColumns=True)
-    by_person = spread(firsts, "person_id")
+    telling = study.case_concepts().unionByName(markers, allowMissingColumns=True)
+    by_person = firsts.repartition("person_id")
     onset_band = f"rint(greatest(0, least(onset_age, {_OLDEST_BAND})) / {_BAND_YEARS})"
     return (
         by_person.withColumn("n_concepts", F.count("*").over(Window.partitionBy("person_id")))
@@ -112,7 +114,9 @@ def case_subtypes(study: Study) -> DataFrame:
     )
     kernel = shipped(assign_classes, max_classes=MAX_SUBTYPES, min_size=MIN_PUBLISHED_COUNT)
     schema = f"{histogram.schema.toDDL()}, subtype_no int, confidence double"
-    cells = lookup_table(spread(histogram, "slot").groupBy("slot").applyInPandas(kernel, schema))
+    n_tasks = min(shuffle_partitions(study.spark), study.panel.size // _FITS_PER_TASK + 1)
+    by_slot = histogram.repartition(n_tasks, "slot").groupBy("slot")
+    cells = lookup_table(by_slot.applyInPandas(kernel, schema))
     return study.panel.named(
         cases.join(cells, _CELL)
         .select("slot", "person_id", "onset_age", "subtype_no", "confidence")

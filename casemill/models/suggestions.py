@@ -13,13 +13,13 @@ the families that the concept belongs to. A family is a concept with its descend
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import member_counts, unpack, unpack_arrays
+from casemill.functions.bitsets import member_counts, unpack_arrays
 from casemill.operators.concept_sets import rollup_sets
 from casemill.operators.events import CONCEPT_KEY, person_concepts
 from casemill.operators.extracts import standard_concepts
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import spread, together
+from casemill.plans.parallel import together
 
 # Chance is granted this many standard errors, and this many imagined people who co-occur by chance,
 # so that among thousands of concepts the luckiest do not come out on top.
@@ -37,7 +37,7 @@ _CANDIDATE = ["slot", *CONCEPT_KEY]
 
 def _history_similarity(study: Study, pairs: DataFrame) -> DataFrame:
     """Per slot and recorded concept: its `n_people`, and the `n_shared` who match the definition."""
-    by_person = spread(pairs, "person_id")
+    by_person = pairs.repartition("person_id")
     matched = by_person.join(study.index, CONCEPT_KEY).groupBy(*BLOCK_KEY)
     matched = matched.agg(F.bit_or("as_case").alias("matched"))
     shared = (
@@ -78,13 +78,12 @@ def concept_suggestions(study: Study, concept: DataFrame, per_phenotype: int = 2
     The `score` is high if either similarity is, and higher still if both are.
     """
     standard = standard_concepts(concept).select(*CONCEPT_KEY, "concept_name")
-    index, pairs, families = together(
+    members, pairs, families = together(
         study.spark,
-        lambda: study.index,
+        study.case_concepts,
         lambda: checkpoint(person_concepts(study.events)),
         lambda: checkpoint(rollup_sets(standard, study.store.hierarchy())),
     )
-    members = unpack(index, "as_case").select(*_CANDIDATE)
     best_first = Window.partitionBy("slot").orderBy(F.desc("score"), F.desc("n_shared"), "concept_id")
     return study.panel.named(
         _history_similarity(study, pairs)

@@ -9,7 +9,6 @@ from casemill.functions.reshaping import stack
 from casemill.operators.events import CONCEPT_KEY, first_events
 from casemill.operators.evidence import ROLE_SETS
 from casemill.operators.study import BLOCK_KEY, Study
-from casemill.plans.parallel import spread
 
 
 def _per_criterion(rows: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def set_matches(events: DataFrame, sets: DataFrame, people: DataFrame) -> DataFr
     partitioned by person before it multiplies, so grouping it by person and set needs no shuffle.
     """
     firsts = first_events(events.join(sets, CONCEPT_KEY, "left_semi"))
-    return spread(firsts, "person_id").join(people, "person_id").join(sets, CONCEPT_KEY)
+    return firsts.repartition("person_id").join(people, "person_id").join(sets, CONCEPT_KEY)
 
 
 def matching_events(study: Study) -> DataFrame:
@@ -45,7 +44,7 @@ def matching_days(study: Study) -> DataFrame:
         .groupBy(*BLOCK_KEY, "domain_id", "event_date")
         .agg(*(F.bit_or(name).alias(name) for name in ROLE_SETS.values()))
     )
-    matched = _per_criterion(spread(days, "person_id").sortWithinPartitions("person_id"))
+    matched = _per_criterion(days.repartition("person_id").sortWithinPartitions("person_id"))
     return matched.select("slot", "role", "domain_id", "person_id", "event_date")
 
 
@@ -94,7 +93,7 @@ def case_histories(study: Study) -> DataFrame:
         .agg(F.bit_or("as_case").alias("as_case"))
     )
     return (
-        unpack(spread(days, *BLOCK_KEY).join(cases, BLOCK_KEY), "as_case & cases")
+        unpack(days.repartition(*BLOCK_KEY).join(cases, BLOCK_KEY), "as_case & cases")
         .groupBy(*BLOCK_KEY, "slot", "ancestry", "dob")
         .agg(F.min("event_date").alias("first_date"), F.count("*").alias("n_dates"))
         .withColumn("onset_age", age_at("first_date"))

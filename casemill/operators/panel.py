@@ -1,37 +1,28 @@
 """The definitions of one run, each with the slot that stands for it in phenotype sets."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.bitsets import BLOCK_SIZE
-from casemill.plans.broadcasts import Sized, total_bytes
 from casemill.plans.numbering import dense_ids
 from casemill.schemas import LIST_FIELDS
 
 
-@dataclass(frozen=True)
 class Panel:
-    """`definitions` with a `slot` from 0 to `size - 1`, in no particular order."""
+    """`definitions` with a `slot` from 0 to `size - 1`, in no particular order.
 
-    definitions: DataFrame
-    size: int
-    name_bytes: int
+    Definitions that an earlier panel stored keep their slots.
+    """
 
-    @classmethod
-    def of(cls, definitions: DataFrame) -> "Panel":
-        """Assign slots. Definitions stored by an earlier panel keep theirs."""
-        names = definitions.selectExpr(f"* EXCEPT ({', '.join(LIST_FIELDS)})")
-        rows, measured = dense_ids(definitions, "slot", name_bytes=total_bytes(names))
-        rows = rows.withColumn("slot", F.expr("int(slot)"))
-        return cls(rows, measured["n_rows"], measured["name_bytes"])
-
-    @property
-    def n_blocks(self) -> int:
-        """The number of blocks; at least one, so that people have a row without definitions."""
-        return max(1, math.ceil(self.size / BLOCK_SIZE))
+    def __init__(self, definitions: DataFrame):
+        self._sized = dense_ids(definitions, "slot", unmeasured=LIST_FIELDS)
+        self.definitions = self._sized.rows.withColumn("slot", F.expr("int(slot)"))
+        self.size = self._sized.n_rows
+        # At least one block, so that people have a row even without definitions.
+        self.n_blocks = max(1, math.ceil(self.size / BLOCK_SIZE))
 
     def per_block(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `block`."""
@@ -39,7 +30,8 @@ class Panel:
 
     def names(self, *fields: str) -> DataFrame:
         """`slot`, `phenotype_id` and any further scalar `fields`, as the small side of a join."""
-        return Sized(self.definitions.select("slot", "phenotype_id", *fields), self.name_bytes).hinted
+        names = self.definitions.select("slot", "phenotype_id", *fields)
+        return replace(self._sized, rows=names).hinted
 
     def named(self, rows: DataFrame, *fields: str) -> DataFrame:
         """Replace `slot` by `phenotype_id` and any further `fields`, as the first columns."""

@@ -13,7 +13,7 @@ from casemill.operators.events import CONCEPT_KEY, first_events
 from casemill.operators.panel import Panel
 from casemill.operators.people import base_universe
 from casemill.operators.store import SourceStore, Store
-from casemill.plans.broadcasts import FIELD_BYTES, Sized, lookup_table, measure
+from casemill.plans.broadcasts import FIELD_BYTES, Sized, measure
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import spread, together
 from casemill.schemas import AGE_FIELDS, CONDITION, PROCEDURE
@@ -22,6 +22,9 @@ from casemill.sources.omop import Source
 BLOCK_KEY = ["person_id", "block"]
 LABEL_SETS = ["eligible", "cases", "controls"]
 
+# With more blocks than this, each task's partial evidence is larger than the events behind it.
+_FEW_BLOCKS = 2
+
 
 class Study:
     """Labels the people of `store` for all `definitions` at once.
@@ -51,7 +54,7 @@ class Study:
 
     def prepare(self) -> "Study":
         """Compute the index and the eligible people now, side by side."""
-        together(self.spark, lambda: self.index, lambda: self._people, lambda: self.events)
+        together(self.spark, lambda: self._index, lambda: self._people, lambda: self.events)
         return self
 
     def restricted_to(self, demographics: DataFrame, events: DataFrame) -> "Study":
@@ -69,7 +72,7 @@ class Study:
     @cached_property
     def panel(self) -> Panel:
         """The definitions with their slots."""
-        return Panel.of(self._definitions)
+        return Panel(self._definitions)
 
     @cached_property
     def _people(self) -> Sized:
@@ -102,17 +105,25 @@ class Study:
         return concept_sets.concept_sets(seeds, self.store.hierarchy(), "slot", "role")
 
     @cached_property
-    def index(self) -> DataFrame:
-        """Which phenotypes each concept counts for; see `evidence.concept_index`."""
+    def _index(self) -> Sized:
         seeds = evidence.with_age_bounds(self.seeds)
         members = concept_sets.with_descendants(seeds, self.store.hierarchy())
-        return lookup_table(evidence.concept_index(members, *self._index_keys))
+        return measure(evidence.concept_index(members, *self._index_keys))
+
+    @property
+    def index(self) -> DataFrame:
+        """The `concept_index`, as the side of a join that is broadcast if it is small."""
+        return self._index.hinted
 
     def case_index(self) -> DataFrame:
         """One row per concept and block with `as_case`: the phenotypes whose cases it defines."""
         defining = self.index.where("as_case != 0").groupBy(*CONCEPT_KEY, "block")
         return defining.agg(F.bit_or("as_case").alias("as_case"))
 
+    def case_concepts(self) -> DataFrame:
+        """One row per `slot` and concept that defines its cases."""
+        return unpack(self._index.rows, "as_case").select("slot", *CONCEPT_KEY)
+
     def first_events(self) -> DataFrame:
         """The eligible people's earliest event of each of their concepts, kept for repeated use."""
         firsts = first_events(self.prepare().events)
@@ -121,14 +132,16 @@ class Study:
     def matches(self, events: DataFrame | None = None) -> DataFrame:
         """Eligible people's `events`, by default the store's, beside the index rows they match.
 
-        If the people fit a broadcast, no event is shuffled. Otherwise the events of concepts in
-        use are first reduced to the earliest per person and concept. That gives the same
-        evidence, and no person has enough rows left to skew the join.
+        With few blocks, and people that fit a broadcast, no event is shuffled. Otherwise the
+        events of concepts in use are reduced to the earliest per person and concept, which gives
+        the same evidence and leaves nobody enough rows to skew a task. These are brought together
+        by person before the blocks multiply them.
         """
         self.prepare()
         events = self.events if events is None else events
-        if not self._people.is_small:
-            events = first_events(events.join(self.index, CONCEPT_KEY, "left_semi"))
+        if not self._people.is_small or self.panel.n_blocks > _FEW_BLOCKS:
+            in_use = events.join(self.index.select(*CONCEPT_KEY), CONCEPT_KEY, "left_semi")
+            events = first_events(in_use).repartition("person_id")
         return evidence.match_events(events, self.people_lookup, self.index)
 
     def with_requirements(self, rows: DataFrame) -> DataFrame:
@@ -138,19 +151,26 @@ class Study:
             "needs_condition": union_where("as_universe", f"domain_id = '{CONDITION.name}'"),
             "needs_procedure": union_where("as_universe", f"domain_id = '{PROCEDURE.name}'"),
         }
+        slots = (f"{BLOCK_OF_SLOT} AS block", f"{SET_OF_SLOT} AS defined")
         blocks = (
-            self.panel.definitions.selectExpr(f"{BLOCK_OF_SLOT} AS block", f"{SET_OF_SLOT} AS defined")
-            .unionByName(self.index, allowMissingColumns=True)
+            self.panel.definitions.selectExpr(*slots)
+            .unionByName(self._index.rows, allowMissingColumns=True)
             .groupBy("block")
             .agg(*(F.expr(f"{sql} AS {name}") for name, sql in sets.items()))
         )
-        n_bytes = self.panel.n_blocks * FIELD_BYTES * (len(sets) + 2)
-        return rows.join(Sized(blocks, n_bytes).hinted, "block", "left").fillna(0, list(sets))
+        n_blocks = self.panel.n_blocks
+        sized = Sized(blocks, n_blocks, n_blocks * FIELD_BYTES * (len(sets) + 2))
+        return rows.join(sized.hinted, "block", "left").fillna(0, list(sets))
+
+    def grid(self, people: DataFrame | None = None) -> DataFrame:
+        """One row per block for the eligible `people`, spread over enough tasks to be unpacked."""
+        rows = self.panel.per_block(self.people if people is None else people)
+        return spread(rows, *BLOCK_KEY, n_produced=self._people.n_rows * self.panel.size)
 
     def beside_people(self, gathered: DataFrame, people: DataFrame | None = None) -> DataFrame:
         """One row per person and block with the `gathered` evidence, ready for `cohort_sets`."""
-        grid = spread(self.panel.per_block(self.people if people is None else people), *BLOCK_KEY)
-        return self.with_requirements(grid.join(gathered.hint("merge"), BLOCK_KEY, "left"))
+        rows = self.grid(people).join(gathered.hint("merge"), BLOCK_KEY, "left")
+        return self.with_requirements(rows)
 
     def cohorts(self, people: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
         """One row per eligible person and block, with every set of `cohort_sets`.

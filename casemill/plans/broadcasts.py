@@ -6,6 +6,7 @@ measured first. One that is too large gets no hint and joins by shuffle, where a
 splits the partitions of common concepts.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,11 @@ DEFAULT_LIMIT = 128 * 2**20
 FIELD_BYTES = 8
 
 
-def total_bytes(rows: DataFrame) -> Column:
+def total_bytes(rows: DataFrame, left_out: Collection[str] = ()) -> Column:
     """Aggregate: an upper bound on the size of the rows in Spark's binary format."""
-    sizes = [f"{FIELD_BYTES * (len(rows.columns) + 1)}L"]
-    for field in rows.schema:
+    fields = [field for field in rows.schema if field.name not in left_out]
+    sizes = [f"{FIELD_BYTES * (len(fields) + 1)}L"]
+    for field in fields:
         kind = field.dataType
         if isinstance(kind, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0) + {FIELD_BYTES}")
@@ -39,6 +41,7 @@ class Sized:
     """Rows whose size has been measured."""
 
     rows: DataFrame
+    n_rows: int
     n_bytes: int
 
     @property
@@ -55,8 +58,8 @@ class Sized:
 
 def measure(rows: DataFrame) -> Sized:
     """Compute and keep the rows, and take their size on the way."""
-    kept, measured = checkpoint_measured(rows, n_bytes=total_bytes(rows))
-    return Sized(kept, measured["n_bytes"])
+    kept, measured = checkpoint_measured(rows, n_rows=F.count("*"), n_bytes=total_bytes(rows))
+    return Sized(kept, **measured)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ A window function sends each group through one task. Here a group is cut into co
 that are numbered side by side, and only one summary row per run goes through a window.
 """
 
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.plans.broadcasts import Sized, lookup_table, total_bytes
@@ -46,19 +45,20 @@ def number_rows(
     return chain_runs(checkpoint(placed), name, ["_run"], within).drop("_run")
 
 
-def dense_ids(rows: DataFrame, name: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows with ids from 0 without gaps, and measure `n_rows` and `aggregates`.
+def dense_ids(rows: DataFrame, name: str, unmeasured: Collection[str] = ()) -> Sized:
+    """Keep the rows with ids from 0 without gaps, and size all but the `unmeasured` columns.
 
     The order is arbitrary, unless the rows have such ids already.
     """
     if name not in rows.columns:
         rows = rows.withColumn(name, F.monotonically_increasing_id())
-    rows, measured = checkpoint_measured(rows, n_rows=F.count("*"), last=F.max(name), **aggregates)
-    if measured["n_rows"] and measured["last"] >= measured["n_rows"]:
+    n_bytes = total_bytes(rows, unmeasured)
+    rows, measured = checkpoint_measured(rows, n=F.count("*"), last=F.max(name), n_bytes=n_bytes)
+    if measured["n"] and measured["last"] >= measured["n"]:
         # The rows came in several partitions, which leaves gaps between the ids.
         numbered = number_rows(rows, "_place", [name])
-        rows = numbered.withColumn(name, F.col("_place") - 1).drop("_place")
-    return rows, measured
+        rows = checkpoint(numbered.withColumn(name, F.col("_place") - 1).drop("_place"))
+    return Sized(rows, measured["n"], measured["n_bytes"])
 
 
 def for_every(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -67,6 +67,6 @@ def for_every(rows: DataFrame, groups: DataFrame) -> DataFrame:
     The rows are repeated once per group and joined to the groups by number, so the work is that
     of the output, and the groups are broadcast only if they are measured to be small.
     """
-    numbered, measured = dense_ids(groups, "_group", n_bytes=total_bytes(groups))
-    repeated = rows.selectExpr("*", f"explode(sequence(0L, {measured['n_rows'] - 1}L)) AS _group")
-    return repeated.join(Sized(numbered, measured["n_bytes"]).hinted, "_group").drop("_group")
+    numbered = dense_ids(groups, "_group")
+    repeated = rows.selectExpr("*", f"explode(sequence(0L, {numbered.n_rows - 1}L)) AS _group")
+    return repeated.join(numbered.hinted, "_group").drop("_group")

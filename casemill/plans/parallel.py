@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
+_MIN_ROWS_PER_TASK = 25_000
 
 
 def concurrently(
@@ -34,13 +35,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` ahead of a step that multiplies the rows or the work on them.
+def spread(rows: DataFrame, *keys: str, n_produced: float) -> DataFrame:
+    """Partition by `keys` ahead of a step that makes about `n_produced` rows out of far fewer.
 
     Adaptive execution sizes partitions by the bytes that go in, so it would merge them into too
-    few tasks. An explicit number of partitions is left alone.
+    few tasks. An explicit number of partitions is left alone, and is given if the work is worth it.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    if n_produced < n_tasks * _MIN_ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(n_tasks, *keys)
 
 
 def shipped(kernel: Callable, **arguments: Any) -> Callable:

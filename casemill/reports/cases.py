@@ -8,7 +8,6 @@ from casemill.functions.dates import age_at
 from casemill.operators.events import CONCEPT_KEY
 from casemill.operators.occurrences import case_histories
 from casemill.operators.study import BLOCK_KEY, Study
-from casemill.plans.parallel import spread
 
 
 def control_cohort(study: Study) -> DataFrame:
@@ -35,7 +34,7 @@ def _case_concepts(study: Study, **dates: str) -> DataFrame:
             *(F.expr(sql).alias(name) for name, sql in dates.items()),
         )
     )
-    matched = spread(concepts.join(index, CONCEPT_KEY), *BLOCK_KEY).join(cases, BLOCK_KEY)
+    matched = concepts.join(index, CONCEPT_KEY).repartition(*BLOCK_KEY).join(cases, BLOCK_KEY)
     case = Window.partitionBy(*BLOCK_KEY, "slot")
     return unpack(matched, "as_case & cases").withColumns(
         {"onset_date": F.min("first_date").over(case), "n_concepts": F.count("*").over(case)}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemill.functions.bitsets import unpack
 from casemill.operators.cohorts import CASE, CONTROL, LABELLED, status
 from casemill.operators.study import Study
-from casemill.plans.broadcasts import Sized, lookup_table, total_bytes
+from casemill.plans.broadcasts import lookup_table
 from casemill.plans.numbering import dense_ids
 from casemill.plans.parallel import shuffle_partitions
 
@@ -39,10 +39,9 @@ def _stratified_people(study: Study, n_runs: int) -> DataFrame:
     people = study.people.where("dob IS NOT NULL").selectExpr(
         "*", f"floor(year(dob) / {_BIRTH_PERIOD_YEARS}) AS birth_period"
     )
-    distinct = people.select(*_STRATUM).distinct()
-    strata, measured = dense_ids(distinct, "stratum", n_bytes=total_bytes(distinct))
+    strata = dense_ids(people.select(*_STRATUM).distinct(), "stratum")
     return (
-        people.join(Sized(strata, measured["n_bytes"]).hinted, _STRATUM)
+        people.join(strata.hinted, _STRATUM)
         .repartitionByRange(n_runs, "person_id")
         .select("person_id", "stratum", F.spark_partition_id().alias("id_range"))
     )

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.plans.broadcasts import lookup_table
+from casemill.plans.broadcasts import Sized, lookup_table, measure
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import spread
 
@@ -43,11 +43,11 @@ def _signatures(pairs: DataFrame, n_parts: int, min_people: int) -> DataFrame:
     )
 
 
-def _band_mates(signatures: DataFrame, n_bands: int, threshold: float) -> DataFrame:
+def _band_mates(signatures: Sized, n_bands: int, threshold: float) -> DataFrame:
     """The pairs that agree on both hashes of some band and are near enough in size to qualify."""
     bands = f"sequence(0, {n_bands - 1}), i -> xxhash64(i, signature[2 * i], signature[2 * i + 1])"
     bucket = Window.partitionBy("bucket").orderBy("concept_id")
-    members = signatures.selectExpr(
+    members = signatures.rows.selectExpr(
         "concept_id", "n_people", f"explode(transform({bands})) AS bucket"
     ).withColumn("tile", F.floor((F.row_number().over(bucket) - 1) / _TILE_SIZE))
     lesser = members.selectExpr("bucket", "tile", "concept_id AS concept_a", "n_people AS n_a")
@@ -55,7 +55,7 @@ def _band_mates(signatures: DataFrame, n_bands: int, threshold: float) -> DataFr
         "bucket", "explode(sequence(0L, tile)) AS tile", "concept_id AS concept_b", "n_people AS n_b"
     )
     return (
-        spread(lesser, "bucket", "tile")
+        spread(lesser, "bucket", "tile", n_produced=signatures.n_rows * n_bands)
         .join(greater.hint("merge"), ["bucket", "tile"])
         .where(f"concept_a < concept_b AND least(n_a, n_b) >= {threshold} * greatest(n_a, n_b)")
         .select("concept_a", "concept_b", "n_a", "n_b")
@@ -67,9 +67,9 @@ def _candidates(pairs: DataFrame, threshold: float, min_people: int) -> DataFram
     n_bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(min(threshold, 0.5) ** 2)))
     n_parts = math.ceil(2 * n_bands / _HASHES_PER_PART)
     n_hashes = n_parts * _HASHES_PER_PART
-    signatures = checkpoint(_signatures(pairs, n_parts, min_people))
+    signatures = measure(_signatures(pairs, n_parts, min_people))
     needed = threshold * n_hashes - _SLACK * math.sqrt(threshold * (1 - threshold) * n_hashes)
-    own = signatures.drop("n_people")
+    own = signatures.rows.drop("n_people")
     return (
         _band_mates(signatures, n_bands, threshold)
         .join(own.toDF("concept_a", "a"), "concept_a")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from casemill.plans.checkpoints import checkpoint, checkpoint_measured
 from casemill.plans.numbering import chain_runs
+from casemill.sources.files import replacing
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +49,8 @@ def write_tsv(rows: DataFrame, path: str, null: str = "") -> None:
 
     Sorted rows stay sorted when the parts are taken in the order of their names.
     """
-    rows.write.csv(
+    replacing(rows, path).csv(
         path,
-        mode="overwrite",
         sep=TAB,
         header=True,
         escape='"',

@@ -1,13 +1,15 @@
-"""Small files and listings on whichever file system Spark reads. Nothing here deletes."""
+"""Small files and listings on whichever file system Spark reads."""
 
 import json
 import uuid
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.errors import OutputError
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +31,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
+    """A writer for `path` that replaces an earlier output there, and nothing else.
+
+    Spark's overwrite mode clears whatever is at the path, so a mistyped one could cost a source
+    table. This raises `OutputError` if the path holds anything but the parts that Spark writes.
+    """
+    prefix = f"{partition_by}=" if partition_by else "part-"
+    if foreign := [name for name in list_names(rows.sparkSession, path) if not name.startswith(prefix)]:
+        raise OutputError(f"Refusing to replace {path}, which holds {foreign[0]}")
+    writer = rows.write.mode("overwrite")
+    if partition_by:
+        return writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
+    return writer
+
+
 def entry_name(spark: SparkSession, folder: str, file_uri: str) -> Column:
     """For a column with the URI of a file somewhere under `folder`: its name in `list_names`."""
     system, location = _locate(spark, folder)

@@ -2,7 +2,7 @@
 
 A plain overwrite empties the folder first, so a job that stops halfway loses the table. These
 tables write to a folder that no reader is using and then mark it as committed. Folders are reused
-in turn, so storage stays bounded without any deleting. Each table has one writer at a time.
+in turn, so storage stays bounded. Each table has one writer at a time.
 """
 
 from dataclasses import dataclass
@@ -30,7 +30,7 @@ class _Commit:
 
 
 def _commit(rows: DataFrame, folder: str, version: int, note: dict[str, Any]) -> None:
-    rows.write.mode("overwrite").parquet(folder)
+    files.replacing(rows, folder).parquet(folder)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
     content = {"version": version, "schema": schema, "note": note}
     files.write_marker(rows.sparkSession, f"{folder}/{_MARKER}", content)

@@ -56,7 +56,8 @@ class EventIngest:
         def append(table: str, rows: DataFrame) -> None:
             new = rows.join(self._stored(table).where(in_reach), _EVENT_KEY, "left_anti")
             ordered = new.select(*_COLUMNS, "received_month").sortWithinPartitions("received_month")
-            ordered.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch={batch}")
+            path = f"{self.folder}/{table}/batch={batch}"
+            files.replacing(ordered, path).parquet(path)
 
         together(
             self.spark,

@@ -12,8 +12,7 @@ from casemill.operators.evidence import Reading, combine_evidence, gather_eviden
 from casemill.operators.store import Store
 from casemill.operators.study import BLOCK_KEY, LABEL_SETS, Study
 from casemill.plans.broadcasts import lookup_table
-from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import spread, together
+from casemill.plans.parallel import together
 from casemill.sources.tables import Table, UpsertTable
 from casemill.streaming.running import start_stream
 
@@ -56,8 +55,7 @@ class LiveLabels:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Give everyone the labels of a person without events, then start or resume the stream."""
-        everyone = spread(self._study.panel.per_block(self._study.people), *BLOCK_KEY)
-        self._table.create(self._labelled(everyone.withColumn("evidence", no_evidence())))
+        self._table.create(self._labelled(self._study.grid().withColumn("evidence", no_evidence())))
         return start_stream(self._study.events, self._folder, self.write_batch, every)
 
     def read(self) -> DataFrame:
@@ -78,6 +76,7 @@ class LiveCounts:
         self._ancestry = ancestry
         self._study = _pinned_study(store, definitions, folder)
         self._history = Table(self._study.spark, f"{folder}/first_events")
+        self._latest = Table(self._study.spark, f"{folder}/latest_changes")
         self._labels = UpsertTable(self._study.spark, f"{folder}/labels", BLOCK_KEY)
         self.report_path = f"{folder}/counts"
 
@@ -86,7 +85,9 @@ class LiveCounts:
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
         """Label the people of the deciding `changes` anew, and replace the report."""
-        changes = checkpoint(changes)
+        # Stored and read back, the batch is computed once and its joins are planned adaptively.
+        self._latest.replace(changes)
+        changes = self._latest.read()
         changed = lookup_table(changes.select("person_id"))
         study = self._study.restricted_to(
             upserted_people(changes, self._ancestry),

@@ -47,7 +47,7 @@ def phenome_counts(store: Store) -> DataFrame:
 
     def numbered_codes() -> tuple[DataFrame, DataFrame]:
         by_code = targets.groupBy("icd_code").agg(F.collect_set("concept_id").alias("targets"))
-        codes, _ = dense_ids(by_code, "code_no")
+        codes = dense_ids(by_code, "code_no").rows
         seeds = codes.withColumn("concept_id", F.explode("targets"))
         return codes.drop("targets"), memberships(_expanded(seeds, store, "code_no"), "code_no")
 

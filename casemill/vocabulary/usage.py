@@ -8,7 +8,7 @@ from casemill.operators.events import CONCEPT_KEY
 from casemill.operators.rollups import distinct_sets, memberships
 from casemill.operators.store import SourceStore
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import spread, together
+from casemill.plans.parallel import together
 
 
 def usage_rollup(store: SourceStore) -> DataFrame:
@@ -22,7 +22,7 @@ def usage_rollup(store: SourceStore) -> DataFrame:
         lambda: checkpoint(store.events().groupBy("person_id", *CONCEPT_KEY).count()),
     )
     set_people = (
-        spread(records.drop("count"), "person_id")
+        records.repartition("person_id")
         .join(sets, CONCEPT_KEY)
         .groupBy("person_id")
         .agg(distinct_sets().alias("set_ids"))

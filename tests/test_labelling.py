@@ -173,6 +173,16 @@ def test_labels_ignore_repeats_order_and_other_definitions(spark, awkward_dir):
     assert labels == as_set(all_labels.join(few, "phenotype_id", "left_semi"))
 
 
+def test_labels_are_the_same_among_hundreds_of_definitions(spark, awkward_dir):
+    source = Source.from_folder(spark, awkward_dir)
+    copies = source["phenotype_library"].withColumn("copy", F.explode(F.lit(list(range(5)))))
+
+    labels = Study(SourceStore(source), copies).labels()
+
+    agreed = labels.groupBy(*labels.columns).count().where("count = 5").drop("count")
+    assert_as_stated(agreed, "statuses", awkward_dir)
+
+
 def test_a_further_exclusion_only_removes_labels(spark, awkward_dir):
     study = Study.from_folder(spark, awkward_dir)
     definitions = study.panel.definitions

@@ -49,9 +49,9 @@ def test_number_rows_equals_a_window(spark, as_if_large):
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_dense_ids_leave_no_gaps(spark, partitions):
-    rows, measured = dense_ids(spark.range(70, numPartitions=partitions), "n")
+    numbered = dense_ids(spark.range(70, numPartitions=partitions), "n")
 
-    assert (as_set(rows, "n"), measured["n_rows"]) == ({(n,) for n in range(70)}, 70)
+    assert (as_set(numbered.rows, "n"), numbered.n_rows) == ({(n,) for n in range(70)}, 70)
 
 
 @pytest.mark.parametrize("n_groups", [0, 3])

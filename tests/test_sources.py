@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from casemill.errors import SourceError
+from casemill.errors import OutputError, SourceError
 from casemill.sources import delimited
 from casemill.sources.ancestry import read_ancestry
 from casemill.sources.omop import Source, conform, open_source, qualified_dataset
@@ -95,6 +95,15 @@ def test_tsv_keeps_any_text(spark, tmp_path):
     }
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(OutputError, match="notes.txt"):
+            delimited.write_tsv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def failing(rows):
     """The rows, with a made-up failure in the middle of writing them."""
     return rows.where(F.assert_true(F.col(rows.columns[0]) != 2).isNull())
