@@ -38,7 +38,9 @@ def _build_phenotypes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_study(spark: SparkSession, args: argparse.Namespace) -> None:
     cells = read_sheets(spark, args.sheets)
-    run_study(cells, args.catalog, args.dataset, args.ancestry, args.output, args.tsv, args.single_file)
+    run_study(
+        cells, args.catalog, args.dataset, args.ancestry, args.output, args.tsv, args.single_file
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,10 +55,14 @@ def _parser() -> argparse.ArgumentParser:
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--single-file", action="store_true", help="write one part per output")
 
-    parser = argparse.ArgumentParser(prog="casemill", description="Case/control phenotypes on Spark")
+    parser = argparse.ArgumentParser(
+        prog="casemill", description="Case/control phenotypes on Spark"
+    )
     commands = parser.add_subparsers(required=True)
 
-    store = commands.add_parser("build-store", parents=[sources], help="extract the analysis tables")
+    store = commands.add_parser(
+        "build-store", parents=[sources], help="extract the analysis tables"
+    )
     store.set_defaults(run=_build_store)
 
     convert = commands.add_parser("convert-sheet", parents=[sheets], help="sheet to JSON Lines")
@@ -64,14 +70,18 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--output", help="default: the input's name with .jsonl")
     convert.set_defaults(run=_convert_sheet)
 
-    label = commands.add_parser("build-phenotypes", parents=[layout], help="write matrix and counts")
+    label = commands.add_parser(
+        "build-phenotypes", parents=[layout], help="write matrix and counts"
+    )
     label.add_argument("definitions", help="JSON Lines file, or folder of its parts")
     label.add_argument("--store", required=True, help="output of build-store")
     label.add_argument("--matrix", help="default: the input's name with _matrix")
     label.add_argument("--counts", help="default: the input's name with _counts")
     label.set_defaults(run=_build_phenotypes)
 
-    study = commands.add_parser("run-study", parents=[sheets, sources, layout], help="all three jobs")
+    study = commands.add_parser(
+        "run-study", parents=[sheets, sources, layout], help="all three jobs"
+    )
     study.set_defaults(run=_run_study)
     return parser
 

@@ -34,7 +34,9 @@ def _read_lines(spark: SparkSession, path: str, file_name: Column, names: list[s
         raise SourceError(f"Definitions not found: {path}")
     lines = with_place(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
     endings = files.text_table(spark, file_name=names, value=[""] * len(names))
-    in_order = Window.partitionBy("file_name").orderBy(F.asc_nulls_last("file"), "split", "position")
+    in_order = Window.partitionBy("file_name").orderBy(
+        F.asc_nulls_last("file"), "split", "position"
+    )
     return (
         lines.withColumn("file_name", file_name)
         .unionByName(endings, allowMissingColumns=True)

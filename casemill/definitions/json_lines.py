@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemill.definitions.ids import is_taken
 from casemill.functions.text import strip
-from casemill.schemas import AGE_FIELDS, DEFINITION_FIELDS, LIST_FIELDS, ddl, file_key
+from casemill.schemas import AGE_FIELDS, DEFINITION_FIELDS, LIST_FIELDS, NAME_FIELDS, ddl, file_key
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -42,17 +42,22 @@ def _converted(field: str) -> str:
 
 
 def _is_sound(field: str) -> str:
-    """SQL for whether the field's JSON value has a type that the field allows; never null."""
-    found = f"schema_of_variant({_value(field)})"
+    """SQL for whether the field's JSON value has a type that the field allows; never null.
+
+    A value that no variant can hold leaves an earlier one of the same key in place, so the text
+    has to agree with the variant.
+    """
+    text, value = _text(field), _value(field)
+    found = f"schema_of_variant({value})"
+    if field in NAME_FIELDS:
+        is_string = f"{found} = 'STRING' AND string({value}) = {text}"
+        return f"(({is_string}) OR {text} RLIKE '^-?[0-9]+$') <=> true"
     if field in LIST_FIELDS:
         allowed = f"'ARRAY<VOID>', '{DEFINITION_FIELDS[field].upper()}'"
-        no_nulls = f"forall({field}, item -> item IS NOT NULL)"
-        test = f"{_text(field)} IS NULL OR ({found} IN ({allowed}) AND {no_nulls})"
-    elif field in AGE_FIELDS:
-        test = f"{_text(field)} IS NULL OR {found} RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+        fits = f"{found} IN ({allowed}) AND forall({field}, item -> item IS NOT NULL)"
     else:
-        test = f"{found} = 'STRING' OR {_text(field)} RLIKE '^-?[0-9]+$'"
-    return f"({test}) <=> true"
+        fits = f"{found} RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    return f"({text} IS NULL OR ({fits} AND try_parse_json({text}) IS NOT NULL)) <=> true"
 
 
 def _is_one_object() -> Column:

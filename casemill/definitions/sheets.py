@@ -80,7 +80,9 @@ def check_rows(table: DataFrame) -> DataFrame:
             faults.append(_fault(field, "bad_concept_id", bad_item.isNotNull(), bad_item))
         elif field in AGE_FIELDS:
             typed[field] = cells.age_bound(value)
-            faults.append(_fault(field, "bad_age", value.isNotNull() & typed[field].isNull(), value))
+            faults.append(
+                _fault(field, "bad_age", value.isNotNull() & typed[field].isNull(), value)
+            )
     faults += [
         _fault("phenotype_id", "missing_id", F.isnull("phenotype_id")),
         _fault("phenotype_name", "missing_name", F.isnull("phenotype_name")),
@@ -110,7 +112,9 @@ def first_violations(checked: DataFrame) -> DataFrame:
 
 def describe(fault: Row) -> str:
     """A row of `violations` as a sentence for the sheet's author."""
-    message = _MESSAGES[fault.problem].format(field=file_key(fault.field_name), value=fault.bad_value)
+    message = _MESSAGES[fault.problem].format(
+        field=file_key(fault.field_name), value=fault.bad_value
+    )
     return f"Sheet '{fault.sheet_name}', row {fault.row_id}: {message}"
 
 

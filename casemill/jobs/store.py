@@ -77,7 +77,7 @@ class StoreFolder:
 
 
 def report_ancestry_conflicts(ancestry: DataFrame, table: Table) -> None:
-    """List the people to whom the ancestry file gives more than one label. Only a count is logged."""
+    """List the people with more than one ancestry label. The log gets only their number."""
     found = Observation()
     table.replace(ancestry_conflicts(ancestry).observe(found, F.count("*").alias("n_people")))
     if n_people := found.get["n_people"]:

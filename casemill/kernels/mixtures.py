@@ -23,6 +23,8 @@ _MIN_AGE_VARIANCE = 100.0
 
 @dataclass(frozen=True)
 class _Histogram:
+    """One column per cell. The last row of `markers` counts the other concepts."""
+
     markers: np.ndarray
     ages: np.ndarray
     counts: np.ndarray
@@ -54,7 +56,8 @@ class _Histogram:
         """The best fit found with this many classes."""
         trials = []
         for _ in range(_STARTS):
-            odds = np.exp(random.normal(size=(n_classes, len(self.markers) - 1)) @ self.markers[:-1])
+            leanings = random.normal(size=(n_classes, len(self.markers) - 1))
+            odds = np.exp(leanings @ self.markers[:-1])
             odds *= np.exp(random.normal(0, 0.03, (n_classes, 1)) * (self.ages - self.ages.mean()))
             trials.append(self.improve(odds / odds.sum(axis=0), _TRIAL_STEPS))
         return self.improve(max(trials, key=lambda trial: trial[0])[1], _MAX_STEPS)

@@ -43,9 +43,10 @@ def merged_library(library: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_library(library: Table, cells: DataFrame, rejected_path: str) -> None:
     """Merge the faultless sheets of `cells` into a stored library, and list the other sheets."""
     checked = checkpoint(sheets.check_rows(cells))
+    incoming = sheets.accepted_definitions(checked)
     together(
         library.spark,
-        lambda: library.replace(merged_library(library.read(), sheets.accepted_definitions(checked))),
+        lambda: library.replace(merged_library(library.read(), incoming)),
         lambda: write_report(sheets.first_violations(checked), rejected_path, "rejected sheets"),
     )
 
@@ -59,10 +60,10 @@ def relabel_revised(labels: Table, study: Study, library: DataFrame) -> DataFram
     new = revised.labels(revised.kept_labels())
     actions = lookup_table(revised.panel.definitions.select("phenotype_id", "merge_action"))
     stored = labels.read()
-    old = stored.join(actions, "phenotype_id", "left_semi").withColumnRenamed("status", "old_status")
+    old = stored.join(actions, "phenotype_id", "left_semi")
     differences = (
         new.withColumnRenamed("status", "new_status")
-        .join(old, _LABEL_KEY, "left")
+        .join(old.withColumnRenamed("status", "old_status"), _LABEL_KEY, "left")
         .where("old_status IS DISTINCT FROM new_status")
         .join(actions, "phenotype_id")
         .select(*_LABEL_KEY, "old_status", "new_status", "merge_action")

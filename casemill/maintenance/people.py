@@ -11,6 +11,7 @@ from casemill.operators.people import with_ancestry
 from casemill.plans.broadcasts import lookup_table
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import concurrently, together
+from casemill.sources.files import text_table
 from casemill.sources.tables import Table
 
 UPSERT = "upsert"
@@ -33,7 +34,8 @@ def deciding_changes(updates: DataFrame) -> DataFrame:
     """Each person's latest upsert or withdrawal. `updates` may be a stream."""
     others = [name for name in updates.columns if name not in ("person_id", *_RECENCY)]
     latest = F.max(F.struct(*_RECENCY, *others)).alias("latest")
-    return updates.where(_IS_KNOWN_TYPE).groupBy("person_id").agg(latest).select("person_id", "latest.*")
+    by_person = updates.where(_IS_KNOWN_TYPE).groupBy("person_id")
+    return by_person.agg(latest).select("person_id", "latest.*")
 
 
 def upserted_people(changes: DataFrame, ancestry: DataFrame, *carried: str) -> DataFrame:
@@ -42,8 +44,11 @@ def upserted_people(changes: DataFrame, ancestry: DataFrame, *carried: str) -> D
     return with_ancestry(extract_demographics(upserts, *carried), ancestry)
 
 
-def _add_to(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.unionByName(table.read()) if table.exists() else rows
+def _set_aside(table: Table, updates: DataFrame) -> None:
+    unknown = updates.where(f"NOT {_IS_KNOWN_TYPE}")
+    if table.exists():
+        unknown = unknown.unionByName(table.read())
+    table.replace(unknown.distinct())
 
 
 def _log_changes(log: Table, changes: DataFrame, people: DataFrame) -> None:
@@ -72,12 +77,12 @@ def merge_people(store: StoreFolder, updates: DataFrame, ancestry: DataFrame) ->
     people = store.table("demographics").read()
     if "merge_action" not in people.columns:
         people = people.withColumn("merge_action", F.lit("kept"))
-    log, set_aside = store.table("changes_applied"), store.table("changes_set_aside")
+    log = store.table("changes_applied")
     changes = deciding_changes(updates)
     together(
         store.spark,
         lambda: _log_changes(log, changes, people),
-        lambda: set_aside.replace(_add_to(set_aside, updates.where(f"NOT {_IS_KNOWN_TYPE}")).distinct()),
+        lambda: _set_aside(store.table("changes_set_aside"), updates),
     )
 
     current = changes.join(log.read(), ["person_id", *_RECENCY])
@@ -97,7 +102,9 @@ def purge_withdrawn(store: StoreFolder, updates: DataFrame) -> DataFrame:
     tables = {name: store.table(name) for name in PERSON_LEVEL_TABLES if store.table(name).exists()}
 
     def people_by_table() -> DataFrame:
-        parts = (t.read().selectExpr(f"'{n}' AS table_name", "person_id") for n, t in tables.items())
+        parts = (
+            t.read().selectExpr(f"'{n}' AS table_name", "person_id") for n, t in tables.items()
+        )
         return reduce(DataFrame.union, parts)
 
     def purge(name: str) -> None:
@@ -113,11 +120,14 @@ def purge_withdrawn(store: StoreFolder, updates: DataFrame) -> DataFrame:
         people_by_table()
         .join(withdrawn, "person_id", "left")
         .groupBy("table_name")
-        .agg(F.count("*").alias("n_before"), F.count_distinct("withdrawn_id").alias("n_people_removed"))
+        .agg(
+            F.count("*").alias("n_before"),
+            F.count_distinct("withdrawn_id").alias("n_people_removed"),
+        )
     )
     concurrently(store.spark, purge, tables)
     after = people_by_table().groupBy("table_name").agg(F.count("*").alias("n_after"))
-    names = store.spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    names = text_table(store.spark, table_name=list(tables))
     return (
         names.join(before, "table_name", "left")
         .join(after, "table_name", "left")

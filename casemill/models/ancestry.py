@@ -68,11 +68,11 @@ def predict(people: DataFrame, model: DataFrame) -> DataFrame:
         products = (f"double('{weight!r}') * vector[{i}]" for i, weight in enumerate(weights))
         return f"nanvl(double('{bias!r}') + {' + '.join(products)}, 0D)"
 
-    scores = f"cast(array({', '.join(log_odds(c.bias, c.weights) for c in classes)}) AS array<double>)"
+    scores = ", ".join(log_odds(row.bias, row.weights) for row in classes)
     labels = F.lit([row.label for row in classes]).cast("array<string>")
     odds_to_best = "aggregate(scores, 0D, (sum, s) -> sum + if(s = best, 1D, exp(s - best)))"
     return (
-        people.withColumn("scores", F.expr(scores))
+        people.withColumn("scores", F.expr(f"cast(array({scores}) AS array<double>)"))
         .withColumn("best", F.array_max("scores"))
         .select(
             *people.columns,

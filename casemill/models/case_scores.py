@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions import bitsets
-from casemill.functions.masking import MIN_PUBLISHED_COUNT
 from casemill.kernels.logistic import fit_histogram
 from casemill.kernels.weights import shrunk_log_odds
-from casemill.models.evaluation import FOLD, IS_HELD_OUT, auc_per_phenotype
+from casemill.models.evaluation import FOLD, HAS_ENOUGH_LABELS, IS_HELD_OUT, auc_per_phenotype
 from casemill.operators.cohorts import status
 from casemill.operators.counts import concept_counts
 from casemill.operators.events import CONCEPT_KEY
@@ -47,7 +46,9 @@ _FEATURES = {
 _WEIGHT_KEY = [*CONCEPT_KEY, "block"]
 
 
-def _concept_weights(study: Study, pairs: DataFrame, train: DataFrame, totals: DataFrame) -> DataFrame:
+def _concept_weights(
+    study: Study, pairs: DataFrame, train: DataFrame, totals: DataFrame
+) -> DataFrame:
     """Per concept and block, three `weights` a slot: in full, less a case, and less a control."""
     counts = (
         concept_counts(pairs, train)
@@ -77,8 +78,9 @@ def _weigh(study: Study, pairs: DataFrame, labels: DataFrame, weights: DataFrame
         .groupBy(*BLOCK_KEY)
         .agg(F.expr(f"{bitsets.member_counts('as_case')} AS n_inside"))
     )
+    volume = by_person.groupBy("person_id").agg(F.count("*").alias("n_concepts"))
     return (
-        labels.join(by_person.groupBy("person_id").agg(F.count("*").alias("n_concepts")), "person_id", "left")
+        labels.join(volume, "person_id", "left")
         .join(weight, BLOCK_KEY, "left")
         .join(inside, BLOCK_KEY, "left")
     )
@@ -102,7 +104,9 @@ def _calibrations(features: DataFrame) -> DataFrame:
     histogram = (
         features.where("fold = 'train' AND status IS NOT NULL")
         .groupBy("slot", *map(F.expr, bins))
-        .agg(F.expr("count_if(status = 1) AS n_cases"), F.expr("count_if(status = 0) AS n_controls"))
+        .agg(
+            F.expr("count_if(status = 1) AS n_cases"), F.expr("count_if(status = 0) AS n_controls")
+        )
     )
     kernel = shipped(fit_histogram, features=list(_FEATURES), penalty=_CALIBRATION_PENALTY)
     return histogram.groupBy("slot").applyInPandas(kernel, "slot int, coefficients array<double>")
@@ -119,11 +123,11 @@ def score_cases(study: Study, output: str) -> DataFrame:
     train = labels.where(f"NOT {IS_HELD_OUT}")
     totals = lookup_table(
         train.groupBy("block").agg(
-            *(F.expr(f"{bitsets.member_counts(side)} AS n_{side}") for side in ("cases", "controls"))
+            F.expr(f"{bitsets.member_counts('cases')} AS n_cases"),
+            F.expr(f"{bitsets.member_counts('controls')} AS n_controls"),
         )
     )
-    large_enough = F.least("n_cases", "n_controls") >= MIN_PUBLISHED_COUNT
-    sizes = bitsets.unpack_arrays(totals, "n_cases", "n_controls").where(large_enough)
+    sizes = bitsets.unpack_arrays(totals, "n_cases", "n_controls").where(HAS_ENOUGH_LABELS)
 
     weights = Table(study.spark, f"{output}/weights")
     weights.replace(_concept_weights(study, pairs, train, totals))

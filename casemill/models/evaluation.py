@@ -1,8 +1,12 @@
-"""Held-out people, and how well a score ranks them."""
+"""Which people a model is fitted on and tested on, and how well a score ranks them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The fewest people that a group needs to be modelled.
+MIN_GROUP_SIZE = 20
+HAS_ENOUGH_LABELS = f"least(n_cases, n_controls) >= {MIN_GROUP_SIZE}"
+
 # Every fifth id is held out, so a person's fold never depends on who else is in the data.
 IS_HELD_OUT = "person_id % 5 = 0"
 FOLD = f"if({IS_HELD_OUT}, 'test', 'train')"

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.masking import MIN_PUBLISHED_COUNT
 from casemill.kernels.logistic import minimise, partition_moments
+from casemill.models.evaluation import HAS_ENOUGH_LABELS
 from casemill.operators.counts import status_counts
 from casemill.operators.people import COMPONENTS, covariates
 from casemill.operators.study import LABEL_SETS, Study
@@ -30,8 +30,7 @@ _BLOCKS_PER_FIT = 64
 
 def _fit(rows: DataFrame) -> DataFrame:
     """The coefficients of the slots in `rows` that have enough cases and controls."""
-    large_enough = F.least("n_cases", "n_controls") >= MIN_PUBLISHED_COUNT
-    sizes = status_counts(rows).where(large_enough).toArrow()
+    sizes = status_counts(rows).where(HAS_ENOUGH_LABELS).toArrow()
     slots, n_cases, n_controls = (sizes[c].to_numpy() for c in ("slot", "n_cases", "n_controls"))
 
     def moments_at(models: np.ndarray, betas: np.ndarray) -> np.ndarray:
@@ -55,7 +54,8 @@ def null_models(study: Study, ancestry_preds: DataFrame) -> DataFrame:
     """One row per fitted phenotype and term. People with a missing covariate are left out."""
     people = covariates(study.prepare().people, ancestry_preds).dropna()
     terms = f"array(1D, {', '.join(TERMS[1:])}) AS terms"
-    rows = checkpoint(study.cohorts(people).selectExpr("block", *LABEL_SETS, terms).hint("rebalance"))
+    labels = study.cohorts(people).selectExpr("block", *LABEL_SETS, terms)
+    rows = checkpoint(labels.hint("rebalance"))
     fits = (
         _fit(rows.where(F.col("block").between(first, first + _BLOCKS_PER_FIT - 1)))
         for first in range(0, study.panel.n_blocks, _BLOCKS_PER_FIT)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from casemill.functions.bitsets import BLOCK_OF_SLOT, contains
 from casemill.functions.dates import age_at
-from casemill.functions.masking import MIN_PUBLISHED_COUNT
 from casemill.kernels.mixtures import assign_classes
+from casemill.models.evaluation import MIN_GROUP_SIZE
 from casemill.operators.events import CONCEPT_KEY
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import lookup_table
@@ -56,12 +56,12 @@ def _markers(study: Study, pairs: DataFrame, labels: DataFrame) -> DataFrame:
 def _profiles(study: Study, firsts: DataFrame, labels: DataFrame, markers: DataFrame) -> DataFrame:
     """Each case with `onset_age`, `onset_band`, a bit set of `markers` and `n_others` concepts."""
     telling = study.case_concepts().unionByName(markers, allowMissingColumns=True)
-    by_person = firsts.repartition("person_id")
+    telling = lookup_table(telling.withColumn("block", F.expr(BLOCK_OF_SLOT)))
     onset_band = f"rint(greatest(0, least(onset_age, {_OLDEST_BAND})) / {_BAND_YEARS})"
     return (
-        by_person.withColumn("n_concepts", F.count("*").over(Window.partitionBy("person_id")))
+        firsts.withColumn("n_concepts", F.count("*").over(Window.partitionBy("person_id")))
         .join(labels.select(*BLOCK_KEY, "dob", "cases"), "person_id")
-        .join(lookup_table(telling.withColumn("block", F.expr(BLOCK_OF_SLOT))), [*CONCEPT_KEY, "block"])
+        .join(telling, [*CONCEPT_KEY, "block"])
         .where(contains("cases"))
         .groupBy("slot", "person_id", "n_concepts")
         .agg(
@@ -87,7 +87,10 @@ def _descriptions(cells: DataFrame, markers: DataFrame) -> DataFrame:
     typical = (
         cells.join(markers, "slot")
         .groupBy(*_SUBTYPE, "concept_id")
-        .agg(F.expr("sum(n_cases * getbit(markers, marker_no)) AS n_with"), F.sum("n_cases").alias("n"))
+        .agg(
+            F.expr("sum(n_cases * getbit(markers, marker_no)) AS n_with"),
+            F.sum("n_cases").alias("n"),
+        )
         .withColumn("overall_rate", overall_rate)
         .where(f"n_with / n >= {_TYPICAL_RATIO} * overall_rate")
         .groupBy(*_SUBTYPE)
@@ -112,7 +115,7 @@ def case_subtypes(study: Study) -> DataFrame:
         F.avg("n_others").alias("n_others"),
         F.sum("onset_age").alias("onset_years"),
     )
-    kernel = shipped(assign_classes, max_classes=MAX_SUBTYPES, min_size=MIN_PUBLISHED_COUNT)
+    kernel = shipped(assign_classes, max_classes=MAX_SUBTYPES, min_size=MIN_GROUP_SIZE)
     schema = f"{histogram.schema.toDDL()}, subtype_no int, confidence double"
     n_tasks = min(shuffle_partitions(study.spark), study.panel.size // _FITS_PER_TASK + 1)
     by_slot = histogram.repartition(n_tasks, "slot").groupBy("slot")

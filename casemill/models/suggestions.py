@@ -36,7 +36,7 @@ _CANDIDATE = ["slot", *CONCEPT_KEY]
 
 
 def _history_similarity(study: Study, pairs: DataFrame) -> DataFrame:
-    """Per slot and recorded concept: its `n_people`, and the `n_shared` who match the definition."""
+    """The similarity per slot and concept, with the `n_shared` people who have both."""
     by_person = pairs.repartition("person_id")
     matched = by_person.join(study.index, CONCEPT_KEY).groupBy(*BLOCK_KEY)
     matched = matched.agg(F.bit_or("as_case").alias("matched"))
@@ -84,7 +84,9 @@ def concept_suggestions(study: Study, concept: DataFrame, per_phenotype: int = 2
         lambda: checkpoint(person_concepts(study.events)),
         lambda: checkpoint(rollup_sets(standard, study.store.hierarchy())),
     )
-    best_first = Window.partitionBy("slot").orderBy(F.desc("score"), F.desc("n_shared"), "concept_id")
+    best_first = Window.partitionBy("slot").orderBy(
+        F.desc("score"), F.desc("n_shared"), "concept_id"
+    )
     return study.panel.named(
         _history_similarity(study, pairs)
         .join(_hierarchy_similarity(members, families), _CANDIDATE, "full")

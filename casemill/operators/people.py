@@ -20,7 +20,9 @@ def _labelled(ancestry: DataFrame) -> DataFrame:
 
 def ancestry_per_person(ancestry: DataFrame) -> DataFrame:
     """One label for each person who has any; of several, the least."""
-    return _labelled(ancestry).groupBy("person_id").agg(F.min("ancestry_pred").alias("ancestry_pred"))
+    return _labelled(ancestry).groupBy("person_id").agg(
+        F.min("ancestry_pred").alias("ancestry_pred")
+    )
 
 
 def ancestry_conflicts(ancestry: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from casemill.sources.omop import Source
 def standard_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard Condition and Procedure concepts, which are all that the store keeps."""
     standard = extracts.standard_concepts(Source.from_folder(spark, data_dir)["concept"])
-    return standard.select("concept_id", "domain_id", "vocabulary_id", "concept_code", "concept_name")
+    return standard.select(
+        "concept_id", "domain_id", "vocabulary_id", "concept_code", "concept_name"
+    )
 
 
 def condition_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +92,7 @@ def concept_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts that each criterion matches: its seeds and their descendants."""
     source = Source.from_folder(spark, data_dir)
-    store = SourceStore(source)
-    seeds = sets.concept_seeds(source["phenotype_library"], store["icd2omop"], "phenotype_id")
-    return sets.concept_sets(seeds, store.hierarchy(), "phenotype_id", "role")
+    return SourceStore(source).concept_sets(source["phenotype_library"])
 
 
 def seed_expansions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.operators import extracts
+from casemill.operators.concept_sets import concept_seeds, concept_sets
 from casemill.operators.events import CONCEPT_KEY, as_events, dated, raw_events, stack_domains
 from casemill.operators.people import base_universe, with_ancestry
 from casemill.plans.broadcasts import lookup_table
@@ -45,6 +46,11 @@ class Store:
         """The listed pairs: `domain_id`, `ancestor_concept_id`, `descendant_concept_id`."""
         return stack_domains(lambda domain: self[domain.descendants].select(*_PAIR_COLUMNS))
 
+    def concept_sets(self, definitions: DataFrame) -> DataFrame:
+        """The concepts that each `phenotype_id` matches in each `role`, and which are seeds."""
+        seeds = concept_seeds(definitions, self["icd2omop"], "phenotype_id")
+        return concept_sets(seeds, self.hierarchy(), "phenotype_id", "role")
+
     def people(self) -> DataFrame:
         """The people who are eligible for any phenotype."""
         return base_universe(self["demographics"])
@@ -82,6 +88,11 @@ class SourceStore(Store):
             self._ancestry = ancestry_labels(self.source["ancestry_preds"])
         return self._ancestry
 
+    def flagged_events(self) -> DataFrame:
+        """Every raw event, with whether its concept `is_standard` in the event's domain."""
+        flags = self.standard.selectExpr("*", "true AS is_standard")
+        return raw_events(self.source).join(flags, CONCEPT_KEY, "left").fillna(False, "is_standard")
+
     def usable_events(self, *domains: Domain) -> DataFrame:
         """The rows behind `events`, with all their raw columns."""
         raw = raw_events(self.source, *domains)

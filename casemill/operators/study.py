@@ -172,7 +172,9 @@ class Study:
         rows = self.grid(people).join(gathered.hint("merge"), BLOCK_KEY, "left")
         return self.with_requirements(rows)
 
-    def cohorts(self, people: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
+    def cohorts(
+        self, people: DataFrame | None = None, events: DataFrame | None = None
+    ) -> DataFrame:
         """One row per eligible person and block, with every set of `cohort_sets`.
 
         The columns of `people`, by default `self.people`, are carried along. Attributes that a

@@ -83,9 +83,8 @@ def recover_events(store: SourceStore) -> DataFrame:
     """
     links = valid_links(store.source["concept_relationship"], MAPS_TO)
     standard = store.standard_ids().withColumnRenamed("concept_id", "head")
-    targets = lookup_table(
-        links.join(standard, "head").selectExpr("domain_id", "tail AS concept_id", "head").distinct()
-    )
+    mappings = links.join(standard, "head").selectExpr("domain_id", "tail AS concept_id", "head")
+    targets = lookup_table(mappings.distinct())
     fallbacks = targets.toDF("fallback_domain", "fallback_id", "fallback_head")
     falls_back = "head IS NULL AND domain_id = fallback_domain AND source_concept_id = fallback_id"
     return (

@@ -34,7 +34,10 @@ def ancestry_audit(people: DataFrame, ancestry: DataFrame) -> DataFrame:
     listed = (
         ancestry.where("person_id IS NOT NULL")
         .groupBy("person_id")
-        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("ancestry_pred")).alias("labels"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sort_array(F.collect_set("ancestry_pred")).alias("labels"),
+        )
     )
     enrolled = people.selectExpr("person_id", "has_whole_genome_variant <=> 1 AS has_genome")
     finding = """CASE
@@ -47,7 +50,10 @@ def ancestry_audit(people: DataFrame, ancestry: DataFrame) -> DataFrame:
     return (
         enrolled.join(listed, "person_id", "full")
         .selectExpr(
-            "person_id", finding, "coalesce(n_rows, 0) AS n_rows", "coalesce(labels, array()) AS labels"
+            "person_id",
+            finding,
+            "coalesce(n_rows, 0) AS n_rows",
+            "coalesce(labels, array()) AS labels",
         )
         .where("finding IS NOT NULL")
     )

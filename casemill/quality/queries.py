@@ -16,7 +16,7 @@ def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ancestry_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People who are unknown, absent, repeated, unlabelled or contradictory in the ancestry file."""
+    """Ids that are unknown, absent, repeated, unlabelled or conflicting in the ancestry file."""
     store = SourceStore.from_folder(spark, data_dir)
     return people.ancestry_audit(store.source["cb_search_person"], store.ancestry())
 

@@ -15,7 +15,9 @@ def control_cohort(study: Study) -> DataFrame:
     last_seen = study.events.groupBy("person_id").agg(F.max("event_date").alias("last_date"))
     people = study.people.join(last_seen, "person_id", "left")
     controls = unpack(study.cohorts(people.withColumn("last_age", age_at("last_date"))), "controls")
-    return study.panel.named(controls.select("slot", "person_id", "ancestry", "last_date", "last_age"))
+    return study.panel.named(
+        controls.select("slot", "person_id", "ancestry", "last_date", "last_age")
+    )
 
 
 def _case_concepts(study: Study, **dates: str) -> DataFrame:

@@ -17,7 +17,9 @@ _BALANCED = ["age_at_consent", "is_female", "n_event_days"]
 
 def case_control_balance(study: Study) -> DataFrame:
     """Means and standardised difference of age, sex and days with records, per phenotype."""
-    days = study.events.groupBy("person_id").agg(F.count_distinct("event_date").alias("n_event_days"))
+    days = study.events.groupBy("person_id").agg(
+        F.count_distinct("event_date").alias("n_event_days")
+    )
     people = study.people.join(days, "person_id", "left").fillna(0, "n_event_days")
     moments = [
         F.expr(f"{function}({name}) AS {function}_{name}")

@@ -90,11 +90,12 @@ def release_changes(study: Study, events: DataFrame, cutoff: datetime) -> DataFr
     released = f"received_at < TIMESTAMP_NTZ '{cutoff:%Y-%m-%d %H:%M:%S.%f}' AS was_released"
     matches = study.matches(events.selectExpr(*EVENT_COLUMNS, released))
     readings = {"old": Reading(where="was_released"), "new": Reading()}
-    packed = study.beside_people(gather_evidence(matches, **readings)).selectExpr(
-        "block",
-        "eligible",
-        *(f"{cohort_sets(r)[side]} AS {r}_{side}" for r in readings for side in ("cases", "controls")),
+    sets = (
+        f"{cohort_sets(release)[side]} AS {release}_{side}"
+        for release in readings
+        for side in ("cases", "controls")
     )
+    packed = study.beside_people(gather_evidence(matches, **readings)).selectExpr("*", *sets)
     labels = (
         F.when(contains(f"{release}_cases"), "case")
         .when(contains(f"{release}_controls"), "control")

@@ -58,7 +58,9 @@ def phenotype_clusters(study: Study, min_jaccard: float = 0.5) -> DataFrame:
         study.panel.definitions.join(status_counts(labels), "slot", "left")
         .join(components.withColumnRenamed("node", "slot"), "slot", "left")
         .selectExpr(
-            "phenotype_id", "coalesce(n_cases, 0) AS n_cases", "coalesce(component, slot) AS cluster"
+            "phenotype_id",
+            "coalesce(n_cases, 0) AS n_cases",
+            "coalesce(component, slot) AS cluster",
         )
     )
     clusters = members.groupBy("cluster").agg(

@@ -35,7 +35,7 @@ def chart_review_sample(study: Study, size: int = 25) -> DataFrame:
 
 
 def _stratified_people(study: Study, n_runs: int) -> DataFrame:
-    """The people with a birth date, the number of their `stratum`, and the `id_range` they are in."""
+    """The people with a birth date, with the numbers of their `stratum` and `id_range`."""
     people = study.people.where("dob IS NOT NULL").selectExpr(
         "*", f"floor(year(dob) / {_BIRTH_PERIOD_YEARS}) AS birth_period"
     )
@@ -73,15 +73,16 @@ def matched_controls(study: Study, per_case: int = 4) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("pool", "status").orderBy("run"))
     runs = queued.groupBy(*run).count().withColumn("n_cases", n_cases)
     runs = runs.select(*run, "n_cases", (so_far - F.col("count")).alias("first"))
-    is_needed = f"{{}} < {per_case} * n_cases"
+    n_needed = per_case * F.col("n_cases")
 
     in_run = F.row_number().over(Window.partitionBy(*run).orderBy("lot", "person_id"))
     matched_set = Window.partitionBy("pool", F.expr("place % n_cases"))
+    case_id = F.expr(f"max(if(status = {CASE}, person_id, NULL))").over(matched_set)
     return study.panel.named(
-        queued.join(lookup_table(runs.where(is_needed.format("first"))), run)
+        queued.join(lookup_table(runs.where(F.col("first") < n_needed)), run)
         .withColumn("place", F.col("first") + in_run - 1)
-        .where(is_needed.format("place"))
-        .withColumn("case_id", F.expr(f"max(if(status = {CASE}, person_id, NULL))").over(matched_set))
+        .where(F.col("place") < n_needed)
+        .withColumn("case_id", case_id)
         .where(f"status = {CONTROL}")
         .selectExpr(
             f"int(pool % {study.panel.size}) AS slot",

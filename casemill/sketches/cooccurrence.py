@@ -52,7 +52,10 @@ def _band_mates(signatures: Sized, n_bands: int, threshold: float) -> DataFrame:
     ).withColumn("tile", F.floor((F.row_number().over(bucket) - 1) / _TILE_SIZE))
     lesser = members.selectExpr("bucket", "tile", "concept_id AS concept_a", "n_people AS n_a")
     greater = members.selectExpr(
-        "bucket", "explode(sequence(0L, tile)) AS tile", "concept_id AS concept_b", "n_people AS n_b"
+        "bucket",
+        "explode(sequence(0L, tile)) AS tile",
+        "concept_id AS concept_b",
+        "n_people AS n_b",
     )
     return (
         spread(lesser, "bucket", "tile", n_produced=signatures.n_rows * n_bands)
@@ -79,7 +82,9 @@ def _candidates(pairs: DataFrame, threshold: float, min_people: int) -> DataFram
     )
 
 
-def cooccurring_concepts(events: DataFrame, threshold: float = 0.25, min_people: int = 5) -> DataFrame:
+def cooccurring_concepts(
+    events: DataFrame, threshold: float = 0.25, min_people: int = 5
+) -> DataFrame:
     """Pairs whose shared people are at least `threshold` of those who have either concept.
 
     The figures of a returned pair are exact. About one in 400 pairs right at the threshold is

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.operators import concept_sets
 from casemill.operators.store import SourceStore
 from casemill.plans.checkpoints import output_folder
 from casemill.sketches import cooccurrence, onsets, reach
@@ -26,9 +25,7 @@ def approx_cohort_feasibility(
     sketches = Table(spark, output_folder(spark, output, "sketches"))
     if not sketches.exists():
         sketches.replace(reach.concept_sketches(store))
-    definitions = store.source["phenotype_library"]
-    seeds = concept_sets.concept_seeds(definitions, store["icd2omop"], "phenotype_id")
-    sets = concept_sets.concept_sets(seeds, store.hierarchy(), "phenotype_id", "role")
+    sets = store.concept_sets(store.source["phenotype_library"])
     return reach.criterion_reach(sketches.read(), sets)
 
 

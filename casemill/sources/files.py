@@ -34,12 +34,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer for `path` that replaces an earlier output there, and nothing else.
 
-    Spark's overwrite mode clears whatever is at the path, so a mistyped one could cost a source
-    table. This raises `OutputError` if the path holds anything but the parts that Spark writes.
+    Spark's overwrite mode clears whatever is at the path, so a mistyped one could cost a whole
+    project folder. This raises `OutputError` if the path holds anything but Spark's part files.
     """
     prefix = f"{partition_by}=" if partition_by else "part-"
-    if foreign := [name for name in list_names(rows.sparkSession, path) if not name.startswith(prefix)]:
-        raise OutputError(f"Refusing to replace {path}, which holds {foreign[0]}")
+    for name in list_names(rows.sparkSession, path):
+        if not name.startswith(prefix):
+            raise OutputError(f"Refusing to replace {path}, which holds {name}")
     writer = rows.write.mode("overwrite")
     if partition_by:
         return writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")

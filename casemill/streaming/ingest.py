@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.operators.events import CONCEPT_KEY
 from casemill.plans.checkpoints import checkpoint_measured
 from casemill.plans.parallel import together
 from casemill.schemas import ddl
@@ -48,7 +47,7 @@ class EventIngest:
         return self._stored("rejected").select(*_COLUMNS)
 
     def write_batch(self, events: DataFrame, batch: int) -> None:
-        """Store the events not seen in earlier batches. A repeated batch replaces its own folder."""
+        """Store the events not seen in earlier batches. A repeated batch replaces itself."""
         months = F.array_join(F.collect_set("received_month").cast("array<string>"), ", ")
         distinct, seen = checkpoint_measured(events.distinct(), months=months)
         in_reach = f"batch < {batch} AND received_month IN ({seen['months'] or 'NULL'})"
@@ -62,12 +61,11 @@ class EventIngest:
         together(
             self.spark,
             lambda: append("accepted", distinct.where("is_standard")),
-            lambda: append("rejected", distinct.where("is_standard IS NULL")),
+            lambda: append("rejected", distinct.where("NOT is_standard")),
         )
 
-    def start(self, events: DataFrame, standard: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Ingest a stream of raw `events`; `standard` holds the static standard concepts."""
-        marked = events.join(standard.withColumn("is_standard", F.lit(True)), CONCEPT_KEY, "left")
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume ingesting a stream of raw `events` that have `is_standard`."""
         month = "year(received_at) * 100 + month(received_at) AS received_month"
-        rows = marked.selectExpr(*_COLUMNS, month, "is_standard")
+        rows = events.selectExpr(*_COLUMNS, month, "is_standard")
         return start_stream(rows, self.folder, self.write_batch, every)

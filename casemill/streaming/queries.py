@@ -7,8 +7,6 @@ shared folder. Further keywords go to the file source, such as `maxBytesPerTrigg
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.operators import concept_sets
-from casemill.operators.events import raw_events
 from casemill.operators.store import SourceStore
 from casemill.plans.broadcasts import lookup_table
 from casemill.plans.checkpoints import output_folder
@@ -21,7 +19,8 @@ from casemill.streaming.labels import LiveCounts, LiveLabels
 
 def _with_event_streams(spark: SparkSession, data_dir: str, **options) -> SourceStore:
     tables = (domain.events for domain in DOMAINS)
-    return SourceStore(Source.from_folder(spark, data_dir).with_streams(data_dir, *tables, **options))
+    source = Source.from_folder(spark, data_dir)
+    return SourceStore(source.with_streams(data_dir, *tables, **options))
 
 
 def stream_store_ingest(
@@ -30,7 +29,7 @@ def stream_store_ingest(
     """Store each arriving event with a standard concept once, and set the others aside."""
     store = _with_event_streams(spark, data_dir, **options)
     ingest = EventIngest(spark, output_folder(spark, output, "ingest"))
-    ingest.start(raw_events(store.source), store.standard).awaitTermination()
+    ingest.start(store.flagged_events()).awaitTermination()
     return ingest.accepted()
 
 
@@ -40,7 +39,7 @@ def stream_feed_monitor(
     """Keep each site's weekly volume, usable rows and late reports current."""
     store = _with_event_streams(spark, data_dir, **options)
     folder = output_folder(spark, output, "feeds")
-    monitor = summaries.feed_monitor(raw_events(store.source), store.standard, folder)
+    monitor = summaries.feed_monitor(store.flagged_events(), folder)
     monitor.start().awaitTermination()
     return monitor.read()
 
@@ -50,9 +49,7 @@ def stream_occurrence_summary(
 ) -> DataFrame:
     """Keep each person's dates of case events per phenotype current."""
     store = _with_event_streams(spark, data_dir, **options)
-    definitions = store.source["phenotype_library"]
-    seeds = concept_sets.concept_seeds(definitions, store["icd2omop"], "phenotype_id")
-    sets = concept_sets.concept_sets(seeds.where("role = 'case'"), store.hierarchy(), "phenotype_id")
+    sets = store.concept_sets(store.source["phenotype_library"]).where("role = 'case'")
     folder = output_folder(spark, output, "case-summaries")
     summary = summaries.case_summaries(store.usable_events(), lookup_table(sets), folder)
     summary.start().awaitTermination()

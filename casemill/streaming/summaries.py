@@ -30,12 +30,13 @@ class StoredAggregate:
         return self._table.spark.createDataFrame([], self._aggregate.schema)
 
 
-def feed_monitor(events: DataFrame, standard: DataFrame, folder: str) -> StoredAggregate:
+def feed_monitor(events: DataFrame, folder: str) -> StoredAggregate:
     """Rows, usable rows and reporting lag per week of arrival, domain and site.
 
-    The state is one small row for each of those, so it can be kept for good.
+    `events` are raw events with `is_standard`. The state is one small row per group, so it can be
+    kept for good.
     """
-    rows = events.join(standard.withColumn("is_standard", F.lit(True)), CONCEPT_KEY, "left").selectExpr(
+    rows = events.selectExpr(
         "trunc(date(received_at), 'week') AS week_start",
         "domain_id",
         f"coalesce(site_code, '{UNKNOWN_SITE}') AS site_code",

@@ -21,7 +21,8 @@ _LIST = ["phenotype_id", "field_name"]
 
 
 def _id_findings(store: SourceStore, definitions: DataFrame) -> DataFrame:
-    ids = concept_sets.listed_ids(definitions, "phenotype_id").select(*_LIST, *CONCEPT_KEY).distinct()
+    listed = concept_sets.listed_ids(definitions, "phenotype_id")
+    ids = listed.select(*_LIST, *CONCEPT_KEY).distinct()
     proper_pairs = store.hierarchy().where("ancestor_concept_id != descendant_concept_id")
     covered = (
         ids.withColumnRenamed("concept_id", "ancestor_concept_id")
@@ -114,14 +115,18 @@ def procedure_coverage(store: SourceStore, definitions: DataFrame) -> DataFrame:
     return wanted.join(sizes, row, "left").join(reached, row, "left").fillna(0)
 
 
-def concept_set_gaps(study: Study, concept: DataFrame, concept_relationship: DataFrame) -> DataFrame:
+def concept_set_gaps(
+    study: Study, concept: DataFrame, concept_relationship: DataFrame
+) -> DataFrame:
     """Concepts that lie under a seed by parent links but not in the published hierarchy.
 
     `n_missed_people` have such a concept and do not match the criterion as it stands.
     """
     gap = ["slot", "role", *CONCEPT_KEY]
     standard = standard_concepts(concept).select(*CONCEPT_KEY)
-    pairs, matches = together(study.spark, lambda: ancestor_pairs(concept_relationship), study.matches)
+    pairs, matches = together(
+        study.spark, lambda: ancestor_pairs(concept_relationship), study.matches
+    )
     gaps = measure(
         study.seeds.join(standard, CONCEPT_KEY, "left_semi")
         .withColumnRenamed("concept_id", "ancestor_concept_id")

@@ -13,7 +13,9 @@ REPLACED_BY = "Concept replaced by"
 def valid_links(concept_relationship: DataFrame, relationship: str) -> DataFrame:
     """The unexpired links of one relationship, from `tail` to `head`."""
     valid = (F.col("relationship_id") == relationship) & F.isnull("invalid_reason")
-    return concept_relationship.where(valid).selectExpr("concept_id_1 AS tail", "concept_id_2 AS head")
+    return concept_relationship.where(valid).selectExpr(
+        "concept_id_1 AS tail", "concept_id_2 AS head"
+    )
 
 
 def ancestor_pairs(concept_relationship: DataFrame) -> DataFrame:

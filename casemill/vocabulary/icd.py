@@ -1,6 +1,6 @@
 """What ICD codes mean once they are mapped, and whom they reach."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.reshaping import stack
@@ -68,7 +68,9 @@ def phenome_counts(store: Store) -> DataFrame:
         .selectExpr("ancestry", kinds)
         .withColumn("code_no", F.explode("code_nos"))
         .groupBy("code_no", "ancestry")
-        .agg(F.expr("sum(if(is_match, 1, -1)) AS n_cases"), F.count_if("is_match").alias("n_matched"))
+        .agg(
+            F.expr("sum(if(is_match, 1, -1)) AS n_cases"), F.count_if("is_match").alias("n_matched")
+        )
     )
     ancestries = people.rows.groupBy("ancestry").agg(F.count("*").alias("n_people"))
     counts = for_every(codes, ancestries).join(matched, ["code_no", "ancestry"], "left").fillna(0)
@@ -101,15 +103,16 @@ def source_concordance(store: SourceStore, definitions: DataFrame) -> DataFrame:
 
 def code_collisions(store: Store) -> DataFrame:
     """Codes that map differently in ICD-9-CM and ICD-10-CM, and whom each meaning reaches."""
-    links = store["icd2omop"].selectExpr("icd_code", "icd_vocabulary", "omop_concept_id AS concept_id")
-    meanings = (
-        F.expr(f"sort_array(collect_set(if(icd_vocabulary = '{name}', concept_id, NULL))) AS {column}")
-        for column, name in (("icd9_concepts", ICD9), ("icd10_concepts", ICD10))
-    )
+
+    def meaning_in(vocabulary: str) -> Column:
+        target = f"if(icd_vocabulary = '{vocabulary}', omop_concept_id, NULL)"
+        return F.sort_array(F.collect_set(F.expr(target)))
+
     collisions = checkpoint(
-        links.where("icd_code IS NOT NULL")
+        store["icd2omop"]
+        .where("icd_code IS NOT NULL")
         .groupBy("icd_code")
-        .agg(*meanings)
+        .agg(meaning_in(ICD9).alias("icd9_concepts"), meaning_in(ICD10).alias("icd10_concepts"))
         .where("size(icd9_concepts) > 0 AND size(icd10_concepts) > 0")
         .where("icd9_concepts != icd10_concepts")
     )

@@ -30,7 +30,9 @@ def usage_rollup(store: SourceStore) -> DataFrame:
         .groupBy("ancestor_id")
         .agg(F.count("*").alias("n_set_people"))
     )
-    alone = records.groupBy(*CONCEPT_KEY).agg(F.sum("count").alias("n"), F.count("*").alias("people"))
+    alone = records.groupBy(*CONCEPT_KEY).agg(
+        F.sum("count").alias("n"), F.count("*").alias("people")
+    )
     return (
         sets.join(alone, CONCEPT_KEY, "left")
         .withColumn("ancestor_id", F.explode("set_ids"))

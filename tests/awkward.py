@@ -18,10 +18,22 @@ UNKNOWN = [999, -7]
 # The conditions that go together in people with each of three hidden traits.
 TRAITS = [CONDITIONS[20:26], CONDITIONS[30:36], CONDITIONS[40:46]]
 
-_CODES = [f"{letter}{number:02}.0" for letter in "AV0" for number in range(15)] + [" A01.0", "", None]
-_TEXTS = ["plain", "", None, "tab\tbed", 'a "quote"', "two\nlines", "cr\r\nlf", "back\\", " é𝛽 ", "NA"]
+_CODES = [f"{letter}{n:02}.0" for letter in "AV0" for n in range(15)] + [" A01.0", "", None]
+_TEXTS = [
+    "plain",
+    "",
+    None,
+    "tab\tbed",
+    'a "quote"',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\",
+    " é𝛽 ",
+    "NA",
+]
 _IDS = ["person_id", "Same", "same", "tab\tbed", 'q"uote', "two\nlines", "", "#1", "NA", " é.𝛽 "]
-_ANCESTRIES = ["eur"] * 50 + ["afr"] * 30 + ["amr"] * 15 + ["EUR", "eur ", "ALL", 'a\t"b"\n', " ", "é"]
+_STRAY_LABELS = ["EUR", "eur ", "ALL", 'a\t"b"\n', " ", "é"]
+_ANCESTRIES = ["eur"] * 50 + ["afr"] * 30 + ["amr"] * 15 + _STRAY_LABELS
 _GROUP_NAMES = ["plain", "Plain", "", "a/b c", "_é*", "..", "x=%41+"]
 
 
@@ -47,7 +59,10 @@ def _concepts(rng: random.Random) -> Rows:
 
     icd = ["ICD9CM", "ICD10CM"] * 4 + ["ICD10"]
     return [
-        *(row(c, "Condition", "SNOMED", "S", str(c), _sometimes(rng, None, "U")) for c in CONDITIONS),
+        *(
+            row(c, "Condition", "SNOMED", "S", str(c), _sometimes(rng, None, "U"))
+            for c in CONDITIONS
+        ),
         *(row(c, "Procedure", rng.choice(["CPT4", "HCPCS", "SNOMED"]), "S") for c in PROCEDURES),
         *(row(c, "Condition", rng.choice(icd), None, rng.choice(_CODES)) for c in ICD_CONCEPTS),
         *(row(c, "Condition", "SNOMED", None, invalid="D") for c in RETIRED),
@@ -98,7 +113,9 @@ def _attributes(rng: random.Random) -> dict:
         "has_ehr_data": _sometimes(rng, 1, 0, None),
         "dob": _sometimes(rng, date(1950, 1, 1) + timedelta(rng.randrange(12_000))),
         "age_at_consent": _sometimes(rng, rng.randrange(18, 90)),
-        "sex_at_birth": _sometimes(rng, rng.choice(["Male", "Female"]), "male", "Female ", "", None),
+        "sex_at_birth": _sometimes(
+            rng, rng.choice(["Male", "Female"]), "male", "Female ", "", None
+        ),
     }
 
 
@@ -108,7 +125,14 @@ def _ancestry(rng: random.Random, people: list[int]) -> Rows:
         label = rng.choice(_ANCESTRIES)
         centre = random.Random(label.strip().lower())
         vector = [centre.gauss(0, 0.05) + rng.gauss(0, 0.03) for _ in range(10)]
-        broken = [None, [], vector[:9], [None, *vector[1:]], [math.nan, *vector[1:]], [math.inf] * 10]
+        broken = [
+            None,
+            [],
+            vector[:9],
+            [None, *vector[1:]],
+            [math.nan, *vector[1:]],
+            [math.inf] * 10,
+        ]
         rows.append(
             {
                 "research_id": person,
@@ -129,12 +153,16 @@ def _events(rng: random.Random, domain: Domain, people: list[int], count: int) -
         if domain is CONDITION and person % 7 < len(TRAITS) and rng.random() < 0.7:
             concept = rng.choice(TRAITS[person % 7])
         moment = datetime(2015, 1, 1) + timedelta(hours=7 * rng.randrange(12_000))
-        day = _sometimes(rng, moment.date(), None, date(1900, 1, 1), date(2099, 12, 31), date(2020, 2, 2))
+        day = _sometimes(
+            rng, moment.date(), None, date(1900, 1, 1), date(2099, 12, 31), date(2020, 2, 2)
+        )
         rows.append(
             {
                 domain.occurrence_id: number,
                 "person_id": _sometimes(rng, person, None, 88_888, 77_777),
-                domain.concept_id: _sometimes(rng, concept, None, 100, 200, *STRAYS, *UNKNOWN, *RETIRED[:5]),
+                domain.concept_id: _sometimes(
+                    rng, concept, None, 100, 200, *STRAYS, *UNKNOWN, *RETIRED[:5]
+                ),
                 domain.date: day,
                 f"{domain.date}time": _sometimes(rng, moment, share=0.3),
                 f"{domain.name.lower()}_source_value": rng.choice(_TEXTS),
@@ -164,7 +192,8 @@ def _definition(rng: random.Random, phenotype_id: str) -> dict:
     definition = {"phenotype_id": phenotype_id, "phenotype_name": rng.choice(_TEXTS[3:])}
     for name, field in LIST_FIELDS.items():
         own = CONDITIONS if field.domain is CONDITION else PROCEDURES
-        pool = _CODES[:-2] + ["a01.0", "ZZZ"] if field.holds_codes else own + STRAYS + [100, 200, 999]
+        ids, codes = [*own, *STRAYS, 100, 200, 999], [*_CODES[:-2], "a01.0", "ZZZ"]
+        pool = codes if field.holds_codes else ids
         is_used = name == "case_cond" or rng.random() < (0.4 if field.role == "case" else 0.15)
         definition[name] = rng.choices(pool, k=rng.randint(1, 3) * is_used)
     definition["case_min_age"] = _sometimes(rng, None, 30.0, 50.0, -200.0, share=0.3)
@@ -209,23 +238,38 @@ def _sheets(rng: random.Random) -> Rows:
         rows += [row | {"sheet_name": sheet} for row in [*map(cells, rng.sample(ids, 4)), spacer]]
     rows += [{"sheet_name": "only spacers"}]
     for number, fault in enumerate(faults):
-        rows += [row | {"sheet_name": f"bad {number}"} for row in (cells("p1"), cells("p2") | fault)]
+        rows += [
+            row | {"sheet_name": f"bad {number}"} for row in (cells("p1"), cells("p2") | fault)
+        ]
     return [row | {"row_id": 3 * number - 10} for number, row in enumerate(rows)]
 
 
 def _lines(rng: random.Random) -> Rows:
     def line(phenotype_id) -> str:
         fields = _definition(rng, phenotype_id).items()
-        record = {file_key(name): value for name, value in fields if value or name == "phenotype_id"}
+        record = {
+            file_key(name): value for name, value in fields if value or name == "phenotype_id"
+        }
         return json.dumps(record, ensure_ascii=rng.random() < 0.5) + rng.choice(["", " ", "\r"])
 
     start = '{"phenotype_id": "x", "phenotype_name": "y"'
     sound = [
         start + ', "case.proc": [200], "case_cond": "x", "case": {"cond": 1}, "case.cond": null}',
-        start + ', "case.cond": "x", "case.cond": [101, -7], "CASE.PROC": 1, "case.max.age": 1e999}',
+        start
+        + ', "case.cond": "x", "case.cond": [101, -7], "CASE.PROC": 1, "case.max.age": 1e999}',
+    ]
+    faulty = [
+        start,
+        start + "} x",
+        start + ",}",
+        "[1]",
+        "null",
+        '{"phenotype_id": 1.0}',
+        line("PERSON_ID"),
+    ]
+    faulty += [
+        start + f', "case.cond": {value}}}' for value in ("[1.0]", "[null]", '["1"]', "{}", "[[1]]")
     ]
-    faulty = [start, start + "} x", start + ",}", "[1]", "null", '{"phenotype_id": 1.0}', line("PERSON_ID")]
-    faulty += [start + f', "case.cond": {value}}}' for value in ("[1.0]", "[null]", '["1"]', "{}", "[[1]]")]
     faulty += [start + ', "case.min.age": "30"}', start + ', "case.min.age": NaN}', line("P1")]
     files = {
         name: ["\xa0", *map(line, rng.sample([*_IDS[2:], 12, 10**30], 4)), rng.choice(sound), ""]
@@ -233,7 +277,9 @@ def _lines(rng: random.Random) -> Rows:
     }
     files |= {f"bad {number}": [line("p1"), text] for number, text in enumerate(faulty)}
     files["blank"] = ["\t", ""]
-    rows = [{"file_name": name, "line_text": text} for name, texts in files.items() for text in texts]
+    rows = [
+        {"file_name": name, "line_text": text} for name, texts in files.items() for text in texts
+    ]
     return [row | {"line_id": 2 * number} for number, row in enumerate(rows)]
 
 

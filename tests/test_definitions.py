@@ -4,8 +4,6 @@ import json
 import math
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 
 from casemill.definitions import json_lines
 from casemill.definitions.files import read_definition_folder, read_definitions, read_sheets
@@ -54,10 +52,16 @@ def test_sheet_becomes_ascii_json_with_all_keys(spark, tmp_path):
     ("rows", "message"),
     [
         ([NAMED], "row 2: Missing case.cond or case.cond.icd"),
-        ([NAMED | {"case.cond": "1", "universe.min.age": "3"}], "Unknown columns: universe.min.age"),
+        (
+            [NAMED | {"case.cond": "1", "universe.min.age": "3"}],
+            "Unknown columns: universe.min.age",
+        ),
         ([{"phenotype_id": "a", "oops": "1"}], "Missing required columns: phenotype_name"),
         ([NAMED | {"case.cond": "1", "case_cond": "2"}], "more than one column"),
-        ([NAMED | {"case.cond": "1"}, NAMED | {"case.cond": "100.0"}], "row 3: '100.0' in case.cond"),
+        (
+            [NAMED | {"case.cond": "1"}, NAMED | {"case.cond": "100.0"}],
+            "row 3: '100.0' in case.cond",
+        ),
     ],
 )
 def test_faulty_sheet_reports_its_first_fault_and_writes_nothing(spark, tmp_path, rows, message):
@@ -151,33 +155,23 @@ def expected_problem(text: str) -> str | None:
     return "taken_id" if str(record["phenotype_id"]).lower() == "person_id" else None
 
 
-SCALARS = st.sampled_from(
-    '1 -0 01 +1 1.0 1. 1e2 1e999 9223372036854775807 9223372036854775808 null true NaN "1" "" '
-    "\"Person_ID\" \"\\u00e9\" \"\\x\" 'a' {} {\"k\":1,\"k\":2} []".split()
-    + ['"\t"', str(10**40)]
-)
-VALUES = SCALARS | st.lists(SCALARS, max_size=2).map(lambda items: f"[{', '.join(items)}]")
-KEYS = st.sampled_from(
-    "phenotype_id phenotype_name case.cond case.cond.icd case.max.age Case.Cond _unreadable".split()
-)
-LINES = st.builds(
-    lambda before, members, after: (
-        before
-        + '{"phenotype_id": "a", "phenotype_name": "b"'
-        + "".join(f', "{key}": {value}' for key, value in members)
-        + after
-    ),
-    st.sampled_from([""] * 12 + [" \t", "\xa0", "[", "\ufeff"]),
-    st.lists(st.tuples(KEYS, VALUES), max_size=2),
-    st.sampled_from(["}"] * 20 + ["} \r", "", ",}", "}]", "},", "} {}", "}, 1", "} // x", "}\xa0"]),
-)
+NUMBERS = ["1", "-0", "01", "+1", "1.0", "1.", "1e2", "1e999", "NaN", *map(str, (2**63 - 1, 2**63))]
+TEXTS = ['"1"', '""', '"Person_ID"', '"\\u00e9"', '"\\x"', "'a'", '"\t"']
+SCALARS = [*NUMBERS, str(10**40), *TEXTS, "null", "true", "{}", '{"k": 1, "k": 2}', "[]"]
+VALUES = [form.format(s) for s in SCALARS for form in ("{}", "[{}]", "[1, {}]", '["a", {}]')]
+KEYS = "phenotype_id phenotype_name case.cond case.cond.icd case.max.age Case.Cond _unreadable"
+OPENING = '{"phenotype_id": "a", "phenotype_name": "b"'
+FILLED = ', "case.cond": [1], "case.cond.icd": ["a"], "case.max.age": 1'
+ENDINGS = ["}", "} \r", "", ",}", "}]", "},", "} {}", "}, 1", "}], [{}", "} // x", "}\xa0"]
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(LINES, min_size=200, max_size=200))
-def test_line_faults_agree_with_a_strict_parser(spark, texts):
+def test_line_faults_agree_with_a_strict_parser(spark):
+    members = [f', "{key}": {value}' for key in KEYS.split() for value in VALUES]
+    texts = [OPENING + body + "}" for m in members for body in (m, FILLED + m, m + FILLED)]
+    texts += [start + OPENING + end for start in ("", " \t", "\xa0", "[", "﻿") for end in ENDINGS]
     rows = [{"file_name": str(n), "line_id": n, "line_text": text} for n, text in enumerate(texts)]
 
-    found = as_set(json_lines.check_lines(frame(spark, "definition_lines", rows)), "line_id", "problem")
+    checked = json_lines.check_lines(frame(spark, "definition_lines", rows))
 
-    assert {texts[n]: problem for n, problem in found} == {t: expected_problem(t) for t in texts}
+    found = {(texts[n], problem) for n, problem in as_set(checked, "line_id", "problem")}
+    assert found == {(text, expected_problem(text)) for text in texts}

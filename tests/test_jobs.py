@@ -50,7 +50,10 @@ def stop(*args, **kwargs):
 
 def tsv_rows(folder) -> tuple[list[str], list[list[str]]]:
     """The header, which every part must share, and the rows of all parts in order."""
-    parts = [list(csv.reader(io.StringIO(text, newline=""), delimiter="\t")) for text in written_text(folder)]
+    parts = [
+        list(csv.reader(io.StringIO(text, newline=""), delimiter="\t"))
+        for text in written_text(folder)
+    ]
     assert all(part[0] == parts[0][0] for part in parts)
     return parts[0][0], [row for part in parts for row in part[1:]]
 
@@ -74,7 +77,9 @@ def test_store_lists_ancestry_conflicts_and_can_leave_out_tsv(store):
     assert not (Path(store.path) / "tsv").exists()
 
 
-def test_stopped_build_is_incomplete_and_a_rebuild_replaces_everything(spark, tiny, tmp_path, monkeypatch):
+def test_stopped_build_is_incomplete_and_a_rebuild_replaces_everything(
+    spark, tiny, tmp_path, monkeypatch
+):
     source, ancestry = tiny
     output = str(tmp_path / "store")
     store = build_store(spark, "main", source, ancestry, output)
@@ -103,11 +108,15 @@ def test_stopped_build_is_incomplete_and_a_rebuild_replaces_everything(spark, ti
     ]
 
 
-def test_stored_events_are_sorted_by_concept_across_files(spark, awkward_dir, tmp_path, as_if_large):
+def test_stored_events_are_sorted_by_concept_across_files(
+    spark, awkward_dir, tmp_path, as_if_large
+):
     queries.store_metadata(spark, awkward_dir, str(tmp_path))
 
     parts = sorted((tmp_path / "condition_occurrence").rglob("part-*"))
-    concepts = [row.condition_concept_id for p in parts for row in spark.read.parquet(str(p)).collect()]
+    concepts = [
+        row.condition_concept_id for p in parts for row in spark.read.parquet(str(p)).collect()
+    ]
     assert len(parts) > 1 and concepts == sorted(concepts)
 
 
@@ -118,11 +127,19 @@ def test_outputs_are_replaced_unless_the_file_is_faulty(spark, store, tmp_path):
         definitions.write_text("\n".join(json.dumps(r | {"phenotype_name": "n"}) for r in records))
         build_phenotypes(spark, str(definitions), store.path, str(matrix), str(counts), True)
 
-    run({"phenotype_id": "z", "case.cond": [1], "ctrl.excl.proc": [2]}, {"phenotype_id": 'a"', "case.proc": [2]})
+    run(
+        {"phenotype_id": "z", "case.cond": [1], "ctrl.excl.proc": [2]},
+        {"phenotype_id": 'a"', "case.proc": [2]},
+    )
     with pytest.raises(DefinitionError, match="line 1: bad_list"):
         run({"phenotype_id": "z", "case.cond": ["1"]})
     assert written_text(matrix) == ['person_id\tz\t"a"""\n9\t0\t0\n10\t1\t0\n100\tNA\t1\n']
-    assert [row[:2] for row in tsv_rows(counts)[1]] == [["z", "afr"], ["z", "eur"], ['a"', "afr"], ['a"', "eur"]]
+    assert [row[:2] for row in tsv_rows(counts)[1]] == [
+        ["z", "afr"],
+        ["z", "eur"],
+        ['a"', "afr"],
+        ['a"', "eur"],
+    ]
 
     run({"phenotype_id": "nobody", "universe.cond": [5]})
     assert written_text(matrix) == ["person_id\tnobody\n9\tNA\n10\tNA\n100\tNA\n"]
@@ -182,11 +199,12 @@ def test_commands_run_the_jobs_one_by_one(spark, tiny, tmp_path, capsys):
     source, ancestry = tiny
     sheet, store = tmp_path / "renal.csv", str(tmp_path / "store")
     sheet.write_text("phenotype_id,phenotype_name,case.cond\nckd,Kidney disease,1\n")
+    build = ["build-store", "--dataset", source, "--ancestry", ancestry, "--output", store]
     label = ["build-phenotypes", str(tmp_path / "renal.jsonl"), "--store", store, "--single-file"]
 
     assert main(label) == 1
     assert "missing or incomplete" in capsys.readouterr().err
-    assert main(["build-store", "--dataset", source, "--ancestry", ancestry, "--output", store]) == 0
+    assert main(build) == 0
     assert main(["convert-sheet", str(sheet)]) == 0
     assert main(label) == 0
     assert written_text(tmp_path / "renal_matrix") == ["person_id\tckd\n9\t0\n10\t1\n100\t0\n"]

@@ -54,7 +54,12 @@ def test_icd_definition_with_age_bounds_gives_matrix_and_masked_counts(spark):
     study = study_of(
         spark,
         {"late.onset": {"case_cond_icd": ["K50"], "case_min_age": 30.0, "case_max_age": 40.0}},
-        people=[person(1), person(2, ancestry=None), person(3, ancestry="afr"), person(4, genome=0)],
+        people=[
+            person(1),
+            person(2, ancestry=None),
+            person(3, ancestry="afr"),
+            person(4, genome=0),
+        ],
         conditions=[(1, 11, date(2000, 1, 1)), (3, 11, date(2010, 1, 1))],
         hierarchy=[(10, 11)],
         codes=[("K50", 10)],
@@ -79,9 +84,21 @@ RULES = {
     "universe exclusion": (CASE | {"universe_excl_proc": [6]}, BORN, [(1, DAY)], [(6, DAY)], None),
     "unmapped universe code is no constraint": ({"universe_cond_icd": ["ZZ"]}, BORN, [], [], 0),
     "unused universe concept admits nobody": ({"universe_cond": [77]}, BORN, [], [], None),
-    "excluded case is no control": (CASE | {"case_excl_cond": [5]}, BORN, [(1, DAY), (5, DAY)], [], None),
+    "excluded case is no control": (
+        CASE | {"case_excl_cond": [5]},
+        BORN,
+        [(1, DAY), (5, DAY)],
+        [],
+        None,
+    ),
     "case exclusion spares controls": (CASE | {"case_excl_cond": [5]}, BORN, [(5, DAY)], [], 0),
-    "control exclusion spares cases": (CASE | {"ctrl_excl_cond": [5]}, BORN, [(1, DAY), (5, DAY)], [], 1),
+    "control exclusion spares cases": (
+        CASE | {"ctrl_excl_cond": [5]},
+        BORN,
+        [(1, DAY), (5, DAY)],
+        [],
+        1,
+    ),
     "control exclusion": (CASE | {"ctrl_excl_cond": [5]}, BORN, [(5, DAY)], [], None),
     "undated event counts for nothing": (CASE, BORN, [(1, None)], [], 0),
     "case needs a birth date": (CASE, None, [(1, DAY)], [], None),
@@ -188,7 +205,11 @@ def test_a_further_exclusion_only_removes_labels(spark, awkward_dir):
     definitions = study.panel.definitions
     more = {
         field: F.expr(f"concat(coalesce({field}, array()), array({concept}L))")
-        for field, concept in (("universe_excl_proc", 220), ("case_excl_cond", 150), ("ctrl_excl_cond", 151))
+        for field, concept in (
+            ("universe_excl_proc", 220),
+            ("case_excl_cond", 150),
+            ("ctrl_excl_cond", 151),
+        )
     }
     stricter = study.with_definitions(definitions.withColumns(more))
 

@@ -39,7 +39,9 @@ def stop_before_commit(monkeypatch):
     return arm
 
 
-def test_changes_may_come_late_twice_and_after_a_stop(spark, awkward_dir, tmp_path, stop_before_commit):
+def test_changes_may_come_late_twice_and_after_a_stop(
+    spark, awkward_dir, tmp_path, stop_before_commit
+):
     extracts, store = SourceStore.from_folder(spark, awkward_dir), StoreFolder(spark, str(tmp_path))
     updates = extracts.source["person_updates"]
     store.write("demographics", extracts["demographics"])
@@ -56,7 +58,9 @@ def test_changes_may_come_late_twice_and_after_a_stop(spark, awkward_dir, tmp_pa
     assert_same_table(store.table("changes_set_aside").read().toArrow(), unknown.toArrow())
 
 
-def test_purge_leaves_no_trace_and_finishes_after_a_stop(spark, awkward_dir, tmp_path, stop_before_commit):
+def test_purge_leaves_no_trace_and_finishes_after_a_stop(
+    spark, awkward_dir, tmp_path, stop_before_commit
+):
     store_from_folder(spark, awkward_dir, str(tmp_path), tsv=True)
     stop_before_commit("/condition_occurrence/0/")
     with pytest.raises(Stopped):

@@ -81,7 +81,9 @@ def test_null_models_are_at_the_minimum(spark, awkward_dir, as_if_large):
             model = fitted[fitted.phenotype_id == phenotype].set_index("term").loc[list(TERMS)]
             assert set(zip(model.n_cases, model.n_controls)) == {sizes}
             betas = model.coefficient.to_numpy()
-            off = distance_to_minimum(group[list(TERMS)].to_numpy(float), group.status.to_numpy(), betas)
+            off = distance_to_minimum(
+                group[list(TERMS)].to_numpy(float), group.status.to_numpy(), betas
+            )
             assert (off <= np.maximum(1e-4 * np.abs(betas), 1e-7)).all(), phenotype
     assert len(fitted) == n_expected > 0
 
@@ -89,7 +91,9 @@ def test_null_models_are_at_the_minimum(spark, awkward_dir, as_if_large):
 @pytest.mark.parametrize("n_people", [50, 100_000])
 def test_newton_copes_with_constant_and_separating_covariates(n_people):
     ages = np.random.default_rng(1).integers(18, 90, n_people)
-    terms = np.column_stack([np.ones(n_people), ages, np.ones(n_people), np.zeros(n_people), ages % 2])
+    terms = np.column_stack(
+        [np.ones(n_people), ages, np.ones(n_people), np.zeros(n_people), ages % 2]
+    )
     cases = np.column_stack([ages > 50, ages % 2 == 1]).astype(float)
 
     betas = minimise(
@@ -113,13 +117,16 @@ def test_case_scores_beat_counting_concepts_on_held_out_people(spark, data_dir,
     scored = queries.case_probability(spark, data_dir, str(tmp_path)).toPandas()
 
     had = stated("dated_events", data_dir)[["person_id", "concept_id"]].drop_duplicates()
-    defining = stated("concept_sets", data_dir).query("role == 'case'").groupby("phenotype_id").concept_id
-    parts = (pd.read_csv(io.StringIO(text), sep="\t") for text in written_text(tmp_path / "test_auc"))
+    case_sets = stated("concept_sets", data_dir).query("role == 'case'")
+    parts = (
+        pd.read_csv(io.StringIO(text), sep="\t") for text in written_text(tmp_path / "test_auc")
+    )
     reported = pd.concat(parts).set_index("phenotype_id").auc
     gains = []
     for phenotype, test in scored[scored.fold == "test"].dropna().groupby("phenotype_id"):
         if min((test.status == 1).sum(), (test.status == 0).sum()) >= 20:
-            outside = had[~had.concept_id.isin(defining.get_group(phenotype))].person_id.value_counts()
+            defining = case_sets.concept_id[case_sets.phenotype_id == phenotype]
+            outside = had[~had.concept_id.isin(defining)].person_id.value_counts()
             achieved = auc(test.case_score, test.status)
             assert reported[phenotype] == pytest.approx(achieved, abs=1e-3)
             gains.append(achieved - auc(test.person_id.map(outside).fillna(0), test.status))
@@ -143,7 +150,10 @@ def test_case_scores_ignore_test_labels_and_defining_concepts(spark, awkward, tm
     folder = write_folder(tmp_path / "before", tables)
     before, after = (
         queries.case_probability(spark, path).toPandas().sort_values("person_id", ignore_index=True)
-        for path in (folder, write_folder(tmp_path / "after", tables | {"condition_occurrence": flipped}))
+        for path in (
+            folder,
+            write_folder(tmp_path / "after", tables | {"condition_occurrence": flipped}),
+        )
     )
 
     labels = stated("statuses", folder).query("phenotype_id == 'trait'")
@@ -158,7 +168,11 @@ def planted(awkward):
     """The awkward tables, where each person with a trait has most of its conditions."""
     rng = random.Random(4)
     diagnoses = [
-        {"person_id": person, "condition_concept_id": concept, "condition_start_date": date(2020, 1, 1)}
+        {
+            "person_id": person,
+            "condition_concept_id": concept,
+            "condition_start_date": date(2020, 1, 1),
+        }
         for person in (row["person_id"] for row in awkward["cb_search_person"])
         if person % 7 < len(TRAITS)
         for concept in rng.sample(TRAITS[person % 7], 5)
@@ -176,7 +190,9 @@ def test_subtypes_recover_planted_traits(spark, planted, tmp_path):
     cases = queries.case_subtypes(spark, folder).toPandas()
 
     expected = stated("final_cases", folder)
-    assert sorted(zip(cases.phenotype_id, cases.person_id)) == sorted(map(tuple, expected.to_numpy()))
+    assert sorted(zip(cases.phenotype_id, cases.person_id)) == sorted(
+        map(tuple, expected.to_numpy())
+    )
     assert set(cases.subtype_no[cases.phenotype_id == "few"]) == {1}
     recovered = set()
     for _, members in cases[cases.phenotype_id == "any procedure"].groupby("subtype_no"):
@@ -195,7 +211,9 @@ def test_cases_without_structure_are_not_split():
         {"markers": rng.integers(0, 256, 3000), "onset_band": 5 * np.rint(rng.normal(10, 2, 3000))}
     )
 
-    cells = assign_classes(cases.assign(n_others=9).value_counts().reset_index(name="n_cases"), 5, 20)
+    cells = assign_classes(
+        cases.assign(n_others=9).value_counts().reset_index(name="n_cases"), 5, 20
+    )
 
     assert set(cells.subtype_no) == {1}
 
@@ -206,7 +224,8 @@ def test_suggestions_recover_concepts_held_out_of_definitions(spark, data_dir):
     sets = sets[sets.groupby("phenotype_id").concept_id.transform("size").between(20, 300)]
     pairs = stated("rollup_pairs", data_dir)
     leaves = sets[~sets.concept_id.isin(pairs.ancestor_id[pairs.ancestor_id != pairs.concept_id])]
-    kept = leaves[leaves.concept_id % 3 > 0].groupby("phenotype_id", as_index=False).concept_id.agg(list)
+    two_thirds = leaves[leaves.concept_id % 3 > 0]
+    kept = two_thirds.groupby("phenotype_id", as_index=False).concept_id.agg(list)
     thinned = (
         source["phenotype_library"]
         .join(spark.createDataFrame(kept), "phenotype_id")
@@ -214,7 +233,8 @@ def test_suggestions_recover_concepts_held_out_of_definitions(spark, data_dir):
         .drop("concept_id")
     )
 
-    suggested = concept_suggestions(Study(SourceStore(source), thinned), source["concept"], 5).toPandas()
+    study = Study(SourceStore(source), thinned)
+    suggested = concept_suggestions(study, source["concept"], 5).toPandas()
 
     assert len(suggested) == 5 * len(kept) > 100
     assert len(suggested.merge(sets, on=["phenotype_id", "concept_id"])) >= 0.7 * len(suggested)

@@ -39,7 +39,9 @@ def test_broadcast_depends_on_measured_bytes(spark, configure):
 
 
 def test_number_rows_equals_a_window(spark, as_if_large):
-    rows = spark.range(3000).selectExpr("if(id % 3 = 0, id % 50, -1) AS key", "xxhash64(id) AS value")
+    rows = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, id % 50, -1) AS key", "xxhash64(id) AS value"
+    )
     by_window = F.row_number().over(Window.partitionBy("key").orderBy("value"))
 
     numbered = number_rows(rows, "n", ["value"], within=["key"])
@@ -122,5 +124,7 @@ def test_connected_components(spark, links):
 
     found = members.groupBy("component").agg(F.collect_list("node")).collect()
     both_ways = links + [(head, tail) for tail, head in links]
-    expected = {tuple(sorted(breadth_first(both_ways, tail))) for tail, head in links if tail != head}
+    expected = {
+        tuple(sorted(breadth_first(both_ways, tail))) for tail, head in links if tail != head
+    }
     assert {tuple(sorted(nodes)) for _, nodes in found} == expected

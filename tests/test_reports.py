@@ -33,7 +33,8 @@ def test_controls_are_dealt_in_turns_within_strata(awkward_dir, matches):
 
     dealt = {row[:3]: stratum_of_control[row.phenotype_id, row.control_id] for row in matches}
     assert dealt == expected
-    assert len({(row.phenotype_id, row.control_id) for row in matches}) == len(matches) == len(expected)
+    used = {(row.phenotype_id, row.control_id) for row in matches}
+    assert len(used) == len(matches) == len(expected)
 
 
 def test_matching_does_not_depend_on_row_order(spark, awkward, matches, tmp_path, as_if_large):
@@ -49,7 +50,9 @@ def test_partial_results_of_many_tasks_add_up(spark, awkward_dir, as_if_large, n
 
 # Made-up people per ancestry and sex, and how many of each are cases of each phenotype. Cases are
 # always the first of their stratum, so fewer cases everywhere means nested.
-STRATA = [(ancestry, sex) for ancestry in ("big", "mid", "low", "few") for sex in ("Female", "Male")]
+STRATA = [
+    (ancestry, sex) for ancestry in ("big", "mid", "low", "few") for sex in ("Female", "Male")
+]
 SIZES = [400, 400, 300, 300, 200, 200, 45, 45]
 CASES = {
     "roomy": [200, 200, 150, 150, 100, 100, 22, 23],
@@ -67,11 +70,17 @@ def nested_tables():
     born = {"has_whole_genome_variant": 1, "has_ehr_data": 1, "dob": date(1970, 1, 1)}
     standard = {"domain_id": "Condition", "standard_concept": "S"}
     return {
-        "cb_search_person": [born | {"person_id": p, "sex_at_birth": STRATA[s][1]} for s, _, p in people],
+        "cb_search_person": [
+            born | {"person_id": p, "sex_at_birth": STRATA[s][1]} for s, _, p in people
+        ],
         "ancestry_preds": [{"research_id": p, "ancestry_pred": STRATA[s][0]} for s, _, p in people],
         "concept": [standard | {"concept_id": concept} for concept in range(len(CASES))],
         "condition_occurrence": [
-            {"person_id": p, "condition_concept_id": concept, "condition_start_date": date(2020, 1, 1)}
+            {
+                "person_id": p,
+                "condition_concept_id": concept,
+                "condition_start_date": date(2020, 1, 1),
+            }
             for concept, cases in enumerate(CASES.values())
             for s, n, p in people
             if n < cases[s]
@@ -92,14 +101,18 @@ def derivable(shown: list[list[bool]]) -> set[tuple[int, ...]]:
 
 
 def test_no_small_count_follows_from_totals_or_nesting(spark, tmp_path):
-    report = queries.disclosure_safe_counts(spark, write_folder(tmp_path, nested_tables())).collect()
+    folder = write_folder(tmp_path, nested_tables())
+
+    report = queries.disclosure_safe_counts(spark, folder).collect()
 
     assert Counter(row.phenotype_id for row in report) == dict.fromkeys(CASES, 15)
     shown = {name: [] for name in CASES}
     for row in report:
         assert (row.ncases == HIDDEN) == (row.ncontrols == HIDDEN)
         if row.ncases != HIDDEN:
-            covered = [row.ancestry in (a, "ALL") and row.sex_at_birth in (s, "ALL") for a, s in STRATA]
+            covered = [
+                row.ancestry in (a, "ALL") and row.sex_at_birth in (s, "ALL") for a, s in STRATA
+            ]
             assert int(row.ncases) == np.dot(covered, CASES[row.phenotype_id])
             assert int(row.ncases) + int(row.ncontrols) == np.dot(covered, SIZES)
             shown[row.phenotype_id].append(covered)

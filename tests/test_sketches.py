@@ -34,7 +34,9 @@ def test_concept_reach(spark, folder):
     assert_close(estimates.set_index(key).est_people, exact.rename_axis(key))
 
 
-def test_feasibility_is_answered_from_the_stored_sketches(spark, awkward, awkward_dir, tmp_path, as_if_large):
+def test_feasibility_is_answered_from_the_stored_sketches(
+    spark, awkward, awkward_dir, tmp_path, as_if_large
+):
     sketches = str(tmp_path / "sketches")
     queries.approx_cohort_feasibility(spark, awkward_dir, sketches)
     no_events = {table: rows for table, rows in awkward.items() if "occurrence" not in table}
@@ -44,7 +46,9 @@ def test_feasibility_is_answered_from_the_stored_sketches(spark, awkward, awkwar
     estimates = answer.toPandas().set_index(["phenotype_id", "role"]).sort_index()
     sets = stated("concept_sets", awkward_dir)
     matched = sets.merge(stated("eligible_events", awkward_dir), "left")
-    assert_close(estimates.est_people, matched.groupby(["phenotype_id", "role"]).person_id.nunique())
+    assert_close(
+        estimates.est_people, matched.groupby(["phenotype_id", "role"]).person_id.nunique()
+    )
     assert estimates.n_concepts.to_dict() == sets.groupby(["phenotype_id", "role"]).size().to_dict()
 
 
@@ -56,7 +60,9 @@ def test_onset_quantiles(spark, folder):
     days = (pd.to_datetime(events.event_date) - pd.to_datetime(events.dob)).dt.days
     onsets = (days / 365.25).groupby([events.ancestor_id, events.person_id]).min()
     ages = {concept: np.sort(group) for concept, group in onsets[onsets >= 0].groupby(level=0)}
-    assert {row.concept_id: row.n_people for row in estimates} == {c: len(a) for c, a in ages.items()}
+    assert {row.concept_id: row.n_people for row in estimates} == {
+        c: len(a) for c, a in ages.items()
+    }
     for concept, n_people, *quantiles in estimates:
         assert quantiles == sorted(quantiles)
         for share, age in zip((0.05, 0.5, 0.95), quantiles):
@@ -65,7 +71,9 @@ def test_onset_quantiles(spark, folder):
 
 
 def qualifying_pairs(events: pd.DataFrame) -> dict[tuple[int, int], tuple[int, float]]:
-    people = {c: set(group) for c, group in events.groupby("concept_id").person_id if group.nunique() >= 5}
+    people = {
+        c: set(group) for c, group in events.groupby("concept_id").person_id if group.nunique() >= 5
+    }
     figures = {}
     for first, second in combinations(sorted(people), 2):
         shared = len(people[first] & people[second])
@@ -88,12 +96,19 @@ def test_cooccurring_concepts(spark, data_dir):
     assert_finds_the_pairs(spark, data_dir)
 
 
-def test_cooccurrence_near_the_threshold_with_one_person_in_everything(spark, tmp_path, monkeypatch):
+def test_cooccurrence_near_the_threshold_with_one_person_in_everything(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(cooccurrence, "_TILE_SIZE", 4)
     rng = random.Random(5)
-    people = {c: [-1, *rng.sample(range(c % 10 * 30, c % 10 * 30 + 25), rng.randint(3, 12))] for c in range(200)}
+    people = {
+        c: [-1, *rng.sample(range(c % 10 * 30, c % 10 * 30 + 25), rng.randint(3, 12))]
+        for c in range(200)
+    }
     tables = {
-        "concept": [{"concept_id": c, "domain_id": "Condition", "standard_concept": "S"} for c in people],
+        "concept": [
+            {"concept_id": c, "domain_id": "Condition", "standard_concept": "S"} for c in people
+        ],
         "condition_occurrence": [
             {"person_id": person, "condition_concept_id": concept, "condition_start_date": day}
             for concept, group in people.items()

@@ -38,7 +38,9 @@ def stop_after_writing_a_batch(patch):
 @pytest.mark.parametrize("name", STREAMED)
 def test_stream_resumes_and_ends_at_the_batch_result(spark, awkward, tmp_path, monkeypatch, name):
     shuffled = {t: random.Random(1).sample(awkward[t], len(awkward[t])) for t in STREAMED[name]}
-    folder = write_folder(tmp_path / "in", awkward | {t: rows[0::3] for t, rows in shuffled.items()})
+    folder = write_folder(
+        tmp_path / "in", awkward | {t: rows[0::3] for t, rows in shuffled.items()}
+    )
 
     def catch_up():
         return getattr(queries, name)(spark, folder, str(tmp_path / "out"), maxFilesPerTrigger=1)
@@ -48,7 +50,7 @@ def test_stream_resumes_and_ends_at_the_batch_result(spark, awkward, tmp_path, m
     for part in (1, 2):
         for table, rows in shuffled.items():
             write_part(tmp_path / "in", table, rows[part::3], part)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         stop_after_writing_a_batch(patch)
         catch_up()
 
