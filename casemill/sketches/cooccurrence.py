@@ -1,9 +1,11 @@
 """Pairs of concepts that are recorded for largely the same people.
 
 Counting every pair within every person would take the square of each history. Instead each
-concept gets a MinHash signature of its people. Concepts that agree on a band of the signature are
-candidates, and only those whose whole signatures agree well enough are counted exactly. Finding
-candidates therefore depends on the size of the vocabulary, not on the number of people.
+concept gets a MinHash signature, in which every place names one of its people. Two concepts are
+candidates if they agree on a *band*: two neighbouring places that name different people. One
+person alone, even one who has every concept, therefore makes no candidates. Only candidates whose
+whole signatures agree well enough are counted exactly. The search for them depends on the size of
+the vocabulary, not on the number of people.
 """
 
 import math
@@ -15,41 +17,51 @@ from casemill.plans.broadcasts import Sized, lookup_table, measure
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import spread
 
-# The chance that a pair right at the threshold shares no band.
-_MISS_RATE = 0.0025
+# Together these mean that a qualifying pair shares at least two people, as a band requires.
+MIN_JACCARD = 0.25
+MIN_PEOPLE = 5
 
 # Spark generates fast code only for aggregations of up to 100 columns, so signatures come in parts.
+_N_PARTS = 3
 _HASHES_PER_PART = 64
+_N_HASHES = _N_PARTS * _HASHES_PER_PART
+
+# The low bits of each hash are a tag of the person, the same at every place.
+_TAG = 0xFFFF
 
 # Standard errors by which a signature may understate a pair's similarity and still be counted.
 _SLACK = 3.5
 
-# A band bucket is compared in tiles of this many concepts, so that no task gets a large one alone.
+# A band's bucket is compared in tiles of this many concepts, so that no task gets all of one.
 _TILE_SIZE = 256
 
 
-def _signatures(pairs: DataFrame, n_parts: int, min_people: int) -> DataFrame:
+def _signatures(pairs: DataFrame) -> DataFrame:
     """Each concept's `n_people` and its `signature` of least hashes."""
-    lowest = ", ".join(f"min(hash(seeded, {seed}))" for seed in range(_HASHES_PER_PART))
+    lowest = (f"min(xxhash64(seeded + {n}) & ~{_TAG}L | tag)" for n in range(_HASHES_PER_PART))
     in_order = "flatten(sort_array(collect_list(struct(part, hashes))).hashes)"
     return (
-        pairs.selectExpr("*", f"explode(sequence(1, {n_parts})) AS part")
-        .withColumn("seeded", F.xxhash64("person_id", "part"))
+        pairs.selectExpr("*", f"explode(sequence(1, {_N_PARTS})) AS part")
+        .withColumn("seeded", F.expr("xxhash64(person_id, part) >> 1"))
+        .withColumn("tag", F.expr(f"xxhash64(person_id) & {_TAG}"))
         .groupBy("concept_id", "part")
-        .agg(F.count("*").alias("n_people"), F.expr(f"array({lowest}) AS hashes"))
-        .where(F.col("n_people") >= min_people)
+        .agg(F.count("*").alias("n_people"), F.expr(f"array({', '.join(lowest)}) AS hashes"))
+        .where(F.col("n_people") >= MIN_PEOPLE)
         .groupBy("concept_id", "n_people")
         .agg(F.expr(f"{in_order} AS signature"))
     )
 
 
-def _band_mates(signatures: Sized, n_bands: int, threshold: float) -> DataFrame:
-    """The pairs that agree on both hashes of some band and are near enough in size to qualify."""
-    bands = f"sequence(0, {n_bands - 1}), i -> xxhash64(i, signature[2 * i], signature[2 * i + 1])"
+def _band_mates(signatures: Sized) -> DataFrame:
+    """The pairs that agree on some band and are near enough in size to qualify."""
+    bands = (
+        signatures.rows.selectExpr("*", "posexplode(signature) AS (place, this)")
+        .withColumn("next", F.expr(f"signature[(place + 1) % {_N_HASHES}]"))
+        .where(f"this & {_TAG} != next & {_TAG}")
+        .selectExpr("concept_id", "n_people", "xxhash64(this, next) AS bucket")
+    )
     bucket = Window.partitionBy("bucket").orderBy("concept_id")
-    members = signatures.rows.selectExpr(
-        "concept_id", "n_people", f"explode(transform({bands})) AS bucket"
-    ).withColumn("tile", F.floor((F.row_number().over(bucket) - 1) / _TILE_SIZE))
+    members = bands.withColumn("tile", F.floor((F.row_number().over(bucket) - 1) / _TILE_SIZE))
     lesser = members.selectExpr("bucket", "tile", "concept_id AS concept_a", "n_people AS n_a")
     greater = members.selectExpr(
         "bucket",
@@ -58,23 +70,21 @@ def _band_mates(signatures: Sized, n_bands: int, threshold: float) -> DataFrame:
         "n_people AS n_b",
     )
     return (
-        spread(lesser, "bucket", "tile", n_produced=signatures.n_rows * n_bands)
+        spread(lesser, "bucket", "tile", n_produced=signatures.n_rows * _N_HASHES)
         .join(greater.hint("merge"), ["bucket", "tile"])
-        .where(f"concept_a < concept_b AND least(n_a, n_b) >= {threshold} * greatest(n_a, n_b)")
+        .where(f"concept_a < concept_b AND least(n_a, n_b) >= {MIN_JACCARD} * greatest(n_a, n_b)")
         .select("concept_a", "concept_b", "n_a", "n_b")
         .distinct()
     )
 
 
-def _candidates(pairs: DataFrame, threshold: float, min_people: int) -> DataFrame:
-    n_bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(min(threshold, 0.5) ** 2)))
-    n_parts = math.ceil(2 * n_bands / _HASHES_PER_PART)
-    n_hashes = n_parts * _HASHES_PER_PART
-    signatures = measure(_signatures(pairs, n_parts, min_people))
-    needed = threshold * n_hashes - _SLACK * math.sqrt(threshold * (1 - threshold) * n_hashes)
-    own = signatures.rows.drop("n_people")
+def _candidates(pairs: DataFrame) -> DataFrame:
+    signatures = measure(_signatures(pairs))
+    expected = MIN_JACCARD * _N_HASHES
+    needed = expected - _SLACK * math.sqrt(expected * (1 - MIN_JACCARD))
+    own = signatures.hinted.drop("n_people")
     return (
-        _band_mates(signatures, n_bands, threshold)
+        _band_mates(signatures)
         .join(own.toDF("concept_a", "a"), "concept_a")
         .join(own.toDF("concept_b", "b"), "concept_b")
         .where(f"size(array_intersect(a, b)) >= {needed}")
@@ -82,17 +92,15 @@ def _candidates(pairs: DataFrame, threshold: float, min_people: int) -> DataFram
     )
 
 
-def cooccurring_concepts(
-    events: DataFrame, threshold: float = 0.25, min_people: int = 5
-) -> DataFrame:
-    """Pairs whose shared people are at least `threshold` of those who have either concept.
+def cooccurring_concepts(events: DataFrame) -> DataFrame:
+    """Pairs whose shared people are at least a quarter of those who have either concept.
 
-    The figures of a returned pair are exact. About one in 400 pairs right at the threshold is
-    missed, and far fewer above it.
+    The figures of a returned pair are exact. The hardest pairs, with two shared people of eight,
+    are missed less than once in a hundred, and all others far more rarely.
     """
     pairs = checkpoint(events.select("concept_id", "person_id").distinct())
     candidates = lookup_table(
-        _candidates(pairs, threshold, min_people).selectExpr(
+        _candidates(pairs).selectExpr(
             "if(n_a <= n_b, concept_a, concept_b) AS concept_id",
             "if(n_a <= n_b, concept_b, concept_a) AS larger_id",
             "n_a + n_b AS n_both",
@@ -109,5 +117,5 @@ def cooccurring_concepts(
             "n_shared",
             "n_shared / (n_both - n_shared) AS jaccard",
         )
-        .where(F.col("jaccard") >= threshold)
+        .where(F.col("jaccard") >= MIN_JACCARD)
     )
