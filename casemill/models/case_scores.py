@@ -18,7 +18,7 @@ from casemill.kernels.logistic import fit_histogram
 from casemill.kernels.weights import shrunk_log_odds
 from casemill.models.evaluation import FOLD, HAS_ENOUGH_LABELS, IS_HELD_OUT, auc_per_phenotype
 from casemill.operators.cohorts import status
-from casemill.operators.counts import concept_counts
+from casemill.operators.counts import block_counts, concept_counts
 from casemill.operators.events import CONCEPT_KEY
 from casemill.operators.people import is_female
 from casemill.operators.study import BLOCK_KEY, Study
@@ -121,12 +121,7 @@ def score_cases(study: Study, output: str) -> DataFrame:
     pairs = study.first_events()
     labels = study.kept_labels("sex_at_birth", "age_at_consent", events=pairs)
     train = labels.where(f"NOT {IS_HELD_OUT}")
-    totals = lookup_table(
-        train.groupBy("block").agg(
-            F.expr(f"{bitsets.member_counts('cases')} AS n_cases"),
-            F.expr(f"{bitsets.member_counts('controls')} AS n_controls"),
-        )
-    )
+    totals = lookup_table(block_counts(train))
     sizes = bitsets.unpack_arrays(totals, "n_cases", "n_controls").where(HAS_ENOUGH_LABELS)
 
     weights = Table(study.spark, f"{output}/weights")

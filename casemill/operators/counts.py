@@ -26,25 +26,33 @@ def status_counts(cohorts: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def concept_counts(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per concept and block, arrays of the `n_cases_with` and `n_controls_with` that concept.
+def block_counts(labels: DataFrame, *by: str) -> DataFrame:
+    """Per block and group of rows, arrays of the `n_cases` and `n_controls` of every slot.
 
-    `pairs` holds each person's distinct concepts.
+    Unlike `status_counts` this never unpacks a row, which pays when there are many groups.
     """
     sides = stack([("true", "cases"), ("false", "controls")], "is_case", "members")
     return (
-        pairs.join(labels, "person_id")
-        .selectExpr(*CONCEPT_KEY, "block", sides)
-        .groupBy(*CONCEPT_KEY, "block", "is_case")
+        labels.selectExpr(*by, "block", sides)
+        .groupBy(*by, "block", "is_case")
         .agg(F.expr(f"{member_counts('members')} AS counts"))
-        .groupBy(*CONCEPT_KEY, "block")
+        .groupBy(*by, "block")
         .agg(
-            F.expr("first(counts) FILTER (WHERE is_case) AS n_cases_with"),
-            F.expr("first(counts) FILTER (WHERE NOT is_case) AS n_controls_with"),
+            F.expr("first(counts) FILTER (WHERE is_case) AS n_cases"),
+            F.expr("first(counts) FILTER (WHERE NOT is_case) AS n_controls"),
         )
     )
 
 
+def concept_counts(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per concept and block, arrays of the `n_cases_with` and `n_controls_with` that concept.
+
+    `pairs` holds each person's distinct concepts.
+    """
+    counts = block_counts(pairs.join(labels, "person_id"), *CONCEPT_KEY)
+    return counts.withColumnsRenamed({"n_cases": "n_cases_with", "n_controls": "n_controls_with"})
+
+
 def masked(counts: DataFrame) -> DataFrame:
     """The groups with any case or control, their true counts replaced by masked text."""
     return (

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,9 +21,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="casemill-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:

@@ -1,6 +1,6 @@
 """The raw tables, bound by column name to their declared types."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,7 +64,8 @@ class Source:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = conform(self._load(table), table, SOURCE_TABLES[table])
+            raw = self._load(table)
+            self._tables[table] = conform(raw, table, SOURCE_TABLES[table], OPTIONAL_COLUMNS)
         return self._tables[table]
 
     def open(self, *tables: str) -> "Source":
@@ -103,13 +104,15 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, _SEPARATORS.get(extension, TAB))
 
 
-def conform(raw: DataFrame, label: str, declared: dict[str, str]) -> DataFrame:
+def conform(
+    raw: DataFrame, label: str, declared: dict[str, str], optional: Collection[str] = ()
+) -> DataFrame:
     """Select the declared columns by name and convert them to the declared types.
 
-    A missing column that is not optional fails at once, an unreadable value when it is read.
+    A missing column that is not `optional` fails at once, an unreadable value when it is read.
     """
     found = {name.lower(): kind for name, kind in raw.dtypes}
-    missing = [name for name in declared if name not in found and name not in OPTIONAL_COLUMNS]
+    missing = [name for name in declared if name not in found and name not in optional]
     if missing:
         raise SourceError(f"Missing columns in {label}: {', '.join(missing)}")
     present = [name for name in declared if name in found]

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.schemas import OMOP_TABLES
-from casemill.sources.omop import Source
+from casemill.schemas import OMOP_TABLES, SOURCE_TABLES
+from casemill.sources.omop import Source, conform
 from casemill.sources.profile import profile_columns
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the six source tables, in any supported format, and profile their columns."""
+    """Read the six source tables, in any supported format, and profile their columns.
+
+    This vets a delivery, so it needs every declared column but the timestamps, optional or not.
+    """
     source = Source.from_folder(spark, data_dir).open(*OMOP_TABLES)
-    return profile_columns({table: source[table].drop("received_at") for table in OMOP_TABLES})
+
+    def vetted(table: str) -> DataFrame:
+        columns = {c: kind for c, kind in SOURCE_TABLES[table].items() if kind != "timestamp_ntz"}
+        return conform(source[table], table, columns)
+
+    return profile_columns({table: vetted(table) for table in OMOP_TABLES})
