@@ -1,7 +1,9 @@
 """Definition files on storage."""
 
+import re
 from pathlib import PurePosixPath
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from casemill.sources import files
 from casemill.sources.delimited import number_in_file_order, with_place, write_report
 from casemill.sources.omop import read_file
 
+_RAGGED_ROW = re.compile(r"Malformed CSV record: (.*) SQLSTATE")
+
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """A table of cells from a file.
@@ -21,7 +25,12 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """
     cells = read_file(spark, path)
     if "row_id" not in cells.columns:
-        cells = number_in_file_order(with_place(cells), "row_id")
+        try:
+            cells = number_in_file_order(with_place(cells), "row_id")
+        except Py4JJavaError as error:
+            if ragged := _RAGGED_ROW.search(str(error)):
+                raise DefinitionError(f"{path}: not one cell per column in {ragged[1]}") from error
+            raise
         cells = cells.withColumn("row_id", F.col("row_id") + 1)
     if "sheet_name" not in cells.columns:
         cells = cells.withColumn("sheet_name", F.lit(PurePosixPath(path).stem))

@@ -1,15 +1,18 @@
-"""Row numbers for groups of any size.
+"""Row numbers for tables of any size.
 
-A window function sends each group through one task. Here a group is cut into consecutive runs
-that are numbered side by side, and only one summary row per run goes through a window.
+A window function would send all rows through one task. Here they are cut into consecutive runs,
+one per partition or file split, that are numbered side by side. As in `RDD.zipWithIndex`, only the
+length of each run is collected.
 """
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.plans.broadcasts import Sized, lookup_table, total_bytes
+from casemill.plans.broadcasts import Sized, total_bytes
 from casemill.plans.checkpoints import checkpoint, checkpoint_measured
 
 
@@ -19,15 +22,21 @@ def chain_runs(
     """Turn `position` into a number from 1 that continues from run to run.
 
     `position` must count up in steps of one inside each run, from any start. Runs follow each
-    other in the order of the `runs` columns, and the numbers start again for each value of the
-    `within` columns. None of these columns may be null.
+    other in the order of the `runs` columns. The numbers start again for each value of the
+    `within` columns, of which a run may hold only a few. None of these columns may be null.
     """
     keys = [*within, *runs]
-    earlier = Window.partitionBy(*within).orderBy(*runs)
-    lengths = rows.groupBy(*keys).agg(F.count("*").alias("length"), F.max(position).alias("last"))
-    shifts = lengths.select(*keys, (F.sum("length").over(earlier) - F.col("last")).alias("_shift"))
+    summary = rows.groupBy(*keys).agg(F.count("*").alias("length"), F.min(position).alias("first"))
+    in_order = summary.toArrow().sort_by([(key, "ascending") for key in keys])
+    so_far, shifts = Counter(), []
+    for run in in_order.to_pylist():
+        group = tuple(run[key] for key in within)
+        shifts.append(so_far[group] + 1 - run["first"])
+        so_far[group] += run["length"]
+
+    shifted = in_order.select(keys).append_column("_shift", pa.array(shifts, pa.int64()))
     return (
-        rows.join(lookup_table(shifts), keys)
+        rows.join(rows.sparkSession.createDataFrame(shifted), keys)
         .withColumn(position, F.col(position) + F.col("_shift"))
         .select(*(f"`{name}`" for name in rows.columns))
     )
@@ -36,7 +45,7 @@ def chain_runs(
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add what `row_number` over `within` and `order_by` gives, with large groups split."""
+    """Add what `row_number` over `within` and `order_by` gives, for a few groups of any size."""
     keys = [*within, *order_by]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     placed = ordered.withColumns(

@@ -85,6 +85,13 @@ def test_csv_export_is_named_and_numbered_like_the_spreadsheet(spark, tmp_path):
     assert as_set(cells, "sheet_name", "row_id", "phenotype_id") == expected
 
 
+def test_unquoted_list_in_a_csv_export_is_not_cut_short(spark, tmp_path):
+    (tmp_path / "renal.csv").write_text("phenotype_id,case.cond\nckd,1,2\n")
+
+    with pytest.raises(DefinitionError, match="one cell per column in ckd,1,2"):
+        read_sheets(spark, str(tmp_path / "renal.csv"))
+
+
 def test_written_lines_hold_the_definitions_in_row_order(spark, awkward_dir):
     written = definition_json_lines(spark, awkward_dir).collect()
 
