@@ -1,11 +1,13 @@
 """The jobs as commands: `python -m casemill <command>`, or the same through `spark-submit`."""
 
 import argparse
+import inspect
 import logging
 import sys
 
 from pyspark.sql import SparkSession
 
+from casemill.catalog import all_queries
 from casemill.definitions.files import read_sheets
 from casemill.errors import InputError
 from casemill.jobs.definitions import convert_sheet
@@ -15,32 +17,59 @@ from casemill.jobs.workflow import run_study
 from casemill.session import build_session
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _without_extension(path: str) -> str:
     folder, slash, name = path.rstrip("/").rpartition("/")
     return folder + slash + (name.rpartition(".")[0] or name)
 
 
-def _build_store(spark: SparkSession, args: argparse.Namespace) -> None:
-    build_store(spark, args.catalog, args.dataset, args.ancestry, args.output, args.tsv)
+def _build_store(args: argparse.Namespace) -> None:
+    """Extract the analysis tables from the raw ones."""
+    build_store(_session(), args.catalog, args.dataset, args.ancestry, args.output, args.tsv)
 
 
-def _convert_sheet(spark: SparkSession, args: argparse.Namespace) -> None:
+def _convert_sheet(args: argparse.Namespace) -> None:
+    """Check a sheet of definitions and write it as JSON Lines."""
     sheet = int(args.sheet) if args.sheet.isdecimal() else args.sheet
     output = args.output or f"{_without_extension(args.sheets)}.jsonl"
-    convert_sheet(read_sheets(spark, args.sheets), sheet, output)
+    convert_sheet(read_sheets(_session(), args.sheets), sheet, output)
 
 
-def _build_phenotypes(spark: SparkSession, args: argparse.Namespace) -> None:
+def _build_phenotypes(args: argparse.Namespace) -> None:
+    """Write the case/control matrix and the masked counts."""
     stem = _without_extension(args.definitions)
     matrix, counts = args.matrix or f"{stem}_matrix", args.counts or f"{stem}_counts"
-    build_phenotypes(spark, args.definitions, args.store, matrix, counts, args.single_file)
+    build_phenotypes(_session(), args.definitions, args.store, matrix, counts, args.single_file)
+
+
+def _run_study(args: argparse.Namespace) -> None:
+    """Do all three for every sheet, resuming after a stop."""
+    cells = read_sheets(_session(), args.sheets)
+    sources = args.catalog, args.dataset, args.ancestry
+    run_study(cells, *sources, args.output, args.tsv, args.single_file)
 
 
-def _run_study(spark: SparkSession, args: argparse.Namespace) -> None:
-    cells = read_sheets(spark, args.sheets)
-    run_study(
-        cells, args.catalog, args.dataset, args.ancestry, args.output, args.tsv, args.single_file
-    )
+def _list_queries(args: argparse.Namespace) -> None:
+    """List the audits, reports, maintenance jobs, streams and models."""
+    for name, query in all_queries().items():
+        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _run_query(args: argparse.Namespace) -> None:
+    """Run one of those on a folder of tables."""
+    query = all_queries().get(args.name)
+    if query is None:
+        raise InputError(f"No query is called {args.name}; see `casemill list`")
+    if args.output and "output" not in inspect.signature(query).parameters:
+        raise InputError(f"{args.name} writes no files of its own; use --result")
+    result = query(_session(), args.data, **({"output": args.output} if args.output else {}))
+    if args.result:
+        result.write.parquet(args.result)
+    else:
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -55,34 +84,34 @@ def _parser() -> argparse.ArgumentParser:
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--single-file", action="store_true", help="write one part per output")
 
-    parser = argparse.ArgumentParser(
-        prog="casemill", description="Case/control phenotypes on Spark"
-    )
-    commands = parser.add_subparsers(required=True)
+    parser = argparse.ArgumentParser("casemill", description="Case/control phenotypes on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    store = commands.add_parser(
-        "build-store", parents=[sources], help="extract the analysis tables"
-    )
-    store.set_defaults(run=_build_store)
+    def command(name: str, run, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__)
+        added.set_defaults(run=run)
+        return added
 
-    convert = commands.add_parser("convert-sheet", parents=[sheets], help="sheet to JSON Lines")
+    command("build-store", _build_store, sources)
+
+    convert = command("convert-sheet", _convert_sheet, sheets)
     convert.add_argument("--sheet", default="0", help="name, or position from 0")
     convert.add_argument("--output", help="default: the input's name with .jsonl")
-    convert.set_defaults(run=_convert_sheet)
 
-    label = commands.add_parser(
-        "build-phenotypes", parents=[layout], help="write matrix and counts"
-    )
+    label = command("build-phenotypes", _build_phenotypes, layout)
     label.add_argument("definitions", help="JSON Lines file, or folder of its parts")
     label.add_argument("--store", required=True, help="output of build-store")
     label.add_argument("--matrix", help="default: the input's name with _matrix")
     label.add_argument("--counts", help="default: the input's name with _counts")
-    label.set_defaults(run=_build_phenotypes)
 
-    study = commands.add_parser(
-        "run-study", parents=[sheets, sources, layout], help="all three jobs"
-    )
-    study.set_defaults(run=_run_study)
+    command("run-study", _run_study, sheets, sources, layout)
+    command("list", _list_queries)
+
+    query = command("query", _run_query)
+    query.add_argument("name")
+    query.add_argument("--data", required=True, help="folder of tables")
+    query.add_argument("--output", help="folder for what the query itself writes or maintains")
+    query.add_argument("--result", help="new folder for the result as Parquet; default: show it")
     return parser
 
 
@@ -92,7 +121,7 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("casemill").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(args)
     except InputError as error:
         print(f"casemill: {error}", file=sys.stderr)
         return 1

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.plans.checkpoints import checkpoint, checkpoint_measured
+from casemill.plans.checkpoints import checkpoint_as_table, checkpoint_measured
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     for step in count():
         covered = 2**step
         shortest = paths.groupBy("tail", "head").agg(F.min("hops").alias("hops"))
-        known, measured = checkpoint_measured(shortest, longest=F.max("hops"))
+        known, measured = checkpoint_measured(shortest, checkpoint_as_table, longest=F.max("hops"))
         if measured["longest"] != covered:
             return known
         first_legs = known.where(f"hops = {covered}").selectExpr("tail", "head AS via")
@@ -44,11 +44,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         ordered = links.where("tail != head").selectExpr(
             "least(tail, head) AS tail", "greatest(tail, head) AS head"
         )
-        links, measured = checkpoint_measured(ordered.distinct(), n_links=F.count("*"))
+        links, measured = checkpoint_measured(
+            ordered.distinct(), checkpoint_as_table, n_links=F.count("*")
+        )
         if not measured["n_links"]:
             return members
         lower = f"if(xxhash64(tail, {step}) < xxhash64(head, {step}), tail, head)"
-        leaders = checkpoint(
+        leaders = checkpoint_as_table(
             links.selectExpr("explode(array(tail, head)) AS node", f"{lower} AS choice")
             .groupBy("node")
             .agg(F.expr(f"min_by(choice, xxhash64(choice, {step})) AS leader"))

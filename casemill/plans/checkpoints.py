@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -39,8 +40,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `checkpoint`, and take the named aggregates over the rows in the same pass."""
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through Parquet, which is what loops need.
+
+    A plain checkpoint inherits Spark's size estimate, and each join multiplies those. After a
+    dozen self-joins the estimate has millions of digits, and computing it takes longer than the
+    job. A written table starts afresh from its true size.
+    """
+    path = output_folder(rows.sparkSession, None, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint_measured(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep the rows, and take the named aggregates over them in the same pass."""
     observation = Observation()
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *columns)), observation.get
+    return keep(rows.observe(observation, *columns)), observation.get

@@ -220,3 +220,13 @@ def test_study_follows_an_edited_sheet(spark, tiny, tmp_path):
         assert main([*command, "--output", str(output)]) == 0
         _, rows = tsv_rows(output / "results" / "sheet=renal" / "matrix")
         assert "".join(row[1] for row in rows) == statuses
+
+
+def test_any_query_can_be_listed_and_run(spark, tiny, tmp_path, capsys):
+    command = ["query", "condition_extract", "--data", tiny[0]]
+
+    assert main(["list"]) == 0
+    assert "condition_extract" in capsys.readouterr().out
+    assert main([*command, "--output", str(tmp_path)]) == 1
+    assert main([*command, "--result", str(tmp_path / "result")]) == 0
+    assert as_set(spark.read.parquet(str(tmp_path / "result"))) == {(10, 1, date(2020, 1, 1))}

@@ -128,3 +128,9 @@ def test_connected_components(spark, links):
         tuple(sorted(breadth_first(both_ways, tail))) for tail, head in links if tail != head
     }
     assert {tuple(sorted(nodes)) for _, nodes in found} == expected
+
+
+def test_a_long_chain_is_one_component(spark):
+    members = connected_components(spark.range(20_000).selectExpr("id AS tail", "id + 1 AS head"))
+
+    assert [row["count"] for row in members.groupBy("component").count().collect()] == [20_001]
