@@ -37,12 +37,11 @@ class ConceptHistory:
             F.lit(delivery).alias("last_delivery"),
         )
         if applied:
-            known = self._table.read().selectExpr(*_KEY, "struct(*) AS known")
-            rows = rows.join(known, _KEY, "left").selectExpr(
+            rows = self._table.beside_stored(rows).selectExpr(
                 *_KEY,
-                "array_union(dates, coalesce(known.dates, array())) AS dates",
-                "least(first_delivery, known.first_delivery) AS first_delivery",
-                "greatest(last_delivery, known.last_delivery) AS last_delivery",
+                "array_union(dates, coalesce(stored.dates, array())) AS dates",
+                "least(first_delivery, stored.first_delivery) AS first_delivery",
+                "greatest(last_delivery, stored.last_delivery) AS last_delivery",
             )
         self._table.upsert(rows, len(applied), deliveries=[*applied, delivery])
 

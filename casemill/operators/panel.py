@@ -1,7 +1,6 @@
 """The definitions of one run, each with the slot that stands for it in phenotype sets."""
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ class Panel:
     """
 
     def __init__(self, definitions: DataFrame):
-        self._sized = dense_ids(definitions, "slot", unmeasured=LIST_FIELDS)
+        self._sized = dense_ids(definitions, "slot", left_out=LIST_FIELDS)
         self.definitions = self._sized.rows.withColumn("slot", F.expr("int(slot)"))
         self.size = self._sized.n_rows
         # At least one block, so that people have a row even without definitions.
@@ -30,8 +29,7 @@ class Panel:
 
     def names(self, *fields: str) -> DataFrame:
         """`slot`, `phenotype_id` and any further scalar `fields`, as the small side of a join."""
-        names = self.definitions.select("slot", "phenotype_id", *fields)
-        return replace(self._sized, rows=names).hinted
+        return self._sized.narrowed("int(slot) AS slot", "phenotype_id", *fields)
 
     def named(self, rows: DataFrame, *fields: str) -> DataFrame:
         """Replace `slot` by `phenotype_id` and any further `fields`, as the first columns."""

@@ -7,7 +7,7 @@ splits the partitions of common concepts.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +55,15 @@ class Sized:
         """The rows, with a broadcast hint only if they are small."""
         return self.rows.hint("broadcast") if self.is_small else self.rows
 
+    def narrowed(self, *columns: str) -> DataFrame:
+        """`hinted` for some of the measured columns, given as SQL."""
+        return replace(self, rows=self.rows.selectExpr(*columns)).hinted
 
-def measure(rows: DataFrame) -> Sized:
-    """Compute and keep the rows, and take their size on the way."""
-    kept, measured = checkpoint_measured(rows, n_rows=F.count("*"), n_bytes=total_bytes(rows))
+
+def measure(rows: DataFrame, left_out: Collection[str] = ()) -> Sized:
+    """Compute and keep the rows, and on the way take the size of all columns not `left_out`."""
+    n_bytes = total_bytes(rows, left_out)
+    kept, measured = checkpoint_measured(rows, n_rows=F.count("*"), n_bytes=n_bytes)
     return Sized(kept, **measured)
 
 

@@ -54,14 +54,14 @@ def number_rows(
     return chain_runs(checkpoint(placed), name, ["_run"], within).drop("_run")
 
 
-def dense_ids(rows: DataFrame, name: str, unmeasured: Collection[str] = ()) -> Sized:
-    """Keep the rows with ids from 0 without gaps, and size all but the `unmeasured` columns.
+def dense_ids(rows: DataFrame, name: str, left_out: Collection[str] = ()) -> Sized:
+    """Keep the rows with ids from 0 without gaps, and size all columns not `left_out`.
 
     The order is arbitrary, unless the rows have such ids already.
     """
     if name not in rows.columns:
         rows = rows.withColumn(name, F.monotonically_increasing_id())
-    n_bytes = total_bytes(rows, unmeasured)
+    n_bytes = total_bytes(rows, left_out)
     rows, measured = checkpoint_measured(rows, n=F.count("*"), last=F.max(name), n_bytes=n_bytes)
     if measured["n"] and measured["last"] >= measured["n"]:
         # The rows came in several partitions, which leaves gaps between the ids.

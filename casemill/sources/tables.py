@@ -7,12 +7,14 @@ in turn, so storage stays bounded. Each table has one writer at a time.
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.errors import SourceError
+from casemill.plans.broadcasts import measure
 from casemill.sources import files
 
 _MARKER = "_commit.json"
@@ -81,7 +83,7 @@ class Table:
 
 
 class UpsertTable:
-    """A table with one row per non-null key, where a change costs only the changed rows.
+    """A table with one row per non-null key, where a change writes only the changed rows.
 
     Each numbered batch of changes is written by itself and laid over the base on reading. Every
     `fold_every` batches they are folded into the base.
@@ -94,13 +96,16 @@ class UpsertTable:
         self._base = Table(spark, f"{path}/base")
         self._changes = f"{path}/changes"
 
+    def _folded_batch(self) -> int:
+        return self._base.note().get("folded_batch", -1)
+
     def _pending(self) -> list[_Commit]:
-        folded = self._base.note().get("folded_batch", -1)
+        folded = self._folded_batch()
         return [commit for commit in _commits(self.spark, self._changes) if commit.version > folded]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._base.exists() or bool(self._pending())
+        return self._base.exists()
 
     def note(self) -> dict[str, Any]:
         """What was recorded together with the latest batch."""
@@ -110,39 +115,48 @@ class UpsertTable:
     def last_batch(self) -> int:
         """The number of the latest batch, -1 before the first."""
         pending = self._pending()
-        return pending[-1].version if pending else self._base.note().get("folded_batch", -1)
+        return pending[-1].version if pending else self._folded_batch()
 
     def create(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless it exists already."""
         if not self.exists():
             self._base.replace(rows)
 
-    def read(self) -> DataFrame:
-        """The latest row of every key."""
-        pending = self._pending()
-        if not pending:
-            return self._base.read()
-        changed = pending[0].read(self.spark) if len(pending) == 1 else self._latest(pending)
-        if not self._base.exists():
-            return changed
-        return changed.unionByName(self._base.read().join(changed, self.key, "left_anti"))
-
-    def _latest(self, pending: list[_Commit]) -> DataFrame:
-        batches = [c.read(self.spark).withColumn("_batch", F.lit(c.version)) for c in pending]
-        columns = batches[0].columns[:-1]
-        values = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.key]
-        stacked = reduce(DataFrame.unionByName, batches)
-        return stacked.groupBy(*self.key).agg(*values).select(*columns)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key, or of those among `keys`."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+
+        base = wanted(self._base.read())
+        batches = [
+            wanted(commit.read(self.spark)).withColumn("_batch", F.lit(commit.version))
+            for commit in self._pending()
+        ]
+        if not batches:
+            return base
+        changed = reduce(DataFrame.unionByName, batches)
+        if len(batches) > 1:
+            values = (F.max_by(c, "_batch").alias(c) for c in base.columns if c not in self.key)
+            changed = changed.groupBy(*self.key).agg(*values)
+        return changed.select(*base.columns).unionByName(base.join(changed, self.key, "left_anti"))
+
+    def beside_stored(self, rows: DataFrame) -> DataFrame:
+        """`rows`, each with the table's row of its key as the struct `stored`, null if it is new.
+
+        If the keys are few they filter the scan, so that the rest of the table is not shuffled.
+        """
+        arrived = measure(rows, left_out=set(rows.columns) - set(self.key))
+        stored = self.read(arrived.narrowed(*self.key)).selectExpr(*self.key, "struct(*) AS stored")
+        return arrived.rows.join(stored, self.key, "left")
 
     def upsert(self, rows: DataFrame, batch: int, **note: Any) -> None:
         """Insert or replace `rows` by key. Batches count up; the latest may be sent again."""
         if not self.exists():
             self._base.replace(rows, folded_batch=batch, folded_note=note)
             return
-        pending = self._pending()
-        replayed = [commit.folder for commit in pending if commit.version == batch]
-        folders = [f"{self._changes}/{number}" for number in range(len(pending) + 1)]
-        unused = [folder for folder in folders if all(c.folder != folder for c in pending)]
-        _commit(rows, (replayed or unused)[0], batch, note)
+        in_use = {commit.folder for commit in self._pending() if commit.version != batch}
+        folders = (f"{self._changes}/{number}" for number in count())
+        _commit(rows, next(folder for folder in folders if folder not in in_use), batch, note)
         if len(self._pending()) >= self.fold_every:
             self._base.replace(self.read(), folded_batch=batch, folded_note=note)

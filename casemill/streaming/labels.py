@@ -48,10 +48,9 @@ class LiveLabels:
         if batch <= self._table.last_batch():
             return
         arrived = gather_evidence(self._study.matches(events), arrived=Reading())
-        known = self._table.read().selectExpr(*BLOCK_KEY, "evidence AS known")
-        merged = known.join(arrived, BLOCK_KEY)
-        merged = merged.withColumn("evidence", combine_evidence("known", "arrived"))
-        self._table.upsert(self._labelled(merged.where("evidence != known")), batch)
+        merged = self._table.beside_stored(arrived)
+        merged = merged.withColumn("evidence", combine_evidence("stored.evidence", "arrived"))
+        self._table.upsert(self._labelled(merged.where("evidence != stored.evidence")), batch)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Give everyone the labels of a person without events, then start or resume the stream."""
