@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from casemill.sources.tables import UpsertTable
 
-_KEY = ["domain_id", "person_id", "concept_id"]
+# Spark sorts fastest when the first column tells most rows apart.
+_KEY = ["person_id", "concept_id", "domain_id"]
 
 
 class ConceptHistory:
@@ -48,7 +49,9 @@ class ConceptHistory:
     def read(self) -> DataFrame:
         """The history as it stands."""
         return self._table.read().selectExpr(
-            *_KEY,
+            "domain_id",
+            "person_id",
+            "concept_id",
             "array_min(dates) AS min_date",
             "array_max(dates) AS max_date",
             "bigint(size(dates)) AS n_dates",

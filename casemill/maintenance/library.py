@@ -14,7 +14,6 @@ from casemill.sources.delimited import write_report
 from casemill.sources.tables import Table
 
 _LIBRARY_COLUMNS = list(SOURCE_TABLES["phenotype_library"])
-_LABEL_KEY = ["phenotype_id", "person_id"]
 
 
 def merged_library(library: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -63,10 +62,10 @@ def relabel_revised(labels: Table, study: Study, library: DataFrame) -> DataFram
     old = stored.join(actions, "phenotype_id", "left_semi")
     differences = (
         new.withColumnRenamed("status", "new_status")
-        .join(old.withColumnRenamed("status", "old_status"), _LABEL_KEY, "left")
+        .join(old.withColumnRenamed("status", "old_status"), ["person_id", "phenotype_id"], "left")
         .where("old_status IS DISTINCT FROM new_status")
         .join(actions, "phenotype_id")
-        .select(*_LABEL_KEY, "old_status", "new_status", "merge_action")
+        .select("phenotype_id", "person_id", "old_status", "new_status", "merge_action")
     )
     # The differences are kept first, as they can no longer be told once the labels are replaced.
     differences = checkpoint(differences)

@@ -24,7 +24,8 @@ def concept_sketches(store: Store, *by: str) -> DataFrame:
     # Repeats do not change a sketch, so they need to go only ahead of a shuffle by person.
     rows = events if people.is_small else person_concepts(events)
     sketch = F.hll_sketch_agg("person_id", _LG_REGISTERS).alias("sketch")
-    return rows.join(people.hinted, "person_id").groupBy(*CONCEPT_KEY, *by).agg(sketch)
+    eligible_rows = rows.join(people.hinted, "person_id")
+    return eligible_rows.groupBy("concept_id", "domain_id", *by).agg(sketch)
 
 
 def _estimate() -> Column:

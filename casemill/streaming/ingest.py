@@ -10,7 +10,7 @@ from casemill.schemas import ddl
 from casemill.sources import files
 from casemill.streaming.running import start_stream
 
-_EVENT_KEY = ["domain_id", "occurrence_id"]
+_EVENT_KEY = ["occurrence_id", "domain_id"]
 _COLUMNS = {
     "domain_id": "string",
     "occurrence_id": "bigint",

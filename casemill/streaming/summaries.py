@@ -59,7 +59,7 @@ def case_summaries(events: DataFrame, case_sets: DataFrame, folder: str) -> Stor
     `events` are usable events with `received_at`. The state holds each pair's distinct dates,
     which the calendar bounds however many records arrive.
     """
-    key = ["phenotype_id", "person_id"]
+    key = ["person_id", "phenotype_id"]
     summaries = (
         events.join(case_sets, CONCEPT_KEY)
         .groupBy(*key)
@@ -69,5 +69,6 @@ def case_summaries(events: DataFrame, case_sets: DataFrame, folder: str) -> Stor
             F.size(F.collect_set("event_date")).cast("bigint").alias("n_dates"),
             F.min("received_at").cast("date").alias("first_received"),
         )
+        .selectExpr("phenotype_id", "* EXCEPT (phenotype_id)")
     )
     return StoredAggregate(summaries, key, folder)
