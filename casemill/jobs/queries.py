@@ -32,6 +32,7 @@ def store_from_folder(
 
 
 def _as_path(folder: str) -> str:
+    """The folder spelt so that it cannot be taken for a catalog namespace."""
     return folder if "/" in folder else f"./{folder}"
 
 

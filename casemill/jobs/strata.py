@@ -10,6 +10,7 @@ from casemill.operators.counts import status_counts
 from casemill.operators.study import Study
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import concurrently, together
+from casemill.sources.delimited import write_tsv
 
 
 def analysable(cohorts: DataFrame) -> DataFrame:
@@ -29,18 +30,20 @@ def analysable(cohorts: DataFrame) -> DataFrame:
 def write_strata(study: Study, output: str) -> DataFrame:
     """Write each ancestry's people and analysable phenotypes to a folder of its own in `output`.
 
-    Returns the analysable pairs with their counts and effective sample size.
+    Returns the analysable pairs with their counts and effective sample size. `output/strata`, which
+    is written last, names the folder of each pair; any other folder is left from an earlier run.
     """
     cohorts = study.kept_labels("ancestry")
     matrix, strata = together(
         study.spark, lambda: Matrix(cohorts, "ancestry"), lambda: checkpoint(analysable(cohorts))
     )
     wanted = study.panel.definitions.join(strata, "slot")
-    wanted = wanted.withColumn("folder", folder_name(F.col("ancestry")))
+    wanted = wanted.withColumn("folder", F.concat(F.lit("ancestry="), folder_name(wanted.ancestry)))
 
     def write(columns: list) -> None:
         ancestry, folder = columns[0].ancestry, columns[0].folder
         matrix.write(columns, f"{output}/{folder}", people=F.col("ancestry") == ancestry)
 
     concurrently(study.spark, write, columns_by(wanted, "ancestry", "folder").values())
+    write_tsv(wanted.select("phenotype_id", "ancestry", "folder"), f"{output}/strata")
     return study.panel.named(strata)

@@ -15,7 +15,7 @@ from casemill.kernels.mixtures import assign_classes
 from casemill.models.evaluation import MIN_GROUP_SIZE
 from casemill.operators.events import CONCEPT_KEY
 from casemill.operators.study import BLOCK_KEY, Study
-from casemill.plans.broadcasts import lookup_table
+from casemill.plans.broadcasts import lookup_table, measure
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import shipped, shuffle_partitions
 from casemill.reports.confounding import outside_concept_counts
@@ -108,7 +108,7 @@ def case_subtypes(study: Study) -> DataFrame:
     """
     firsts = study.first_events()
     labels = study.kept_labels("dob", events=firsts)
-    markers = lookup_table(_markers(study, firsts, labels))
+    markers = checkpoint(_markers(study, firsts, labels))
     cases = checkpoint(_profiles(study, firsts, labels, markers))
     histogram = cases.groupBy(*_CELL).agg(
         F.count("*").alias("n_cases"),
@@ -119,10 +119,10 @@ def case_subtypes(study: Study) -> DataFrame:
     schema = f"{histogram.schema.toDDL()}, subtype_no int, confidence double"
     n_tasks = min(shuffle_partitions(study.spark), study.panel.size // _FITS_PER_TASK + 1)
     by_slot = histogram.repartition(n_tasks, "slot").groupBy("slot")
-    cells = lookup_table(by_slot.applyInPandas(kernel, schema))
+    cells = measure(by_slot.applyInPandas(kernel, schema))
     return study.panel.named(
-        cases.join(cells, _CELL)
+        cases.join(cells.hinted, _CELL)
         .select("slot", "person_id", "onset_age", "subtype_no", "confidence")
-        .join(lookup_table(_descriptions(cells, markers)), _SUBTYPE)
+        .join(lookup_table(_descriptions(cells.rows, markers)), _SUBTYPE)
         .selectExpr("person_id", "* EXCEPT (person_id)")
     )

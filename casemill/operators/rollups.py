@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.events import CONCEPT_KEY
-from casemill.plans.broadcasts import lookup_table
+from casemill.plans.broadcasts import Sized, measure
 
 
-def memberships(sets: DataFrame, set_id: str) -> DataFrame:
-    """One row per concept with the array of its `set_ids`, as a lookup table."""
-    return lookup_table(sets.groupBy(*CONCEPT_KEY).agg(F.collect_set(set_id).alias("set_ids")))
+def memberships(sets: DataFrame, set_id: str) -> Sized:
+    """One row per concept with the array of its `set_ids`."""
+    return measure(sets.groupBy(*CONCEPT_KEY).agg(F.collect_set(set_id).alias("set_ids")))
 
 
 def distinct_sets(where: str = "true") -> Column:

@@ -12,7 +12,7 @@ from casemill.operators.people import eligibility_tests
 def eligibility_funnel(demographics: DataFrame) -> DataFrame:
     """For each requirement in turn: who is left, who fails it, and who fails nothing else."""
     tests = {"all": F.lit(True)} | eligibility_tests()
-    passes = {name: test.eqNullSafe(True) for name, test in tests.items()}
+    passes = {name: F.coalesce(test, F.lit(False)) for name, test in tests.items()}
     n_failures = sum((~passed).cast("int") for passed in passes.values())
     steps = []
     for number, (name, passed) in enumerate(passes.items(), start=1):

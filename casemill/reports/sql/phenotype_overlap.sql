@@ -1,5 +1,7 @@
 WITH shared AS (
-    SELECT a.phenotype_id AS phenotype_a, b.phenotype_id AS phenotype_b, a.status AS in_a, b.status AS in_b, count(*) AS n
+    SELECT
+        a.phenotype_id AS phenotype_a, b.phenotype_id AS phenotype_b,
+        a.status AS in_a, b.status AS in_b, count(*) AS n
     FROM statuses a JOIN statuses b ON a.person_id = b.person_id AND a.phenotype_id < b.phenotype_id
     GROUP BY ALL
 )

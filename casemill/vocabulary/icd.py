@@ -12,7 +12,7 @@ from casemill.operators.graphs import connected_components
 from casemill.operators.occurrences import set_matches
 from casemill.operators.rollups import distinct_sets, memberships
 from casemill.operators.store import EVENT_COLUMNS, SourceStore, Store
-from casemill.plans.broadcasts import lookup_table, measure
+from casemill.plans.broadcasts import Sized, lookup_table, measure
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.numbering import dense_ids, for_every
 from casemill.plans.parallel import together
@@ -45,7 +45,7 @@ def phenome_counts(store: Store) -> DataFrame:
     """
     targets = concept_sets.code_targets(store["icd2omop"])
 
-    def numbered_codes() -> tuple[DataFrame, DataFrame]:
+    def numbered_codes() -> tuple[DataFrame, Sized]:
         by_code = targets.groupBy("icd_code").agg(F.collect_set("concept_id").alias("targets"))
         codes = dense_ids(by_code, "code_no").rows
         seeds = codes.withColumn("concept_id", F.explode("targets"))
@@ -59,7 +59,7 @@ def phenome_counts(store: Store) -> DataFrame:
     )
     kinds = stack([("true", "matched"), ("false", "without_onset_age")], "is_match", "code_nos")
     matched = (
-        set_matches(events, sets, people.hinted)
+        set_matches(events, sets.hinted, people.hinted)
         .groupBy("person_id", "ancestry")
         .agg(
             distinct_sets().alias("matched"),

@@ -11,6 +11,8 @@ WITH RECURSIVE parents AS (
 )
 SELECT
     above AS ancestor_concept_id, below AS descendant_concept_id, levels AS min_levels,
-    EXISTS (FROM concept_ancestor p WHERE p.ancestor_concept_id = above AND p.descendant_concept_id = below) AS is_published
+    EXISTS (
+        FROM concept_ancestor p WHERE p.ancestor_concept_id = above AND p.descendant_concept_id = below
+    ) AS is_published
 FROM walked
 WHERE above <> below

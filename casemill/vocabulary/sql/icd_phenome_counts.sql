@@ -8,7 +8,8 @@ FROM (
         FROM (SELECT DISTINCT icd_code FROM icd_crosswalk WHERE icd_code IS NOT NULL)
     )
     JOIN (SELECT ancestry, count(*) AS n_people FROM base_universe GROUP BY ALL) USING (ancestry)
-    LEFT JOIN (SELECT icd_code, ancestry, person_id, min(event_date) >= min(dob) AS is_case FROM code_events GROUP BY ALL)
-        USING (icd_code, ancestry)
+    LEFT JOIN (
+        SELECT icd_code, ancestry, person_id, min(event_date) >= min(dob) AS is_case FROM code_events GROUP BY ALL
+    ) USING (icd_code, ancestry)
     GROUP BY icd_code, ancestry, n_people
 )

@@ -23,7 +23,7 @@ def usage_rollup(store: SourceStore) -> DataFrame:
     )
     set_people = (
         records.repartition("person_id")
-        .join(sets, CONCEPT_KEY)
+        .join(sets.hinted, CONCEPT_KEY)
         .groupBy("person_id")
         .agg(distinct_sets().alias("set_ids"))
         .select(F.explode("set_ids").alias("ancestor_id"))
@@ -34,7 +34,7 @@ def usage_rollup(store: SourceStore) -> DataFrame:
         F.sum("count").alias("n"), F.count("*").alias("people")
     )
     return (
-        sets.join(alone, CONCEPT_KEY, "left")
+        sets.rows.join(alone, CONCEPT_KEY, "left")
         .withColumn("ancestor_id", F.explode("set_ids"))
         .groupBy("ancestor_id", "domain_id")
         .agg(

@@ -168,9 +168,11 @@ def test_each_stratum_has_its_people_and_only_its_phenotypes(spark, awkward_dir,
     labels = stated("statuses", awkward_dir).merge(stated("universe_ancestry", awkward_dir))
     wanted = labels.merge(strata[["phenotype_id", "ancestry"]])
     wanted["cell"] = wanted.status.map({1: "1", 0: "0"}).fillna("NA")
-    assert {folder.name for folder in tmp_path.iterdir()} == {"afr", "amr", "eur"}
+    folders = {ancestry: folder for _, ancestry, folder in tsv_rows(tmp_path / "strata")[1]}
+    assert folders == {name: f"ancestry={name}" for name in ("afr", "amr", "eur")}
+    assert {folder.name for folder in tmp_path.iterdir()} == {"strata", *folders.values()}
     for ancestry, cells in wanted.groupby("ancestry"):
-        header, rows = tsv_rows(tmp_path / ancestry)
+        header, rows = tsv_rows(tmp_path / folders[ancestry])
         written = {(int(row[0]), *cell) for row in rows for cell in zip(header[1:], row[1:])}
         assert written == set(zip(cells.person_id, cells.phenotype_id, cells.cell))
 
