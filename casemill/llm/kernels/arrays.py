@@ -35,7 +35,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, n_bytes: int = 2**20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, n_bytes: int = 2**17) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, of about `n_bytes` each, with null turned into empty."""
     texts = texts.fill_null("")
     cuts = np.flatnonzero(np.diff(utf8(texts)[1][:-1] // n_bytes)) + 1

@@ -11,9 +11,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from casemill.llm.kernels.arrays import mix, offsets_of, slices
+from casemill.llm.kernels.arrays import mix, offsets_of, slices, utf8
 
 _SLICE_BYTES = 2**24
+_TEXTS_IN_LOCKSTEP = 512
 _STEPS_PER_SWEEP = 128
 _LONGEST_WALK = 2**34
 
@@ -55,10 +56,10 @@ class Embedder:
         step = 0
         while len(active):
             for factors in self.coins(np.arange(step, step + _STEPS_PER_SWEEP)):
-                under = symbols.take(positions)
+                under = symbols.take(positions, mode="wrap")
                 for walk, sample in self.replaced_at.get(step, ()):
-                    going = np.flatnonzero(under[walk])
-                    samples[walk, sample, active[going]] = under[walk, going] + np.uint64(step << 21)
+                    going, place = np.flatnonzero(under[walk]), np.uint64(step << 21)
+                    samples[walk, sample, active[going]] = place + under[walk, going]
                 under *= factors
                 under >>= 31
                 positions += under
@@ -75,8 +76,15 @@ def fingerprints(
     """The samples of each text as bytes."""
     embed = Embedder(n_walks, n_samples, seed)
     for batch in batches:
-        rows = [row.tobytes() for texts in slices(batch, _SLICE_BYTES) for row in embed(texts)]
-        yield pa.array(rows, pa.binary())
+        # Texts are walked in lockstep, so those of like length go together.
+        by_length = np.argsort(np.diff(utf8(batch)[1]))[::-1]
+        rows = [
+            row.tobytes()
+            for start in range(0, len(batch), _TEXTS_IN_LOCKSTEP)
+            for texts in slices(batch.take(by_length[start:][:_TEXTS_IN_LOCKSTEP]), _SLICE_BYTES)
+            for row in embed(texts)
+        ]
+        yield pa.array(rows, pa.binary()).take(np.argsort(by_length))
 
 
 def _slide(first: str, second: str, row: int, shift: int) -> int:

@@ -44,7 +44,10 @@ class Weigher:
 def excess_counts(
     batches: Iterator[pa.RecordBatch], width: int, share: float
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch, how far each shingle's document count exceeds `share` of all such counts."""
+    """Per batch, how far each shingle's document count exceeds `share` of the sum of them all.
+
+    That sum itself is given under a null shingle.
+    """
     hasher = WordHasher()
     for batch in batches:
         for texts in slices(batch["text"], 2**24):
@@ -54,21 +57,21 @@ def excess_counts(
             yield pa.record_batch(
                 {"shingle": shingles[excess > 0].view(np.int64), "excess": excess[excess > 0]}
             )
+            total = [float(len(postings))]
+            yield pa.record_batch({"shingle": pa.nulls(1, "int64"), "excess": total})
 
 
 def document_counts(
     batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """In how many texts each `wanted` shingle is; under a null shingle, that sum over all."""
+    """In how many texts each `wanted` shingle is."""
     hasher, index = WordHasher(), HashIndex(wanted)
-    counts, n_postings = np.zeros(len(wanted), np.int64), 0
+    counts = np.zeros(len(wanted), np.int64)
     for batch in batches:
         for texts in slices(batch["text"]):
             postings = hasher.shingles(texts, width).hashes
             np.add.at(counts, index.find(postings)[1], 1)
-            n_postings += len(postings)
-    shingles = pa.array([*wanted[counts > 0].view(np.int64).tolist(), None], pa.int64())
-    yield pa.record_batch({"shingle": shingles, "n": np.append(counts[counts > 0], n_postings)})
+    yield pa.record_batch({"shingle": wanted[counts > 0].view(np.int64), "n": counts[counts > 0]})
 
 
 class WeightedSampler:
@@ -99,8 +102,10 @@ class WeightedSampler:
         return mix(chosen)
 
     def _draw(self, seeds: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        uniform = (seeds * self._factors).astype(np.float32)
-        uniform *= np.float32((1 - 2**-24) / 2**32)
+        uniform = np.empty((5, len(self._each), len(log_weights)), np.float32)
+        np.multiply(seeds.view(np.int32), self._factors.view(np.int32), out=uniform)
+        np.abs(uniform, out=uniform)
+        uniform *= np.float32((1 - 2**-24) / 2**31)
         gamma = np.multiply(uniform[:2], uniform[2:4], out=uniform[:2])
         r, c = np.negative(np.log(gamma, out=gamma), out=gamma)
         beta = uniform[4]
