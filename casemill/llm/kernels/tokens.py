@@ -1,20 +1,20 @@
 """Token ids of many texts, with each distinct word sent through the tokenizer only once."""
 
 import json
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from casemill.llm.kernels.arrays import offsets_of, slices, utf8
+from casemill.llm.kernels.arrays import slices, utf8
 
-_SLICE_BYTES = 2**23
-_REMEMBERED_BYTES = 2**25
-_PIECES_PER_CALL = 2**12
+_SLICE_BYTES = 2**25
 _MARKS = b".,\n"
+# Letters of up to two bytes, whose class is the same in every recent version of Unicode.
+_PLAIN_WORD = r"^ ?[^\PL\x{0800}-\x{10FFFF}]+$"
 
 
 def splits_at_words(definition: dict) -> bool:
@@ -27,24 +27,32 @@ def splits_at_words(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & {32, *_MARKS}
+            token["lstrip"]
+            or token["rstrip"]
+            or token["content"].isalpha()
+            or set(token["content"].encode()) & set(b" " + _MARKS)
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before a space that follows a visible character, and between a letter and a mark."""
+    """The pieces of the texts, and the offsets of each text's pieces.
+
+    A cut goes before a space that follows a visible character, between a letter and a mark, and
+    between a lone line break and a letter.
+    """
     data, offsets = utf8(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     mark = np.logical_or.reduce([data == byte for byte in _MARKS])
-    is_cut[1:-1] = (visible[:-1] & (data[1:] == 0x20)) | (letter[:-1] & mark[1:])
+    is_cut[1:-1] = (visible[:-1] & (data[1:] == ord(" "))) | (letter[:-1] & mark[1:])
+    is_cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.searchsorted(cuts, offsets)
 
 
@@ -56,33 +64,46 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = splits_at_words(json.loads(definition))
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        # Byte-level vocabularies spell the bytes that do not print as characters from U+0100 on.
+        unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+        self._spelling = {byte: 0x100 + place for place, byte in enumerate(unprintable)}
 
     def __call__(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        """The ids of each text, a slice of the texts at a time."""
+        """The ids of each text, for a few texts at a time."""
+        if not self._by_pieces:
+            yield from (_as_lists(self._of_texts(part)) for part in slices(texts))
+            return
         for part in slices(texts, _SLICE_BYTES):
-            yield self._piecewise(part) if self._by_pieces else self._whole(part)
-
-    def _whole(self, texts: pa.Array) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(texts), _PIECES_PER_CALL):
-            strings = texts[start : start + _PIECES_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encoded]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32))
-
-    def _piecewise(self, texts: pa.Array) -> pa.ListArray:
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
-        pieces, firsts = _pieces(texts)
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        self._known = coded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, self._whole(self._known[n_known:])])
-        ids = self._known_ids.take(coded.indices[n_known:])
-        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+            pieces, offsets = zip(*map(_pieces, slices(part)), strict=True)
+            coded = pa.concat_arrays(pieces).dictionary_encode()
+            known, start = self._of_pieces(coded.dictionary), 0
+            for firsts in offsets:
+                ids = known.take(coded.indices[start : start + firsts[-1]])
+                yield pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+                start += firsts[-1]
+
+    def _of_texts(self, texts: pa.Array) -> Iterator[list[int]]:
+        for strings in batched(texts.to_pylist(), 256):
+            encoded = self._tokenizer.encode_batch_fast(list(strings), add_special_tokens=False)
+            yield from (encoding.ids for encoding in encoded)
+
+    def _of_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """A plain word would not be split any further, so it goes straight to the model."""
+        is_word = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, offsets = utf8(pieces.filter(is_word))
+        spelt = data.tobytes().decode("latin-1").translate(self._spelling)
+        tokenize, ends = self._tokenizer.model.tokenize, offsets.tolist()
+        of_words = ([token.id for token in tokenize(spelt[a:b])] for a, b in zip(ends, ends[1:]))
+        both = [_as_lists(self._of_texts(pieces.filter(~is_word))), _as_lists(of_words)]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(is_word, kind="stable")))
+
+
+def _as_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    values, offsets = [], [0]
+    for ids in lists:
+        values += ids
+        offsets.append(len(values))
+    return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(values, np.int32))
 
 
 def token_ids(batches: Iterator[pa.Array], definition: str) -> Iterator[pa.Array]:
