@@ -1,20 +1,40 @@
 """Definition files on storage."""
 
-import re
 from pathlib import PurePosixPath
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemill.definitions import json_lines
 from casemill.errors import DefinitionError, SourceError
 from casemill.plans.checkpoints import checkpoint_measured
+from casemill.plans.numbering import chain_runs
 from casemill.sources import files
-from casemill.sources.delimited import number_in_file_order, with_place, write_report
-from casemill.sources.omop import read_file
+from casemill.sources.delimited import number_in_file_order, parse_record, with_place, write_report
+from casemill.sources.omop import read_file, separator_of
 
-_RAGGED_ROW = re.compile(r"Malformed CSV record: (.*) SQLSTATE")
+
+def _numbered_rows(spark: SparkSession, path: str, separator: str, schema: StructType) -> DataFrame:
+    """The rows of an export with their `row_id`. The CSV reader would not count blank lines."""
+    field = rf'(?:"(?:[^"]++|"")*+")?+[^{separator}\r\n]*+'
+    record = rf"(?!\z)({field}(?:{separator}{field})*+)(?:\r\n?|\n|\z)"
+    records = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.posexplode(F.regexp_extract_all("value", F.lit(record))).alias("row_id", "text"),
+    )
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_ragged"}
+    with_fault = StructType(list(schema)).add("_ragged", "string")
+    rows, found = checkpoint_measured(
+        chain_runs(records.where("row_id > 0"), "row_id", ["file"])
+        .where("text != ''")
+        .withColumn("cells", parse_record("text", separator, with_fault, **lenient))
+        .selectExpr("cells.*", "row_id + 1 AS row_id"),
+        ragged=F.expr("min_by(_ragged, nvl2(_ragged, row_id, NULL))"),
+    )
+    if found["ragged"]:
+        raise DefinitionError(f"{path}: not one cell per column in {found['ragged']}")
+    return rows.drop("_ragged")
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
@@ -25,13 +45,11 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """
     cells = read_file(spark, path)
     if "row_id" not in cells.columns:
-        try:
+        if separator := separator_of(path):
+            cells = _numbered_rows(spark, path, separator, cells.schema)
+        else:
             cells = number_in_file_order(with_place(cells), "row_id")
-        except Py4JJavaError as error:
-            if ragged := _RAGGED_ROW.search(str(error)):
-                raise DefinitionError(f"{path}: not one cell per column in {ragged[1]}") from error
-            raise
-        cells = cells.withColumn("row_id", F.col("row_id") + 1)
+            cells = cells.withColumn("row_id", F.col("row_id") + 1)
     if "sheet_name" not in cells.columns:
         cells = cells.withColumn("sheet_name", F.lit(PurePosixPath(path).stem))
     return cells

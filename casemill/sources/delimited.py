@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemill.plans.checkpoints import checkpoint, checkpoint_measured
 from casemill.plans.numbering import chain_runs
-from casemill.sources.files import replacing
+from casemill.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -20,28 +20,57 @@ NOT_AVAILABLE = "NA"
 
 _LOGGED_ROWS = 20
 
+# Spark puts a row's place in its partition into the low bits of an increasing id.
+_PLACE_IN_PARTITION = 2**33 - 1
 
-def read_delimited(
+
+def _dialect(separator: str) -> dict[str, str]:
+    return {"sep": separator, "escape": '"', "mode": "FAILFAST"}
+
+
+def parse_record(record: Column | str, separator: str, schema: StructType, **options) -> Column:
+    """The fields of one record as a struct."""
+    return F.from_csv(record, schema.toDDL(), _dialect(separator) | options)
+
+
+def read_whole_files(
     spark: SparkSession,
     path: str | list[str],
     separator: str,
     schema: StructType | str | None = None,
-    **options,
+    line_end: str | None = "\n",
+) -> DataFrame:
+    """Read files with a header, a task for each. Without `line_end`, each file's is guessed."""
+    reader = spark.read.options(**_dialect(separator), header=True, enforceSchema=False)
+    return reader.csv(path, schema=schema, multiLine=True, lineSep=line_end)
+
+
+def read_delimited(
+    spark: SparkSession, path: str, separator: str, schema: StructType | None = None
 ) -> DataFrame:
     """Read files with a header, as text unless a schema is given. An empty field is null.
 
-    Quoted fields may span lines, which makes each file one task. Pass `multiLine=False` to have
-    very large files split when they hold no such field.
+    A first, split pass finds out whether every line is a record, and then files of any size are
+    split over tasks. Otherwise a quoted field spans lines, and each file is read front to back with
+    its own line end, so that line breaks within fields stay as they are.
     """
-    dialect = {
-        "sep": separator,
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "mode": "FAILFAST",
-        "enforceSchema": False,
-    }
-    return spark.read.options(**dialect | options).csv(path, schema=schema)
+    lines = spark.read.text(path, lineSep="\n")
+    n_quotes = F.regexp_count("value", F.lit('"'))
+    per_file = with_place(lines).groupBy("file").agg(
+        F.min_by("value", F.struct("split", "position")).alias("header"),
+        F.bool_or((n_quotes % 2 == 1) | F.col("value").rlike(r"(?s)\r.")).alias("spans"),
+    )
+    headers = per_file.groupBy("header").agg(F.bool_or("spans")).take(2)
+    if len(headers) != 1:
+        return read_whole_files(spark, path, separator, schema, line_end=None)
+    ((header, spans_lines),) = headers
+    line_end = None if "\r" in header[:-1] else "\r\n" if header.endswith("\r") else "\n"
+    whole = read_whole_files(spark, path, separator, schema, line_end)
+    if spans_lines or not header.strip():
+        return whole
+    records = lines.where(~F.col("value").isin(header, "", "\r"))
+    record = F.rtrim("value", F.lit("\r"))
+    return records.select(F.inline(F.array(parse_record(record, separator, whole.schema))))
 
 
 def write_tsv(rows: DataFrame, path: str, null: str = "") -> None:
@@ -49,7 +78,7 @@ def write_tsv(rows: DataFrame, path: str, null: str = "") -> None:
 
     Sorted rows stay sorted when the parts are taken in the order of their names.
     """
-    replacing(rows, path).csv(
+    files.replacing(rows, path).csv(
         path,
         sep=TAB,
         header=True,
@@ -62,6 +91,26 @@ def write_tsv(rows: DataFrame, path: str, null: str = "") -> None:
     )
 
 
+def write_lines(lines: DataFrame, header: str, path: str) -> None:
+    """Replace `path` with a part per partition of the column `line`, each under the header.
+
+    A null line gives just the header, and must be the first of its partition.
+    """
+    opens_part = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
+    text = F.concat_ws("\n", F.when(opens_part, header), "line")
+    files.replacing(lines.select(text.alias("value")), path).text(path)
+
+
+def read_header(spark: SparkSession, folder: str) -> str:
+    """The header record that the parts of a written folder start with."""
+    header = ""
+    for line in files.read_lines(spark, f"{folder}/{files.list_names(spark, folder)[0]}"):
+        header += line
+        if header.count('"') % 2 == 0:
+            break
+    return header.removesuffix("\n")
+
+
 def write_report(rows: DataFrame, path: str, subject: str) -> None:
     """Write rows that need attention as TSV, and log how many there are and the first of them."""
     rows, measured = checkpoint_measured(rows, n_rows=F.count("*"))

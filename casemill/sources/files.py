@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -67,6 +68,19 @@ def text_table(spark: SparkSession, **columns: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table(arrays))
 
 
+def read_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """A file's lines with their line feeds, fetched only as far as they are asked for."""
+    system, location = _locate(spark, path)
+    stream, rest = system.open(location), b""
+    try:
+        while block := stream.readNBytes(2**16):
+            *lines, rest = (rest + bytes(block)).split(b"\n")
+            yield from (f"{line.decode()}\n" for line in lines)
+        yield rest.decode()
+    finally:
+        stream.close()
+
+
 def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The content of a marker file, or None if it was never written."""
     system, location = _locate(spark, path)

@@ -13,8 +13,8 @@ from casemill.schemas import OPTIONAL_COLUMNS, SOURCE_TABLES, ddl
 from casemill.sources import files
 from casemill.sources.delimited import TAB, read_delimited
 
-_SEPARATORS = {"csv": ",", "tsv": TAB}
-FILE_FORMATS = ("parquet", "orc", "csv", "tsv")
+_SEPARATORS = {"parquet": None, "orc": None, "csv": ",", "tsv": TAB}
+FILE_FORMATS = tuple(_SEPARATORS)
 
 
 class Source:
@@ -94,14 +94,22 @@ def find_table(spark: SparkSession, folder: str, table: str) -> str:
     raise SourceError(f"Table {table} not found in {folder}")
 
 
+def _extension(path: str) -> str:
+    return path.rstrip("/").removesuffix(".gz").rpartition(".")[2].lower()
+
+
+def separator_of(path: str) -> str | None:
+    """The field separator by a path's extension: none for Parquet and ORC, a tab if unknown."""
+    return _SEPARATORS.get(_extension(path), TAB)
+
+
 def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or a folder of parts by its extension; anything unknown is taken as TSV."""
+    """Read a file or a folder of parts by its extension."""
     if not files.exists(spark, path):
         raise SourceError(f"File not found: {path}")
-    extension = path.rstrip("/").removesuffix(".gz").rpartition(".")[2].lower()
-    if extension in ("parquet", "orc"):
-        return spark.read.format(extension).load(path)
-    return read_delimited(spark, path, _SEPARATORS.get(extension, TAB))
+    if separator := separator_of(path):
+        return read_delimited(spark, path, separator)
+    return spark.read.format(_extension(path)).load(path)
 
 
 def conform(

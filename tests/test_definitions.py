@@ -85,6 +85,17 @@ def test_csv_export_is_named_and_numbered_like_the_spreadsheet(spark, tmp_path):
     assert as_set(cells, "sheet_name", "row_id", "phenotype_id") == expected
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_blank_lines_of_a_csv_export_count_as_rows(spark, tmp_path, end):
+    lines = ["\ufeffphenotype_id,case.cond", '5" tall,1', "", f'b,"2,{end}{end}3"', "", "", "c,4"]
+    (tmp_path / "renal.csv").write_bytes(end.join(lines).encode())
+
+    cells = read_sheets(spark, str(tmp_path / "renal.csv"))
+
+    expected = {(2, '5" tall', "1"), (4, "b", f"2,{end}{end}3"), (7, "c", "4")}
+    assert as_set(cells, "row_id", "phenotype_id", "`case.cond`") == expected
+
+
 def test_unquoted_list_in_a_csv_export_is_not_cut_short(spark, tmp_path):
     (tmp_path / "renal.csv").write_text("phenotype_id,case.cond\nckd,1,2\n")
 

@@ -1,5 +1,6 @@
 """Reading sources and keeping tables. The unreadable values are made up for the tests."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -95,6 +96,31 @@ def test_tsv_keeps_any_text(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_large_file_is_split_over_tasks(spark, tmp_path, configure, end):
+    configure({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1k"})
+    labels = ['a\t"b"', " pad ", "#é\\"]
+    rows = [(n, labels[n % 3]) for n in range(9000)]
+    lines = [delimited.tsv_record([str(n), label]) for n, label in rows]
+    text = end.join(["\ufeffresearch_id\tancestry_pred", *lines, "\t", "", ""])
+    (tmp_path / "ancestry.tsv").write_bytes(text.encode())
+
+    read = read_ancestry(spark, str(tmp_path / "ancestry.tsv"))
+
+    assert read.select(F.spark_partition_id()).distinct().count() > 5
+    assert Counter(read.collect()) == Counter([*rows, (None, None)])
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_either_line_end(spark, tmp_path, end):
+    lines = ["n,text", '1,"x\r\ny"', '2,"x\ny"', '3,"x\ry"', "4,z", ""]
+    (tmp_path / "names.csv").write_bytes(end.join(lines).encode())
+
+    read = delimited.read_delimited(spark, str(tmp_path / "names.csv"), ",")
+
+    assert as_set(read, "n", "text") == {("1", "x\r\ny"), ("2", "x\ny"), ("3", "x\ry"), ("4", "z")}
+
+
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
 
