@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.plans.broadcasts import Sized
+from casemill.plans.skew import scattered_join
 from casemill.schemas import DOMAINS, Domain
 from casemill.sources.omop import Source
 
@@ -40,6 +42,11 @@ def raw_events(source: Source, *domains: Domain) -> DataFrame:
     return stack_domains(lambda domain: as_events(source[domain.events], domain), *domains)
 
 
+def join_concepts(events: DataFrame, concepts: Sized, how: str = "inner") -> DataFrame:
+    """Join events to rows about their concepts, without gathering a common concept in one task."""
+    return scattered_join(events, concepts, CONCEPT_KEY, F.struct("person_id", "event_date"), how)
+
+
 def dated(events: DataFrame) -> DataFrame:
     """The events with a person and a date. No other event counts for any criterion."""
     return events.where("person_id IS NOT NULL AND event_date IS NOT NULL")
@@ -51,10 +58,14 @@ def event_days(events: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("n_records"))
 
 
-def first_events(events: DataFrame) -> DataFrame:
-    """The earliest of the events that differ only in `event_date`: all that labelling needs."""
+def first_events(events: DataFrame, **aggregates: str) -> DataFrame:
+    """The earliest of the events that differ only in `event_date`: all that labelling needs.
+
+    Keywords add SQL aggregates over those events.
+    """
     keys = [name for name in events.columns if name != "event_date"]
-    return events.groupBy(*keys).agg(F.min("event_date").alias("event_date"))
+    more = (F.expr(sql).alias(name) for name, sql in aggregates.items())
+    return events.groupBy(*keys).agg(F.min("event_date").alias("event_date"), *more)
 
 
 def person_concepts(events: DataFrame, people: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from casemill.functions.bitsets import BLOCK_OF_SLOT, SET_OF_SLOT, union_where
 from casemill.functions.dates import age_at
-from casemill.operators.events import CONCEPT_KEY
+from casemill.operators.events import CONCEPT_KEY, join_concepts
+from casemill.plans.broadcasts import Sized
 from casemill.schemas import CONDITION, PROCEDURE, ROLES
 
 # The index column of each role.
@@ -78,8 +79,9 @@ class Reading:
     case_where: str = "true"
     age_bounds: bool = True
 
-    def evidence(self) -> Column:
-        """Aggregate: a struct with one phenotype set for each name in `EVIDENCE`."""
+    def evidence(self, over: str | None = None) -> Column:
+        """Aggregate, or `over` a window: a struct with a phenotype set per name in `EVIDENCE`."""
+        window = f" OVER ({over})" if over else ""
         counts = f"({self.where})"
         is_case = f"{counts} AND ({self.case_where})"
         min_age = "min_age" if self.age_bounds else _DEFAULT_MIN_AGE
@@ -94,14 +96,14 @@ class Reading:
             "case_excl": ("as_case_excl", counts),
             "ctrl_excl": ("as_ctrl_excl", counts),
         }
-        fields = ", ".join(f"{union_where(*sets[name])} AS {name}" for name in EVIDENCE)
+        fields = ", ".join(f"{union_where(*sets[name])}{window} AS {name}" for name in EVIDENCE)
         return F.expr(f"struct({fields})")
 
 
-def match_events(events: DataFrame, people: DataFrame, index: DataFrame) -> DataFrame:
+def match_events(events: DataFrame, people: DataFrame, index: Sized) -> DataFrame:
     """The events of `people`, each with the `age` then and the index rows of its concept."""
     aged = events.join(people.select("person_id", "dob"), "person_id")
-    return aged.withColumn("age", age_at("event_date")).join(index, CONCEPT_KEY)
+    return join_concepts(aged.withColumn("age", age_at("event_date")), index)
 
 
 def gather_evidence(matches: DataFrame, **readings: Reading) -> DataFrame:

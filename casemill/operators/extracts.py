@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.events import as_events, join_concepts, stack_domains
+from casemill.plans.broadcasts import Sized
 from casemill.schemas import CONDITION, DOMAINS, ICD_VOCABULARIES, Domain
 
 MAPS_TO = "Maps to"
@@ -22,11 +24,13 @@ def standard_concepts(concept: DataFrame, *domains: Domain) -> DataFrame:
     return concept.where(f"{IS_STANDARD} AND domain_id IN ({names})")
 
 
-def extract_events(raw: DataFrame, standard: DataFrame, domain: Domain) -> DataFrame:
+def extract_events(raw: DataFrame, standard: Sized, domain: Domain) -> DataFrame:
     """Events coded with a standard concept of their domain. Repeats and null dates stay."""
-    ids = standard.where(in_domain(domain)).selectExpr(f"concept_id AS {domain.concept_id}")
-    kept = raw.join(ids, domain.concept_id, "left_semi")
-    return kept.select("person_id", domain.concept_id, domain.date)
+    events = stack_domains(lambda _: as_events(raw, domain), domain)
+    kept = join_concepts(events, standard, "left_semi")
+    return kept.select("person_id", "concept_id", "event_date").toDF(
+        "person_id", domain.concept_id, domain.date
+    )
 
 
 def standard_pairs(concept_ancestor: DataFrame, standard: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from casemill.functions.bitsets import unpack
 from casemill.functions.dates import age_at
 from casemill.functions.reshaping import stack
-from casemill.operators.events import CONCEPT_KEY, first_events
+from casemill.operators.events import first_events, join_concepts
 from casemill.operators.evidence import ROLE_SETS
 from casemill.operators.study import BLOCK_KEY, Study
+from casemill.plans.broadcasts import Sized
 
 
 def _per_criterion(rows: DataFrame) -> DataFrame:
@@ -17,19 +18,19 @@ def _per_criterion(rows: DataFrame) -> DataFrame:
     return unpack(rows.selectExpr("*", by_role), "phenotypes")
 
 
-def set_matches(events: DataFrame, sets: DataFrame, people: DataFrame) -> DataFrame:
+def set_matches(events: DataFrame, sets: Sized, people: DataFrame) -> DataFrame:
     """Each person's first event per concept, beside every row of `sets` that has the concept.
 
-    `sets` should be a `lookup_table`. Only `people` are kept, with their columns. The result is
-    partitioned by person before it multiplies, so grouping it by person and set needs no shuffle.
+    Only `people` are kept, with their columns. The result is partitioned by person before it
+    multiplies, so grouping it by person and set needs no shuffle if the sets can be broadcast.
     """
-    firsts = first_events(events.join(sets, CONCEPT_KEY, "left_semi"))
-    return firsts.repartition("person_id").join(people, "person_id").join(sets, CONCEPT_KEY)
+    firsts = first_events(join_concepts(events, sets, "left_semi"))
+    return join_concepts(firsts.repartition("person_id").join(people, "person_id"), sets)
 
 
 def matching_events(study: Study) -> DataFrame:
     """Every dated event, repeats included, once for each `slot` and `role` that it matches."""
-    matched = _per_criterion(study.events.join(study.index, CONCEPT_KEY))
+    matched = _per_criterion(study.indexed_events())
     return matched.select("slot", "role", "domain_id", "person_id", "concept_id", "event_date")
 
 
@@ -40,7 +41,7 @@ def matching_days(study: Study) -> DataFrame:
     the last shuffle.
     """
     days = (
-        study.events.join(study.index, CONCEPT_KEY)
+        study.indexed_events()
         .groupBy(*BLOCK_KEY, "domain_id", "event_date")
         .agg(*(F.bit_or(name).alias(name) for name in ROLE_SETS.values()))
     )
@@ -86,14 +87,24 @@ def onsets(study: Study) -> DataFrame:
 
 def case_histories(study: Study) -> DataFrame:
     """Each case with `ancestry`, `first_date`, `onset_age` and the `n_dates` of case events."""
-    cases = study.cohorts().select(*BLOCK_KEY, "ancestry", "dob", "cases")
+    # Only case events need their dates. Domains stay apart until the universe has been tested.
+    day = F.expr("if(as_case != 0, event_date, NULL) AS event_date")
     days = (
-        study.events.join(study.index.where("as_case != 0"), CONCEPT_KEY)
-        .groupBy(*BLOCK_KEY, "event_date")
-        .agg(F.bit_or("as_case").alias("as_case"))
+        study.indexed_events()
+        .groupBy(*BLOCK_KEY, day, "domain_id", "min_age", "max_age")
+        .agg(*(F.bit_or(name).alias(name) for name in ROLE_SETS.values()))
+        .repartition("person_id")
+        .join(study.people_lookup.select("person_id", "ancestry", "dob"), "person_id")
+        .withColumn("age", age_at("event_date"))
+    )
+    case_days = (
+        study.with_cases(days)
+        .where("as_case & cases != 0")
+        .groupBy(*BLOCK_KEY, "ancestry", "dob", "event_date")
+        .agg(F.expr("bit_or(as_case & cases) AS phenotypes"))
     )
     return (
-        unpack(days.repartition(*BLOCK_KEY).join(cases, BLOCK_KEY), "as_case & cases")
+        unpack(case_days, "phenotypes")
         .groupBy(*BLOCK_KEY, "slot", "ancestry", "dob")
         .agg(F.min("event_date").alias("first_date"), F.count("*").alias("n_dates"))
         .withColumn("onset_age", age_at("first_date"))

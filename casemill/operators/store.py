@@ -1,15 +1,24 @@
 """The analysis store: the six tables that labelling reads."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.operators import extracts
 from casemill.operators.concept_sets import concept_seeds, concept_sets
-from casemill.operators.events import CONCEPT_KEY, as_events, dated, raw_events, stack_domains
+from casemill.operators.events import (
+    CONCEPT_KEY,
+    as_events,
+    dated,
+    join_concepts,
+    raw_events,
+    stack_domains,
+)
 from casemill.operators.people import base_universe, with_ancestry
-from casemill.plans.broadcasts import lookup_table
+from casemill.plans.broadcasts import Sized, measure
+from casemill.plans.pruning import covering_filter
 from casemill.schemas import DOMAINS, Domain
 from casemill.sources.ancestry import ancestry_labels
 from casemill.sources.omop import Source
@@ -37,10 +46,30 @@ class Store:
     def __getitem__(self, table: str) -> DataFrame:
         return self._load(table)
 
-    def events(self, *domains: Domain) -> DataFrame:
-        """The `EVENT_COLUMNS` of the dated events, repeats included; by default of both domains."""
+    def records(self, *domains: Domain) -> DataFrame:
+        """The `EVENT_COLUMNS` of all stored events; by default of both domains."""
         both = stack_domains(lambda domain: as_events(self[domain.events], domain), *domains)
-        return dated(both).select(*EVENT_COLUMNS)
+        return both.select(*EVENT_COLUMNS)
+
+    def events(self, *domains: Domain) -> DataFrame:
+        """The `records` with a person and a date, repeats included."""
+        return dated(self.records(*domains))
+
+    def pruned(self, events: DataFrame, wanted: Sized) -> DataFrame:
+        """This store's `events`, without most of those whose concepts are not `wanted`.
+
+        The filter is pushed to the files, which are sorted by concept, so the row groups and pages
+        of other concepts are not read. Concepts too many to broadcast would leave nothing to skip.
+        """
+        if not wanted.is_small:
+            return events
+        concepts = wanted.rows.select(*CONCEPT_KEY).toArrow()
+        domains, ids = (concepts[name].to_numpy() for name in CONCEPT_KEY)
+        tests = (
+            f"domain_id = '{d.name}' AND {covering_filter('concept_id', ids[domains == d.name])}"
+            for d in DOMAINS
+        )
+        return events.where(" OR ".join(tests))
 
     def hierarchy(self) -> DataFrame:
         """The listed pairs: `domain_id`, `ancestor_concept_id`, `descendant_concept_id`."""
@@ -78,9 +107,9 @@ class SourceStore(Store):
         return extracts.standard_concepts(self.source["concept"]).select(*CONCEPT_KEY)
 
     @cached_property
-    def standard(self) -> DataFrame:
+    def standard(self) -> Sized:
         """`standard_ids`, measured and ready to be joined to events."""
-        return lookup_table(self.standard_ids())
+        return measure(self.standard_ids())
 
     def ancestry(self) -> DataFrame:
         """The rows of the ancestry file."""
@@ -90,17 +119,20 @@ class SourceStore(Store):
 
     def flagged_events(self) -> DataFrame:
         """Every raw event, with whether its concept `is_standard` in the event's domain."""
-        flags = self.standard.selectExpr("*", "true AS is_standard")
-        return raw_events(self.source).join(flags, CONCEPT_KEY, "left").fillna(False, "is_standard")
+        flags = replace(self.standard, rows=self.standard.rows.selectExpr("*", "true is_standard"))
+        return join_concepts(raw_events(self.source), flags, "left").fillna(False, "is_standard")
 
     def usable_events(self, *domains: Domain) -> DataFrame:
         """The rows behind `events`, with all their raw columns."""
-        raw = raw_events(self.source, *domains)
-        return dated(raw).join(self.standard, CONCEPT_KEY, "left_semi")
+        return join_concepts(dated(raw_events(self.source, *domains)), self.standard, "left_semi")
 
     def events(self, *domains: Domain) -> DataFrame:
         return self.usable_events(*domains).select(*EVENT_COLUMNS)
 
+    def pruned(self, events: DataFrame, wanted: Sized) -> DataFrame:
+        """Raw tables are in the order of arrival, so no part of them could be skipped."""
+        return events
+
     def hierarchy(self) -> DataFrame:
         return extracts.standard_pairs(self.source["concept_ancestor"], self.standard_ids())
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemill.functions.bitsets import BLOCK_OF_SLOT, SET_OF_SLOT, union_where, unpack
 from casemill.operators import concept_sets, evidence
 from casemill.operators.cohorts import status, with_cohorts
-from casemill.operators.events import CONCEPT_KEY, first_events
+from casemill.operators.events import CONCEPT_KEY, first_events, join_concepts
 from casemill.operators.panel import Panel
 from casemill.operators.people import base_universe
 from casemill.operators.store import SourceStore, Store
@@ -60,7 +60,8 @@ class Study:
     def restricted_to(self, demographics: DataFrame, events: DataFrame) -> "Study":
         """This study for other people and events. The panel and the index are shared."""
         other = copy.copy(self.prepare())
-        other._people, other.events = measure(base_universe(demographics)), events
+        other._people = measure(base_universe(demographics))
+        other.events = other._pruned_events = events
         return other
 
     def with_definitions(self, definitions: DataFrame) -> "Study":
@@ -124,11 +125,28 @@ class Study:
         """One row per `slot` and concept that defines its cases."""
         return unpack(self._index.rows, "as_case").select("slot", *CONCEPT_KEY)
 
-    def first_events(self) -> DataFrame:
-        """The eligible people's earliest event of each of their concepts, kept for repeated use."""
-        firsts = first_events(self.prepare().events)
+    def first_events(self, **aggregates: str) -> DataFrame:
+        """The eligible people's earliest event of each of their concepts, kept for repeated use.
+
+        That is all that labelling needs. Keywords add SQL aggregates over the concept's events, so
+        that a report gets its labels and its own figures from one scan.
+        """
+        firsts = first_events(self.prepare().events, **aggregates)
         return checkpoint(firsts.join(self.people_lookup.select("person_id"), "person_id"))
 
+    @cached_property
+    def _pruned_events(self) -> DataFrame:
+        return self.store.pruned(self.prepare().events, self._index)
+
+    def indexed_events(self) -> DataFrame:
+        """Everyone's dated events beside the index rows that they match."""
+        return join_concepts(self._pruned_events, self._index)
+
+    def events_in_use(self, events: DataFrame | None = None) -> DataFrame:
+        """Those of the `events`, by default the store's, that match any criterion."""
+        events = self._pruned_events if events is None else events
+        return join_concepts(events, self._index, "left_semi")
+
     def matches(self, events: DataFrame | None = None) -> DataFrame:
         """Eligible people's `events`, by default the store's, beside the index rows they match.
 
@@ -138,11 +156,24 @@ class Study:
         by person before the blocks multiply them.
         """
         self.prepare()
-        events = self.events if events is None else events
+        events = self._pruned_events if events is None else events
         if not self._people.is_small or self.panel.n_blocks > _FEW_BLOCKS:
-            in_use = events.join(self.index.select(*CONCEPT_KEY), CONCEPT_KEY, "left_semi")
-            events = first_events(in_use).repartition("person_id")
-        return evidence.match_events(events, self.people_lookup, self.index)
+            events = first_events(self.events_in_use(events)).repartition("person_id")
+        return self.match_reduced(events)
+
+    def match_reduced(self, events: DataFrame) -> DataFrame:
+        """`matches` for `events` of which nobody has many."""
+        return evidence.match_events(events, self.people_lookup, self._index)
+
+    def with_cases(self, matches: DataFrame) -> DataFrame:
+        """Give each of the `matches` the set `cases` of its person and block.
+
+        A case always has a match, so a report on the cases' events needs no second scan. The
+        matches must be reduced to a bounded number per person, such as one per concept or per day.
+        """
+        gathered = evidence.Reading().evidence(over=f"PARTITION BY {', '.join(BLOCK_KEY)}")
+        rows = with_cohorts(self.with_requirements(matches.withColumn("evidence", gathered)))
+        return rows.select(*matches.columns, "cases")
 
     def with_requirements(self, rows: DataFrame) -> DataFrame:
         """Add the sets `eligible`, `needs_condition` and `needs_procedure` of each row's block."""

@@ -55,6 +55,10 @@ class Sized:
         """The rows, with a broadcast hint only if they are small."""
         return self.rows.hint("broadcast") if self.is_small else self.rows
 
+    def where(self, condition: Column | str) -> "Sized":
+        """Some of the rows. The size of all of them stands as a bound."""
+        return replace(self, rows=self.rows.where(condition))
+
     def narrowed(self, *columns: str) -> DataFrame:
         """`hinted` for some of the measured columns, given as SQL."""
         return replace(self, rows=self.rows.selectExpr(*columns)).hinted

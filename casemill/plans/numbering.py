@@ -35,8 +35,9 @@ def chain_runs(
         so_far[group] += run["length"]
 
     shifted = in_order.select(keys).append_column("_shift", pa.array(shifts, pa.int64()))
+    sized = Sized(rows.sparkSession.createDataFrame(shifted), len(shifted), 2 * shifted.nbytes)
     return (
-        rows.join(rows.sparkSession.createDataFrame(shifted), keys)
+        rows.join(sized.hinted, keys)
         .withColumn(position, F.col(position) + F.col("_shift"))
         .select(*(f"`{name}`" for name in rows.columns))
     )

@@ -1,14 +1,32 @@
-"""A join for rows that cannot be reduced per key first."""
+"""Joins for rows that cannot be reduced per key first."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.plans.broadcasts import lookup_table, measure
+from casemill.plans.broadcasts import Sized, lookup_table, measure
 from casemill.plans.parallel import shuffle_partitions
 
 # Hot keys are cut into pieces this much smaller than a task, so that the pieces spread evenly.
 _PIECES_PER_TASK = 32
 
+_MOST_COPIES = 256
+
+
+def scattered_join(
+    rows: DataFrame, side: Sized, key: list[str], row_id: Column, how: str = "inner"
+) -> DataFrame:
+    """Join a `side` that is tiny beside the `rows`, such as a vocabulary, on a skewed `key`.
+
+    A side that is too large to broadcast is copied instead, and every key's rows are scattered over
+    the copies by `row_id`. That needs no counts, so `rows` may be a stream.
+    """
+    if side.is_small:
+        return rows.join(side.hinted, key, how)
+    n_copies = min(shuffle_partitions(rows.sparkSession), _MOST_COPIES)
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(n_copies)))
+    copied = side.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    return scattered.join(copied, [*key, "_salt"], how).drop("_salt")
+
 
 def salted_left_join(rows: DataFrame, other: DataFrame, key: str, row_id: Column) -> DataFrame:
     """Left-join `other`, which has one row per `key`, although a key may hold most of `rows`.

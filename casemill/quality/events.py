@@ -1,13 +1,15 @@
 """Audits of the raw events, and the recovery of those that the store drops."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.events import CONCEPT_KEY, UNKNOWN_SITE, raw_events
+from casemill.operators.events import CONCEPT_KEY, UNKNOWN_SITE, join_concepts, raw_events
 from casemill.operators.extracts import IS_STANDARD, MAPS_TO
 from casemill.operators.store import SourceStore
-from casemill.plans.broadcasts import lookup_table
-from casemill.plans.skew import salted_left_join
+from casemill.plans.broadcasts import measure
+from casemill.plans.skew import salted_left_join, scattered_join
 from casemill.vocabulary.hierarchy import valid_links
 
 
@@ -25,25 +27,21 @@ def dropped_events(events: DataFrame, concept: DataFrame) -> DataFrame:
     END AS outcome"""
     # A whole vocabulary is too large to broadcast, but the concepts in use seldom are.
     used = events.groupBy(*CONCEPT_KEY).count().join(known, "concept_id", "left")
-    outcomes = lookup_table(
-        used.selectExpr(
-            "domain_id AS used_domain",
-            "concept_id AS used_id",
-            outcome,
-            "coalesce(vocabulary_id, 'unknown') AS vocabulary_id",
-            "count",
-        )
-    )
-    group = [F.col("used_domain").alias("domain_id"), "outcome", "vocabulary_id"]
-    rows = outcomes.groupBy(*group).agg(
-        F.sum("count").alias("n_rows"), F.count("used_id").alias("n_concepts")
+    # A null concept has an outcome too, and inside a struct it is equal to itself.
+    concept_key = f"struct({', '.join(CONCEPT_KEY)}) AS concept"
+    vocabulary = "coalesce(vocabulary_id, 'unknown') AS vocabulary_id"
+    outcomes = measure(used.selectExpr(*CONCEPT_KEY, outcome, vocabulary, "count"))
+    key = ["domain_id", "outcome", "vocabulary_id"]
+    rows = outcomes.rows.groupBy(*key).agg(
+        F.sum("count").alias("n_rows"), F.count("concept_id").alias("n_concepts")
     )
+    keyed = replace(outcomes, rows=outcomes.rows.selectExpr(concept_key, *key))
+    senders = events.selectExpr(concept_key, "person_id")
     people = (
-        events.join(outcomes, F.expr("domain_id = used_domain AND concept_id <=> used_id"))
-        .groupBy(*group)
+        scattered_join(senders, keyed, ["concept"], F.col("person_id"))
+        .groupBy(*key)
         .agg(F.count_distinct("person_id").alias("n_people"))
     )
-    key = ["domain_id", "outcome", "vocabulary_id"]
     return people.join(rows, key).select(*key, "n_rows", "n_people", "n_concepts")
 
 
@@ -84,14 +82,15 @@ def recover_events(store: SourceStore) -> DataFrame:
     links = valid_links(store.source["concept_relationship"], MAPS_TO)
     standard = store.standard_ids().withColumnRenamed("concept_id", "head")
     mappings = links.join(standard, "head").selectExpr("domain_id", "tail AS concept_id", "head")
-    targets = lookup_table(mappings.distinct())
-    fallbacks = targets.toDF("fallback_domain", "fallback_id", "fallback_head")
-    falls_back = "head IS NULL AND domain_id = fallback_domain AND source_concept_id = fallback_id"
+    targets = measure(mappings.distinct())
+    fallback_key = ["domain_id", "source_concept_id"]
+    fallbacks = replace(targets, rows=targets.rows.toDF(*fallback_key, "fallback_head"))
+    dropped = join_concepts(raw_events(store.source), store.standard, "left_anti")
+    mapped = join_concepts(dropped, targets, "left").withColumn(
+        "source_concept_id", F.expr("if(head IS NULL, source_concept_id, NULL)")
+    )
     return (
-        raw_events(store.source)
-        .join(store.standard, CONCEPT_KEY, "left_anti")
-        .join(targets, CONCEPT_KEY, "left")
-        .join(fallbacks, F.expr(falls_back), "left")
+        scattered_join(mapped, fallbacks, fallback_key, F.col("occurrence_id"), "left")
         .selectExpr(
             "domain_id",
             "occurrence_id",

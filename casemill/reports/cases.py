@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from casemill.functions.bitsets import contains, unpack
 from casemill.functions.dates import age_at
-from casemill.operators.events import CONCEPT_KEY
+from casemill.operators.events import CONCEPT_KEY, first_events
 from casemill.operators.occurrences import case_histories
 from casemill.operators.study import BLOCK_KEY, Study
 
 
 def control_cohort(study: Study) -> DataFrame:
     """Each control with the date and age up to which their records show them unaffected."""
-    last_seen = study.events.groupBy("person_id").agg(F.max("event_date").alias("last_date"))
+    firsts = study.first_events(last_date="max(event_date)")
+    last_seen = firsts.groupBy("person_id").agg(F.max("last_date").alias("last_date"))
     people = study.people.join(last_seen, "person_id", "left")
-    controls = unpack(study.cohorts(people.withColumn("last_age", age_at("last_date"))), "controls")
+    people = people.withColumn("last_age", age_at("last_date"))
+    controls = unpack(study.cohorts(people, firsts.drop("last_date")), "controls")
     return study.panel.named(
         controls.select("slot", "person_id", "ancestry", "last_date", "last_age")
     )
@@ -26,17 +28,9 @@ def _case_concepts(study: Study, **dates: str) -> DataFrame:
     Keywords are further SQL aggregates over the concept's events. A case's rows share a window,
     and there is at most one for each concept of the vocabulary.
     """
-    cases = study.cohorts().select(*BLOCK_KEY, "cases")
-    index = study.index.where("as_case != 0")
-    concepts = (
-        study.events.join(index, CONCEPT_KEY, "left_semi")
-        .groupBy("person_id", *CONCEPT_KEY)
-        .agg(
-            F.min("event_date").alias("first_date"),
-            *(F.expr(sql).alias(name) for name, sql in dates.items()),
-        )
-    )
-    matched = concepts.join(index, CONCEPT_KEY).repartition(*BLOCK_KEY).join(cases, BLOCK_KEY)
+    concepts = first_events(study.events_in_use(), **dates).repartition("person_id")
+    matched = study.with_cases(study.match_reduced(concepts))
+    matched = matched.withColumnRenamed("event_date", "first_date")
     case = Window.partitionBy(*BLOCK_KEY, "slot")
     return unpack(matched, "as_case & cases").withColumns(
         {"onset_date": F.min("first_date").over(case), "n_concepts": F.count("*").over(case)}

@@ -7,19 +7,21 @@ from casemill.functions.bitsets import contains, unpack, unpack_arrays
 from casemill.functions.reshaping import stack
 from casemill.operators.cohorts import LABELLED
 from casemill.operators.counts import concept_counts, status_counts
-from casemill.operators.events import CONCEPT_KEY, UNKNOWN_SITE, person_concepts
+from casemill.operators.events import CONCEPT_KEY, UNKNOWN_SITE, dated, person_concepts
 from casemill.operators.people import is_female
+from casemill.operators.store import EVENT_COLUMNS
 from casemill.operators.study import Study
 from casemill.plans.broadcasts import lookup_table
+from casemill.plans.checkpoints import checkpoint
 
 _BALANCED = ["age_at_consent", "is_female", "n_event_days"]
 
 
 def case_control_balance(study: Study) -> DataFrame:
     """Means and standardised difference of age, sex and days with records, per phenotype."""
-    days = study.events.groupBy("person_id").agg(
-        F.count_distinct("event_date").alias("n_event_days")
-    )
+    firsts = study.first_events(days="collect_set(event_date)")
+    days = firsts.select("person_id", F.explode("days").alias("day")).groupBy("person_id")
+    days = days.agg(F.count_distinct("day").alias("n_event_days"))
     people = study.people.join(days, "person_id", "left").fillna(0, "n_event_days")
     moments = [
         F.expr(f"{function}({name}) AS {function}_{name}")
@@ -33,8 +35,9 @@ def case_control_balance(study: Study) -> DataFrame:
         "mean",
         "variance",
     )
+    cohorts = study.cohorts(people.withColumn("is_female", is_female()), firsts.drop("days"))
     sides = (
-        unpack(study.cohorts(people.withColumn("is_female", is_female())), LABELLED)
+        unpack(cohorts, LABELLED)
         .groupBy("slot", contains("cases").alias("is_case"))
         .agg(*moments)
         .selectExpr("slot", "is_case", by_covariate)
@@ -51,21 +54,30 @@ def case_control_balance(study: Study) -> DataFrame:
     return study.panel.completed(compared, covariate=_BALANCED).fillna(0, ["n_cases", "n_controls"])
 
 
-def home_sites(raw_events: DataFrame) -> DataFrame:
-    """The `site_code` that sent most of each person's distinct events; of several, the least."""
+def home_sites(sent: DataFrame) -> DataFrame:
+    """The `site_code` with most of each person's `n_events`; of several, the least."""
     return (
-        raw_events.where("person_id IS NOT NULL AND site_code IS NOT NULL")
+        sent.where("site_code IS NOT NULL")
         .groupBy("person_id", "site_code")
-        .agg(F.count_distinct("domain_id", "occurrence_id").alias("n_events"))
+        .agg(F.sum("n_events").alias("n_events"))
         .groupBy("person_id")
         .agg(F.expr("min(struct(-n_events, site_code)).site_code AS site_code"))
     )
 
 
-def site_case_rates(study: Study, raw_events: DataFrame) -> DataFrame:
+def site_case_rates(study: Study, flagged_events: DataFrame) -> DataFrame:
     """Each home site's cases against those expected from its mix of ancestry and sex."""
-    people = study.people.join(home_sites(raw_events), "person_id", "left")
-    cohorts = study.cohorts(people.fillna(UNKNOWN_SITE, "site_code"))
+    sent = checkpoint(
+        flagged_events.where("person_id IS NOT NULL")
+        .groupBy("person_id", *CONCEPT_KEY, "site_code")
+        .agg(
+            F.count_distinct("occurrence_id").alias("n_events"),
+            F.expr("min(if(is_standard, event_date, NULL)) AS event_date"),
+        )
+    )
+    people = study.prepare().people.join(home_sites(sent), "person_id", "left")
+    events = dated(sent).select(*EVENT_COLUMNS)
+    cohorts = study.cohorts(people.fillna(UNKNOWN_SITE, "site_code"), events)
     all_sites = Window.partitionBy("slot", "ancestry", "sex_at_birth")
     n_labelled = F.col("n_cases") + F.col("n_controls")
     case_rate = F.sum("n_cases").over(all_sites) / F.sum(n_labelled).over(all_sites)

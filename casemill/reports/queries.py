@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.operators.events import raw_events
 from casemill.operators.occurrences import case_histories
 from casemill.operators.study import Study
 from casemill.reports import cases, confounding, flow, overlap, sampling, stratified
@@ -75,8 +74,8 @@ def case_control_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and expected cases per site, to spot differences in coding."""
-    source = Source.from_folder(spark, data_dir)
-    return confounding.site_case_rates(Study.from_source(source), raw_events(source))
+    study = Study.from_folder(spark, data_dir)
+    return confounding.site_case_rates(study, study.store.flagged_events())
 
 
 def comorbidity_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

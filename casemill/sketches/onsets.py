@@ -8,7 +8,7 @@ from casemill.operators.concept_sets import rollup_sets
 from casemill.operators.extracts import in_domain
 from casemill.operators.occurrences import set_matches
 from casemill.operators.store import SourceStore
-from casemill.plans.broadcasts import lookup_table
+from casemill.plans.broadcasts import measure
 from casemill.plans.parallel import together
 from casemill.schemas import CONDITION
 
@@ -26,7 +26,7 @@ def onset_quantiles(store: SourceStore) -> DataFrame:
     conditions = store.standard_ids().where(in_domain(CONDITION))
     sets, events, people = together(
         conditions.sparkSession,
-        lambda: lookup_table(rollup_sets(conditions, store.hierarchy())),
+        lambda: measure(rollup_sets(conditions, store.hierarchy())),
         lambda: store.events(CONDITION),
         store.people,
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.bitsets import BLOCK_OF_SLOT, contains
 from casemill.operators import concept_sets
-from casemill.operators.events import CONCEPT_KEY, person_concepts
+from casemill.operators.events import CONCEPT_KEY, join_concepts, person_concepts
 from casemill.operators.evidence import ROLE_SETS
 from casemill.operators.extracts import IS_STANDARD, in_domain, standard_concepts
 from casemill.operators.occurrences import set_matches
@@ -75,7 +75,7 @@ def role_conflicts(study: Study) -> DataFrame:
         memberships.withColumn("role", F.explode(F.array_remove("roles", "case"))).drop("roles")
     )
     barred = (
-        set_matches(study.events, shared.hinted, study.people_lookup)
+        set_matches(study.events, shared, study.people_lookup)
         .select("person_id", *criterion)
         .distinct()
         .groupBy(*criterion)
@@ -104,7 +104,7 @@ def procedure_coverage(store: SourceStore, definitions: DataFrame) -> DataFrame:
         lambda: store.events(PROCEDURE),
     )
     reached = (
-        set_matches(events, sets.hinted, store.people().select("person_id"))
+        set_matches(events, sets, store.people().select("person_id"))
         .select("person_id", *row)
         .distinct()
         .withColumn("n_routes", F.count("*").over(Window.partitionBy("person_id", *criterion)))
@@ -140,7 +140,7 @@ def concept_set_gaps(
         *(F.bit_or(name).alias(name) for name in ROLE_SETS.values())
     )
     of_role = " ".join(f"WHEN '{role}' THEN {name}" for role, name in ROLE_SETS.items())
-    gap_events = study.events.join(gaps.hinted, CONCEPT_KEY, "left_semi")
+    gap_events = join_concepts(study.events, gaps, "left_semi")
     missed = (
         person_concepts(gap_events, study.people_lookup)
         .join(gaps.hinted, CONCEPT_KEY)

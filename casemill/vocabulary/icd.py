@@ -12,7 +12,7 @@ from casemill.operators.graphs import connected_components
 from casemill.operators.occurrences import set_matches
 from casemill.operators.rollups import distinct_sets, memberships
 from casemill.operators.store import EVENT_COLUMNS, SourceStore, Store
-from casemill.plans.broadcasts import Sized, lookup_table, measure
+from casemill.plans.broadcasts import Sized, measure
 from casemill.plans.checkpoints import checkpoint
 from casemill.plans.numbering import dense_ids, for_every
 from casemill.plans.parallel import together
@@ -59,7 +59,7 @@ def phenome_counts(store: Store) -> DataFrame:
     )
     kinds = stack([("true", "matched"), ("false", "without_onset_age")], "is_match", "code_nos")
     matched = (
-        set_matches(events, sets.hinted, people.hinted)
+        set_matches(events, sets, people.hinted)
         .groupBy("person_id", "ancestry")
         .agg(
             distinct_sets().alias("matched"),
@@ -92,7 +92,7 @@ def source_concordance(store: SourceStore, definitions: DataFrame) -> DataFrame:
     )
     matches = set_matches(
         store.events(CONDITION).union(as_sent.select(*EVENT_COLUMNS)),
-        lookup_table(mapped.unionByName(recorded)),
+        measure(mapped.unionByName(recorded)),
         store.people().select("person_id"),
     )
     names = ("n_mapped_only", "n_recorded_only", "n_both")
@@ -118,7 +118,7 @@ def code_collisions(store: Store) -> DataFrame:
     )
     sides = stack([("true", "icd9_concepts"), ("false", "icd10_concepts")], "is_icd9", "ids")
     targets = collisions.selectExpr("icd_code", sides).withColumn("concept_id", F.explode("ids"))
-    sets = lookup_table(_expanded(targets, store, "icd_code", "is_icd9"))
+    sets = measure(_expanded(targets, store, "icd_code", "is_icd9"))
     matches = set_matches(store.events(CONDITION), sets, store.people().select("person_id"))
     counts = _compare(matches, "icd_code", "is_icd9", ("n_icd9_only", "n_icd10_only", "n_both"))
     return collisions.join(counts, "icd_code", "left").fillna(0)

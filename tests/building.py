@@ -1,5 +1,6 @@
 """Building small tables for tests. Every record here is made up."""
 
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -54,6 +55,27 @@ def write_folder(folder: Path, tables: dict[str, Rows], n_parts: int = 1) -> str
     return str(folder)
 
 
+def tables_of(histories: dict[int, list[int]], **definitions: dict) -> dict[str, Rows]:
+    """Tables of eligible women of one ancestry, each with some conditions, and of definitions."""
+    person = {"has_whole_genome_variant": 1, "has_ehr_data": 1, "sex_at_birth": "Female"}
+    event = {"condition_start_date": date(2020, 1, 1)}
+    standard = {"domain_id": "Condition", "standard_concept": "S"}
+    return {
+        "cb_search_person": [person | {"person_id": p, "dob": date(1970, 1, 1)} for p in histories],
+        "ancestry_preds": [{"research_id": p, "ancestry_pred": "eur"} for p in histories],
+        "concept": [standard | {"concept_id": c} for c in set().union(*histories.values())],
+        "condition_occurrence": [
+            event | {"person_id": p, "condition_concept_id": concept}
+            for p, concepts in histories.items()
+            for concept in concepts
+        ],
+        "phenotype_library": [
+            {"phenotype_id": name, "definition_no": 1, **fields}
+            for name, fields in definitions.items()
+        ],
+    }
+
+
 def as_set(rows: DataFrame, *columns: str) -> set[tuple]:
     return {tuple(row) for row in (rows.select(*columns) if columns else rows).collect()}
 

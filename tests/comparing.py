@@ -60,3 +60,8 @@ def stated(name: str, data_dir: str) -> pd.DataFrame:
 
 def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(SQL[name], data_dir))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
