@@ -19,3 +19,7 @@ class OutputError(InputError):
 
 class IncompleteStoreError(InputError):
     """A store was never built, or its last build did not finish."""
+
+
+class StaleResultsError(InputError):
+    """A study's results are older than its store or its sheets, or were never finished."""

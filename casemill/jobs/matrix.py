@@ -1,5 +1,8 @@
 """The wide person-by-phenotype matrix that association tools read."""
 
+import csv
+import io
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -8,14 +11,8 @@ from pyspark.sql import functions as F
 from casemill.functions.bitsets import BLOCK_SIZE
 from casemill.operators.cohorts import CASE, CONTROL, per_person
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.numbering import chain_runs
-from casemill.sources.delimited import NOT_AVAILABLE, TAB, read_records, tsv_record
-from casemill.sources.files import replacing
-
-# Spark puts a row's place in its partition into the low bits of an increasing id.
-_PLACE_IN_PARTITION = 2**33 - 1
-
-_FIELD_AFTER_TAB = r'\t("(?:[^"]++|"")*+"|[^\t]*+)'
+from casemill.sources.delimited import NOT_AVAILABLE, TAB, tsv_record, write_lines
+from casemill.sources.person_files import PersonFile
 
 
 def matrix_columns(definitions: DataFrame, *fields: str) -> list[Row]:
@@ -86,41 +83,24 @@ class Matrix:
             rows = rows.repartition(1).sortWithinPartitions("person_id")
         record = F.concat_ws(TAB, "person_id", _cells(columns))
         header = tsv_record(["person_id", *(column.phenotype_id for column in columns)])
-        opens_part = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
-        text = F.concat_ws("\n", F.when(opens_part, header), F.when(~is_header, record))
-        replacing(rows.select(text.alias("value")), path).text(path)
+        write_lines(rows.select(F.when(~is_header, record).alias("line")), header, path)
 
 
 def read_matrix_lines(spark: SparkSession, path: str) -> DataFrame:
     """A written matrix as `line_no` and `line_text`, with the header once, as line 1."""
-    records = checkpoint(read_records(spark, path))
-    header = records.where("record_no = 1").selectExpr("1L AS line_no", "text AS line_text")
-    body = chain_runs(records.where("record_no > 1"), "record_no", ["file"])
-    return header.distinct().union(body.selectExpr("record_no + 1", "text"))
-
-
-def read_matrix_cells(spark: SparkSession, paths: str | list[str], **origin: Column) -> DataFrame:
-    """Written matrices as `phenotype_id`, `person_id` and `status`.
-
-    Keywords add leading columns, computed from the URI in the column `file`.
-    """
-    records = read_records(spark, paths)
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    ids = F.transform(F.regexp_extract_all("text", F.lit(_FIELD_AFTER_TAB)), unquoted)
-    headers = records.where("record_no = 1").select("file", ids.alias("phenotype_id"))
-    fields = F.split("text", TAB)
-    body = records.where("record_no > 1").select(
-        "file",
-        fields[0].cast("bigint").alias("person_id"),
-        F.slice(fields, 2, F.size(fields)).alias("cell"),
-    )
-    status = F.nullif("cell", F.lit(NOT_AVAILABLE)).cast("int")
-    return (
-        body.join(headers.withColumns(origin), "file")
-        .select(*origin, "person_id", F.inline(F.arrays_zip("phenotype_id", "cell")))
-        .select(*origin, "phenotype_id", "person_id", status.alias("status"))
+    file = PersonFile(spark, path)
+    header = spark.sql("SELECT 1L AS line_no").withColumn("line_text", F.lit(file.header()))
+    return header.union(file.numbered_lines().selectExpr("row_no + 1", "line"))
+
+
+def read_matrix_cells(spark: SparkSession, path: str) -> DataFrame:
+    """A written matrix as `phenotype_id`, `person_id` and `status`. Nothing is shuffled."""
+    file = PersonFile(spark, path)
+    (_, *ids) = next(csv.reader(io.StringIO(file.header(), newline=""), delimiter=TAB))
+    names = F.from_json(F.lit(json.dumps(ids)), "array<string>")
+    cells = file.read().select("person_id", F.posexplode(F.split("line", TAB)).alias("at", "cell"))
+    return cells.where("at > 0").select(
+        F.element_at(names, F.col("at")).alias("phenotype_id"),
+        "person_id",
+        F.nullif("cell", F.lit(NOT_AVAILABLE)).cast("int").alias("status"),
     )

@@ -36,6 +36,13 @@ def write_counts(report: DataFrame, path: str, single_file: bool = False) -> Non
     delimited.write_tsv(ranged.sortWithinPartitions(*REPORT_ORDER).select(*REPORT_COLUMNS), path)
 
 
+def empty_results(spark: SparkSession, outputs: Outputs) -> None:
+    """Replace both results with bare headers, so that nobody takes the old ones for current."""
+    nothing = spark.sql("SELECT string(NULL) AS line")
+    delimited.write_lines(nothing, delimited.tsv_record(REPORT_COLUMNS), outputs.counts)
+    delimited.write_lines(nothing, "person_id", outputs.matrix)
+
+
 def read_counts(spark: SparkSession, paths: str | list[str], **origin: Column) -> DataFrame:
     """Written counts with their `row_no`.
 
@@ -43,7 +50,7 @@ def read_counts(spark: SparkSession, paths: str | list[str], **origin: Column) -
     reports apart.
     """
     schema = ddl(dict.fromkeys(REPORT_COLUMNS, "string"))
-    placed = delimited.with_place(delimited.read_delimited(spark, paths, delimited.TAB, schema))
+    placed = delimited.with_place(delimited.read_whole_files(spark, paths, delimited.TAB, schema))
     numbered = delimited.number_in_file_order(placed.withColumns(origin), "row_no", list(origin))
     return numbered.select(*origin, "row_no", *REPORT_COLUMNS).fillna("", "phenotype_id")
 

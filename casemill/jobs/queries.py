@@ -6,10 +6,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.definitions import json_lines
 from casemill.definitions.files import read_folder_lines
 from casemill.jobs import matrix, phenotypes, store, strata, workflow
 from casemill.jobs.definitions import ConvertedSheets
 from casemill.operators import counts
+from casemill.operators.lookup import case_events
 from casemill.operators.people import covariates
 from casemill.operators.store import STORE_KEYS, SourceStore
 from casemill.operators.study import Study
@@ -51,6 +53,16 @@ def stored_events(spark: SparkSession, data_dir: str, output: str | None = None)
     return store_from_folder(spark, data_dir, output).open().events()
 
 
+def store_concept_lookup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Build the store and fetch from it the events of each definition file's case concepts."""
+    stored = store_from_folder(spark, data_dir, output).open()
+    lines = Source.from_folder(spark, data_dir)["definition_lines"]
+    requests = json_lines.accepted_definitions(checkpoint(json_lines.check_lines(lines)))
+    return case_events(stored, requests, "file_name")
+
+
 def store_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the store and read back when and from what it was built."""
     return store_from_folder(spark, data_dir, output).metadata.read()

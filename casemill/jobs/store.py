@@ -19,6 +19,9 @@ from casemill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# The metadata holds this key while a release is being merged in.
+UNFINISHED_RELEASE = "unfinished_release"
+
 
 class StoreFolder:
     """A store on storage: a folder per table, their TSV copies under `tsv`, and `metadata`.
@@ -47,22 +50,28 @@ class StoreFolder:
         """When and from what the store was built; empty unless the last build finished."""
         return self.metadata.note()
 
+    def versions(self) -> dict[str, int | None]:
+        """The version of each analysis table, which every build, merge and purge raises."""
+        return {name: self.table(name).version() for name in STORE_KEYS}
+
     def open(self) -> Store:
-        """The stored tables. Raises `IncompleteStoreError` unless the last build finished."""
-        if not self.provenance():
+        """The stored tables. Raises `IncompleteStoreError` if a build or refresh is unfinished."""
+        provenance = self.provenance()
+        if not provenance or UNFINISHED_RELEASE in provenance:
             raise IncompleteStoreError(f"The store at {self.path} is missing or incomplete")
         return Store(lambda name: self.table(name).read())
 
-    def write(self, name: str, rows: DataFrame, tsv: bool = False) -> None:
+    def write(self, name: str, rows: DataFrame, tsv: bool = False, **note) -> None:
         """Replace a table, sorted by its key so that a filter on the key skips most of the files.
 
         A TSV copy is written if asked for, and also if there is one, which must not go stale.
         """
-        keys = STORE_KEYS[name]
-        # With the input partition as last key, even a mass of identical rows is split over tasks.
-        tagged = rows.withColumn("origin", F.spark_partition_id())
-        ordered = tagged.repartitionByRange(*keys, "origin").drop("origin")
-        self.table(name).replace(ordered.sortWithinPartitions(*keys))
+        if keys := STORE_KEYS.get(name):
+            # With the input partition as last key, even a mass of equal rows is split over tasks.
+            tagged = rows.withColumn("origin", F.spark_partition_id())
+            rows = tagged.repartitionByRange(*keys, "origin").drop("origin")
+            rows = rows.sortWithinPartitions(*keys)
+        self.table(name).replace(rows, **note)
         if tsv or self.has_tsv(name):
             self.export_tsv(name)
 
@@ -126,6 +135,16 @@ def build_store(
     return store
 
 
+def _has_text(rows: DataFrame) -> bool:
+    return "string" in dict(rows.dtypes).values()
+
+
+def _read_copy(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    if _has_text(rows):
+        return delimited.read_delimited(spark, path, delimited.TAB, rows.schema)
+    return spark.read.csv(path, rows.schema, sep=delimited.TAB, header=True)
+
+
 def _tallies(store: StoreFolder, name: str) -> DataFrame:
     rows = store.table(name).read()
     nulls = " + ".join(f"int({column} IS NULL)" for column in rows.columns)
@@ -138,7 +157,7 @@ def _tallies(store: StoreFolder, name: str) -> DataFrame:
     )
     if not store.has_tsv(name):
         return stored
-    copied = delimited.read_delimited(store.spark, store.tsv_path(name), delimited.TAB, rows.schema)
+    copied = _read_copy(store.spark, store.tsv_path(name), rows)
     return stored.union(copied.selectExpr(f"'{name}'", "NULL", "0", "0", "1"))
 
 
@@ -146,7 +165,7 @@ def measure_store(store: StoreFolder) -> DataFrame:
     """Per written table: its rows, distinct keys and null cells, and the rows of its TSV copy."""
     sums = [F.sum(name).alias(name) for name in ("n_rows", "n_null_cells", "n_tsv_rows")]
     names = files.text_table(store.spark, table_name=list(STORE_KEYS))
-    tallies = [_tallies(store, name) for name in STORE_KEYS]
+    tallies = concurrently(store.spark, lambda name: _tallies(store, name), STORE_KEYS)
     return (
         reduce(DataFrame.union, [*tallies, names.selectExpr("table_name", "NULL", "0", "0", "0")])
         .groupBy("table_name", "key")
@@ -161,8 +180,7 @@ def read_tsv_records(spark: SparkSession, folder: str, tables: dict[str, DataFra
     """The records of the `tables`' TSV copies in `folder`, each header once."""
 
     def paths(with_text: bool) -> list[str]:
-        has_text = {name: "string" in dict(rows.dtypes).values() for name, rows in tables.items()}
-        return [f"{folder}/{name}" for name in tables if has_text[name] == with_text]
+        return [f"{folder}/{name}" for name in tables if _has_text(tables[name]) == with_text]
 
     # Without text columns, every line is a record and only the header starts with a letter.
     plain = spark.read.text(paths(with_text=False)).selectExpr(

@@ -1,25 +1,33 @@
 """A whole study, from raw tables and sheets to matrices and counts, that resumes after a stop."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.definitions.sheets import check_header
+from casemill.errors import StaleResultsError
 from casemill.jobs.definitions import ConvertedSheets
 from casemill.jobs.matrix import read_matrix_cells
-from casemill.jobs.phenotypes import Outputs, write_results
+from casemill.jobs.phenotypes import Outputs, empty_results, write_results
 from casemill.jobs.store import StoreFolder, build_store
+from casemill.operators.store import Store
 from casemill.operators.study import Study
-from casemill.plans.broadcasts import lookup_table
-from casemill.plans.parallel import together
+from casemill.plans.parallel import concurrently, together
 from casemill.sources import files
+from casemill.sources.blocklist import Blocklist
 from casemill.sources.omop import qualified_dataset
+from casemill.sources.tables import Table
+
+_RETIRED = {"retired": True}
 
 
 class StudyFolder:
     """The output of a study: `store`, `definitions`, and `results` with a folder per sheet.
 
     Each stage reads only what the earlier ones wrote, and records its inputs when it finishes. A
-    stage with such a record for the present inputs is kept, and any other is done again.
+    stage with such a record for the present inputs is kept, and any other is done again. The table
+    `current`, which is written last, lists the sheets whose results are up to date.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -27,6 +35,8 @@ class StudyFolder:
         self.store = StoreFolder(spark, f"{path}/store")
         self.sheets = ConvertedSheets(spark, f"{path}/definitions")
         self.results_path = f"{path}/results"
+        self.current = Table(spark, f"{path}/current")
+        self.blocklist = Blocklist(spark, path)
 
     def outputs(self, file_name: str) -> Outputs:
         """Where a converted sheet's matrix and counts go."""
@@ -49,34 +59,70 @@ class StudyFolder:
         if self.sheets.names.note() != {"digest": digest}:
             self.sheets.write(cells, digest=digest)
 
-    def ensure_results(self, single_file: bool) -> None:
-        """Label the sheets that have no results from the present store and definitions."""
-        store = self.store.open()
-        inputs = {"store": self.store.provenance(), "sheets": self.sheets.names.note()}
+    def _inputs(self) -> dict:
+        return {
+            "store": self.store.provenance(),
+            "tables": self.store.versions(),
+            "sheets": self.sheets.names.note(),
+        }
+
+    def unlist_results(self) -> None:
+        """Have no result pass as current until `ensure_results` has finished again."""
+        if (listed := self.current.note()).get("inputs"):
+            self.current.replace(self.current.read().limit(0), **listed | {"inputs": None})
+
+    def ensure_results(self, single_file: bool | None = None) -> None:
+        """Label the sheets that have no results from the present store and definitions.
+
+        The results of sheets that are now rejected or gone are emptied. `single_file` defaults to
+        what the last run used.
+        """
+        stored, inputs, listed = self.store.open(), self._inputs(), self.current.note()
+        if listed.get("inputs") == inputs:
+            return
+        single_file = listed.get("single_file", False) if single_file is None else single_file
+        self.unlist_results()
 
         def marker(outputs: Outputs) -> str:
             # The counts are replaced first, so a marker among them never outlives its results.
             return f"{outputs.counts}/_inputs.json"
 
-        unfinished = [
-            name
-            for name in self._file_names()
-            if files.read_marker(self.spark, marker(self.outputs(name))) != inputs
-        ]
-        if unfinished:
+        def lacks(name: str, record: dict) -> bool:
+            return files.read_marker(self.spark, marker(self.outputs(name))) != record
+
+        accepted = self._file_names()
+        for name in files.list_names(self.spark, self.results_path):
+            if name.startswith("sheet=") and name not in accepted and lacks(name, _RETIRED):
+                empty_results(self.spark, self.outputs(name))
+                files.write_marker(self.spark, marker(self.outputs(name)), _RETIRED)
+        if unfinished := [name for name in accepted if lacks(name, inputs)]:
+            people = self.blocklist.admitted(stored["demographics"])
+            store = Store(lambda name: people if name == "demographics" else stored[name])
             write_results(
                 Study(store, self.sheets.read().where(F.col("file_name").isin(unfinished))),
                 self.outputs,
                 single_file,
                 finished=lambda outputs: files.write_marker(self.spark, marker(outputs), inputs),
             )
+        self.current.replace(self.sheets.names.read(), inputs=inputs, single_file=single_file)
+
+    def matrices(self) -> dict[str, str]:
+        """The folder of each sheet's matrix. Raises `StaleResultsError` unless they are current."""
+        if self.current.note().get("inputs") != self._inputs():
+            raise StaleResultsError(f"The results in {self.results_path} are not up to date")
+        sheets = self.current.read().collect()
+        return {sheet.sheet_name: self.outputs(sheet.file_name).matrix for sheet in sheets}
 
     def read_labels(self) -> DataFrame:
-        """The written matrices cell by cell, with their `sheet_name`."""
-        paths = [self.outputs(name).matrix for name in self._file_names()]
-        origin = files.entry_name(self.spark, self.results_path, "file")
-        cells = read_matrix_cells(self.spark, paths, file_name=origin)
-        return lookup_table(self.sheets.names.read()).join(cells, "file_name").drop("file_name")
+        """The current matrices cell by cell, with their `sheet_name`."""
+        matrices = self.matrices()
+
+        def cells(sheet: str) -> DataFrame:
+            return read_matrix_cells(self.spark, matrices[sheet]).select(F.lit(sheet), "*")
+
+        columns = "'' AS sheet_name, '' AS phenotype_id, 0L AS person_id, 0 AS status"
+        none = self.spark.sql(f"SELECT {columns} LIMIT 0")
+        return reduce(DataFrame.union, concurrently(self.spark, cells, matrices), none)
 
 
 def run_study(
@@ -91,7 +137,7 @@ def run_study(
     """Build the store, convert the sheets in `cells`, and label each accepted sheet.
 
     Rejected sheets are reported and skipped. The sources are named as for `build_store`. They are
-    taken to be a fixed release: new data under the same names needs a new `output`.
+    taken to be a fixed release: new data under the same names goes in by `refresh_study`.
     """
     study = StudyFolder(cells.sparkSession, output)
     check_header(cells)

@@ -8,15 +8,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemill.jobs import queries as jobs
 from casemill.jobs.store import StoreFolder
-from casemill.maintenance import library, people
+from casemill.jobs.workflow import StudyFolder
+from casemill.maintenance import library, people, withdrawals
 from casemill.operators.store import SourceStore
 from casemill.operators.study import Study
 from casemill.plans.checkpoints import output_folder
 from casemill.plans.parallel import concurrently, together
 from casemill.schemas import DOMAINS
+from casemill.sources import files
 from casemill.sources.omop import Source
 from casemill.sources.tables import Table
+from casemill.streaming import queries as streaming
 
 
 def _ensure(table: Table, rows: Callable[[], DataFrame]) -> Table:
@@ -56,7 +60,42 @@ def withdrawal_purge(spark: SparkSession, data_dir: str, output: str | None = No
         lambda: _ensure_extracts(store, study.store, "demographics", *(d.events for d in DOMAINS)),
         lambda: _ensure(store.table("phenotype_labels"), study.labels),
     )
-    return people.purge_withdrawn(store, source["person_updates"])
+    report = withdrawals.purge_withdrawn(source["person_updates"], withdrawals.store_tables(store))
+    return report.withColumnRenamed("name", "table_name")
+
+
+def withdrawal_purge_outputs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take withdrawn people out of matrices, covariates, a study and the streams' tables."""
+    folder = output_folder(spark, output, "outputs")
+    writers = (
+        jobs.run_study,
+        streaming.stream_store_ingest,
+        streaming.stream_occurrence_summary,
+        streaming.stream_phenotype_labels,
+        jobs.phenotype_matrix,
+        jobs.covariate_export,
+    )
+    paths = {write.__name__: f"{folder}/{write.__name__}" for write in writers}
+    if not files.exists(spark, written := f"{folder}/_written.json"):
+        concurrently(spark, lambda write: write(spark, data_dir, paths[write.__name__]), writers)
+        files.write_marker(spark, written, paths)
+
+    accepted, rejected = withdrawals.ingested_events(spark, paths["stream_store_ingest"])
+    kinds = {
+        "stream_occurrence_summary": withdrawals.live_summaries,
+        "stream_phenotype_labels": withdrawals.live_labels,
+        "phenotype_matrix": withdrawals.person_file,
+        "covariate_export": withdrawals.person_file,
+    }
+    holdings = {
+        "run_study": withdrawals.study_results(StudyFolder(spark, paths["run_study"])),
+        "stream_store_ingest": accepted,
+        "rejected_events": rejected,
+    } | {name: kind(spark, paths[name]) for name, kind in kinds.items()}
+    updates = Source.from_folder(spark, data_dir)["person_updates"]
+    return withdrawals.purge_withdrawn(updates, holdings).withColumnRenamed("name", "output_name")
 
 
 def library_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ tables write to a folder that no reader is using and then mark it as committed.
 in turn, so storage stays bounded. Each table has one writer at a time.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -18,6 +19,11 @@ from casemill.plans.broadcasts import measure
 from casemill.sources import files
 
 _MARKER = "_commit.json"
+# The version of a folder that has been emptied, which is older than any other.
+_EMPTIED = -1
+
+Writer = Callable[[DataFrame, str], None]
+Filter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -31,8 +37,14 @@ class _Commit:
         return spark.read.schema(self.schema).parquet(self.folder)
 
 
-def _commit(rows: DataFrame, folder: str, version: int, note: dict[str, Any]) -> None:
+def _write_parquet(rows: DataFrame, folder: str) -> None:
     files.replacing(rows, folder).parquet(folder)
+
+
+def _commit(
+    rows: DataFrame, folder: str, version: int, note: dict[str, Any], write: Writer = _write_parquet
+) -> None:
+    write(rows, folder)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
     content = {"version": version, "schema": schema, "note": note}
     files.write_marker(rows.sparkSession, f"{folder}/{_MARKER}", content)
@@ -68,18 +80,63 @@ class Table:
         current = self._current()
         return current.note if current else {}
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays valid through the next `replace`, but no longer."""
+    def version(self) -> int | None:
+        """A number that rises with every write; none before the first."""
+        current = self._current()
+        return current.version if current else None
+
+    def _written(self) -> _Commit:
         current = self._current()
         if current is None:
             raise SourceError(f"No table has been written at {self.path}")
-        return current.read(self.spark)
+        return current
 
-    def replace(self, rows: DataFrame, **note: Any) -> None:
-        """Make `rows`, which may derive from `read()`, and `note` current in one step."""
+    def folder(self) -> str:
+        """The folder of the current rows."""
+        return self._written().folder
+
+    def read(self) -> DataFrame:
+        """The current rows. The frame stays valid through the next `replace`, but no longer."""
+        return self._written().read(self.spark)
+
+    def replace(self, rows: DataFrame, write: Writer = _write_parquet, **note: Any) -> None:
+        """Make `rows`, which may derive from `read()`, and `note` current in one step.
+
+        With a `write` of another format than Parquet, readers go by `folder`.
+        """
         current = self._current()
         version = current.version + 1 if current else 0
-        _commit(rows, f"{self.path}/{version % self.COPIES}", version, note)
+        _commit(rows, f"{self.path}/{version % self.COPIES}", version, note, write)
+
+    def forget_previous(self) -> None:
+        """Empty the folder that is not current, so that no file keeps rows which were taken out."""
+        current = self._written()
+        spare = f"{self.path}/{(current.version + 1) % self.COPIES}"
+        _commit(current.read(self.spark).limit(0), spare, _EMPTIED, {})
+
+
+class Draft:
+    """Rewrites a plain output folder in place, by way of a table beside it.
+
+    Other tools read such a folder at a fixed path, so it cannot alternate as a `Table` does. The
+    new rows are stored first, and a rewrite that stops goes on from them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path.rstrip("/")
+        self._table = Table(spark, f"{self._path}_draft")
+
+    def unfinished(self) -> Table | None:
+        """The stored rows and their note, if a stop has left the folder half written."""
+        is_whole = files.exists(self._table.spark, f"{self._path}/_SUCCESS")
+        return self._table if self._table.note().get("pending") and not is_whole else None
+
+    def rewrite(self, rows: DataFrame, write: Writer, **note: Any) -> None:
+        """Replace the folder with `rows`, which may derive from it or from `unfinished`."""
+        self._table.replace(rows, **note | {"pending": True})
+        write(self._table.read(), self._path)
+        self._table.replace(self._table.read().limit(0))
+        self._table.forget_previous()
 
 
 class UpsertTable:
@@ -160,3 +217,13 @@ class UpsertTable:
         _commit(rows, next(folder for folder in folders if folder not in in_use), batch, note)
         if len(self._pending()) >= self.fold_every:
             self._base.replace(self.read(), folded_batch=batch, folded_note=note)
+
+    def retain(self, keep: Filter) -> None:
+        """Reduce the table to the rows that `keep` returns, leaving the others in no file."""
+        if not self.exists():
+            return
+        folded = {"folded_batch": self.last_batch(), "folded_note": self.note()}
+        self._base.replace(keep(self.read()), **folded)
+        self._base.forget_previous()
+        for name in files.list_names(self.spark, self._changes):
+            _commit(self._base.read().limit(0), f"{self._changes}/{name}", _EMPTIED, {})

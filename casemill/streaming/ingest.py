@@ -1,5 +1,7 @@
 """Taking arriving events into the store, each exactly once."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,8 @@ from casemill.plans.checkpoints import checkpoint_measured
 from casemill.plans.parallel import together
 from casemill.schemas import ddl
 from casemill.sources import files
+from casemill.sources.blocklist import Blocklist
+from casemill.sources.tables import Draft, Filter
 from casemill.streaming.running import start_stream
 
 _EVENT_KEY = ["occurrence_id", "domain_id"]
@@ -18,7 +22,52 @@ _COLUMNS = {
     "concept_id": "bigint",
     "event_date": "date",
 }
-_STORED = _COLUMNS | {"received_month": "int", "batch": "bigint"}
+_PARTITIONS = {"received_month": "int", "batch": "bigint"}
+
+
+class EventLog:
+    """Events in a folder per month of arrival, and within it a folder per batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._draft = Draft(spark, path)
+
+    def _stored(self, months: Collection[str] | None = None) -> DataFrame:
+        """The events of some months, or of all. No other month's folder is even listed."""
+        if unfinished := self._draft.unfinished():
+            return unfinished.read()
+        folders = [
+            f"{self.path}/{name}"
+            for name in files.list_names(self.spark, self.path)
+            if months is None or name.removeprefix("received_month=") in months
+        ]
+        reader = self.spark.read.schema(ddl(_COLUMNS | _PARTITIONS))
+        if not folders:
+            return reader.parquet()
+        return reader.option("basePath", self.path).parquet(*(folders if months else [self.path]))
+
+    def read(self) -> DataFrame:
+        """All the events."""
+        return self._stored().select(*_COLUMNS)
+
+    def append(self, events: DataFrame, months: Collection[str], batch: int) -> None:
+        """Store those `events` of the `months` that no earlier batch has."""
+        if self._draft.unfinished():
+            self.retain(lambda rows: rows)
+        new = events.join(self._stored(months).where(f"batch < {batch}"), _EVENT_KEY, "left_anti")
+        rows = new.selectExpr(*_COLUMNS, "received_month", f"{batch}L AS batch")
+        writer = rows.hint("rebalance", "received_month").write.partitionBy(*_PARTITIONS)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def retain(self, keep: Filter) -> None:
+        """Reduce the log to the rows that `keep` returns."""
+
+        def write(rows: DataFrame, path: str) -> None:
+            writer = files.replacing(rows.hint("rebalance", *_PARTITIONS), path, "received_month")
+            writer.partitionBy(*_PARTITIONS).parquet(path)
+
+        self._draft.rewrite(keep(self._stored()), write)
 
 
 class EventIngest:
@@ -26,42 +75,25 @@ class EventIngest:
 
     A copy may come at any later time, so no stream state could ever forget an id. The tables
     themselves are the memory instead. Copies share their arrival time, so a batch is compared only
-    with the stored months in which its own rows arrived, and Parquet statistics skip the rest.
+    with the stored months in which its own rows arrived.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-
-    def _stored(self, table: str) -> DataFrame:
-        path = f"{self.folder}/{table}"
-        paths = [path] if files.exists(self.spark, path) else []
-        return self.spark.read.schema(ddl(_STORED)).parquet(*paths)
-
-    def accepted(self) -> DataFrame:
-        """The events taken in so far."""
-        return self._stored("accepted").select(*_COLUMNS)
-
-    def rejected(self) -> DataFrame:
-        """The events set aside so far."""
-        return self._stored("rejected").select(*_COLUMNS)
+        self.accepted = EventLog(spark, f"{folder}/accepted")
+        self.rejected = EventLog(spark, f"{folder}/rejected")
+        self.blocklist = Blocklist(spark, folder)
 
     def write_batch(self, events: DataFrame, batch: int) -> None:
         """Store the events not seen in earlier batches. A repeated batch replaces itself."""
-        months = F.array_join(F.collect_set("received_month").cast("array<string>"), ", ")
-        distinct, seen = checkpoint_measured(events.distinct(), months=months)
-        in_reach = f"batch < {batch} AND received_month IN ({seen['months'] or 'NULL'})"
-
-        def append(table: str, rows: DataFrame) -> None:
-            new = rows.join(self._stored(table).where(in_reach), _EVENT_KEY, "left_anti")
-            ordered = new.select(*_COLUMNS, "received_month").sortWithinPartitions("received_month")
-            path = f"{self.folder}/{table}/batch={batch}"
-            files.replacing(ordered, path).parquet(path)
-
+        listed = F.array_join(F.collect_set("received_month").cast("array<string>"), ",")
+        distinct, seen = checkpoint_measured(events.distinct(), months=listed)
+        rows, months = self.blocklist.admitted(distinct), seen["months"].split(",")
         together(
             self.spark,
-            lambda: append("accepted", distinct.where("is_standard")),
-            lambda: append("rejected", distinct.where("NOT is_standard")),
+            lambda: self.accepted.append(rows.where("is_standard"), months, batch),
+            lambda: self.rejected.append(rows.where("NOT is_standard"), months, batch),
         )
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:

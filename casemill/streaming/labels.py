@@ -1,13 +1,13 @@
 """Labels and counts that follow arriving events or participant changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from casemill.jobs.phenotypes import read_counts, write_counts
 from casemill.maintenance.people import deciding_changes, upserted_people
 from casemill.operators.cohorts import with_cohorts
 from casemill.operators.counts import counts_report
-from casemill.operators.events import CONCEPT_KEY, first_events
+from casemill.operators.events import first_events
 from casemill.operators.evidence import Reading, combine_evidence, gather_evidence, no_evidence
 from casemill.operators.store import Store
 from casemill.operators.study import BLOCK_KEY, LABEL_SETS, Study
@@ -26,6 +26,11 @@ def _pinned_study(store: Store, definitions: DataFrame, folder: str) -> Study:
     return study
 
 
+def stored_labels(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table of label sets that a stream keeps in a folder."""
+    return UpsertTable(spark, f"{folder}/labels", BLOCK_KEY)
+
+
 class LiveLabels:
     """Labels over the events seen so far, for a `store` whose events are streams.
 
@@ -37,7 +42,7 @@ class LiveLabels:
     def __init__(self, store: Store, definitions: DataFrame, folder: str):
         self._folder = folder
         self._study = _pinned_study(store, definitions, folder)
-        self._table = UpsertTable(self._study.spark, f"{folder}/labels", BLOCK_KEY)
+        self._table = stored_labels(self._study.spark, folder)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         cohorts = with_cohorts(self._study.with_requirements(rows))
@@ -67,7 +72,8 @@ class LiveCounts:
 
     Events and definitions are fixed at the first start, when everyone's first events are stored.
     Spark's state holds each person's deciding change. A batch labels only the people that it
-    touches; the report is then counted anew from the stored labels.
+    touches; the report is then counted anew from the stored labels. It alternates between two
+    folders, so that a whole one is there at any moment, in `report.folder()`.
     """
 
     def __init__(self, store: Store, definitions: DataFrame, ancestry: DataFrame, folder: str):
@@ -76,11 +82,11 @@ class LiveCounts:
         self._study = _pinned_study(store, definitions, folder)
         self._history = Table(self._study.spark, f"{folder}/first_events")
         self._latest = Table(self._study.spark, f"{folder}/latest_changes")
-        self._labels = UpsertTable(self._study.spark, f"{folder}/labels", BLOCK_KEY)
-        self.report_path = f"{folder}/counts"
+        self._labels = stored_labels(self._study.spark, folder)
+        self.report = Table(self._study.spark, f"{folder}/counts")
 
-    def _publish(self) -> None:
-        write_counts(counts_report(self._labels.read(), self._study.panel), self.report_path)
+    def _publish(self, labels: DataFrame) -> None:
+        self.report.replace(counts_report(labels, self._study.panel), write=write_counts)
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
         """Label the people of the deciding `changes` anew, and replace the report."""
@@ -96,22 +102,21 @@ class LiveCounts:
         # Those who left or are no longer eligible get empty sets in the place of their old ones.
         rows = study.panel.per_block(changes.select("person_id")).join(labels, BLOCK_KEY, "left")
         self._labels.upsert(rows.fillna(0), batch)
-        self._publish()
+        self._publish(self._labels.read())
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Label the people as first enrolled, then start or resume the stream of `updates`."""
         study = self._study
         if not self._labels.exists():
-            relevant = study.events.join(study.index, CONCEPT_KEY, "left_semi")
             labels, _ = together(
                 study.spark,
                 lambda: study.kept_labels("ancestry"),
-                lambda: self._history.replace(first_events(relevant)),
+                lambda: self._history.replace(first_events(study.events_in_use())),
             )
-            write_counts(counts_report(labels, study.panel), self.report_path)
+            self._publish(labels)
             self._labels.create(labels)
         return start_stream(deciding_changes(updates), self._folder, self.write_batch, every)
 
     def read(self) -> DataFrame:
         """The report as written."""
-        return read_counts(self._study.spark, self.report_path).drop("row_no")
+        return read_counts(self._study.spark, self.report.folder()).drop("row_no")

@@ -8,7 +8,7 @@ shared folder. Further keywords go to the file source, such as `maxBytesPerTrigg
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.operators.store import SourceStore
-from casemill.plans.broadcasts import lookup_table
+from casemill.plans.broadcasts import measure
 from casemill.plans.checkpoints import output_folder
 from casemill.schemas import DOMAINS
 from casemill.sources.omop import Source
@@ -30,7 +30,7 @@ def stream_store_ingest(
     store = _with_event_streams(spark, data_dir, **options)
     ingest = EventIngest(spark, output_folder(spark, output, "ingest"))
     ingest.start(store.flagged_events()).awaitTermination()
-    return ingest.accepted()
+    return ingest.accepted.read()
 
 
 def stream_feed_monitor(
@@ -51,8 +51,8 @@ def stream_occurrence_summary(
     store = _with_event_streams(spark, data_dir, **options)
     sets = store.concept_sets(store.source["phenotype_library"]).where("role = 'case'")
     folder = output_folder(spark, output, "case-summaries")
-    summary = summaries.case_summaries(store.usable_events(), lookup_table(sets), folder)
-    summary.start().awaitTermination()
+    summary = summaries.CaseSummaries(measure(sets), folder)
+    summary.start(store.usable_events()).awaitTermination()
     return summary.read()
 
 

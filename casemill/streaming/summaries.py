@@ -1,10 +1,12 @@
-"""Running aggregates, held in Spark's state and upserted into a table after each batch."""
+"""Running aggregates that are upserted into a table after each batch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.operators.events import CONCEPT_KEY, UNKNOWN_SITE
+from casemill.operators.events import UNKNOWN_SITE, join_concepts
+from casemill.plans.broadcasts import Sized
+from casemill.sources.blocklist import Blocklist
 from casemill.sources.tables import UpsertTable
 from casemill.streaming.running import start_stream
 
@@ -53,22 +55,56 @@ def feed_monitor(events: DataFrame, folder: str) -> StoredAggregate:
     return StoredAggregate(weeks, key, folder)
 
 
-def case_summaries(events: DataFrame, case_sets: DataFrame, folder: str) -> StoredAggregate:
+def stored_summaries(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table that `CaseSummaries` keeps in a folder."""
+    return UpsertTable(spark, f"{folder}/table", ["person_id", "phenotype_id"])
+
+
+class CaseSummaries:
     """Per phenotype and person: the span and number of dates with case events, and first arrival.
 
-    `events` are usable events with `received_at`. The state holds each pair's distinct dates,
-    which the calendar bounds however many records arrive.
+    Each pair's distinct dates, which the calendar bounds, are kept in the table and not in Spark's
+    state, from whose files a person who withdraws could not be taken out.
     """
-    key = ["person_id", "phenotype_id"]
-    summaries = (
-        events.join(case_sets, CONCEPT_KEY)
-        .groupBy(*key)
-        .agg(
-            F.min("event_date").alias("min_date"),
-            F.max("event_date").alias("max_date"),
-            F.size(F.collect_set("event_date")).cast("bigint").alias("n_dates"),
+
+    def __init__(self, case_sets: Sized, folder: str):
+        self._case_sets = case_sets
+        self._folder = folder
+        self._table = stored_summaries(case_sets.rows.sparkSession, folder)
+        self._blocklist = Blocklist(self._table.spark, folder)
+
+    def _summarised(self, events: DataFrame) -> DataFrame:
+        pairs = join_concepts(events, self._case_sets).groupBy(*self._table.key)
+        return pairs.agg(
+            F.collect_set("event_date").alias("dates"),
             F.min("received_at").cast("date").alias("first_received"),
         )
-        .selectExpr("phenotype_id", "* EXCEPT (phenotype_id)")
-    )
-    return StoredAggregate(summaries, key, folder)
+
+    def write_batch(self, events: DataFrame, batch: int) -> None:
+        """Merge the `events` into the summaries that they touch."""
+        if batch <= self._table.last_batch():
+            return
+        arrived = self._blocklist.admitted(self._summarised(events))
+        merged = self._table.beside_stored(arrived).selectExpr(
+            *self._table.key,
+            "array_union(dates, coalesce(stored.dates, array())) AS dates",
+            "least(first_received, stored.first_received) AS first_received",
+        )
+        self._table.upsert(merged, batch)
+
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume with a stream of usable `events` that have `received_at`."""
+        nothing = self._table.spark.read.schema(events.schema).parquet()
+        self._table.create(self._summarised(nothing))
+        return start_stream(events, self._folder, self.write_batch, every)
+
+    def read(self) -> DataFrame:
+        """The summaries over everything seen so far."""
+        return self._table.read().selectExpr(
+            "phenotype_id",
+            "person_id",
+            "array_min(dates) AS min_date",
+            "array_max(dates) AS max_date",
+            "bigint(size(dates)) AS n_dates",
+            "first_received",
+        )

@@ -3,19 +3,27 @@
 import csv
 import io
 import json
+import re
+from collections import Counter
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from casemill import Source, SourceStore, Study
 from casemill.cli import main
 from casemill.errors import DefinitionError, IncompleteStoreError, SourceError
 from casemill.jobs import queries
-from casemill.jobs.matrix import Matrix
-from casemill.jobs.phenotypes import build_phenotypes
+from casemill.jobs.matrix import Matrix, read_matrix_cells
+from casemill.jobs.phenotypes import build_phenotype_folder, build_phenotypes
 from casemill.jobs.store import StoreFolder, build_store, measure_store
-from tests.building import as_set, write_folder, written_text
-from tests.comparing import assert_as_stated, stated
+from casemill.jobs.workflow import StudyFolder
+from casemill.operators.lookup import look_up
+from casemill.operators.store import EVENT_COLUMNS
+from casemill.plans.broadcasts import measure
+from tests.building import as_set, frame, write_folder, written_text
+from tests.comparing import assert_as_stated, assert_same_table, plan_of, stated
 
 ELIGIBLE = {
     "has_whole_genome_variant": 1,
@@ -120,6 +128,60 @@ def test_stored_events_are_sorted_by_concept_across_files(
     assert len(parts) > 1 and concepts == sorted(concepts)
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet reader hands over for a plan without shuffles."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_few_concepts_are_fetched_without_reading_the_others(
+    spark, awkward_dir, tmp_path, configure
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    stored = queries.store_from_folder(spark, awkward_dir, str(tmp_path)).open()
+    library = Source.from_folder(spark, awkward_dir)["phenotype_library"]
+    one = frame(spark, "phenotype_library", [{"phenotype_id": "one", "case_cond": [150]}])
+    wanted = measure(stored.concept_sets(one))
+
+    everything = stored.records().collect()
+    concepts = as_set(wanted.rows, "domain_id", "concept_id")
+    found = look_up(spark, stored, condition_ids=[150, 999], icd_codes=["ZZZ"], procedure_ids=[150])
+    assert Counter(found.select(*EVENT_COLUMNS).collect()) == Counter(
+        row for row in everything if (row.domain_id, row.concept_id) in concepts
+    )
+    assert rows_scanned(stored.pruned(stored.records(), wanted)) < len(everything) / 3
+    assert "GreaterThanOrEqual(condition_concept_id,150)" in plan_of(Study(stored, one).labels())
+
+    raw = SourceStore.from_folder(spark, awkward_dir)
+    many = library.withColumn("copy", F.explode(F.lit(list(range(15)))))
+    for definitions in (one, many):
+        pruned, whole = (Study(each, definitions).labels().distinct() for each in (stored, raw))
+        assert_same_table(pruned.toArrow(), whole.toArrow())
+
+
+@pytest.mark.parametrize("odd_id", ['two\r\n"lines"', "x\n10\t1\t0\ny"])
+def test_matrix_is_read_back_whatever_its_ids(spark, store, tmp_path, as_if_large, odd_id):
+    (tmp_path / "in").mkdir()
+    records = [{"phenotype_id": odd_id, "case.cond": [1]}, {"phenotype_id": "", "case.proc": [2]}]
+    lines = (json.dumps(record | {"phenotype_name": "n"}) for record in records)
+    (tmp_path / "in" / "sound.jsonl").write_text("\n".join(lines))
+    (tmp_path / "in" / "faulty.jsonl").write_text("[]")
+
+    written = build_phenotype_folder(spark, str(tmp_path / "in"), store.path, str(tmp_path))
+
+    cells = read_matrix_cells(spark, written.pop("sound.jsonl").matrix)
+    assert sorted(cells.collect()) == [
+        *[("", 9, 0), ("", 10, 0), ("", 100, 1)],
+        *[(odd_id, 9, 0), (odd_id, 10, 1), (odd_id, 100, 0)],
+    ]
+    assert odd_id.startswith("x") or not re.search("Exchange|Window", plan_of(cells))
+    assert not written
+    assert tsv_rows(tmp_path / "rejected")[1] == [["faulty.jsonl", "1", "not_object"]]
+
+
 def test_outputs_are_replaced_unless_the_file_is_faulty(spark, store, tmp_path):
     definitions, matrix, counts = tmp_path / "d.jsonl", tmp_path / "matrix", tmp_path / "counts"
 
@@ -223,6 +285,12 @@ def test_study_follows_an_edited_sheet(spark, tiny, tmp_path):
         _, rows = tsv_rows(output / "results" / "sheet=renal" / "matrix")
         assert "".join(row[1] for row in rows) == statuses
 
+    sheet.write_text("phenotype_id,phenotype_name,case.cond\nckd,Kidney disease,x\n")
+    assert main([*command, "--output", str(output)]) == 0
+    assert written_text(output / "results" / "sheet=renal" / "matrix") == ["person_id\n"]
+    assert written_text(output / "results" / "sheet=renal" / "counts") == [COUNTS_HEADER]
+    assert StudyFolder(spark, str(output)).read_labels().count() == 0
+
 
 def test_any_query_can_be_listed_and_run(spark, tiny, tmp_path, capsys):
     command = ["query", "condition_extract", "--data", tiny[0]]

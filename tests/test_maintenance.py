@@ -1,21 +1,31 @@
 """Merges and purges: reruns, late deliveries and stops leave the same tables as one clean run."""
 
+from datetime import datetime
+from pathlib import Path
+
+import pyarrow.compute as pc
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from casemill import SourceStore, Study
-from casemill.jobs.queries import store_from_folder
+from casemill import Source, SourceStore, Study
+from casemill.errors import IncompleteStoreError, StaleResultsError
+from casemill.jobs import queries as jobs
+from casemill.jobs.matrix import read_matrix_lines
 from casemill.jobs.store import StoreFolder
+from casemill.jobs.workflow import StudyFolder
 from casemill.maintenance import queries
 from casemill.maintenance.history import ConceptHistory
 from casemill.maintenance.people import merge_people
-from casemill.sources import files
+from casemill.maintenance.releases import refresh_study
+from casemill.maintenance.withdrawals import purge_withdrawn, store_tables
+from casemill.sources import delimited, files
 from casemill.sources.tables import Table
-from tests.building import as_set
-from tests.comparing import assert_as_stated, assert_same_table, stated
+from casemill.streaming import queries as streams
+from tests.building import as_set, write_folder, write_part
+from tests.comparing import SQL, assert_as_stated, assert_same_table, run_sql, stated
 
 
 class Stopped(Exception):
@@ -58,10 +68,25 @@ def test_changes_may_come_late_twice_and_after_a_stop(
     assert_same_table(store.table("changes_set_aside").read().toArrow(), unknown.toArrow())
 
 
+def withdrawn_people(folder: str) -> set[int]:
+    changes = stated("deciding_changes", folder)
+    return set(changes.person_id[changes.change_type == "withdraw"])
+
+
+def assert_no_trace(folder: Path, people: set[int]) -> None:
+    tabs = pyarrow.csv.ParseOptions(delimiter="\t", newlines_in_values=True)
+    for part in folder.rglob("part-*"):
+        if "jsonl" not in part.parts:
+            is_tsv = part.suffix != ".parquet"
+            rows = pyarrow.csv.read_csv(part, parse_options=tabs) if is_tsv else pq.read_table(part)
+            assert not people & set(rows.to_pydict().get("person_id", [])), part
+    assert not list(folder.rglob("state"))
+
+
 def test_purge_leaves_no_trace_and_finishes_after_a_stop(
     spark, awkward_dir, tmp_path, stop_before_commit
 ):
-    store_from_folder(spark, awkward_dir, str(tmp_path), tsv=True)
+    jobs.store_from_folder(spark, awkward_dir, str(tmp_path), tsv=True)
     stop_before_commit("/condition_occurrence/0/")
     with pytest.raises(Stopped):
         queries.withdrawal_purge(spark, awkward_dir, str(tmp_path))
@@ -70,13 +95,86 @@ def test_purge_leaves_no_trace_and_finishes_after_a_stop(
 
     remaining = stated("withdrawal_purge", awkward_dir).itertuples()
     assert {(row.table_name, row.n_after, row.n_after, 0) for row in remaining} <= as_set(report)
-    changes = stated("deciding_changes", awkward_dir)
-    withdrawn = set(changes.person_id[changes.change_type == "withdraw"])
-    tabs = pyarrow.csv.ParseOptions(delimiter="\t", newlines_in_values=True)
-    for part in tmp_path.rglob("part-*"):
-        is_tsv = part.suffix == ".csv"
-        rows = pyarrow.csv.read_csv(part, parse_options=tabs) if is_tsv else pq.read_table(part)
-        assert not withdrawn & set(rows.to_pydict().get("person_id", [])), part
+    assert_no_trace(tmp_path, withdrawn_people(awkward_dir))
+
+
+def test_purged_events_stay_sorted_and_the_study_follows(spark, awkward_dir, tmp_path, request):
+    before = jobs.run_study(spark, awkward_dir, str(tmp_path)).collect()
+    study, withdrawn = StudyFolder(spark, str(tmp_path)), withdrawn_people(awkward_dir)
+    request.getfixturevalue("as_if_large")
+
+    updates = Source.from_folder(spark, awkward_dir)["person_updates"]
+    purge_withdrawn(updates, store_tables(study.store))
+
+    parts = sorted(Path(study.store.table("condition_occurrence").folder()).glob("part-*"))
+    concepts = [c for p in parts for c in pq.read_table(p)["condition_concept_id"].to_pylist()]
+    assert len(parts) > 1 and concepts == sorted(concepts)
+    with pytest.raises(StaleResultsError):
+        study.read_labels()
+    after = jobs.run_study(spark, awkward_dir, str(tmp_path))
+    assert as_set(after) == {row for row in before if row.person_id not in withdrawn}
+
+
+def test_outputs_are_purged_after_a_stop_and_stay_purged(spark, awkward, tmp_path, monkeypatch):
+    recent = {
+        table: [event | {"received_at": datetime(2024, 1, 1)} for event in awkward[table]]
+        for table in ("condition_occurrence", "procedure_occurrence")
+    }
+    folder, output = write_folder(tmp_path / "in", awkward | recent), tmp_path / "out"
+    withdrawn = withdrawn_people(folder)
+
+    def stop_half_way(lines, header, path):
+        failing = lines.select(F.concat("line", F.raise_error(F.lit("made-up stop"))))
+        failing.write.mode("overwrite").text(path)
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="made-up stop"):
+        patch.setattr(delimited, "write_lines", stop_half_way)
+        queries.withdrawal_purge_outputs(spark, folder, str(output))
+    report = queries.withdrawal_purge_outputs(spark, folder, str(output))
+
+    remaining = stated("withdrawal_purge_outputs", folder).itertuples()
+    assert as_set(report) == {(row.output_name, row.n_after, row.n_after, 0) for row in remaining}
+    header, *lines = stated("phenotype_matrix", folder).sort_values("line_no").line_text
+    kept = [line for line in lines if int(line.split("\t")[0]) not in withdrawn]
+    matrix = read_matrix_lines(spark, str(output / "phenotype_matrix"))
+    assert [text for _, text in sorted(matrix.collect())] == [header, *kept]
+
+    replayed = recent["condition_occurrence"]
+    new = [e | {"condition_occurrence_id": e["condition_occurrence_id"] + 10**6} for e in replayed]
+    write_part(tmp_path / "in", "condition_occurrence", replayed + new, part=1)
+    for name in ("stream_store_ingest", "stream_occurrence_summary", "stream_phenotype_labels"):
+        resumed = getattr(streams, name)(spark, folder, str(output / name)).toArrow()
+        expected = run_sql(SQL[name], folder).filter(~pc.field("person_id").isin(withdrawn))
+        assert_same_table(resumed, expected)
+    jobs.run_study(spark, folder, str(output / "run_study"))
+    assert_no_trace(output, withdrawn)
+
+
+def test_refreshed_study_equals_a_first_run_also_after_a_stop_and_a_rerun(
+    spark, awkward, awkward_dir, tmp_path, stop_before_commit
+):
+    def release(part: int) -> str:
+        events = {t: awkward[t][part::2] for t in ("condition_occurrence", "procedure_occurrence")}
+        return write_folder(tmp_path / f"release {part}", awkward | events)
+
+    jobs.run_study(spark, release(0), str(tmp_path / "study"))
+    study = StudyFolder(spark, str(tmp_path / "study"))
+    source = Source.from_folder(spark, release(1))
+    inputs = SourceStore(source), source["person_updates"], source["definition_sheets"]
+
+    stop_before_commit("/procedure_occurrence/")
+    with pytest.raises(Stopped):
+        refresh_study(study, "second", *inputs)
+    with pytest.raises(StaleResultsError):
+        study.read_labels()
+    with pytest.raises(IncompleteStoreError):
+        refresh_study(study, "third", *inputs)
+    for _ in range(2):
+        refresh_study(study, "second", *inputs)
+
+    assert_as_stated(study.read_labels(), "refreshed_labels", awkward_dir)
+    assert_as_stated(study.store.open()["condition_occurrence"], "condition_extract", awkward_dir)
+    assert_as_stated(study.store.open()["procedure_occurrence"], "procedure_extract", awkward_dir)
 
 
 def test_revised_labels_equal_a_full_relabelling_also_after_a_rerun(spark, awkward_dir, tmp_path):

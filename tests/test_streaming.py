@@ -57,10 +57,33 @@ def test_stream_resumes_and_ends_at_the_batch_result(spark, awkward, tmp_path, m
     assert_as_stated(catch_up(), name, folder)
 
 
+@pytest.mark.parametrize("name", STREAMED)
+def test_stream_gives_the_same_without_broadcasts(spark, awkward_dir, as_if_large, name):
+    assert_as_stated(getattr(queries, name)(spark, awkward_dir), name, awkward_dir)
+
+
+def test_a_batch_reads_no_other_month(spark, tmp_path):
+    def arrivals(*ids_and_months):
+        rows = spark.createDataFrame(ids_and_months, "occurrence_id long, received_month int")
+        constants = "'Condition' domain_id, 1L person_id, 1L concept_id, true is_standard"
+        return rows.selectExpr("*", "date(NULL) AS event_date", *constants.split(", "))
+
+    ingest = EventIngest(spark, str(tmp_path))
+    ingest.write_batch(arrivals((1, 202001), (2, 202002)), 0)
+    (january,) = (tmp_path / "accepted" / "received_month=202001").rglob("part-*")
+    sound = january.read_bytes()
+
+    january.write_bytes(b"made-up damage, which would fail any read")
+    ingest.write_batch(arrivals((2, 202002), (3, 202002)), 1)
+
+    january.write_bytes(sound)
+    assert sorted(row.occurrence_id for row in ingest.accepted.read().collect()) == [1, 2, 3]
+
+
 def test_every_event_is_either_accepted_or_set_aside(spark, awkward_dir, tmp_path):
     accepted = queries.stream_store_ingest(spark, awkward_dir, str(tmp_path), maxFilesPerTrigger=1)
 
-    stored = accepted.union(EventIngest(spark, str(tmp_path)).rejected())
+    stored = accepted.union(EventIngest(spark, str(tmp_path)).rejected.read())
     raw = stated("raw_events", awkward_dir)
     assert sorted(map(tuple, stored.select("domain_id", "occurrence_id").collect())) == sorted(
         set(zip(raw.domain_id, raw.occurrence_id))
