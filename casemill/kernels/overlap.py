@@ -12,6 +12,8 @@ COUNTS = ("n_case_case", "n_case_control", "n_control_case", "n_control_control"
 
 # Small enough for the counts to be exact in 32-bit floats, and for the matrices to fit in memory.
 _PEOPLE_PER_PRODUCT = 100_000
+_PEOPLE_PER_BAND = 2048
+_STRIP = 256
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,3 +45,28 @@ def count_overlaps(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[
             counts = [count[wanted].astype(np.int64) for count in (*shared, either)]
             columns = [slot_a[wanted], slot_b[wanted], *counts]
             yield pa.record_batch(columns, names=["slot_a", "slot_b", *COUNTS])
+
+
+def count_shared_cases(
+    batches: Iterator[pa.RecordBatch], slots: np.ndarray, reach: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One partition's shared cases of each of the `slots` and the later ones before its `reach`.
+
+    Only that band of the product is computed, and only pairs that share a case are reported.
+    """
+    strips = {start: reach[start : start + _STRIP].max() for start in range(0, len(slots), _STRIP)}
+    sums = dict.fromkeys(strips, np.zeros((1, 1), np.int64))
+    for batch in batches:
+        for first in range(0, batch.num_rows, _PEOPLE_PER_BAND):
+            people = batch["cases"][first : first + _PEOPLE_PER_BAND]
+            sets = people.flatten().to_numpy().reshape(len(people), -1)
+            cases = indicators(sets, np.uint8).T[slots].astype(np.float32)
+            for start, end in strips.items():
+                product = cases[start : start + _STRIP] @ cases[start:end].T
+                sums[start] = sums[start] + product.astype(np.int64)
+    for start, shared in sums.items():
+        a, b = np.add(np.nonzero(shared), start)
+        wanted = (a < b) & (b < reach[a])
+        a, b = a[wanted], b[wanted]
+        counts = shared[a - start, b - start]
+        yield pa.record_batch({"tail": slots[a], "head": slots[b], "n": counts})

@@ -1,14 +1,16 @@
 """How far phenotypes share their cases and controls."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.kernels.overlap import COUNTS, count_overlaps
+from casemill.kernels.overlap import COUNTS, count_overlaps, count_shared_cases
 from casemill.operators.cohorts import per_person
 from casemill.operators.counts import status_counts
 from casemill.operators.graphs import connected_components
 from casemill.operators.panel import Panel
 from casemill.operators.study import Study
+from casemill.plans.broadcasts import Sized, measure
 from casemill.plans.parallel import shipped
 from casemill.schemas import ddl
 
@@ -47,15 +49,34 @@ def phenotype_overlap(study: Study) -> DataFrame:
     )
 
 
+def _alike(labels: DataFrame, sizes: Sized, min_jaccard: float) -> DataFrame:
+    """Links from `tail` to `head` between the slots whose cases have this Jaccard similarity.
+
+    It cannot exceed the ratio of their numbers of cases, so other pairs are not even counted.
+    """
+    ascending = sizes.rows.where("n_cases > 0").toArrow().sort_by("n_cases")
+    slots, n_cases = ascending["slot"].to_numpy(), ascending["n_cases"].to_numpy()
+    reach = np.searchsorted(min_jaccard * n_cases, n_cases + 0.5)
+    kernel = shipped(count_shared_cases, slots=slots, reach=reach)
+    return (
+        per_person(labels)
+        .select("cases")
+        .mapInArrow(kernel, "tail int, head int, n bigint")
+        .groupBy("tail", "head")
+        .agg(F.sum("n").alias("n_shared"))
+        .join(sizes.narrowed("slot AS tail", "n_cases AS n_tail"), "tail")
+        .join(sizes.narrowed("slot AS head", "n_cases AS n_head"), "head")
+        .where(f"n_shared >= {min_jaccard} * (n_tail + n_head - n_shared)")
+    )
+
+
 def phenotype_clusters(study: Study, min_jaccard: float = 0.5) -> DataFrame:
     """Chain together phenotypes with largely the same cases; the one with most stands for all."""
     labels = study.kept_labels()
-    alike = slot_overlaps(labels, study.panel).where(
-        f"n_case_case > 0 AND n_case_case >= {min_jaccard} * n_either_case"
-    )
-    components = connected_components(alike.selectExpr("slot_a AS tail", "slot_b AS head"))
+    sizes = measure(status_counts(labels))
+    components = connected_components(_alike(labels, sizes, min_jaccard))
     members = (
-        study.panel.definitions.join(status_counts(labels), "slot", "left")
+        study.panel.definitions.join(sizes.hinted, "slot", "left")
         .join(components.withColumnRenamed("node", "slot"), "slot", "left")
         .selectExpr(
             "phenotype_id",

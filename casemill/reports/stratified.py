@@ -9,22 +9,24 @@ of both sexes together and one for those by sex. Depth 0 shows just the sum over
 depth -1 nothing. The hidden ancestries of any phenotype are thus a tail of the same ranking, and
 all that follows from totals is the size of a tail. A depth is safe for a group of people if every
 shown cell and the tail hold at least 20 of them. It must be safe for a phenotype's cases and for
-its controls. For two nested groups, the lesser of the two depths must also be safe for the people
-between them.
+its controls. Where groups that share nobody lie within another, as subtypes do within their parent,
+the least of all their depths must also be safe for the people left once they are subtracted.
 """
 
-from itertools import product
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemill.functions.bitsets import BLOCK_SIZE
 from casemill.functions.masking import MIN_PUBLISHED_COUNT
 from casemill.functions.reshaping import stack
+from casemill.kernels.nesting import GROUPS_PER_SLOT, Groups, company, remainder_limits
+from casemill.operators.cohorts import per_person
 from casemill.operators.counts import masked, status_counts
 from casemill.operators.people import FEMALE, MALE
 from casemill.operators.study import Study
 from casemill.plans.checkpoints import checkpoint
-from casemill.reports.overlap import slot_overlaps
+from casemill.plans.parallel import shipped
 
 ALL = "ALL"
 HIDDEN = "hidden"
@@ -101,69 +103,52 @@ def _own_depths(rows: DataFrame) -> DataFrame:
     )
 
 
-def _nested_groups(overlaps: DataFrame, own: DataFrame) -> DataFrame:
-    """The groups of two phenotypes `a` and `b` where one lies strictly within the other.
+def _groups(labels: DataFrame, rows: DataFrame, own: DataFrame, n_blocks: int) -> Groups:
+    """What is known of every group: two bits for each other group, and a few counts.
 
-    Equal groups need no care: together they tell no more than the one that is shown in more depth.
+    That grows with the definitions and not with the people.
     """
-
-    def size(side: str, group: str) -> str:
-        return " + ".join(f"{side}.n_{status}s" for status in _GROUPS[group])
-
-    def shared(group_a: str, group_b: str) -> str:
-        return " + ".join(f"n_{a}_{b}" for a, b in product(_GROUPS[group_a], _GROUPS[group_b]))
-
-    groups = stack(
-        [
-            (f"'{a}'", f"'{b}'", size("a", a), size("b", b), shared(a, b))
-            for a, b in product(_GROUPS, repeat=2)
-        ],
-        "group_a",
-        "group_b",
-        "n_a",
-        "n_b",
-        "n_shared",
-    )
-    # In this order of fields, the lesser phenotype is the one with less to lose.
-    shown = own.where("depth >= 0").selectExpr(
-        "slot", "struct(depth, sex_depth, n_cases, n_controls, phenotype_id, slot)"
-    )
-    return (
-        overlaps.join(shown.toDF("slot_a", "a"), "slot_a")
-        .join(shown.toDF("slot_b", "b"), "slot_b")
-        .selectExpr("slot_a", "slot_b", "a", "b", groups)
-        .where("n_shared = least(n_a, n_b) AND n_a != n_b")
+    n_words = GROUPS_PER_SLOT * n_blocks
+    found = (
+        per_person(labels)
+        .mapInArrow(shipped(company, n_blocks=n_blocks), "place long, always long, ever long")
+        .groupBy("place")
+        .agg(F.bit_and("always").alias("always"), F.bit_or("ever").alias("ever"))
+        .toArrow()
     )
+    always, ever = np.zeros((2, n_words * BLOCK_SIZE, n_words), np.int64)
+    places = found["place"].to_numpy()
+    always.flat[places], ever.flat[places] = found["always"], found["ever"]
 
-
-def _nesting_limits(nested: DataFrame, rows: DataFrame) -> DataFrame:
-    """The depths to which a slot is held so that the people between nested groups stay hidden."""
-    by_group = stack([(f"'{group}'", group) for group in _GROUPS], "group_name", "size")
-    sizes = rows.selectExpr("slot", "rank", by_group)
-    between = ", ".join(f"abs(size_a.{sex} - size_b.{sex}) AS {sex}" for sex in _SEXES)
-    differences = (
-        nested.join(sizes.toDF("slot_a", "rank", "group_a", "size_a"), ["slot_a", "group_a"])
-        .join(sizes.toDF("slot_b", "rank", "group_b", "size_b"), ["slot_b", "group_b", "rank"])
-        .selectExpr("a", "b", "group_a", "group_b", "rank", f"struct({between}) AS size")
-    )
-    return _safe_depths(differences, "a", "b", "group_a", "group_b").selectExpr(
-        "least(a, b).slot AS slot",
-        "if(depth < least(a.depth, b.depth), depth, NULL) AS depth",
-        "if(sex_depth < least(a.sex_depth, b.sex_depth), sex_depth, NULL) AS sex_depth",
-    )
+    # In this order of fields, the lesser phenotype is the one with less to lose.
+    worth = ["depth", "sex_depth", "n_cases", "n_controls", "phenotype_id"]
+    cells = rows.join(own, "slot").toArrow().sort_by([(name, "ascending") for name in worth])
+    slots, ranks = cells["slot"].to_numpy(), cells["rank"].to_numpy()
+    sizes = np.zeros((len(always), ranks.max(initial=1), len(_SEXES)), np.int64)
+    depths, order = np.full((len(always), 2), -1), np.zeros(len(always), np.int64)
+    for kind, name in enumerate(_GROUPS):
+        ids = (slots // BLOCK_SIZE * GROUPS_PER_SLOT + kind) * BLOCK_SIZE + slots % BLOCK_SIZE
+        sizes[ids, ranks - 1] = np.column_stack(cells[name].flatten())
+        depths[ids] = np.column_stack([cells["depth"], cells["sex_depth"]])
+        order[ids] = np.arange(len(ids))
+    return Groups(always, ever, sizes, depths, order)
 
 
 def disclosure_safe_counts(study: Study) -> DataFrame:
     """The rows of `stratified_counts`, with so many hidden that no count under 20 follows.
 
     Every stratum of the eligible people has its row, and all hidden rows look alike, so neither
-    a missing row nor a marker says that a count is small. Nesting is taken from the data, between
-    any two phenotypes; what might follow from three or more together is not covered.
+    a missing row nor a marker says that a count is small. Which groups lie within or apart from
+    each other is taken from the data. Sums of groups that partly overlap are not covered.
     """
     labels = study.kept_labels("ancestry", "sex_at_birth")
     rows = checkpoint(_ranked_rows(status_counts(labels, "ancestry", "sex_at_birth")))
     own = checkpoint(_own_depths(rows).join(study.panel.names(), "slot"))
-    limits = _nesting_limits(_nested_groups(slot_overlaps(labels, study.panel), own), rows)
+    groups = _groups(labels, rows, own, study.panel.n_blocks)
+    limits = study.spark.range(len(groups.sizes)).mapInArrow(
+        shipped(remainder_limits, groups=groups, least=MIN_PUBLISHED_COUNT),
+        "slot long, depth long, sex_depth long",
+    )
     depths = (
         limits.union(own.select(*limits.columns))
         .groupBy("slot")

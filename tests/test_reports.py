@@ -1,6 +1,7 @@
 """The reports that SQL cannot state, against what they promise."""
 
 from collections import Counter
+from collections.abc import Iterator
 from datetime import date
 from itertools import permutations
 
@@ -11,8 +12,8 @@ from casemill import Study
 from casemill.reports import queries
 from casemill.reports.sampling import matched_controls
 from casemill.reports.stratified import HIDDEN
-from tests.building import as_set, write_folder
-from tests.comparing import assert_as_stated, stated
+from tests.building import as_set, tables_of, write_folder
+from tests.comparing import assert_as_stated, plan_of, stated
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +44,34 @@ def test_matching_does_not_depend_on_row_order(spark, awkward, matches, tmp_path
     assert as_set(matched_controls(Study.from_folder(spark, backwards))) == set(map(tuple, matches))
 
 
-@pytest.mark.parametrize("name", ["phenotype_overlap", "chart_review_sample"])
+@pytest.mark.parametrize(
+    "name", ["phenotype_overlap", "phenotype_clusters", "chart_review_sample", "case_evidence"]
+)
 def test_partial_results_of_many_tasks_add_up(spark, awkward_dir, as_if_large, name):
     assert_as_stated(getattr(queries, name)(spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["case_cohort", "case_evidence", "control_cohort", "case_control_balance", "site_case_rates"],
+)
+def test_cohort_report_scans_each_event_table_once(spark, awkward_dir, monkeypatch, name):
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", noted)
+
+    plans.append(plan_of(getattr(queries, name)(spark, awkward_dir)))
+
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    for column in ("condition_concept_id", "procedure_concept_id"):
+        assert sum(column in scan for scan in scans) == 1
+
+
 # Made-up people per ancestry and sex, and how many of each are cases of each phenotype. Cases are
 # always the first of their stratum, so fewer cases everywhere means nested.
 STRATA = [
@@ -138,6 +162,36 @@ def test_no_small_count_follows_from_totals_or_nesting(spark, tmp_path):
     }
 
 
+def remainders(whole: frozenset, parts: list[frozenset]) -> Iterator[int]:
+    """The people left of `whole` by every family of disjoint groups within it."""
+    for place, part in enumerate(parts):
+        if part <= whole:
+            yield len(whole - part)
+            yield from remainders(whole - part, parts[place + 1 :])
+
+
+def test_no_small_count_follows_from_a_parent_and_its_subtypes(spark, tmp_path):
+    sizes = {1: 50, 2: 50, 3: 3, 11: 90, 12: 60, 13: 40, 14: 7, 21: 45, 22: 35, 23: 25, 99: 500}
+    concepts = [[concept] for concept, size in sizes.items() for _ in range(size)]
+    lists = {"parent": [1, 2, 3], "a": [1], "wide": [11, 12, 13, 14], "roomy": [21, 22, 23]}
+    lists |= {f"only_{concept}": [concept] for concept in (11, 12, 13, 21, 22)}
+    definitions = {name: {"case_cond": own} for name, own in lists.items()}
+    definitions["b"] = {"case_cond": [2], "case_excl_cond": [1]}
+    folder = write_folder(tmp_path, tables_of(dict(enumerate(concepts)), **definitions))
+
+    report = queries.disclosure_safe_counts(spark, folder).where(f"ncases != '{HIDDEN}'")
+
+    shown = {row.phenotype_id for row in report.collect()}
+    labels = stated("statuses", folder)
+    groups = {
+        frozenset(labels.person_id[(labels.phenotype_id == name) & labels.status.isin(statuses)])
+        for name in shown
+        for statuses in ([0], [1], [0, 1])
+    }
+    assert not any(0 < n < 20 for whole in groups for n in remainders(whole, list(groups)))
+    assert set(definitions) - shown == {"a", "only_13"}
+
+
 def test_safe_counts_show_only_true_counts(spark, data_dir):
     report = queries.disclosure_safe_counts(spark, data_dir).toPandas()
 
@@ -145,6 +199,6 @@ def test_safe_counts_show_only_true_counts(spark, data_dir):
         report, "left", on=list(report.columns[:4]), suffixes=("", "_safe"), validate="1:1"
     )
     shown = both[both.ncases_safe != HIDDEN]
-    assert len(shown) > 100
+    assert len(shown) > 0.6 * ((both.ncases != "<20") & (both.ncontrols != "<20")).sum() > 100
     assert shown.ncases.equals(shown.ncases_safe) and shown.ncontrols.equals(shown.ncontrols_safe)
     assert "<20" not in {*report.ncases, *report.ncontrols}
