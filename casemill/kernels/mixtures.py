@@ -1,90 +1,219 @@
-"""Latent classes of one phenotype's cases, from a histogram of their markers and onset ages.
+"""Latent classes of the cases of many phenotypes, by expectation-maximisation.
 
-Each class has its own mean onset age and its own mix of markers and other concepts. How many
-concepts a case has is taken as given, or the classes would sort people by their amount of records.
+Each class has its own mean onset age and its own *markers*: the concepts that are clearly commoner
+in it. All other concepts come in the same proportions in every class. How many concepts a case has
+is taken as given, or the classes would sort people by their amount of records.
+
+A *term* is one concept of one phenotype. All that a step needs from the cases is sums, per term and
+per phenotype, so the `tally` of different partitions can simply be added up.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-
-from casemill.kernels.bits import indicators
+import pyarrow as pa
 
-# Several random starts are tried briefly, and only the best is followed to the end.
-_STARTS = 5
-_TRIAL_STEPS = 20
-_MAX_STEPS = 200
-_GAIN_PER_CASE = 1e-5
+# In the first steps all concepts count a little and no class dies, so weak structure can grow.
+_OPEN_STEPS = 12
+_STEPS_PER_SIZE = 3
+_OPEN_PRIOR_CASES = 3.0
+_PRIOR_CASES = 0.1
 
-# Keeps a class from collapsing onto a single band of onset ages.
+# Keeps classes from merely tracing the shape of the distribution of onset ages.
 _MIN_AGE_VARIANCE = 100.0
 
+# One class has no markers. It takes the cases that nothing sets apart, half of them at first.
+_PLAIN = 0
+
+_TINY = 1e-9
+_N_SUMS = 7
+
 
 @dataclass(frozen=True)
-class _Histogram:
-    """One column per cell. The last row of `markers` counts the other concepts."""
-
-    markers: np.ndarray
-    ages: np.ndarray
-    counts: np.ndarray
-
-    def _step(self, shares: np.ndarray) -> tuple[float, np.ndarray]:
-        members = shares * self.counts
-        sizes = members.sum(axis=1, keepdims=True) + 1e-9
-        mix = members @ self.markers.T + 0.5
-        distances = (self.ages - members @ self.ages[:, None] / sizes) ** 2
-        variance = max(np.vdot(members, distances) / sizes.sum(), _MIN_AGE_VARIANCE)
-
-        joint = np.log(mix / mix.sum(axis=1, keepdims=True)) @ self.markers
-        joint += np.log(sizes / sizes.sum() / np.sqrt(variance)) - distances / (2 * variance)
-        peak = joint.max(axis=0)
-        odds = np.exp(joint - peak)
-        total = odds.sum(axis=0)
-        return self.counts @ (peak + np.log(total)), odds / total
-
-    def improve(self, shares: np.ndarray, n_steps: int) -> tuple[float, np.ndarray]:
-        """Expectation-maximisation from each class's `shares` of the cells, with log-likelihood."""
-        likelihood = -np.inf
-        for _ in range(n_steps):
-            previous, (likelihood, shares) = likelihood, self._step(shares)
-            if likelihood - previous < _GAIN_PER_CASE * self.counts.sum():
-                break
-        return likelihood, shares
-
-    def fit(self, n_classes: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-        """The best fit found with this many classes."""
-        trials = []
-        for _ in range(_STARTS):
-            leanings = random.normal(size=(n_classes, len(self.markers) - 1))
-            odds = np.exp(leanings @ self.markers[:-1])
-            odds *= np.exp(random.normal(0, 0.03, (n_classes, 1)) * (self.ages - self.ages.mean()))
-            trials.append(self.improve(odds / odds.sum(axis=0), _TRIAL_STEPS))
-        return self.improve(max(trials, key=lambda trial: trial[0])[1], _MAX_STEPS)
-
-
-def assign_classes(cells: pd.DataFrame, max_classes: int, min_size: int) -> pd.DataFrame:
-    """Give each cell a `subtype_no`, from 1 by falling size, and the `confidence` in it.
-
-    A cell has a bit set of `markers`, an `onset_band`, its `n_cases` and their mean `n_others`.
-    Classes are added while the Bayesian information criterion improves and each keeps `min_size`.
+class Terms:
+    """The ascending `slots` of the phenotypes, and how many terms each has."""
+
+    slots: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def owners(self) -> np.ndarray:
+        """For each term, the position of its phenotype."""
+        return np.repeat(np.arange(len(self.slots)), self.sizes)
+
+    @property
+    def starts(self) -> np.ndarray:
+        """The position of each phenotype's first term."""
+        return np.cumsum(self.sizes) - self.sizes
+
+    @property
+    def n_places(self) -> int:
+        """The rows of a tally: one per term, then a few per phenotype."""
+        return self.sizes.sum() + _N_SUMS * len(self.slots)
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Rows per term added up per phenotype."""
+        return _add_up(self.owners, values, len(self.slots))
+
+
+@dataclass
+class Mixtures:
+    """A column per class. A case's log odds are the sum of the `weights` of their terms, plus the
+    phenotype's four `coefficients` times 1, their number of concepts, their age and its square.
+    """
+
+    terms: Terms
+    weights: np.ndarray
+    coefficients: np.ndarray
+    is_marker: np.ndarray
+
+    def memberships(self, cases: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Each case's share in each class, log-likelihood and phenotype, and its (case, term)s."""
+        owners = np.searchsorted(self.terms.slots, cases["slot"].to_numpy())
+        rows = cases["terms"].value_parent_indices().to_numpy()
+        terms = self.terms.starts[owners[rows]] + cases["terms"].flatten().to_numpy()
+        volume, age = cases["n_concepts"].to_numpy(), cases["onset_age"].to_numpy()
+        traits = np.column_stack([np.ones(len(cases)), volume, age, age**2])
+        joint = np.einsum("nt,ntk->nk", traits, self.coefficients[owners])
+        joint += _add_up(rows, self.weights[terms], len(cases))
+        likelihood = np.logaddexp.reduce(joint, axis=1)
+        return np.exp(joint - likelihood[:, None]), likelihood, owners, rows, terms
+
+
+def _add_up(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T])
+
+
+def tally(batches: Iterator[pa.RecordBatch], model: Mixtures) -> Iterator[pa.RecordBatch]:
+    """One partition's sums for a step: a row per `place` that it touches, a column per class."""
+    n_terms, n_phenotypes = len(model.weights), len(model.terms.slots)
+    sums = np.zeros((model.terms.n_places, model.weights.shape[1]))
+    for cases in batches:
+        shares, likelihood, owners, rows, terms = model.memberships(cases)
+        age = cases["onset_age"].to_numpy()
+        summed = (np.ones(len(cases)), cases["n_concepts"].to_numpy(), age, age**2, likelihood)
+        is_best = np.arange(shares.shape[1]) == shares.argmax(axis=1)[:, None]
+        loss_without = -np.log(np.maximum(1 - shares, _TINY))
+        per_case = [*(shares * values[:, None] for values in summed), is_best, loss_without]
+        sums[:n_terms] += _add_up(terms, shares[rows], n_terms)
+        sums[n_terms:] += np.vstack([_add_up(owners, each, n_phenotypes) for each in per_case])
+    places = np.flatnonzero(sums.any(axis=1))
+    yield pa.record_batch({"place": places} | {f"c{k}": c for k, c in enumerate(sums[places].T)})
+
+
+def assign(batches: Iterator[pa.RecordBatch], model: Mixtures) -> Iterator[pa.RecordBatch]:
+    """Add each case's likeliest `class_no` and their share in it, as `confidence`."""
+    for cases in batches:
+        shares = model.memberships(cases)[0]
+        classed = cases.append_column("class_no", shares.argmax(axis=1))
+        yield classed.append_column("confidence", shares.max(axis=1).clip(max=1))
+
+
+def _markers(terms: Terms, seen: np.ndarray, volume: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which terms mark which class, each term's rate where it does not, and the counts expected.
+
+    A class is judged by its records of other concepts than its markers, so the search is repeated.
+    """
+    owners, is_marker = terms.owners, np.zeros(seen.shape, bool)
+    exposure, bar = volume[owners], np.log(terms.sizes + 1)[owners, None]
+    rare = 1 - terms.totals(seen).sum(axis=1, keepdims=True) / volume.sum(axis=1, keepdims=True)
+
+    def unmarked(values: np.ndarray) -> np.ndarray:
+        return (values * ~is_marker).sum(axis=1, keepdims=True)
+
+    for _ in range(2):
+        pooled = (unmarked(seen) + seen * is_marker) / (unmarked(exposure) + exposure * is_marker)
+        expected = pooled * exposure + _TINY
+        surprise = seen * np.log(seen / expected + _TINY) - seen + expected
+        is_marker = (seen > expected) & (2 * surprise > bar)
+        is_marker[:, _PLAIN] = False
+        base = (unmarked(seen) + _PRIOR_CASES) / unmarked(exposure)
+        others = np.maximum(volume - terms.totals(seen * is_marker), 0) + 1
+        exposure = (others / (rare + terms.totals(base * ~is_marker) + _TINY))[owners]
+    base = (unmarked(seen) + _PRIOR_CASES) / unmarked(exposure)
+    return is_marker, base, base * exposure
+
+
+def _refit(terms: Terms, sums: np.ndarray, alive: np.ndarray, is_open: bool) -> Mixtures:
+    """The maximisation step, for the classes that are `alive`."""
+    owners = terms.owners
+    seen, (size, volume, age, age_squared, *_) = _parts(terms, sums)
+    size, volume = size + _TINY, volume + _TINY
+    overall = seen.sum(axis=1, keepdims=True) / volume.sum(axis=1, keepdims=True)[owners]
+    rare, is_plain = 1 - terms.totals(overall), np.arange(seen.shape[1]) == _PLAIN
+    if is_open:
+        is_marker, base, expected = ~is_plain, overall, overall * volume[owners]
+    else:
+        is_marker, base, expected = _markers(terms, seen, volume)
+    imagined = _OPEN_PRIOR_CASES if is_open else _PRIOR_CASES
+    lifts = np.where(is_marker, (seen + imagined) / (expected + imagined), 1)
+
+    mean = age / size
+    spread = (age_squared - age * mean).sum(axis=1) / size.sum(axis=1)
+    variance = np.maximum(spread, _MIN_AGE_VARIANCE)[:, None]
+    if is_open:
+        size = np.where(is_plain, alive.sum(axis=1, keepdims=True), 1)
+    prior = np.log(size / (size * alive).sum(axis=1, keepdims=True)) - 1e9 * ~alive
+    coefficients = np.broadcast_arrays(
+        prior - (np.log(variance) + mean**2 / variance) / 2,
+        -np.log(rare + terms.totals(base * lifts) + _TINY),
+        mean / variance,
+        -1 / (2 * variance),
+    )
+    weights = np.log(lifts * base / overall).astype(np.float32)
+    return Mixtures(terms, weights, np.stack(coefficients, axis=1), is_marker & alive[owners])
+
+
+def _parts(terms: Terms, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    per_term, rest = np.split(sums, [terms.sizes.sum()])
+    return per_term, rest.reshape(_N_SUMS, len(terms.slots), -1)
+
+
+def _start(terms: Terms, alive: np.ndarray) -> Mixtures:
+    """Classes that lean at random, in the same way whichever other phenotypes are fitted."""
+    shapes = [(size, alive.shape[1]) for size in terms.sizes]
+    weights = np.vstack([np.random.default_rng(0).normal(0, 0.4, shape) for shape in shapes])
+    coefficients = np.zeros((len(alive), 4, alive.shape[1]))
+    coefficients[:, 0] = -1e9 * ~alive
+    return Mixtures(terms, weights, coefficients, np.zeros(weights.shape, bool))
+
+
+def fit(
+    sums_under: Callable[[Mixtures], np.ndarray], terms: Terms, n_classes: np.ndarray, min_size: int
+) -> Mixtures:
+    """Each phenotype's best mixture of up to `n_classes` in which all classes have `min_size`.
+
+    `sums_under(model)` makes one pass over the cases. Starting from `n_classes`, the class that
+    would be missed least is dropped every few steps. Of the fits on the way, the best is the one
+    whose likelihood is highest once each class and each marker has been paid for.
     """
-    cells = cells.sort_values(["markers", "onset_band"])
-    markers = indicators(cells["markers"].to_numpy(), np.uint8).T
-    others, ages, counts = cells[["n_others", "onset_band", "n_cases"]].to_numpy(float).T.copy()
-    histogram = _Histogram(np.vstack([markers[markers.any(axis=1)], others]), ages, counts)
-    cost_per_class = (len(histogram.markers) + 1) * np.log(counts.sum()) / 2
-
-    random = np.random.default_rng(0)
-    best_likelihood, best = histogram.improve(np.ones((1, len(cells))), 1)
-    for n_classes in range(2, min(max_classes, int(counts.sum() // min_size)) + 1):
-        likelihood, shares = histogram.fit(n_classes, random)
-        smallest = np.bincount(shares.argmax(axis=0), counts, n_classes).min()
-        if likelihood - cost_per_class <= best_likelihood or smallest < min_size:
-            break
-        best_likelihood, best = likelihood, shares
-
-    classes = best.argmax(axis=0)
-    by_size = np.argsort(-np.bincount(classes, counts), kind="stable")
-    numbers = (np.argsort(by_size)[classes] + 1).astype(np.int32)
-    return cells.assign(subtype_no=numbers, confidence=best.max(axis=0))
+    alive = np.arange(n_classes.max()) < n_classes[:, None]
+    model, best = _start(terms, alive), _start(terms, alive)
+    best_score = np.full(len(alive), -np.inf)
+    for step in range(_OPEN_STEPS + 2):
+        model = _refit(terms, sums_under(model), alive, is_open=step < _OPEN_STEPS)
+
+    while True:
+        sums = sums_under(model)
+        _, (size, *_, likelihood, n_best, loss_without) = _parts(terms, sums)
+        n_cases, n_alive = size.sum(axis=1, keepdims=True), alive.sum(axis=1)
+        n_markers = terms.totals(model.is_marker)
+        choosing = n_markers * (1 + np.log((terms.sizes[:, None] + 1) / (n_markers + 1)))
+        price = choosing.sum(axis=1) + n_alive * np.log(n_cases[:, 0])
+        score = likelihood.sum(axis=1) - price
+        is_sound = (n_alive == 1) | ((n_best >= min_size) | ~alive).all(axis=1)
+        is_better = is_sound & (score > best_score)
+        best_score[is_better], own = score[is_better], is_better[terms.owners]
+        best.coefficients[is_better] = model.coefficients[is_better]
+        best.weights[own], best.is_marker[own] = model.weights[own], model.is_marker[own]
+        if n_alive.max() == 1:
+            return best
+
+        missed = loss_without + n_cases * np.log(np.maximum(1 - size / n_cases, _TINY))
+        missed[n_best < min_size] = -np.inf
+        weakest = np.where(alive, missed, np.inf).argmin(axis=1)
+        alive[n_alive > 1, weakest[n_alive > 1]] = False
+        model = _refit(terms, sums, alive, is_open=False)
+        for _ in range(_STEPS_PER_SIZE - 1):
+            model = _refit(terms, sums_under(model), alive, is_open=False)

@@ -6,22 +6,20 @@ variance per component. One aggregation fits it, and predicting is a dot product
 
 import logging
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.models.evaluation import FOLD
 from casemill.operators.people import N_COMPONENTS, ancestry_per_person, complete_vectors
-from casemill.plans.checkpoints import checkpoint
+from casemill.plans.checkpoints import checkpoint, checkpoint_measured
+from casemill.plans.numbering import for_every
 from casemill.sources.ancestry import ancestry_labels
 from casemill.sources.delimited import write_tsv
 from casemill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The model tells apart this many labels, the most frequent. Any beyond them are stray spellings.
-MAX_LABELS = 100
+_DOT_PRODUCT = " + ".join(f"weights[{i}] * vector[{i}]" for i in range(N_COMPONENTS))
 
 
 def labelled_vectors(ancestry_preds: DataFrame) -> DataFrame:
@@ -34,52 +32,39 @@ def labelled_vectors(ancestry_preds: DataFrame) -> DataFrame:
 
 def fit(train: DataFrame) -> DataFrame:
     """One row per `label`, whose log odds are `bias` plus `weights` times the vector."""
-
-    def per_component(function: str) -> str:
-        return f"array({', '.join(f'{function}(vector[{i}])' for i in range(N_COMPONENTS))})"
-
-    groups = (
-        train.groupBy("known_label")
-        .agg(
+    components = range(N_COMPONENTS)
+    groups, pooled = checkpoint_measured(
+        train.groupBy(F.col("known_label").alias("label")).agg(
             F.count("*").alias("n"),
-            F.expr(f"{per_component('avg')} AS mean"),
-            F.expr(f"{per_component('var_pop')} AS variance"),
-        )
-        .orderBy(F.desc("n"), "known_label")
-        .take(MAX_LABELS)
+            F.array(*(F.avg(F.get("vector", i)) for i in components)).alias("vector"),
+            *(F.var_pop(F.get("vector", i)).alias(f"variance_{i}") for i in components),
+        ),
+        n=F.sum("n"),
+        **{f"squares_{i}": F.expr(f"sum(n * variance_{i})") for i in components},
     )
-    priors = np.array([group.n for group in groups]) / sum(group.n for group in groups)
-    means = np.reshape([group.mean for group in groups], (-1, N_COMPONENTS))
-    pooled = priors @ np.reshape([group.variance for group in groups], (-1, N_COMPONENTS))
-    weights = means / (pooled + 1e-6 * pooled.mean() + 1e-12)
-    model = {
-        "label": pa.array([group.known_label for group in groups], pa.string()),
-        "bias": np.log(priors) - (weights * means).sum(axis=1) / 2,
-        "weights": pa.array(weights.tolist(), pa.list_(pa.float64())),
-    }
-    return train.sparkSession.createDataFrame(pa.table(model)).coalesce(1)
+    n_people = pooled["n"] or 1
+    variances = [(pooled[f"squares_{i}"] or 0) / n_people for i in components]
+    floor = 1e-6 * sum(variances) / N_COMPONENTS + 1e-12
+    weights = F.array(*(F.get("vector", i) / (variances[i] + floor) for i in components))
+    bias = F.log(F.col("n") / n_people) - F.expr(_DOT_PRODUCT) / 2
+    return groups.withColumn("weights", weights).select("label", bias.alias("bias"), "weights")
 
 
 def predict(people: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the likeliest `predicted_label` and its probability as `confidence`."""
-    classes = sorted(model.collect())
-
-    def log_odds(bias: float, weights: list[float]) -> str:
-        products = (f"double('{weight!r}') * vector[{i}]" for i, weight in enumerate(weights))
-        return f"nanvl(double('{bias!r}') + {' + '.join(products)}, 0D)"
-
-    scores = ", ".join(log_odds(row.bias, row.weights) for row in classes)
-    labels = F.lit([row.label for row in classes]).cast("array<string>")
-    odds_to_best = "aggregate(scores, 0D, (sum, s) -> sum + if(s = best, 1D, exp(s - best)))"
-    return (
-        people.withColumn("scores", F.expr(f"cast(array({scores}) AS array<double>)"))
-        .withColumn("best", F.array_max("scores"))
-        .select(
-            *people.columns,
-            F.get(labels, F.expr("int(array_position(scores, best)) - 1")).alias("predicted_label"),
-            F.expr(f"try_divide(1D, {odds_to_best}) AS confidence"),
-        )
+    """Add the likeliest `predicted_label`, of equals the least, and its probability `confidence`.
+
+    People are partitioned before they meet the labels, so the scores are not shuffled.
+    """
+    people = people.repartition("person_id")
+    odds = "aggregate(costs, 0D, (sum, c) -> sum + if(c = best.cost, 1D, exp(best.cost - c)))"
+    predictions = (
+        for_every(people.select("person_id", "vector"), model)
+        .withColumn("cost", F.expr(f"-nanvl(bias + {_DOT_PRODUCT}, 0D)"))
+        .groupBy("person_id")
+        .agg(F.min(F.struct("cost", "label")).alias("best"), F.collect_list("cost").alias("costs"))
+        .selectExpr("person_id", "best.label AS predicted_label", f"1 / {odds} confidence")
     )
+    return people.join(predictions, "person_id", "left")
 
 
 def impute_ancestry(ancestry_preds: DataFrame, output: str) -> DataFrame:

@@ -35,11 +35,11 @@ _PRIOR_PEOPLE = 5.0
 
 _CALIBRATION_PENALTY = 0.5
 
-# Each feature, held within bounds, with the step in which it is binned for the calibration.
+# Each feature, with the step to which it is rounded for fitting the calibration, not for scoring.
 _FEATURES = {
-    "evidence": ("greatest(-12, least(12, weight / sqrt(n_outside + 1)))", 0.125),
+    "evidence": ("weight / sqrt(n_outside + 1)", 0.125),
     "volume": ("ln(n_outside + 1)", 0.5),
-    "age": ("(greatest(0, least(100, coalesce(age_at_consent, 50))) - 50) / 20", 0.5),
+    "age": ("(coalesce(age_at_consent, 50) - 50D) / 20", 0.5),
     "sex": ("double(is_female)", 1.0),
 }
 
@@ -99,7 +99,7 @@ def _features(weighed: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def _calibrations(features: DataFrame) -> DataFrame:
-    """Per slot, `coefficients` fitted on a histogram whose size the features' bounds limit."""
+    """Per slot, `coefficients` fitted on a histogram, which grows only with the features' range."""
     bins = (f"rint({name} / {step}D) * {step}D AS {name}" for name, (_, step) in _FEATURES.items())
     histogram = (
         features.where("fold = 'train' AND status IS NOT NULL")

@@ -17,22 +17,26 @@ _STEPS_PER_LOG_ODDS = 1000
 def auc_per_phenotype(scored: DataFrame, score: str) -> DataFrame:
     """The chance that a case outscores a control, ties counting half.
 
-    Scores in [0, 1] are compared in steps of a thousandth of their log odds, so that what is
-    sorted does not grow with the number of people.
+    It is exact. Scores in [0, 1] are cut into steps of a thousandth of their log odds and ranked
+    within each step, so that no task sorts all the people of a phenotype.
     """
-    log_odds = f"ln({score} + 1e-15) - ln(1 - {score} + 1e-15)"
-    steps = (
+    step = f"floor((ln({score} + 1e-300) - ln(1 - {score} + 1e-300)) * {_STEPS_PER_LOG_ODDS})"
+
+    def ranked(rows: DataFrame, within: list[str], by: str) -> DataFrame:
+        beaten = F.sum("controls").over(Window.partitionBy(*within).orderBy(by)) - F.col("controls")
+        won = rows.withColumn("wins", F.col("wins") + F.col("cases") * beaten.cast("double"))
+        return won.groupBy(*within).agg(*(F.sum(n).alias(n) for n in ("cases", "controls", "wins")))
+
+    ties = (
         scored.where("status IS NOT NULL")
-        .groupBy("phenotype_id", F.expr(f"floor(({log_odds}) * {_STEPS_PER_LOG_ODDS}) AS step"))
+        .groupBy("phenotype_id", F.expr(f"{step} AS step"), score)
         .agg(F.expr("count_if(status = 1) AS cases"), F.expr("count_if(status = 0) AS controls"))
+        .withColumn("wins", F.expr("0.5D * cases * controls"))
     )
-    so_far = F.sum("controls").over(Window.partitionBy("phenotype_id").orderBy("step"))
-    return (
-        steps.withColumn("beaten", so_far - F.col("controls") / 2)
-        .groupBy("phenotype_id")
-        .agg(
-            F.sum("cases").alias("n_cases"),
-            F.sum("controls").alias("n_controls"),
-            F.expr("try_divide(sum(cases * beaten), sum(cases) * double(sum(controls))) AS auc"),
-        )
+    steps = ranked(ties, ["phenotype_id", "step"], score)
+    return ranked(steps, ["phenotype_id"], "step").selectExpr(
+        "phenotype_id",
+        "cases AS n_cases",
+        "controls AS n_controls",
+        "try_divide(wins, cases * double(controls)) AS auc",
     )

@@ -1,128 +1,131 @@
 """Subtypes among each phenotype's cases, as proposals for narrower definitions.
 
-A case is described by their onset age and by which of the phenotype's *markers* they have: the
-outside concepts that are common among its cases, above all if controls have them less. Cases that
-look alike are counted together, so a phenotype is clustered on a histogram of bounded size however
-many cases it has, and every case then looks up its cell.
+A case is described by their onset age and by all their concepts outside the definition. One pass
+over these sparse rows takes a step for the mixtures of all phenotypes, and only sums per concept
+leave the tasks, however many cases there are.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import BLOCK_OF_SLOT, contains
+from casemill.functions.bitsets import contains, unpack
 from casemill.functions.dates import age_at
-from casemill.kernels.mixtures import assign_classes
+from casemill.kernels import mixtures
+from casemill.kernels.mixtures import Mixtures, Terms
 from casemill.models.evaluation import MIN_GROUP_SIZE
 from casemill.operators.events import CONCEPT_KEY
-from casemill.operators.study import BLOCK_KEY, Study
-from casemill.plans.broadcasts import lookup_table, measure
+from casemill.operators.study import Study
+from casemill.plans.broadcasts import Sized, lookup_table, measure
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import shipped, shuffle_partitions
-from casemill.reports.confounding import outside_concept_counts
-
-# With the onset bands, this bounds a phenotype's histogram at about three million cells.
-N_MARKERS = 18
-MAX_SUBTYPES = 5
-
-_MIN_MARKER_CASES = 5
-_BAND_YEARS = 10
-_OLDEST_BAND = 100
-
-# A marker describes a subtype if its cases have it this many times as often as all cases do.
-_TYPICAL_RATIO = 1.5
-
-# The histograms are small but slow to fit, so their tasks are counted out rather than sized.
-_FITS_PER_TASK = 8
+from casemill.plans.parallel import shipped
+from casemill.plans.skew import scattered_join
 
-_CELL = ["slot", "markers", "onset_band"]
-_SUBTYPE = ["slot", "subtype_no"]
+# Phenotypes are fitted together up to about this many terms, which bounds what a pass sends out.
+_TERMS_PER_FIT = 500_000
 
-
-def _markers(study: Study, pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each slot's marker concepts, with a `marker_no` from 0."""
-    among_cases = F.expr("n_cases_with / n_cases")
-    excess = among_cases - F.expr("n_controls_with / greatest(n_controls, 1)")
-    strongest_first = Window.partitionBy("slot").orderBy(F.desc("strength"), *CONCEPT_KEY)
-    return (
-        outside_concept_counts(study, pairs, labels)
-        .where(F.col("n_cases_with") >= _MIN_MARKER_CASES)
-        .withColumn("strength", among_cases + F.greatest(excess, F.lit(0)))
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= N_MARKERS)
-        .selectExpr("slot", *CONCEPT_KEY, "place - 1 AS marker_no")
-    )
+_CLASS = ["slot", "class_no"]
 
 
-def _profiles(study: Study, firsts: DataFrame, labels: DataFrame, markers: DataFrame) -> DataFrame:
-    """Each case with `onset_age`, `onset_band`, a bit set of `markers` and `n_others` concepts."""
-    telling = study.case_concepts().unionByName(markers, allowMissingColumns=True)
-    telling = lookup_table(telling.withColumn("block", F.expr(BLOCK_OF_SLOT)))
-    onset_band = f"rint(greatest(0, least(onset_age, {_OLDEST_BAND})) / {_BAND_YEARS})"
-    return (
-        firsts.withColumn("n_concepts", F.count("*").over(Window.partitionBy("person_id")))
-        .join(labels.select(*BLOCK_KEY, "dob", "cases"), "person_id")
-        .join(telling, [*CONCEPT_KEY, "block"])
-        .where(contains("cases"))
-        .groupBy("slot", "person_id", "n_concepts")
-        .agg(
-            F.min(F.when(F.isnull("marker_no"), age_at("event_date"))).alias("onset_age"),
-            F.expr("bit_or(coalesce(shiftleft(1L, marker_no), 0L)) AS markers"),
-        )
-        .selectExpr(
-            "* EXCEPT (n_concepts)",
-            f"{onset_band} * {_BAND_YEARS} AS onset_band",
-            "n_concepts - bit_count(markers) AS n_others",
-        )
-    )
-
-
-def _descriptions(cells: DataFrame, markers: DataFrame) -> DataFrame:
-    """Per subtype: its size, mean onset age, and the markers typical of it, commonest first."""
-    sizes = cells.groupBy(*_SUBTYPE).agg(
-        F.sum("n_cases").alias("subtype_size"),
-        F.expr("sum(onset_years) / sum(n_cases) AS subtype_onset_age"),
+def _cases_and_terms(study: Study, min_cases: int) -> tuple[DataFrame, Sized]:
+    """Each case's `onset_age`, `n_concepts` and `terms`, and the concept behind each term."""
+    firsts = study.first_events()
+    labels = study.kept_labels("dob", events=firsts).where("cases != 0")
+    rows, defining = firsts.join(labels, "person_id"), measure(study.case_index())
+    rows = scattered_join(rows, defining, [*CONCEPT_KEY, "block"], F.col("person_id"), "left")
+    rows = unpack(rows, "cases").withColumn("defines", contains("coalesce(as_case, 0L)"))
+
+    in_order = Window.partitionBy("slot").orderBy(*CONCEPT_KEY)
+    terms = measure(
+        rows.where("NOT defines")
+        .groupBy("slot", *CONCEPT_KEY)
+        .count()
+        .where(F.col("count") >= min_cases)
+        .withColumn("term", F.row_number().over(in_order) - 1)
     )
-    all_subtypes = Window.partitionBy("slot", "concept_id")
-    overall_rate = F.sum("n_with").over(all_subtypes) / F.sum("n").over(all_subtypes)
-    typical = (
-        cells.join(markers, "slot")
-        .groupBy(*_SUBTYPE, "concept_id")
+    cases = (
+        scattered_join(rows, terms, ["slot", *CONCEPT_KEY], F.col("person_id"), "left")
+        .groupBy("slot", "person_id")
         .agg(
-            F.expr("sum(n_cases * getbit(markers, marker_no)) AS n_with"),
-            F.sum("n_cases").alias("n"),
+            F.min(F.when(F.col("defines"), age_at("event_date"))).alias("onset_age"),
+            F.expr("count_if(NOT defines) AS n_concepts"),
+            F.collect_list("term").alias("terms"),
         )
-        .withColumn("overall_rate", overall_rate)
-        .where(f"n_with / n >= {_TYPICAL_RATIO} * overall_rate")
-        .groupBy(*_SUBTYPE)
-        .agg(F.expr("sort_array(collect_list(struct(-n_with, concept_id))).concept_id AS concepts"))
     )
-    return sizes.join(typical, _SUBTYPE, "left").selectExpr(
-        *sizes.columns, "coalesce(concepts, array()) AS subtype_concepts"
+    # A task then holds few phenotypes and has few sums to send, while a large one spans tasks.
+    return checkpoint(cases.repartitionByRange("slot", "person_id")), terms
+
+
+def _batches(sizes: pa.Table) -> Iterator[pa.Table]:
+    numbers = np.cumsum(sizes["n_terms"].to_numpy()) // _TERMS_PER_FIT
+    return (sizes.filter(numbers == number) for number in np.unique(numbers))
+
+
+def _classify(cases: DataFrame, sizes: pa.Table, max_subtypes: int) -> tuple[DataFrame, DataFrame]:
+    """The cases of some phenotypes with their class, and each class's markers with a `weight`."""
+    slots, n_cases, n_terms = (sizes[name].to_numpy() for name in ("slot", "n_cases", "n_terms"))
+    cases, terms = cases.where(f"slot BETWEEN {slots[0]} AND {slots[-1]}"), Terms(slots, n_terms)
+    n_classes = np.clip(n_cases // MIN_GROUP_SIZE, 1, max_subtypes)
+    columns = [f"c{number}" for number in range(n_classes.max())]
+
+    def sums_under(model: Mixtures) -> np.ndarray:
+        schema = ", ".join(["place bigint", *(f"{name} double" for name in columns)])
+        partial = cases.mapInArrow(shipped(mixtures.tally, model=model), schema)
+        places, *totals = partial.groupBy("place").sum(*columns).toArrow().columns
+        sums = np.zeros((terms.n_places, len(columns)))
+        sums[places] = np.column_stack(totals)
+        return sums
+
+    model = mixtures.fit(sums_under, terms, n_classes, MIN_GROUP_SIZE)
+    marked, classes = np.nonzero(model.is_marker)
+    owners = terms.owners[marked]
+    markers = {
+        "slot": slots[owners],
+        "term": marked - terms.starts[owners],
+        "class_no": classes,
+        "weight": model.weights[marked, classes],
+    }
+    schema = f"{cases.schema.toDDL()}, class_no bigint, confidence double"
+    classed = cases.mapInArrow(shipped(mixtures.assign, model=model), schema)
+    return classed, cases.sparkSession.createDataFrame(pa.table(markers))
+
+
+def _descriptions(classed: DataFrame, markers: DataFrame) -> DataFrame:
+    """Per class: its number by falling size, its size, onset age and markers, the best first."""
+    largest_first = Window.partitionBy("slot").orderBy(F.desc("subtype_size"), "class_no")
+    best_first = "sort_array(collect_list(struct(-count * expm1(weight), concept_id))).concept_id"
+    return (
+        classed.groupBy(*_CLASS)
+        .agg(F.count("*").alias("subtype_size"), F.avg("onset_age").alias("subtype_onset_age"))
+        .withColumn("subtype_no", F.row_number().over(largest_first))
+        .join(markers.groupBy(*_CLASS).agg(F.expr(f"{best_first} AS concepts")), _CLASS, "left")
+        .selectExpr("* EXCEPT (concepts)", "coalesce(concepts, array()) AS subtype_concepts")
     )
 
 
-def case_subtypes(study: Study) -> DataFrame:
+def case_subtypes(study: Study, max_subtypes: int = 8, min_cases: int = 5) -> DataFrame:
     """Every case with their `subtype_no`, the `confidence` in it, and what marks that subtype.
 
-    A phenotype is split only where the data support it and each part keeps 20 cases.
+    The data choose how many subtypes a phenotype has, up to the caller's `max_subtypes`, and each
+    keeps at least 20 cases. Any concept can mark a subtype if `min_cases` of the cases have it;
+    rarer ones could not show a difference, and count towards a case's amount of records.
     """
-    firsts = study.first_events()
-    labels = study.kept_labels("dob", events=firsts)
-    markers = checkpoint(_markers(study, firsts, labels))
-    cases = checkpoint(_profiles(study, firsts, labels, markers))
-    histogram = cases.groupBy(*_CELL).agg(
-        F.count("*").alias("n_cases"),
-        F.avg("n_others").alias("n_others"),
-        F.sum("onset_age").alias("onset_years"),
-    )
-    kernel = shipped(assign_classes, max_classes=MAX_SUBTYPES, min_size=MIN_GROUP_SIZE)
-    schema = f"{histogram.schema.toDDL()}, subtype_no int, confidence double"
-    n_tasks = min(shuffle_partitions(study.spark), study.panel.size // _FITS_PER_TASK + 1)
-    by_slot = histogram.repartition(n_tasks, "slot").groupBy("slot")
-    cells = measure(by_slot.applyInPandas(kernel, schema))
-    return study.panel.named(
-        cases.join(cells.hinted, _CELL)
-        .select("slot", "person_id", "onset_age", "subtype_no", "confidence")
-        .join(lookup_table(_descriptions(cells.rows, markers)), _SUBTYPE)
-        .selectExpr("person_id", "* EXCEPT (person_id)")
+    cases, terms = _cases_and_terms(study, min_cases)
+    n_cases = cases.groupBy("slot").agg(F.count("*").alias("n_cases"))
+    n_terms = terms.rows.groupBy("slot").agg(F.count("*").alias("n_terms"))
+    sizes = n_cases.join(n_terms, "slot", "left").fillna(0).toArrow().sort_by("slot")
+    nothing = (
+        cases.selectExpr("*", "0L AS class_no", "1D AS confidence").limit(0),
+        terms.rows.selectExpr("slot", "term", "0L AS class_no", "0D AS weight").limit(0),
     )
+    fits = [nothing, *(_classify(cases, batch, max_subtypes) for batch in _batches(sizes))]
+    classed, markers = (reduce(DataFrame.union, parts) for parts in zip(*fits, strict=True))
+    classed = checkpoint(classed.drop("terms", "n_concepts"))
+    described = lookup_table(_descriptions(classed, markers.join(terms.rows, ["slot", "term"])))
+    of_case = ["slot", "person_id", "onset_age", "subtype_no", "confidence"]
+    of_subtype = ["subtype_size", "subtype_onset_age", "subtype_concepts"]
+    return study.panel.named(classed.join(described, _CLASS).select(*of_case, *of_subtype))

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from casemill import Source, SourceStore, Study
 from casemill.kernels.logistic import minimise, moments
-from casemill.kernels.mixtures import assign_classes
-from casemill.models import queries
+from casemill.models import queries, subtypes
 from casemill.models.null_models import PENALTY, TERMS
 from casemill.models.suggestions import concept_suggestions
 from tests.awkward import TRAITS
-from tests.building import write_folder, written_text
+from tests.building import tables_of, write_folder, written_text
 from tests.comparing import stated
 
 
@@ -61,6 +60,19 @@ def test_ancestry_with_one_or_no_train_row(spark, tmp_path, person, predicted):
     assert result.first()[3:] == predicted
 
 
+def test_every_ancestry_label_is_learned(spark, tmp_path, as_if_large):
+    rng = np.random.default_rng(0)
+    vectors = np.repeat(rng.normal(size=(150, 10)), 10, axis=0) + rng.normal(0, 0.01, (1500, 10))
+    rows = [
+        {"research_id": person, "ancestry_pred": f"group {person // 10}", "pca_features": vector}
+        for person, vector in enumerate(vectors.tolist())
+    ]
+
+    result = queries.ancestry_imputation(spark, write_folder(tmp_path, {"ancestry_preds": rows}))
+
+    assert result.where("predicted_label = known_label AND confidence > 0.99").count() == 1500
+
+
 def distance_to_minimum(terms, outcomes, betas):
     """The Newton step from `betas`, which near the minimum is the way to it."""
     ridge = np.r_[0, np.full(len(betas) - 1, 2 * PENALTY)]
@@ -128,7 +140,7 @@ def test_case_scores_beat_counting_concepts_on_held_out_people(spark, data_dir,
             defining = case_sets.concept_id[case_sets.phenotype_id == phenotype]
             outside = had[~had.concept_id.isin(defining)].person_id.value_counts()
             achieved = auc(test.case_score, test.status)
-            assert reported[phenotype] == pytest.approx(achieved, abs=1e-3)
+            assert reported[phenotype] == pytest.approx(achieved, abs=1e-12)
             gains.append(achieved - auc(test.person_id.map(outside).fillna(0), test.status))
     assert len(gains) >= 10 and np.mean(gains) >= 0.1
 
@@ -180,12 +192,13 @@ def planted(awkward):
     return awkward | {"condition_occurrence": awkward["condition_occurrence"] + diagnoses}
 
 
-def test_subtypes_recover_planted_traits(spark, planted, tmp_path):
+def test_subtypes_recover_planted_traits(spark, awkward, tmp_path):
+    """People with a trait have only two or three of its six conditions, among others."""
     library = [
         {"phenotype_id": "any procedure", "case_proc": [200]},
         {"phenotype_id": "few", "case_proc": [229], "case_max_age": 45.0},
     ]
-    folder = write_folder(tmp_path, planted | {"phenotype_library": library})
+    folder = write_folder(tmp_path, awkward | {"phenotype_library": library})
 
     cases = queries.case_subtypes(spark, folder).toPandas()
 
@@ -205,17 +218,26 @@ def test_subtypes_recover_planted_traits(spark, planted, tmp_path):
     assert recovered == set(range(len(TRAITS)))
 
 
-def test_cases_without_structure_are_not_split():
-    rng = np.random.default_rng(2)
-    cases = pd.DataFrame(
-        {"markers": rng.integers(0, 256, 3000), "onset_band": 5 * np.rint(rng.normal(10, 2, 3000))}
-    )
-
-    cells = assign_classes(
-        cases.assign(n_others=9).value_counts().reset_index(name="n_cases"), 5, 20
-    )
-
-    assert set(cells.subtype_no) == {1}
+def test_data_choose_the_subtypes_among_all_concepts(spark, tmp_path, as_if_large, monkeypatch):
+    """Seven groups whose own concepts are rarer than 40 that tell nothing, and a plain lot."""
+    rng = random.Random(2)
+    histories = {}
+    for person in range(1800):
+        group, is_grouped = person % 7, person < 1400
+        own = range(100 + 6 * group, 106 + 6 * group) if is_grouped else range(100, 142)
+        telling = rng.sample(own, rng.choice([2, 3]))
+        histories[person] = [1 if is_grouped else 2, *telling, *rng.sample(range(10, 50), 6)]
+    tables = tables_of(histories, grouped={"case_cond": [1]}, plain={"case_cond": [2]})
+    monkeypatch.setattr(subtypes, "_TERMS_PER_FIT", 100)
+
+    study = Study.from_folder(spark, write_folder(tmp_path, tables))
+    cases = subtypes.case_subtypes(study, max_subtypes=10).toPandas()
+
+    grouped = cases[cases.phenotype_id == "grouped"]
+    found = pd.crosstab(grouped.subtype_no, grouped.person_id % 7)
+    assert sorted(found.idxmax(axis=1)) == list(range(7))
+    assert found.max(axis=1).sum() >= 0.97 * 1400
+    assert set(cases.subtype_no[cases.phenotype_id == "plain"]) == {1} and len(cases) == 1800
 
 
 def test_suggestions_recover_concepts_held_out_of_definitions(spark, data_dir):
