@@ -8,7 +8,7 @@ from casemill.llm.embeddings import near_duplicate_vectors
 from casemill.llm.fingerprints import edit_duplicates
 from casemill.llm.frames import in_fold
 from casemill.llm.language import fit_language_model
-from casemill.llm.licences import fit_licence_model
+from casemill.llm.licence_fitting import fit_licence_model
 from casemill.llm.minhash import near_duplicates
 from casemill.llm.mixing import keyword_topic
 from casemill.llm.records import RecordFolder

@@ -1,7 +1,9 @@
 """The steps from raw documents to packed training sequences, with their production settings.
 
 Each takes a session, the documents that the step before it kept, and the folder of tables. All but
-the last return rows of their input, with all its columns.
+the last return rows of their input with all its columns, whatever further ones are called. Texts of
+any length are read whole, any column may be null, and no rows give none. Repeated rows are each
+judged, drawn and packed, and only the removal of duplicates makes one of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,16 +40,20 @@ def balanced_mixture(docs: DataFrame, n_tokens: Column, topic: Column) -> Mixtur
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mostly in one of the labelled languages.
 
-    If no document has a `lang`, there is no such language and all go.
+    If no document has a `lang`, there is nothing to judge by and all texts with a letter stay.
     """
-    return keep_languages(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_languages(docs, model)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that resemble those marked toxic in `labels`. Empty texts stay."""
     labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
     labels = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    return drop_toxic(docs, fit_toxicity_model(docs, labels.where("toxic = 1"), toxic_share(labels)))
+    model = fit_toxicity_model(docs, labels.where("toxic = 1"), toxic_share(labels))
+    return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -65,7 +65,3 @@ def least_connected(ids: Iterable[Hashable], are_linked: Callable[..., bool]) ->
             low, high = sorted([least[first], least[second]])
             least.update({each: low for each, root in least.items() if root == high})
     return least
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -64,7 +64,8 @@ def planted_dir(tmp_path_factory) -> str:
     rows = [(900 - n, vector, 1) for n, vector in enumerate(vectors.tolist())]
     rows += [(n, vector, 2 if n % 2 else None) for n, vector in enumerate(crowd[:12].tolist())]
     folder = tmp_path_factory.mktemp("embeddings")
-    pq.write_table(pa.table(list(zip(*rows, strict=True)), schema=SCHEMA), folder / "embeddings.parquet")
+    table = pa.table(list(zip(*rows, strict=True)), schema=SCHEMA)
+    pq.write_table(table, folder / "embeddings.parquet")
     return str(folder)
 
 

@@ -70,8 +70,9 @@ def test_likeness_falls_with_edits_and_covers_whole_texts(spark):
     rows = spark.createDataFrame(pairs, "a string, b string")
     rows = rows.select(fingerprint.of("a").alias("a"), fingerprint.of("b").alias("b"))
 
-    same, empty, close, half, apart, tiny = (r[0] for r in rows.select(fingerprint.likeness("a", "b")).collect())
+    found = rows.select(fingerprint.likeness("a", "b")).collect()
 
+    same, empty, close, half, apart, tiny = (likeness for (likeness,) in found)
     assert same == empty == 1
     assert close > 0.8 and 0.4 < half < 0.7 and apart < 0.2 and tiny < 0.1
 
@@ -87,8 +88,9 @@ def test_classes_are_those_of_brute_force(spark):
     texts += [mistyped(text, 1 + n % 12, n) for n, text in enumerate(texts)]
 
     def are_close(a: int, b: int) -> bool:
-        limit = min(8, 0.02 * max(len(texts[a]), len(texts[b])))
-        return abs(len(texts[a]) - len(texts[b])) <= limit and levenshtein(texts[a], texts[b]) <= limit
+        shorter, longer = sorted([len(texts[a]), len(texts[b])])
+        limit = min(8, 0.02 * longer)
+        return longer - shorter <= limit and levenshtein(texts[a], texts[b]) <= limit
 
     wanted = least_connected(range(len(texts)), are_close)
     assert by_id(edit_duplicates(documents(spark, enumerate(texts))), "class_id") == wanted

@@ -3,9 +3,10 @@ import re
 import numpy as np
 import pytest
 
-from casemill.llm.licences import fit_licence_model
+from casemill.llm.licence_fitting import fit_licence_model
 from casemill.llm.softmax import calibrate, softmax
-from tests.llm.corpus import by_id, documents, plan_of, prose, with_clashing_columns
+from tests.comparing import plan_of
+from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
 # Wordings that the model has not seen. The names of holders and projects are made up.
 NOTICES = {
@@ -66,7 +67,8 @@ def test_calibration_undoes_overconfidence_and_a_shy_unknown_class():
 def test_odd_rows(spark, model):
     mit, reserved = "Released under the MIT License.", "All rights reserved."
     rows = [(1, None), (2, ""), (3, f"{mit}\n{mit}"), (3, f"{mit}\n{mit}"), (None, reserved)]
-    rows += [(4, f"{reserved}\r\n{prose(1, 100_000)} {mit}"), (5, "Released under"), (5, "MIT License")]
+    rows += [(4, f"{reserved}\r\n{prose(1, 100_000)} {mit}")]
+    rows += [(5, "Released under"), (5, "MIT License")]
 
     found = model.scan(with_clashing_columns(documents(spark, rows)))
 

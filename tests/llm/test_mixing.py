@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.llm.mixing import Margin, Mixture, keyword_topic, rake
-from tests.llm.corpus import by_id, documents, plan_of, prose, with_clashing_columns
+from tests.comparing import plan_of
+from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
 ROWS, COLUMNS = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
 
@@ -74,13 +75,13 @@ def test_a_small_source_can_be_repeated(spark):
 def test_topics_by_keywords(spark):
     texts = [None, "", "A LICENSED software", f"{prose(1, 100_000)} free shipping"]
 
-    found = documents(spark, enumerate(texts)).select("doc_id", keyword_topic("text").alias("topic"))
+    found = documents(spark, enumerate(texts)).withColumn("topic", keyword_topic("text"))
 
     assert by_id(found, "topic") == {0: "general", 1: "general", 2: "legal", 3: "commerce"}
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", "aa", None), (1, "a", "aa", None), (None, "b", None, "s"), (2, None, None, "s")]
+    rows = [(1, "a", "aa", None)] * 2 + [(None, "b", None, "s"), (2, None, None, "s")]
     docs = with_clashing_columns(documents(spark, [*rows, (3, "", "bb", "t")]))
     margins = {name: Margin(F.col(name)) for name in ("source", "lang")}
     mixture = Mixture(docs, F.length("text"), margins, budget=1)

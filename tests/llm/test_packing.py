@@ -57,7 +57,8 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
 
     ids, wanted = by_id(tokens, "ids"), {}
     for sequence, capacity, position, doc_id, offset, n in plan.collect():
-        wanted.setdefault(sequence, [-1] * capacity)[position : position + n] = ids[doc_id][offset:][:n]
+        padded = wanted.setdefault(sequence, [-1] * capacity)
+        padded[position : position + n] = ids[doc_id][offset : offset + n]
     assert sequences == wanted
 
 

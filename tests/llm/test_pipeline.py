@@ -11,7 +11,8 @@ NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
 def write_tables(spark, folder, rows, labels) -> str:
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marked = spark.createDataFrame(labels, "doc_id long, toxic int")
+    marked.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -36,7 +37,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, finished):
     outputs = [spark.read.parquet(f"{output}/{name}") for name in NAMES]
 
     given, spoken, civil, distinct, mixed, packed = (
-        Counter(doc_id for (doc_id,) in rows.select("doc_id").collect()) for rows in (docs, *outputs)
+        Counter(row.doc_id for row in rows.collect()) for rows in (docs, *outputs)
     )
 
     assert all(rows.schema == docs.schema for rows in outputs[:-1])

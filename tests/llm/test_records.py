@@ -59,7 +59,9 @@ def test_records_come_back_in_id_order_or_shuffled(written):
         for (doc_id, ids), start in zip(expected(), starts, strict=False)
     ]
 
-    first, again, other = (folder.read_shuffled(n).select("doc_id", "ids").collect() for n in (1, 1, 2))
+    first, again, other = (
+        folder.read_shuffled(seed).select("doc_id", "ids").collect() for seed in (1, 1, 2)
+    )
     assert first == again != other
     assert sorted(map(tuple, first), key=str) == sorted(expected(), key=str)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from casemill.llm.components import least_reachable
 from casemill.llm.frames import Summary, counted
 from casemill.llm.tiles import BlockSize, neighbourhoods, plan_tiles, settle_crowds
-from tests.llm.corpus import by_id, least_connected, plan_of
+from tests.comparing import plan_of
+from tests.llm.corpus import by_id, least_connected
 
 
 def as_nodes(rows):

@@ -57,8 +57,9 @@ def test_a_negative_risk_is_pushed_back_up():
 
 def test_empty_and_long_texts(spark, model):
     long = prose(1, 100_000)
+    texts = [None, "", long, long + insulting(2, 200_000)]
 
-    nothing, empty, clean, toxic = scores(spark, model, [None, "", long, long + insulting(2, 200_000)])
+    nothing, empty, clean, toxic = scores(spark, model, texts)
 
     assert 0 < nothing == empty <= clean < THRESHOLD < toxic <= 1
 
@@ -85,7 +86,8 @@ def test_held_out_accuracy(spark, data_dir):
     folder = str(Path(data_dir).with_name("sf0.1"))
     labels = spark.read.parquet(f"{folder}/labels.parquet")
 
-    found = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    found = held_out.join(labels, "doc_id").toPandas()
 
     assert found.predicted[found.toxic == 1].mean() > 0.9
     assert found.toxic[found.predicted == 1].mean() > 0.9

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from casemill.llm import queries
 from casemill.llm.urls import ALLOW, BLOCK, Rule, has_spam_word, judge_urls
-from tests.comparing import assert_as_stated
-from tests.llm.corpus import plan_of, table_of, with_clashing_columns
+from tests.comparing import assert_as_stated, plan_of
+from tests.llm.corpus import table_of, with_clashing_columns
 
 SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "label": pa.bool_()})
 
@@ -37,11 +37,12 @@ def judged(spark, labelled, **options):
 
 
 def by_rules_alone(verdicts):
-    return verdicts.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) verdict")
+    return verdicts.selectExpr(*verdicts.columns[:4], "nvl2(rule, verdict, NULL) AS verdict")
 
 
 def test_parts_and_rules(spark, tmp_path):
-    pq.write_table(pa.table({"page_id": range(12), "url": list(PARSED)}), tmp_path / "pages.parquet")
+    pages = pa.table({"page_id": range(len(PARSED)), "url": list(PARSED)})
+    pq.write_table(pages, tmp_path / "pages.parquet")
 
     found = queries.url_verdicts(spark, str(tmp_path))
 
@@ -94,7 +95,7 @@ def test_rules_beat_templates_and_teach_them(spark):
 
     found = sorted(judged(spark, rows, rules=rules).collect())
 
-    assert [(row.rule, row.verdict) for row in found[-2:]] == [(None, BLOCK), ("test/item/3", ALLOW)]
+    assert [(r.rule, r.verdict) for r in found[-2:]] == [(None, BLOCK), ("test/item/3", ALLOW)]
 
 
 def test_odd_rows(spark):
