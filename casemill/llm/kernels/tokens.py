@@ -1,7 +1,9 @@
 """Token ids of many texts, with each distinct word sent through the tokenizer only once."""
 
 import json
-from collections.abc import Iterable, Iterator
+import os
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -60,10 +62,12 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`."""
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread would only hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._by_pieces = splits_at_words(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_pieces = splits_at_words(json.loads(definition))
         # Byte-level vocabularies spell the bytes that do not print as characters from U+0100 on.
         unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
         self._spelling = {byte: 0x100 + place for place, byte in enumerate(unprintable)}
@@ -75,10 +79,11 @@ class Encoder:
             return
         for part in slices(texts, _SLICE_BYTES):
             pieces, offsets = zip(*map(_pieces, slices(part)), strict=True)
-            coded = pa.concat_arrays(pieces).dictionary_encode()
-            known, start = self._of_pieces(coded.dictionary), 0
+            distinct, places = _distinct(pieces)
+            del pieces
+            known, start = pa.concat_arrays(map(self._of_pieces, slices(distinct))), 0
             for firsts in offsets:
-                ids = known.take(coded.indices[start : start + firsts[-1]])
+                ids = known.take(places[start : start + firsts[-1]].combine_chunks())
                 yield pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
                 start += firsts[-1]
 
@@ -98,10 +103,18 @@ class Encoder:
         return pa.concat_arrays(both).take(np.argsort(np.argsort(is_word, kind="stable")))
 
 
+def _distinct(pieces: Sequence[pa.Array]) -> tuple[pa.Array, pa.ChunkedArray]:
+    """The distinct pieces, and each piece's place among them."""
+    # Unlike Arrow's own allocator, the system's gives the hash table back once it is freed.
+    coded = pc.dictionary_encode(pa.chunked_array(pieces), memory_pool=pa.system_memory_pool())
+    distinct = coded.chunks[-1].dictionary if coded.num_chunks else pa.array([], pa.string())
+    return distinct, pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
+
+
 def _as_lists(lists: Iterable[list[int]]) -> pa.ListArray:
-    values, offsets = [], [0]
+    values, offsets = array("i"), array("i", [0])
     for ids in lists:
-        values += ids
+        values.fromlist(ids)
         offsets.append(len(values))
     return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(values, np.int32))
 
