@@ -8,39 +8,24 @@ change to the corpus that meets them. Documents are then drawn with their cell's
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import once, uniform
+from casemill.llm.frames import Summary, counted, literal, uniform
 from casemill.plans.broadcasts import measure
-
-UNKNOWN = "unknown"
-_MAX_CELL_BYTES = 2**26
-
-# Words that mark a broad topic, for corpora that come without topics.
-TOPIC_WORDS = {
-    "legal": ("licens", "copyright", "rights reserved"),
-    "computing": ("password", "token", "software", "http"),
-    "commerce": ("price", "shipping", "discount"),
-    "science": ("theorem", "experiment"),
-}
+from casemill.plans.checkpoints import checkpoint_as_table, checkpoint_measured
+from casemill.plans.skew import salted_left_join
 
 log = logging.getLogger(__name__)
 
+UNKNOWN = "unknown"
 
-def keyword_topic(text: Column | str, topics: Mapping[str, Sequence[str]] = TOPIC_WORDS) -> Column:
-    """The first of the `topics` that has a word anywhere in the text, in any case, or `general`."""
-
-    def topic_of(lowered: Column) -> Column:
-        found = [F.when(reduce(or_, map(lowered.contains, topics[name])), name) for name in topics]
-        return F.coalesce(*found, F.lit("general"))
-
-    return once(F.lower(text), topic_of)
+_MAX_SWEEPS = 1000
+# The factor of a target that cannot be met would otherwise grow without end.
+_MAX_FACTOR = 1e12
+_NOTABLE_MISS = 1e-4
 
 
 @dataclass(frozen=True)
@@ -55,20 +40,13 @@ class Margin:
     shares: Mapping[str, float] | None = None
     smoothing: float = 1.0
 
-    def targets(self, names: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-        """The relative targets of the values that the corpus has."""
-        if self.shares is None:
-            return n_tokens**self.smoothing
-        if min(self.shares.values(), default=0) < 0:
+    def __post_init__(self):
+        if min((self.shares or {}).values(), default=0) < 0:
             raise ValueError("Shares cannot be negative")
-        return np.array([self.shares.get(name, 0.0) for name in names], float)
 
 
 def rake(
-    n_tokens: np.ndarray,
-    margins: Sequence[tuple[np.ndarray, np.ndarray]],
-    max_rate: float,
-    max_sweeps: int = 1000,
+    n_tokens: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]], max_rate: float
 ) -> tuple[np.ndarray, float]:
     """Each cell's rate, and the largest miss of a target as a share of all wanted tokens.
 
@@ -80,26 +58,75 @@ def rake(
     def totals(values: np.ndarray) -> np.ndarray:
         return np.bincount(values, n_tokens * np.minimum(factors, max_rate))
 
-    for _ in range(max_sweeps):
+    for _ in range(_MAX_SWEEPS):
         for values, wanted in margins:
             got = totals(values)
             factors *= np.divide(wanted, got, out=np.zeros(len(got)), where=got > 0)[values]
-            # The factor of a target that cannot be met would otherwise grow without end.
-            np.minimum(factors, 1e12 * max_rate, out=factors)
+            np.minimum(factors, _MAX_FACTOR, out=factors)
         earlier, rates = rates, np.minimum(factors, max_rate)
         if np.allclose(earlier, rates, rtol=1e-10, atol=0):
             break
-    return rates, max(abs(totals(v) - wanted).max() / (wanted.sum() or 1) for v, wanted in margins)
+    return rates, max(abs(totals(v) - n).max(initial=0) / (n.sum() or 1) for v, n in margins)
+
+
+def _rake_collected(
+    cells: DataFrame, margins: Mapping[str, Margin], budget: float, max_rate: float
+) -> tuple[DataFrame, float]:
+    table = cells.toArrow().sort_by([(name, "ascending") for name in margins])
+    n_tokens, numbered = table["n_tokens"].to_numpy().astype(float), []
+    for name, margin in margins.items():
+        names, values = np.unique(table[name].to_numpy(), return_inverse=True)
+        if margin.shares is None:
+            targets = np.bincount(values, n_tokens) ** margin.smoothing
+        else:
+            targets = np.array([margin.shares.get(value, 0.0) for value in names])
+        numbered.append((values, targets / (targets.sum() or 1) * budget * n_tokens.sum()))
+    rates, miss = rake(n_tokens, numbered, max_rate)
+    return cells.sparkSession.createDataFrame(table.append_column("rate", [rates])), miss
+
+
+def _rake_distributed(
+    cells: DataFrame, margins: Mapping[str, Margin], budget: float, max_rate: float
+) -> tuple[DataFrame, float]:
+    """The sweeps of `rake` as an aggregation and a join each, for cells too many to collect."""
+    rate = F.least("factor", F.lit(max_rate))
+    cells = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(_MAX_SWEEPS):
+        cells, misses = cells.withColumn("earlier", rate), []
+        for name, margin in margins.items():
+            if margin.shares is None:
+                target = F.sum("n_tokens") ** margin.smoothing
+            else:
+                shares = literal(dict(margin.shares), "map<string, double>")
+                target = F.coalesce(shares[F.col(name)], F.lit(0.0))
+            totals = counted(
+                cells, name, target=target, own=F.sum("n_tokens"), got=F.sum(rate * cells.n_tokens)
+            )
+            unit = F.try_divide(budget * F.sum("own"), F.sum("target"))
+            totals = Summary.of(totals, name, unit=unit, n_wanted=budget * F.sum("own"))
+            wanted = F.col("target") * (totals.measured["unit"] or 0.0)
+            raked = F.col("factor") * F.coalesce(F.try_divide(wanted, "got"), F.lit(0.0))
+            joined = totals.joined_to(cells, "n_tokens")
+            joined, measured = checkpoint_measured(
+                joined.withColumn("factor", F.least(raked, F.lit(_MAX_FACTOR))),
+                checkpoint_as_table,
+                miss=F.max(F.abs(wanted - F.col("got"))),
+                n_moved=F.count_if(F.abs(rate - F.col("earlier")) > _NOTABLE_MISS * rate),
+            )
+            cells = joined.select(cells.columns)
+            misses.append((measured["miss"] or 0) / (totals.measured["n_wanted"] or 1))
+        if not measured["n_moved"]:
+            break
+    return cells.select(*margins, "n_tokens", rate.alias("rate")), max(misses)
 
 
 class Mixture:
-    """Sampling rates for the cells that the `margins` cut `docs` into.
+    """Sampling rates for the `cells` that the `margins` cut `docs` into.
 
     The mix holds `budget` times the corpus's tokens, and no document is taken more than `max_rate`
     times on average. A null value of a margin is `unknown`, and a null or negative count is 0. The
     share of a value that has no tokens goes to the others. Targets that the corpus cannot meet are
-    approached, and logged. Only a total per cell is collected, and so many cells that they could
-    not be broadcast are refused, since such margins would single out documents.
+    approached, and logged. No rows give no cells.
     """
 
     def __init__(
@@ -110,47 +137,32 @@ class Mixture:
         budget: float,
         max_rate: float = 1.0,
     ):
-        self._cell = {
-            name: F.coalesce(margin.values.cast("string"), F.lit(UNKNOWN))
+        self._values = {
+            name: F.coalesce(margin.values.cast("string"), F.lit(UNKNOWN)).alias(name)
             for name, margin in margins.items()
         }
-        weighed = docs.select(self._cell_column(), F.greatest(n_tokens, F.lit(0)).alias("n"))
-        totals = weighed.groupBy("cell").agg(F.sum("n").alias("n_tokens")).where("n_tokens > 0")
-        sized = measure(totals.select("cell.*", "n_tokens"))
-        if sized.n_bytes > _MAX_CELL_BYTES:
-            raise ValueError(f"The margins make {sized.n_rows} cells; group their rare values")
-        cells = sized.rows.toArrow().sort_by([(name, "ascending") for name in margins])
-        rates = _calibrate(cells, margins, budget, max_rate) if cells.num_rows else np.zeros(0)
-        self.cells = docs.sparkSession.createDataFrame(cells.append_column("rate", [rates]))
-
-    def _cell_column(self) -> Column:
-        return F.struct(*(values.alias(name) for name, values in self._cell.items())).alias("cell")
+        weighed = docs.select(*self._values.values(), F.greatest(n_tokens, F.lit(0)).alias("_n"))
+        totals = weighed.groupBy(*margins).agg(F.sum("_n").alias("n_tokens"))
+        totals = measure(totals.where("n_tokens > 0"))
+        calibrate = _rake_collected if totals.is_small else _rake_distributed
+        self.cells, miss = calibrate(totals.rows, margins, budget, max_rate)
+        if miss > _NOTABLE_MISS:
+            log.warning("The corpus cannot meet the targets: one is off by %.2f %%", 100 * miss)
 
     def sample(self, docs: DataFrame, seed: int = 0, rate_column: str | None = None) -> DataFrame:
         """Draw rows of `docs`, with all their columns and, if it is named, one for the rate.
 
         A row comes as often as the whole part of its rate, and once more with the probability of
         the rest. The draw depends on `doc_id` alone, so rows with one id, null included, share it.
-        A cell without tokens has the rate 0. The documents are not shuffled.
+        A cell without tokens has the rate 0. If the cells fit a broadcast, no row is shuffled.
         """
-        rates = F.broadcast(self.cells.select(F.struct(*self._cell).alias("cell"), "rate"))
-        draw = uniform("doc_id", F.lit(seed)).alias("draw")
-        placed = docs.select(F.struct("*").alias("row"), self._cell_column(), draw)
+        rates = self.cells.select(F.to_json(F.struct(*self._values)).alias("cell"), "rate")
+        placed = docs.select(
+            F.struct("*").alias("row"),
+            F.to_json(F.struct(*self._values.values())).alias("cell"),
+            uniform("doc_id", F.lit(seed)).alias("draw"),
+        )
+        rated = salted_left_join(placed, rates, "cell", F.col("draw"))
         row = F.col("row").withField(rate_column, F.col("rate")) if rate_column else F.col("row")
         n_copies = F.floor(F.col("rate") + F.col("draw")).cast("int")
-        return placed.join(rates, "cell").select(F.inline(F.array_repeat(row, n_copies)))
-
-
-def _calibrate(
-    cells: pa.Table, margins: Mapping[str, Margin], budget: float, max_rate: float
-) -> np.ndarray:
-    n_tokens = cells["n_tokens"].to_numpy().astype(float)
-    numbered = []
-    for name, margin in margins.items():
-        names, values = np.unique(cells[name].to_numpy(), return_inverse=True)
-        targets = margin.targets(names, np.bincount(values, n_tokens))
-        numbered.append((values, targets / (targets.sum() or 1) * budget * n_tokens.sum()))
-    rates, miss = rake(n_tokens, numbered, max_rate)
-    if miss > 1e-4:
-        log.warning("The corpus cannot meet the targets: one is off by %.2f %%", 100 * miss)
-    return rates
+        return rated.select(F.inline(F.array_repeat(row, n_copies)))

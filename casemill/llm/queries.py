@@ -10,10 +10,10 @@ from casemill.llm.frames import in_fold
 from casemill.llm.language import fit_language_model
 from casemill.llm.licence_fitting import fit_licence_model
 from casemill.llm.minhash import near_duplicates
-from casemill.llm.mixing import keyword_topic
 from casemill.llm.records import RecordFolder
 from casemill.llm.stages import table
 from casemill.llm.tokens import load_tokenizer
+from casemill.llm.topics import keyword_topic
 from casemill.llm.urls import ALLOW, BLOCK, Rule, has_spam_word, judge_urls
 from casemill.plans.checkpoints import checkpoint_as_table, output_folder
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from casemill.llm.language import fit_language_model, keep_languages
 from casemill.llm.minhash import drop_near_duplicates
-from casemill.llm.mixing import Margin, Mixture, keyword_topic
+from casemill.llm.mixing import Margin, Mixture
 from casemill.llm.packing import pack
 from casemill.llm.tokens import load_tokenizer, token_count
+from casemill.llm.topics import keyword_topic
 from casemill.llm.toxicity import drop_toxic, fit_toxicity_model, toxic_share
 
 

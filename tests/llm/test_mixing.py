@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.llm.mixing import Margin, Mixture, keyword_topic, rake
+from casemill.llm.mixing import Margin, Mixture, rake
+from casemill.llm.topics import keyword_topic
 from tests.comparing import plan_of
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
@@ -63,6 +64,23 @@ def test_the_sample_has_the_target_shares_of_tokens(spark):
     assert "hashpartitioning" not in plan_of(sample)
 
 
+def test_cells_too_many_to_broadcast_get_the_same_rates(spark, request):
+    docs = spark.range(3000).selectExpr("id doc_id", "int(sqrt(id)) source", "id % 3 = 0 AS lang")
+    margins = {
+        "source": Margin(F.col("source"), smoothing=0.5),
+        "lang": Margin(F.col("lang"), {"true": 1, "false": 1}),
+    }
+
+    def drawn() -> dict:
+        mixture = Mixture(docs, F.lit(1), margins, budget=0.1)
+        return by_id(mixture.sample(docs, rate_column="rate"), "rate")
+
+    collected = drawn()
+    request.getfixturevalue("as_if_large")
+
+    assert drawn() == pytest.approx(collected, rel=1e-4)
+
+
 def test_a_small_source_can_be_repeated(spark):
     docs = documents(spark, [(n, "", "aa", "big" if n > 1 else "small") for n in range(8)])
     mixture = Mixture(docs, F.lit(1), {"source": Margin(F.col("source"), smoothing=0)}, 1.5, 4)
