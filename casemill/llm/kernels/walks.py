@@ -126,9 +126,18 @@ class EditVerifier:
     def among(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """A function from a text's position and those of others to the ones that are close."""
         strings = texts.to_pylist()
-
-        def is_close(first: str, second: str) -> bool:
-            allowed = int(self._max_share * max(len(first), len(second)))
-            return within_edits(first, second, min(self._max_edits, allowed))
-
-        return lambda text, others: others[[is_close(strings[text], strings[o]) for o in others]]
+        points = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in strings)
+        letters = np.array([np.bincount(own % 128, minlength=128) for own in points])
+        lengths = letters.sum(axis=1)
+
+        def close(text: int, others: np.ndarray) -> np.ndarray:
+            allowed = self._max_share * np.maximum(lengths[text], lengths[others])
+            limits = np.minimum(allowed.astype(int), self._max_edits)
+            # An edit takes away at most one character and adds at most one, which rules out most.
+            surplus = letters[others] - letters[text]
+            possible = abs(surplus).sum(axis=1) + abs(surplus.sum(axis=1)) <= 2 * limits
+            pairs = zip(others[possible], limits[possible], strict=True)
+            found = [other for other, n in pairs if within_edits(strings[text], strings[other], n)]
+            return np.array(found, int)
+
+        return close

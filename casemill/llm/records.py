@@ -5,6 +5,8 @@ Parquet table `manifest`. The manifest is written last and lists only the files
 that Spark accepted, so those of lost or speculative ones are never read.
 """
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ class RecordFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._manifest = f"{path}/manifest"
-        self._uri = files.qualified_uri(spark, path)
+        # PyArrow knows S3 under its plain scheme only.
+        self._uri = re.sub("^s3[an]:", "s3:", files.qualified_uri(spark, path))
 
     def write(self, docs: DataFrame, tokenizer: str, end_id: int = 0) -> "RecordFolder":
         """Write a record per row: the ids of its whole `text`, then `end_id`.
