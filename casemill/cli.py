@@ -5,16 +5,33 @@ import inspect
 import logging
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from casemill.catalog import all_queries
 from casemill.definitions.files import read_sheets
 from casemill.errors import InputError
 from casemill.jobs.definitions import convert_sheet
 from casemill.jobs.phenotypes import build_phenotypes
-from casemill.jobs.store import build_store
-from casemill.jobs.workflow import run_study
+from casemill.jobs.store import StoreFolder, build_store
+from casemill.jobs.workflow import StudyFolder, run_study
+from casemill.maintenance import withdrawals
+from casemill.maintenance.releases import refresh_study
+from casemill.operators.store import SourceStore
+from casemill.schemas import SOURCE_TABLES
 from casemill.session import build_session
+from casemill.sources import files
+from casemill.sources.ancestry import read_ancestry
+from casemill.sources.omop import conform, open_source, read_file
+from casemill.sources.tables import Draft
+
+_PURGEABLE = {
+    "study": "output of run-study",
+    "store": "output of build-store",
+    "file": "a matrix or a covariate file",
+    "ingest": "output of stream_store_ingest",
+    "summaries": "output of stream_occurrence_summary",
+    "labels": "output of stream_phenotype_labels",
+}
 
 
 def _session() -> SparkSession:
@@ -52,6 +69,40 @@ def _run_study(args: argparse.Namespace) -> None:
     run_study(cells, *sources, args.output, args.tsv, args.single_file)
 
 
+def _read_updates(path: str) -> DataFrame:
+    return conform(read_file(_session(), path), path, SOURCE_TABLES["person_updates"])
+
+
+def _refresh_study(args: argparse.Namespace) -> None:
+    """Merge a release of new events and participant changes into a study, and label it anew."""
+    spark = _session()
+    source = open_source(spark, args.catalog, args.dataset)
+    delivery = SourceStore(source, read_ancestry(spark, args.ancestry))
+    updates, cells = _read_updates(args.updates), read_sheets(spark, args.sheets)
+    refresh_study(StudyFolder(spark, args.study), args.release, delivery, updates, cells)
+
+
+def _purge(args: argparse.Namespace) -> None:
+    """Take the participants who have withdrawn out of written outputs."""
+    spark, holdings = _session(), {}
+    for path in args.study:
+        holdings[path] = withdrawals.study_results(StudyFolder(spark, path))
+    for path in args.store:
+        tables = withdrawals.store_tables(StoreFolder(spark, path))
+        holdings |= {f"{path}/{name}": table for name, table in tables.items()}
+    for path in args.ingest:
+        logs = withdrawals.ingested_events(spark, path)
+        holdings[f"{path}/accepted"], holdings[f"{path}/rejected"] = logs
+    holdings |= {path: withdrawals.person_file(spark, path) for path in args.file}
+    holdings |= {path: withdrawals.live_summaries(spark, path) for path in args.summaries}
+    holdings |= {path: withdrawals.live_labels(spark, path) for path in args.labels}
+    for path in (path for kind in _PURGEABLE for path in getattr(args, kind)):
+        if not files.exists(spark, path) and not Draft(spark, path).unfinished():
+            raise InputError(f"Nothing has been written at {path}")
+    report = withdrawals.purge_withdrawn(_read_updates(args.updates), holdings)
+    report.show(len(holdings), truncate=False)
+
+
 def _list_queries(args: argparse.Namespace) -> None:
     """List the audits, reports, maintenance jobs, streams and models."""
     for name, query in all_queries().items():
@@ -77,12 +128,15 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--catalog", default="spark_catalog", help="prefix of an undotted dataset")
     sources.add_argument("--dataset", required=True, help="catalog namespace, or folder of tables")
     sources.add_argument("--ancestry", required=True, help="file of predicted ancestry")
-    sources.add_argument("--output", required=True, help="folder to write to")
-    sources.add_argument("--no-tsv", dest="tsv", action="store_false", help="write no TSV copies")
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--output", required=True, help="folder to write to")
+    target.add_argument("--no-tsv", dest="tsv", action="store_false", help="write no TSV copies")
     sheets = argparse.ArgumentParser(add_help=False)
     sheets.add_argument("sheets", help="CSV or TSV export of a sheet, or a table of cells")
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--single-file", action="store_true", help="write one part per output")
+    changes = argparse.ArgumentParser(add_help=False)
+    changes.add_argument("--updates", required=True, help="file of changes to participants")
 
     parser = argparse.ArgumentParser("casemill", description="Case/control phenotypes on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -92,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("build-store", _build_store, sources)
+    command("build-store", _build_store, sources, target)
 
     convert = command("convert-sheet", _convert_sheet, sheets)
     convert.add_argument("--sheet", default="0", help="name, or position from 0")
@@ -104,7 +158,16 @@ def _parser() -> argparse.ArgumentParser:
     label.add_argument("--matrix", help="default: the input's name with _matrix")
     label.add_argument("--counts", help="default: the input's name with _counts")
 
-    command("run-study", _run_study, sheets, sources, layout)
+    command("run-study", _run_study, sheets, sources, target, layout)
+
+    refresh = command("refresh-study", _refresh_study, sheets, sources, changes)
+    refresh.add_argument("--study", required=True, help="output of run-study")
+    refresh.add_argument("--release", required=True, help="name under which it is merged once")
+
+    purge = command("purge", _purge, changes)
+    for kind, meaning in _PURGEABLE.items():
+        purge.add_argument(f"--{kind}", action="append", default=[], metavar="PATH", help=meaning)
+
     command("list", _list_queries)
 
     query = command("query", _run_query)

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.errors import SourceError
 from casemill.jobs.store import StoreFolder
 from casemill.jobs.workflow import StudyFolder
 from casemill.maintenance.people import WITHDRAW, deciding_changes
@@ -58,6 +59,8 @@ def store_tables(store: StoreFolder) -> dict[str, Holding]:
         table.forget_previous()
 
     present = [name for name in PERSON_LEVEL_TABLES if store.table(name).exists()]
+    if not present:
+        raise SourceError(f"There is no store at {store.path}")
     return {name: Holding(store.table(name).read, partial(retain, name)) for name in present}
 
 

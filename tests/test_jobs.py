@@ -292,6 +292,26 @@ def test_study_follows_an_edited_sheet(spark, tiny, tmp_path):
     assert StudyFolder(spark, str(output)).read_labels().count() == 0
 
 
+def test_commands_purge_and_refresh_a_study(spark, tiny, tmp_path):
+    source, ancestry = tiny
+    sheet, study = tmp_path / "renal.csv", str(tmp_path / "study")
+    sheet.write_text("phenotype_id,phenotype_name,case.cond\nckd,Kidney disease,1\n")
+    withdrawal = {"person_id": 10, "change_type": "withdraw", "changed_at": datetime(2025, 1, 1)}
+    events = [TINY["condition_occurrence"][0] | {"person_id": person} for person in (9, 10)]
+    news = {"condition_occurrence": events, "person_updates": [withdrawal | {"update_id": 1}]}
+    release = write_folder(tmp_path / "release", TINY | news)
+    updates = ["--updates", f"{release}/person_updates.parquet"]
+    inputs = [str(sheet), "--ancestry", ancestry, "--dataset"]
+
+    assert main(["run-study", *inputs, source, "--output", study, "--single-file"]) == 0
+    assert main(["purge", *updates, "--study", f"{study}-mistyped"]) == 1
+    assert main(["purge", *updates, "--study", study]) == 0
+    assert main(["refresh-study", *inputs, release, *updates, "--study", study, "--release=2"]) == 0
+
+    assert written_text(f"{study}/results/sheet=renal/matrix") == ["person_id\tckd\n9\t1\n100\t0\n"]
+    assert tsv_rows(f"{study}/store/tsv/condition_occurrence")[1] == [["9", "1", "2020-01-01"]]
+
+
 def test_any_query_can_be_listed_and_run(spark, tiny, tmp_path, capsys):
     command = ["query", "condition_extract", "--data", tiny[0]]
 
