@@ -41,24 +41,30 @@ class Weigher:
         return hashes, counts * idf, offsets
 
 
+def _posting_runs(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[np.ndarray]:
+    """The texts' distinct shingles in runs of at least `size`, unless there are fewer in all."""
+    hasher, held = WordHasher(), [np.zeros(0, np.uint64)]
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            held.append(hasher.shingles(texts, width).hashes)
+            if sum(map(len, held)) >= 2 * size:
+                run, *held = np.split(np.concatenate(held), [-size])
+                yield run
+    yield np.concatenate(held)
+
+
 def excess_counts(
-    batches: Iterator[pa.RecordBatch], width: int, share: float
+    batches: Iterator[pa.RecordBatch], width: int, share: float, run_size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch, how far each shingle's document count exceeds `share` of the sum of them all.
+    """Per run of texts, how far each shingle's document count exceeds `share` of their sum.
 
     That sum itself is given under a null shingle.
     """
-    hasher = WordHasher()
-    for batch in batches:
-        for texts in slices(batch["text"], 2**24):
-            postings = np.concatenate([hasher.shingles(t, width).hashes for t in slices(texts)])
-            shingles, counts = np.unique(postings, return_counts=True)
-            excess = counts - share * len(postings)
-            yield pa.record_batch(
-                {"shingle": shingles[excess > 0].view(np.int64), "excess": excess[excess > 0]}
-            )
-            total = [float(len(postings))]
-            yield pa.record_batch({"shingle": pa.nulls(1, "int64"), "excess": total})
+    for postings in _posting_runs(batches, width, run_size):
+        shingles, counts = np.unique(postings.view(np.int64), return_counts=True)
+        excess = counts - share * len(postings)
+        yield pa.record_batch({"shingle": shingles[excess > 0], "excess": excess[excess > 0]})
+        yield pa.record_batch({"shingle": pa.nulls(1, "int64"), "excess": [float(len(postings))]})
 
 
 def document_counts(

@@ -5,6 +5,8 @@ consistent weighted samples of its shingles, texts that agree in a whole band of
 candidates, and their exact weighted Jaccard similarity decides.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from casemill.llm.tasks import applied, bound
 from casemill.llm.tiles import BlockSize
 from casemill.plans.checkpoints import checkpoint_as_table, checkpoint_measured
 
+_BYTES_PER_WORD = 7
+
 
 def shingle_weights(docs: DataFrame, width: int = 5, rare_share: float = 2**-18) -> ShingleWeights:
     """The IDF of the shingles of `width` words, counted exactly over all documents.
@@ -24,13 +28,16 @@ def shingle_weights(docs: DataFrame, width: int = 5, rare_share: float = 2**-18)
     the sum of all df, and at least 1. Shingles below it are all equally rare, so a few copies do
     not make a text look like boilerplate, and fewer than 1 / `rare_share` shingles lie above it.
 
-    That takes two scans and no shuffle of all shingles. A shingle above the floor exceeds half of
-    the share in its batches by a total of more than half of the floor, which fewer than
-    2 / `rare_share` shingles can do. The first scan finds those and the second counts them.
+    That takes no shuffle of all shingles. A shingle above the floor exceeds half of the share in
+    some runs of texts by a total of more than half of the floor, which at most 2 / `rare_share`
+    shingles can do. One scan finds those and another counts them.
     """
     texts = docs.select("text")
-    excesses = texts.mapInArrow(
-        bound(weighted.excess_counts, width=width, share=rare_share / 2),
+    n_docs, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    # In a short run even a single occurrence exceeds the share, so small partitions are merged.
+    run_size = math.ceil(8 / rare_share)
+    excesses = texts.coalesce(max(1, n_bytes // (run_size * _BYTES_PER_WORD))).mapInArrow(
+        bound(weighted.excess_counts, width=width, share=rare_share / 2, run_size=run_size),
         "shingle long, excess double",
     )
     excesses, measured = checkpoint_measured(
@@ -48,7 +55,7 @@ def shingle_weights(docs: DataFrame, width: int = 5, rare_share: float = 2**-18)
     )
     common = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(f"n > {floor}D").toArrow()
     hashes = common["shingle"].to_numpy().view(np.uint64)
-    order, n_docs = np.argsort(hashes), max(docs.count(), floor)
+    order, n_docs = np.argsort(hashes), max(n_docs, floor)
     common_idf = 1 + np.log(n_docs / common["n"].to_numpy()[order])
     return ShingleWeights(width, hashes[order], common_idf, 1 + np.log(n_docs / floor))
 
