@@ -20,6 +20,7 @@ from casemill.plans.parallel import concurrently
 from casemill.schemas import DEFINITION_FIELDS, OMOP_TABLES
 from casemill.sources.delimited import NOT_AVAILABLE, TAB, write_tsv
 from casemill.sources.omop import Source, find_table
+from casemill.sources.person_files import PersonFile
 from casemill.sources.tables import Table
 
 
@@ -137,9 +138,9 @@ def matrix_cells(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def matrix_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the matrix and return each person's row in it, to line up other files with it."""
-    records = phenotype_matrix(spark, data_dir, output).where("line_no > 1")
-    person_id = F.substring_index("line_text", TAB, 1).cast("bigint")
-    return records.select((F.col("line_no") - 1).alias("row_no"), person_id.alias("person_id"))
+    lines = PersonFile(spark, _write_matrix(spark, data_dir, output, False)).numbered_lines()
+    person_id = F.substring_index("line", TAB, 1).cast("bigint")
+    return lines.select("row_no", person_id.alias("person_id"))
 
 
 def phenotype_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemill.plans.checkpoints import checkpoint_measured
-from casemill.plans.parallel import together
+from casemill.plans.parallel import shuffle_partitions, together
 from casemill.schemas import ddl
 from casemill.sources import files
 from casemill.sources.blocklist import Blocklist
@@ -25,6 +25,14 @@ _COLUMNS = {
 _PARTITIONS = {"received_month": "int", "batch": "bigint"}
 
 
+def _by_month(rows: DataFrame, n_months: int) -> DataFrame:
+    """Partition the rows so that a large month is split and many small ones are shared out."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    if n_months < n_tasks:
+        return rows.hint("rebalance", "received_month")
+    return rows.repartitionByRange(n_tasks, "received_month", "occurrence_id")
+
+
 class EventLog:
     """Events in a folder per month of arrival, and within it a folder per batch."""
 
@@ -57,14 +65,15 @@ class EventLog:
             self.retain(lambda rows: rows)
         new = events.join(self._stored(months).where(f"batch < {batch}"), _EVENT_KEY, "left_anti")
         rows = new.selectExpr(*_COLUMNS, "received_month", f"{batch}L AS batch")
-        writer = rows.hint("rebalance", "received_month").write.partitionBy(*_PARTITIONS)
+        writer = _by_month(rows, len(months)).write.partitionBy(*_PARTITIONS)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def retain(self, keep: Filter) -> None:
         """Reduce the log to the rows that `keep` returns."""
+        n_months = len(files.list_names(self.spark, self.path))
 
         def write(rows: DataFrame, path: str) -> None:
-            writer = files.replacing(rows.hint("rebalance", *_PARTITIONS), path, "received_month")
+            writer = files.replacing(_by_month(rows, n_months), path, "received_month")
             writer.partitionBy(*_PARTITIONS).parquet(path)
 
         self._draft.rewrite(keep(self._stored()), write)
