@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from casemill.llm.kernels.arrays import offsets_of, ranges, slices, utf8
+from casemill.llm.kernels.arrays import offsets_of, slices
 from casemill.llm.kernels.descent import Adam
 
 WINDOW = 64
@@ -19,11 +19,10 @@ _WINDOWS_PER_STEP = 64
 
 def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased texts cut into rows of `WINDOW` bytes, padded with 0, and each row's text."""
-    data, offsets = utf8(pc.utf8_lower(texts))
-    n_windows = -(-np.diff(offsets) // WINDOW)
-    padded = np.zeros(n_windows.sum() * WINDOW, np.uint8)
-    padded[ranges(offsets_of(n_windows)[:-1] * WINDOW, np.diff(offsets))] = data
-    return padded.reshape(-1, WINDOW), np.repeat(np.arange(len(texts)), n_windows)
+    encoded = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
+    padded = [text + bytes(-len(text) % WINDOW) for text in encoded]
+    owners = np.repeat(np.arange(len(texts)), np.fromiter(map(len, padded), np.int64) // WINDOW)
+    return np.frombuffer(b"".join(padded), np.uint8).reshape(-1, WINDOW), owners
 
 
 def _spans(rows: np.ndarray) -> np.ndarray:
@@ -108,14 +107,14 @@ def predictions(
 ) -> Iterator[pa.Array]:
     """For each text the likeliest language, by the mean over its windows weighted by letters."""
     names = pa.array([*languages, undetermined])
-    in_letter = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 
     def predict(texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         votes = np.zeros((len(texts), len(languages)))
         if has_letter.any():
             rows, owners = windows(pc.if_else(has_letter, texts, ""))
-            n_letters = np.count_nonzero(in_letter.take(rows), axis=1, keepdims=True)
+            in_letter = (rows > 127) | ((rows >= ord("a")) & (rows <= ord("z")))
+            n_letters = np.count_nonzero(in_letter, axis=1, keepdims=True)
             np.add.at(votes, owners, network.probabilities(rows) * n_letters)
         best = np.where(has_letter, votes.argmax(axis=1), len(languages))
         score = votes.max(axis=1) / np.where(has_letter, votes.sum(axis=1), 1)

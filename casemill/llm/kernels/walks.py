@@ -5,6 +5,7 @@ writes the character that it stands on and moves on if a coin says so. The coin
 step and the character, so the walks over two texts fall back into step soon after an edit.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -15,10 +16,28 @@ from casemill.llm.kernels.arrays import mix, offsets_of, slices, utf8
 
 _SLICE_BYTES = 2**24
 _TEXTS_IN_LOCKSTEP = 512
-_STEPS_PER_SWEEP = 128
+_STEPS_PER_SWEEP = 256
+_FEW_WALKS = 32
 _LONGEST_WALK = 2**34
 
 
+def _advance(positions: np.ndarray, symbols: np.ndarray, coins: np.ndarray) -> None:
+    """Take a step of every walk over every text for each row of `coins`."""
+    if positions.size > _FEW_WALKS:
+        for factors in coins:
+            tosses = symbols.take(positions, mode="wrap")
+            tosses *= factors
+            tosses >>= 31
+            positions += tosses
+        return
+    # On the last few long texts, the cost of a NumPy call would outweigh the work.
+    for (walk, text), position in np.ndenumerate(positions):
+        ahead, moved = symbols[position : position + len(coins)].tolist(), 0
+        for factor in coins[:, walk, 0].tolist():
+            moved += ahead[moved] * factor >> 31 & 1
+        positions[walk, text] += moved
+
+
 class Embedder:
     """Samples `n_samples` places from the output of each of `n_walks` shared walks.
 
@@ -31,11 +50,11 @@ class Embedder:
         generator = np.random.default_rng(seed)
         self._shape = (n_walks, n_samples)
         self._walk_seeds = generator.integers(2**63, size=(n_walks, 1), dtype=np.uint64)
-        self.replaced_at: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self._replaced_at: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for sample in np.ndindex(self._shape):
             step = 0
             while step < _LONGEST_WALK:
-                self.replaced_at[step].append(sample)
+                self._replaced_at[step].append(sample)
                 step = int((step + 1) / (1 - generator.random()))
 
     def coins(self, steps: np.ndarray) -> np.ndarray:
@@ -53,19 +72,16 @@ class Embedder:
         samples = np.zeros((*self._shape, len(strings)), np.uint64)
         active = np.arange(len(strings))
         positions = np.tile(offsets[:-1], (self._shape[0], 1))
-        step = 0
+        step, stops = 0, sorted(self._replaced_at)
         while len(active):
-            for factors in self.coins(np.arange(step, step + _STEPS_PER_SWEEP)):
-                under = symbols.take(positions, mode="wrap")
-                for walk, sample in self.replaced_at.get(step, ()):
-                    going, place = np.flatnonzero(under[walk]), np.uint64(step << 21)
-                    samples[walk, sample, active[going]] = place + under[walk, going]
-                under *= factors
-                under >>= 31
-                positions += under
-                step += 1
-            unfinished = symbols.take(positions).any(axis=0)
-            active, positions = active[unfinished], np.ascontiguousarray(positions[:, unfinished])
+            for walk, sample in self._replaced_at.get(step, ()):
+                under, place = symbols.take(positions[walk]), np.uint64(step << 21)
+                samples[walk, sample, active[under > 0]] = place + under[under > 0]
+            until = min(step + _STEPS_PER_SWEEP, stops[bisect_right(stops, step)])
+            _advance(positions, symbols, self.coins(np.arange(step, until)))
+            step, unfinished = until, symbols.take(positions).any(axis=0)
+            if not unfinished.all():
+                active, positions = active[unfinished], positions.compress(unfinished, axis=1)
         samples = samples.reshape(np.prod(self._shape), len(strings)).T
         return mix(samples + mix(np.arange(samples.shape[1]))).astype(np.uint8)
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 
 from casemill.llm.kernels.arrays import mix, offsets_of, ranges
 
+_CHARS_PER_STEP = 2**16
 _BASE = 0x9FB21C651E98DF25
 _FIRST_KANA, _LAST_IDEOGRAPH = 0x3040, 0x9FFF
 
@@ -50,7 +51,19 @@ class WordHasher:
         The row holds the hash of the word and then those of its beginnings of the lengths `stems`.
         """
         strings = texts.to_pylist()
-        points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), np.uint32)
+        joined, start, hashes, places = " ".join(["", *strings, "", ""]), 0, [], []
+        while start < len(joined) - 1:
+            end = joined.index(" ", min(start + _CHARS_PER_STEP, len(joined) - 1))
+            found, before = self._between_spaces(joined[start : end + 1], stems)
+            hashes.append(found)
+            places.append(start + before)
+            start = end
+        text_starts = offsets_of(np.fromiter(map(len, strings), np.int64) + 1)
+        return np.concatenate(hashes), np.searchsorted(np.concatenate(places), text_starts)
+
+    def _between_spaces(self, text: str, stems: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of a text's words, and the position before each word."""
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         self._extend(int(points.max()) + 1, len(points))
         codes = self._folded.take(points)
         in_word = codes != 0
@@ -63,8 +76,7 @@ class WordHasher:
         last = np.append(before, len(points) - 1)[1:]
         lasts = np.column_stack([last, *(np.minimum(before + n, last) for n in stems)])
         values = (sums[lasts] - sums[before, None]) * self._inverses[before, None]
-        text_starts = offsets_of(np.fromiter(map(len, strings), np.int64) + 1)
-        return mix(values + np.array([0, *stems], np.uint64)), np.searchsorted(before, text_starts)
+        return mix(values + np.array([0, *stems], np.uint64)), before
 
     def shingles(self, texts: pa.Array, width: int) -> Bags:
         """The runs of `width` words. A shorter text is one shingle, one without words has none."""
