@@ -14,8 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# In the first steps all concepts count a little and no class dies, so weak structure can grow.
+# In the first steps all concepts count, differences are sharpened and no class dies, so that weak
+# structure can grow.
 _OPEN_STEPS = 12
+_OPEN_SHARPNESS = 1.5
 _STEPS_PER_SIZE = 3
 _OPEN_PRIOR_CASES = 3.0
 _PRIOR_CASES = 0.1
@@ -141,19 +143,18 @@ def _refit(terms: Terms, sums: np.ndarray, alive: np.ndarray, is_open: bool) ->
     seen, (size, volume, age, age_squared, *_) = _parts(terms, sums)
     size, volume = size + _TINY, volume + _TINY
     overall = seen.sum(axis=1, keepdims=True) / volume.sum(axis=1, keepdims=True)[owners]
-    rare, is_plain = 1 - terms.totals(overall), np.arange(seen.shape[1]) == _PLAIN
+    rare, mean = 1 - terms.totals(overall), age / size
+    spread = (age_squared - age * mean).sum(axis=1) / size.sum(axis=1)
+    variance = np.maximum(spread, _MIN_AGE_VARIANCE)[:, None]
     if is_open:
-        is_marker, base, expected = ~is_plain, overall, overall * volume[owners]
+        is_marker, base = np.arange(seen.shape[1]) != _PLAIN, overall
+        lifts = (seen + _OPEN_PRIOR_CASES) / (overall * volume[owners] + _OPEN_PRIOR_CASES)
+        lifts **= _OPEN_SHARPNESS * is_marker
+        size = np.where(is_marker, 1, alive.sum(axis=1, keepdims=True))
     else:
         is_marker, base, expected = _markers(terms, seen, volume)
-    imagined = _OPEN_PRIOR_CASES if is_open else _PRIOR_CASES
-    lifts = np.where(is_marker, (seen + imagined) / (expected + imagined), 1)
+        lifts = np.where(is_marker, (seen + _PRIOR_CASES) / (expected + _PRIOR_CASES), 1)
 
-    mean = age / size
-    spread = (age_squared - age * mean).sum(axis=1) / size.sum(axis=1)
-    variance = np.maximum(spread, _MIN_AGE_VARIANCE)[:, None]
-    if is_open:
-        size = np.where(is_plain, alive.sum(axis=1, keepdims=True), 1)
     prior = np.log(size / (size * alive).sum(axis=1, keepdims=True)) - 1e9 * ~alive
     coefficients = np.broadcast_arrays(
         prior - (np.log(variance) + mean**2 / variance) / 2,
