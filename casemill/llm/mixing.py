@@ -1,6 +1,6 @@
 """Mixing a corpus to target shares of tokens along several dimensions at once.
 
-Reweighting by source alone shifts the languages, and the other way round. Iterative proportional
+Reweighting by source alone shifts the languages, and vice versa. Iterative proportional
 fitting rakes the token weights to one margin after the other until all are met, which is the least
 change to the corpus that meets them. Documents are then drawn with their cell's probability.
 """
