@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casemill.llm.kernels.bins import pack_pools
 from casemill.llm.tasks import bound
 from casemill.plans.checkpoints import checkpoint_as_table, checkpoint_measured
+from casemill.plans.parallel import shuffle_partitions
 
 
 def sequence_costs(
@@ -28,6 +29,29 @@ def sequence_costs(
     return {length: overhead + length + length**2 / attention_parity for length in lengths}
 
 
+def _in_pools(pieces: DataFrame, pool_size: int) -> DataFrame:
+    """A row for each of the pieces' `n_copies`, in one partition with all others of its `pool`.
+
+    The copies of a piece go round the pools from one chosen by its hash. They travel as counts, so
+    a piece sends at most a row to each pool however often it is repeated.
+    """
+    pieces, measured = checkpoint_measured(pieces, checkpoint_as_table, n=F.sum("n_copies"))
+    n_pools = math.ceil((measured["n"] or 1) / pool_size)
+    first = f"pmod(xxhash64(doc_id, doc_offset, length), {n_pools})"
+    return (
+        pieces.selectExpr("*", f"explode(sequence(0L, least(n_copies, {n_pools}) - 1)) AS turn")
+        .selectExpr(
+            "doc_id",
+            "doc_offset",
+            "n_tokens",
+            f"({first} + turn) % {n_pools} AS pool",
+            f"int((n_copies - 1 - turn) DIV {n_pools}) + 1 AS n",
+        )
+        .repartition(min(n_pools, shuffle_partitions(pieces.sparkSession)), "pool")
+        .selectExpr("inline(array_repeat(struct(doc_id, doc_offset, n_tokens, pool), n))")
+    )
+
+
 def pack(
     docs: DataFrame,
     n_tokens: Column,
@@ -37,12 +61,13 @@ def pack(
     """Place every token in a sequence, by best fit over all lengths in `costs` together.
 
     A row per piece gives its `sequence_id`, that sequence's `capacity`, its `position` there, its
-    `doc_id`, its `doc_offset` in the document and its `n_tokens`. The pieces are dealt at random
+    `doc_id`, its `doc_offset` in the document and its `n_tokens`. The pieces are dealt by hash
     into pools of about `pool_size`, which are packed side by side; each pool has the mix of sizes
-    of the whole, so hardly more is wasted than in one. Ties go by `doc_id`.
+    of the whole, so hardly more is wasted than in one. Ties go by `doc_id`. The same rows give the
+    same plan, whatever their order and partitions.
 
     A row with a null or zero count has nothing to place. Repeated rows and rows with a null id are
-    each packed like any other. No rows give none.
+    each packed like any other, and repeats are spread evenly over the pools. No rows give none.
     """
     costs = dict(sequence_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
@@ -51,19 +76,13 @@ def pack(
     pieces = (
         docs.select(F.col("doc_id").cast("long"), n_tokens.cast("long").alias("length"))
         .where("length > 0")
+        .groupBy("doc_id", "length")
+        .agg(F.count("*").alias("n_copies"))
         .selectExpr("*", f"explode(sequence(0L, length - 1, {longest}L)) AS doc_offset")
-        .selectExpr(
-            "doc_id",
-            "doc_offset",
-            f"least(length - doc_offset, {longest}L) AS n_tokens",
-            "xxhash64(monotonically_increasing_id()) AS pool",
-        )
+        .selectExpr("*", f"least(length - doc_offset, {longest}L) AS n_tokens")
     )
-    pieces, measured = checkpoint_measured(pieces, checkpoint_as_table, n=F.count("*"))
-    n_pools = max(1, math.ceil(measured["n"] / pool_size))
     return (
-        pieces.withColumn("pool", F.pmod("pool", F.lit(n_pools)))
-        .repartition(n_pools, "pool")
+        _in_pools(pieces, pool_size)
         .sortWithinPartitions("pool", "n_tokens", F.desc("doc_id"), F.desc("doc_offset"))
         .mapInArrow(
             bound(pack_pools, costs=costs),

@@ -48,6 +48,30 @@ def test_every_token_is_placed_once_at_less_cost_than_with_one_length(spark):
     assert sequences.capacity.map(costs).sum() < sum(sizes.values()) / 8192 * costs[8192]
 
 
+def test_the_plan_does_not_depend_on_order_or_partitions(spark):
+    rows = spark.range(600).selectExpr("nullif(id % 400, 0) AS doc_id", "1 + id * 37 % 25 AS size")
+
+    first, second = (
+        Counter(pack(given, F.col("size"), {8: 9, 16: 17}, pool_size=100).collect())
+        for given in (rows.coalesce(1), rows.repartition(5).sortWithinPartitions("size"))
+    )
+
+    assert first == second
+
+
+def test_a_much_repeated_row_is_spread_over_more_pools_than_tasks(spark):
+    rows = spark.range(3001).selectExpr("if(id % 3 = 0, -1, id) AS doc_id")
+
+    plan = pack(rows, F.lit(3), {10: 10}, pool_size=100)
+    placed = plan.selectExpr("doc_id", "sequence_id >> 32 pool", "spark_partition_id() task")
+
+    placed = placed.toPandas()
+    repeats = placed.pool[placed.doc_id == -1].value_counts()
+    assert (len(placed), repeats.sum(), len(repeats), set(repeats)) == (3001, 1001, 31, {32, 33})
+    assert placed.pool.value_counts().max() < 130
+    assert placed.task.nunique() <= 8
+
+
 def test_sequences_hold_the_ids_of_their_pieces(spark):
     docs = documents(spark, [(n, prose(n, n)) for n in range(40)])
     tokens = docs.select("doc_id", token_ids("text", load_tokenizer()).alias("ids"))
