@@ -8,7 +8,8 @@
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from struct import calcsize, pack, unpack, unpack_from
 from typing import BinaryIO
 
@@ -24,6 +25,8 @@ _LENGTH, _CHECKSUM, _HEAD, _INDEX_ENTRY = "<Q", "<I", "<q?B", "<QQ"
 _MASK_DELTA = 0xA282EAD8
 _BUFFER_BYTES = 2**20
 _IDS_PER_BATCH = 2**20
+_BYTES_PER_FETCH = 2**25
+_RECORDS_PER_FETCH = 2**16
 
 Document = tuple[int | None, np.ndarray]
 
@@ -146,13 +149,33 @@ def scan_indexes(shards: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
         yield pa.record_batch(own | {"offset": offsets, "size": sizes})
 
 
-def fetch_records(entries: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """The records that index entries point to, in the order of the entries."""
-    system, path = fs.FileSystem.from_uri(folder)
+def _fetches(entries: Iterable[dict]) -> Iterator[list[dict]]:
+    run, n_bytes = [], 0
+    for entry in entries:
+        run.append(entry)
+        n_bytes += entry["size"]
+        if n_bytes >= _BYTES_PER_FETCH or len(run) >= _RECORDS_PER_FETCH:
+            yield run
+            run, n_bytes = [], 0
+    yield run
 
-    def fetch(entry: dict) -> tuple[int, Document]:
-        with system.open_input_file(file := f"{path}/{entry['name']}.records") as source:
-            record = pa.BufferReader(source.read_at(entry["size"], entry["offset"]))
-        return entry["draw"], read_record(record, file)
 
-    return _as_batches(map(fetch, _rows(entries)), "draw", with_ids=True)
+def fetch_records(entries: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The records that index entries point to, in the order of the entries.
+
+    They are fetched in runs of bounded size, for which each file is opened once and read forwards.
+    """
+    system, path = fs.FileSystem.from_uri(folder)
+    place = itemgetter("name", "offset")
+
+    def fetch(run: list[dict]) -> list[tuple[int, Document]]:
+        found = {}
+        for name, own in groupby(sorted(run, key=place), itemgetter("name")):
+            with system.open_input_file(file := f"{path}/{name}.records") as source:
+                for entry in own:
+                    record = pa.BufferReader(source.read_at(entry["size"], entry["offset"]))
+                    found[place(entry)] = read_record(record, file)
+        return [(entry["draw"], found[place(entry)]) for entry in run]
+
+    fetched = chain.from_iterable(map(fetch, _fetches(_rows(entries))))
+    return _as_batches(fetched, "draw", with_ids=True)

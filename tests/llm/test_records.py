@@ -5,12 +5,14 @@ import zlib
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from casemill.errors import OutputError
+from casemill.llm.kernels import framing
 from casemill.llm.kernels.tokens import Encoder
 from casemill.llm.records import RecordFolder
 from casemill.llm.tokens import load_tokenizer
@@ -66,6 +68,23 @@ def test_records_come_back_in_id_order_or_shuffled(written):
     assert sorted(map(tuple, first), key=str) == sorted(expected(), key=str)
 
 
+@pytest.mark.parametrize("bound", ["_BYTES_PER_FETCH", "_RECORDS_PER_FETCH"])
+def test_records_keep_the_order_of_their_entries_across_fetches(tmp_path, monkeypatch, bound):
+    entries = []
+    for doc_id in range(300):
+        with open(tmp_path / f"{doc_id % 3}.records", "ab") as shard:
+            place = {"name": str(doc_id % 3), "offset": shard.tell(), "draw": doc_id}
+            entries.append(place | {"size": shard.write(framing.frame(doc_id, np.arange(doc_id)))})
+    random.Random(0).shuffle(entries)
+    monkeypatch.setattr(framing, bound, 100)
+
+    batches = framing.fetch_records(pa.Table.from_pylist(entries).to_batches(70), str(tmp_path))
+
+    assert [(row["doc_id"], row["ids"]) for batch in batches for row in batch.to_pylist()] == [
+        (entry["draw"], list(range(entry["draw"]))) for entry in entries
+    ]
+
+
 def test_layout_of_a_record_and_its_index(spark, tmp_path):
     def masked(data: bytes) -> bytes:
         bits = f"{zlib.crc32(data):032b}"
