@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 Every stage is written as Parquet and read again by the next. Run on the same output folder after a
-stop, the pipeline goes on from the first stage that is not complete.
+stop, the pipeline goes on from the first stage that is not complete. It refuses a folder that was
+begun with other tables, whose finished stages would bring back documents that have since gone.
 """
 
 import argparse
@@ -11,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.llm import stages
+from casemill.llm.provenance import claim_folder
 from casemill.plans.checkpoints import output_folder
 from casemill.session import build_session
 from casemill.sources import files
@@ -28,6 +30,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the `documents` in `sf_dir`, and return the packing plan."""
     folder = output_folder(spark, output, "corpus")
     docs = stages.table(spark, sf_dir, "documents")
+    if output:
+        claim_folder(spark, output, documents=docs, labels=stages.table(spark, sf_dir, "labels"))
     for name, stage in STAGES:
         path = f"{folder}/{name}"
         if not files.exists(spark, f"{path}/_SUCCESS"):

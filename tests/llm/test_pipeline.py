@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from casemill.errors import OutputError
 from tests.llm.corpus import documents, prose, reworded, with_clashing_columns
 from tests.llm.test_toxicity import insulting
 
@@ -55,5 +56,19 @@ def test_a_second_run_resumes(spark, finished, monkeypatch):
     assert corpus_pipeline.run(spark, *finished).count() > 50
 
 
+@pytest.mark.parametrize("table", ["documents", "labels"])
+def test_stages_of_tables_that_have_changed_are_not_resumed(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    tables, output = write_tables(spark, tmp_path, [(1, prose(1))], [(1, 0)]), str(tmp_path / "out")
+    corpus_pipeline.run(spark, tables, output)
+
+    path = f"{tables}/{table}.parquet"
+    spark.read.parquet(path).write.mode("append").parquet(path)
+
+    for folder in (output, tables):
+        with pytest.raises(OutputError, match="take a new folder"):
+            corpus_pipeline.run(spark, tables, folder)
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
