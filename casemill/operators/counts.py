@@ -26,6 +26,19 @@ def status_counts(cohorts: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def revised_counts(counts: DataFrame, before: DataFrame, after: DataFrame, *by: str) -> DataFrame:
+    """What `status_counts` become when the cohort rows `before` give way to those `after`."""
+    names = ["n_people", "n_cases", "n_controls"]
+    gone = status_counts(before, *by).withColumns({name: -F.col(name) for name in names})
+    return (
+        counts.unionByName(gone)
+        .unionByName(status_counts(after, *by))
+        .groupBy("slot", *by)
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .where("n_people > 0")
+    )
+
+
 def block_counts(labels: DataFrame, *by: str) -> DataFrame:
     """Per block and group of rows, arrays of the `n_cases` and `n_controls` of every slot.
 
@@ -64,6 +77,11 @@ def masked(counts: DataFrame) -> DataFrame:
     )
 
 
+def masked_report(counts: DataFrame, panel: Panel, *fields: str) -> DataFrame:
+    """`status_counts` masked and named, with `definition_no` and any further `fields`."""
+    return panel.named(masked(counts), "definition_no", *fields)
+
+
 def counts_report(cohorts: DataFrame, panel: Panel, *fields: str) -> DataFrame:
-    """Masked counts per phenotype and ancestry, with `definition_no` and any further `fields`."""
-    return panel.named(masked(status_counts(cohorts, "ancestry")), "definition_no", *fields)
+    """The `masked_report` per phenotype and ancestry."""
+    return masked_report(status_counts(cohorts, "ancestry"), panel, *fields)

@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 from casemill.jobs.phenotypes import read_counts, write_counts
 from casemill.maintenance.people import deciding_changes, upserted_people
 from casemill.operators.cohorts import with_cohorts
-from casemill.operators.counts import counts_report
+from casemill.operators.counts import masked_report, revised_counts, status_counts
 from casemill.operators.events import first_events
 from casemill.operators.evidence import Reading, combine_evidence, gather_evidence, no_evidence
 from casemill.operators.store import Store
 from casemill.operators.study import BLOCK_KEY, LABEL_SETS, Study
-from casemill.plans.broadcasts import lookup_table
+from casemill.plans.broadcasts import measure
+from casemill.plans.checkpoints import checkpoint
 from casemill.plans.parallel import together
+from casemill.plans.pruning import covering_filter
 from casemill.sources.tables import Table, UpsertTable
 from casemill.streaming.running import start_stream
 
@@ -72,8 +74,8 @@ class LiveCounts:
 
     Events and definitions are fixed at the first start, when everyone's first events are stored.
     Spark's state holds each person's deciding change. A batch labels only the people that it
-    touches; the report is then counted anew from the stored labels. It alternates between two
-    folders, so that a whole one is there at any moment, in `report.folder()`.
+    touches, and moves the stored totals by the difference to their old labels. The report
+    alternates between two folders, so a whole one is there at any moment, in `report.folder()`.
     """
 
     def __init__(self, store: Store, definitions: DataFrame, ancestry: DataFrame, folder: str):
@@ -83,38 +85,59 @@ class LiveCounts:
         self._history = Table(self._study.spark, f"{folder}/first_events")
         self._latest = Table(self._study.spark, f"{folder}/latest_changes")
         self._labels = stored_labels(self._study.spark, folder)
+        self._totals = Table(self._study.spark, f"{folder}/unmasked_totals")
         self.report = Table(self._study.spark, f"{folder}/counts")
 
-    def _publish(self, labels: DataFrame) -> None:
-        self.report.replace(counts_report(labels, self._study.panel), write=write_counts)
+    def _publish(self) -> None:
+        report = masked_report(self._totals.read(), self._study.panel)
+        self.report.replace(report, write=write_counts)
+
+    def _history_of(self, people: DataFrame) -> DataFrame:
+        """The stored events are sorted by person, so a few people's lie in a few pages."""
+        wanted, history = measure(people), self._history.read()
+        if wanted.is_small:
+            ids = wanted.rows.toArrow()["person_id"].drop_null().to_numpy()
+            history = history.where(covering_filter("person_id", ids))
+        return history.join(wanted.hinted, "person_id", "left_semi")
+
+    def _relabelled(self, changes: DataFrame) -> DataFrame:
+        changed = changes.select("person_id")
+        people = upserted_people(changes, self._ancestry)
+        study = self._study.restricted_to(people, self._history_of(changed))
+        labels = study.cohorts().select(*BLOCK_KEY, "ancestry", *LABEL_SETS)
+        # Those who left or are no longer eligible get empty sets in the place of their old ones.
+        return study.panel.per_block(changed).join(labels, BLOCK_KEY, "left").fillna(0)
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
         """Label the people of the deciding `changes` anew, and replace the report."""
         # Stored and read back, the batch is computed once and its joins are planned adaptively.
         self._latest.replace(changes)
-        changes = self._latest.read()
-        changed = lookup_table(changes.select("person_id"))
-        study = self._study.restricted_to(
-            upserted_people(changes, self._ancestry),
-            self._history.read().join(changed, "person_id", "left_semi"),
-        )
-        labels = study.cohorts().select(*BLOCK_KEY, "ancestry", *LABEL_SETS)
-        # Those who left or are no longer eligible get empty sets in the place of their old ones.
-        rows = study.panel.per_block(changes.select("person_id")).join(labels, BLOCK_KEY, "left")
-        self._labels.upsert(rows.fillna(0), batch)
-        self._publish(self._labels.read())
+        if batch > self._labels.last_batch():
+            rows = checkpoint(self._labels.beside_stored(self._relabelled(self._latest.read())))
+            before, after = rows.where("stored IS NOT NULL").select("stored.*"), rows.drop("stored")
+            # The totals go first, as the difference can no longer be told once the labels are in.
+            if batch > self._totals.note()["batch"]:
+                totals = revised_counts(self._totals.read(), before, after, "ancestry")
+                self._totals.replace(totals, batch=batch)
+            self._labels.upsert(after, batch)
+        self._publish()
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Label the people as first enrolled, then start or resume the stream of `updates`."""
         study = self._study
         if not self._labels.exists():
+            history = first_events(study.events_in_use()).sortWithinPartitions("person_id")
             labels, _ = together(
                 study.spark,
                 lambda: study.kept_labels("ancestry"),
-                lambda: self._history.replace(first_events(study.events_in_use())),
+                lambda: self._history.replace(history),
             )
-            self._publish(labels)
             self._labels.create(labels)
+        if not self._totals.exists():
+            totals = status_counts(self._labels.read(), "ancestry")
+            self._totals.replace(totals, batch=self._labels.last_batch())
+        if not self.report.exists():
+            self._publish()
         return start_stream(deciding_changes(updates), self._folder, self.write_batch, every)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from casemill.sources.tables import UpsertTable
 from casemill.streaming import queries
 from casemill.streaming.ingest import EventIngest
 from tests.building import write_folder, write_part
@@ -62,6 +63,20 @@ def test_stream_gives_the_same_without_broadcasts(spark, awkward_dir, as_if_larg
     assert_as_stated(getattr(queries, name)(spark, awkward_dir), name, awkward_dir)
 
 
+def test_a_stop_between_totals_and_labels_counts_no_change_twice(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def stop(table, rows, batch):
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(UpsertTable, "upsert", stop)
+        queries.stream_enrolment_counts(spark, awkward_dir, str(tmp_path))
+
+    resumed = queries.stream_enrolment_counts(spark, awkward_dir, str(tmp_path))
+    assert_as_stated(resumed, "stream_enrolment_counts", awkward_dir)
+
+
 def test_a_batch_reads_no_other_month(spark, tmp_path):
     def arrivals(*ids_and_months):
         rows = spark.createDataFrame(ids_and_months, "occurrence_id long, received_month int")
