@@ -9,8 +9,9 @@ from casemill.sources import files
 
 def _files_behind(rows: DataFrame) -> dict[str, int | None]:
     """The number of a table's files, and a hash of their names, sizes and times of change."""
-    traits = (f"_metadata.file_{name}" for name in ("name", "size", "modification_time"))
-    listed = rows.select("_metadata.file_path", F.xxhash64(*traits).alias("hash")).distinct()
+    file = rows.metadataColumn("_metadata")
+    traits = F.xxhash64(file["file_name"], file["file_size"], file["file_modification_time"])
+    listed = rows.select(file["file_path"].alias("path"), traits.alias("hash")).distinct()
     return listed.selectExpr("count(*) AS n_files", "bit_xor(hash) AS hash").first().asDict()
 
 

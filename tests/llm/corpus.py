@@ -22,7 +22,7 @@ _DOCUMENTS = pa.schema(
 CLASHING = (
     "id key row score found cell rate draw digest item buckets node class kept class_id n_tokens "
     "topic length pool family paragraph word place count n_rows host path rule verdict vector "
-    "_salt probability is_bad a.b"
+    "_salt probability is_bad a.b n_copies turn _metadata"
 ).split()
 
 
