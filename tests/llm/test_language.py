@@ -5,6 +5,7 @@ import pytest
 
 from casemill.llm import queries
 from casemill.llm.language import fit_language_model, keep_languages
+from casemill.llm.saving import load_model, save_model
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 
 LANGUAGES = sorted(SYLLABLES)
@@ -31,6 +32,13 @@ def test_unseen_texts_get_their_language_in_any_case(spark, model):
     assert [p.lang_pred for p in predictions(spark, model, map(str.upper, texts))] == wanted
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    texts = [None, *(prose(n, 2, lang) for n, lang in enumerate(LANGUAGES * 3))]
+    save_model(spark, model, path := str(tmp_path / "language.json"))
+
+    assert predictions(spark, load_model(spark, path), texts) == predictions(spark, model, texts)
+
+
 def test_the_whole_text_counts(spark, model):
     (found,) = predictions(spark, model, [prose(1, 20_000, "aa") + prose(2, 60_000, "bb")])
 

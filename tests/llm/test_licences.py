@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from casemill.llm.licence_fitting import fit_licence_model
+from casemill.llm.saving import load_model, save_model
 from casemill.llm.softmax import calibrate, softmax
 from tests.comparing import plan_of
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
@@ -47,6 +48,15 @@ def test_families_of_unseen_wordings(spark, model):
     assert (model.weights == 0).mean() > 0.7
 
 
+def test_a_saved_model_finds_the_same(spark, model, tmp_path):
+    docs = documents(spark, enumerate(NOTICES))
+    save_model(spark, model, path := str(tmp_path / "licences.json"))
+
+    loaded = load_model(spark, path)
+
+    assert sorted(loaded.scan(docs).collect()) == sorted(model.scan(docs).collect())
+
+
 def test_a_prediction_needs_its_template(spark, model):
     docs = documents(spark, [(1, "The MIT License is popular.")])
 

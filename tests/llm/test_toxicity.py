@@ -7,6 +7,7 @@ import pytest
 
 from casemill.llm import queries
 from casemill.llm.kernels.unlabelled import risk_gradient
+from casemill.llm.saving import load_model, save_model
 from casemill.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity_model, toxic_share
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -45,6 +46,13 @@ def test_unconfirmed_toxic_text_is_not_learned_as_harmless(spark, model):
     assert (clean >= THRESHOLD).mean() <= 0.02
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    texts = [None, prose(1), insulting(2), insulting(3, 2000)]
+    save_model(spark, model, path := str(tmp_path / "toxicity.json"))
+
+    assert (scores(spark, load_model(spark, path), texts) == scores(spark, model, texts)).all()
+
+
 def test_a_negative_risk_is_pushed_back_up():
     is_positive = np.array([True, False, False])
 
