@@ -5,7 +5,7 @@ three words to a block of phenotypes.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,8 @@ def company(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.Rec
 class Groups:
     """Per group: `company`, its `sizes` by rank and sex, and the two `depths` of its phenotype.
 
-    Where one of several phenotypes has to show less, the one with the lowest `worth` does.
+    Where one of several phenotypes has to show less, the one with the lowest `worth` does, unless
+    another has already `conceded` as much.
     """
 
     always: np.ndarray
@@ -51,6 +52,21 @@ class Groups:
     sizes: np.ndarray
     depths: np.ndarray
     worth: np.ndarray
+    conceded: np.ndarray
+
+    def after(self, slots: np.ndarray, depths: np.ndarray) -> "Groups":
+        """The groups once an earlier search has held the `slots` to these `depths`."""
+        by_slot = np.full((len(self.depths) // GROUPS_PER_SLOT, 2), -1)
+        by_slot[slots] = depths
+        return replace(self, conceded=by_slot[slots_of(np.arange(len(self.depths)))])
+
+    def giving_way(self, family: np.ndarray, needed: np.ndarray, spare_first: bool) -> int:
+        """The group that goes down to the `needed` depths. Any of the family would make it safe."""
+        anyway = family[(self.conceded[family] <= needed).all(axis=1)]
+        if len(anyway):
+            return anyway[self.worth[anyway].argmax()]
+        family = family[1:] if spare_first and len(family) > 1 else family
+        return family[self.worth[family].argmin()]
 
     def figures(self, groups: np.ndarray) -> np.ndarray:
         """Each cell and each tail of the groups, for both sexes together and for either."""
@@ -94,8 +110,8 @@ def _limits_within(groups: Groups, whole: int, least: int) -> Iterator[tuple[int
             continue
         safe = groups.safe_depths(left, shared, least)
         if (safe != shared).any():
-            yielding = family[1:] if is_common and len(family) > 1 else family
-            slot = slots[yielding][groups.worth[members[yielding]].argmin()]
+            needed = np.where(safe < shared, safe, np.inf)
+            slot = slots_of(groups.giving_way(members[family], needed, spare_first=is_common))
             limit = np.where(safe < shared, safe, depths[slots == slot][0])
             depths[slots == slot] = limit[0], limit.min()
             yield slot, limit[0], limit.min()

@@ -131,7 +131,20 @@ def _groups(labels: DataFrame, rows: DataFrame, own: DataFrame, n_blocks: int) -
         sizes[ids, ranks - 1] = np.column_stack(cells[name].flatten())
         depths[ids] = np.column_stack([cells["depth"], cells["sex_depth"]])
         order[ids] = np.arange(len(ids))
-    return Groups(always, ever, sizes, depths, order)
+    return Groups(always, ever, sizes, depths, order, conceded=depths)
+
+
+def _held_depths(own: DataFrame, groups: Groups) -> DataFrame:
+    """Per slot, depths within its `own` at which no remainder of any group is too small."""
+    limits = own.sparkSession.range(len(groups.sizes)).mapInArrow(
+        shipped(remainder_limits, groups=groups, least=MIN_PUBLISHED_COUNT),
+        "slot long, depth long, sex_depth long",
+    )
+    return (
+        limits.union(own.select(*limits.columns))
+        .groupBy("slot")
+        .agg(F.min("depth").alias("depth"), F.expr("min(least(depth, sex_depth)) AS sex_depth"))
+    )
 
 
 def disclosure_safe_counts(study: Study) -> DataFrame:
@@ -145,15 +158,9 @@ def disclosure_safe_counts(study: Study) -> DataFrame:
     rows = checkpoint(_ranked_rows(status_counts(labels, "ancestry", "sex_at_birth")))
     own = checkpoint(_own_depths(rows).join(study.panel.names(), "slot"))
     groups = _groups(labels, rows, own, study.panel.n_blocks)
-    limits = study.spark.range(len(groups.sizes)).mapInArrow(
-        shipped(remainder_limits, groups=groups, least=MIN_PUBLISHED_COUNT),
-        "slot long, depth long, sex_depth long",
-    )
-    depths = (
-        limits.union(own.select(*limits.columns))
-        .groupBy("slot")
-        .agg(F.min("depth").alias("depth"), F.expr("min(least(depth, sex_depth)) AS sex_depth"))
-    )
+    # Groups are searched apart, so at first some give way to phenotypes that are hidden anyway.
+    slots, *conceded = (column.to_numpy() for column in _held_depths(own, groups).toArrow().columns)
+    depths = _held_depths(own, groups.after(slots, np.column_stack(conceded)))
     by_sex = stack(
         [(f"'{sex}'", f"cases.{key}", f"controls.{key}") for key, sex in _SEXES.items()],
         "sex_at_birth",

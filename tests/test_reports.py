@@ -192,6 +192,19 @@ def test_no_small_count_follows_from_a_parent_and_its_subtypes(spark, tmp_path):
     assert set(definitions) - shown == {"a", "only_13"}
 
 
+def test_nothing_is_hidden_for_the_sake_of_a_phenotype_that_is_hidden_itself(spark, tmp_path):
+    sizes = {1: 100, 2: 15, 3: 15, 99: 500}
+    concepts = [[concept] for concept, size in sizes.items() for _ in range(size)]
+    lists = {"narrow": [1], "middle": [1, 2], "wide": [1, 2, 3]}
+    definitions = {name: {"case_cond": own} for name, own in lists.items()}
+    folder = write_folder(tmp_path, tables_of(dict(enumerate(concepts)), **definitions))
+
+    report = queries.disclosure_safe_counts(spark, folder).where("stratum_level = 'total'")
+
+    totals = dict(as_set(report, "phenotype_id", "ncases"))
+    assert totals == {"narrow": "100", "middle": HIDDEN, "wide": "130"}
+
+
 def test_safe_counts_show_only_true_counts(spark, data_dir):
     report = queries.disclosure_safe_counts(spark, data_dir).toPandas()
 
