@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casemill.llm.copies import text_classes
 from casemill.llm.frames import once
-from casemill.llm.kernels import walks
+from casemill.llm.kernels import grams, walks
 from casemill.llm.tasks import applied
 from casemill.llm.tiles import BlockSize
 
@@ -64,20 +64,27 @@ class EditFingerprint:
 
 def edit_duplicates(
     docs: DataFrame,
-    max_edits: int = 8,
     max_share: float = 0.02,
     fingerprint: EditFingerprint = EditFingerprint(),
     block_size: BlockSize = BlockSize(),
 ) -> DataFrame:
     """A row per row of `docs`: `doc_id`, `class_id`, `class_size`, `kept` and the text's `digest`.
 
-    Texts whose fingerprints agree in a band are linked if their exact Levenshtein distance, in code
-    points, is at most `max_edits` and at most `max_share` of the longer text. k edits can move the
-    embeddings about k squared apart, so raise `n_walks` along with `max_edits`. `class_id` is the
-    least `doc_id` that links reach, and the rows with that id are `kept`.
+    Texts that agree in a band are linked if their exact Levenshtein distance, in code points, is at
+    most `max_share` of the longer text. k edits can move the walks about k squared apart, so the
+    fingerprint's bands lose long copies. Bands of character n-grams are therefore added, sized to
+    miss a pair at `max_share` about once in 10,000 times at worst, whatever its length. `class_id`
+    is the least `doc_id` that links reach, and the rows with that id are `kept`.
 
     A null text is empty, and repeated rows all get the same result. A row with a null id is kept
     only if no row of its class has an id. No rows give none.
     """
-    verifier = walks.EditVerifier(max_edits, max_share)
-    return text_classes(docs, lambda t: fingerprint.bands(fingerprint.of(t)), verifier, block_size)
+    if not 0 <= max_share < 1:
+        raise ValueError(f"max_share must be at least 0 and under 1, not {max_share}")
+
+    def buckets(text: Column) -> Column:
+        sizing = {"max_share": max_share, "seed": fingerprint.seed}
+        of_grams = applied(grams.band_keys, text, "array<long>", **sizing)
+        return F.concat(fingerprint.bands(fingerprint.of(text)), of_grams)
+
+    return text_classes(docs, buckets, walks.EditVerifier(max_share), block_size)

@@ -13,12 +13,16 @@ import numpy as np
 import pyarrow as pa
 
 from casemill.llm.kernels.arrays import mix, offsets_of, slices, utf8
+from casemill.llm.kernels.grams import numbered_grams, sized_for
 
 _SLICE_BYTES = 2**24
 _TEXTS_IN_LOCKSTEP = 512
 _STEPS_PER_SWEEP = 256
 _FEW_WALKS = 32
 _LONGEST_WALK = 2**34
+_SYMBOLS_AT_ONCE = 2**20
+_FEW_DIAGONALS = 1024
+_MANY_EDITS = 64
 
 
 def _advance(positions: np.ndarray, symbols: np.ndarray, coins: np.ndarray) -> None:
@@ -132,27 +136,76 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return False
 
 
+def _agreeing(
+    symbols: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """For pairs of positions, how many symbols in a row are the same, up to `most`."""
+    counts = (symbols.take(firsts, mode="clip") == symbols.take(seconds, mode="clip")).astype(int)
+    active, done = np.flatnonzero(counts & (most > 1)), 1
+    while len(active):
+        ahead = done + np.arange(min(4 * done, 1 + _SYMBOLS_AT_ONCE // len(active)))
+        one, two = (symbols.take(at[active, None] + ahead, mode="clip") for at in (firsts, seconds))
+        same, done = one == two, done + len(ahead)
+        counts[active] += np.where(same.all(axis=1), len(ahead), same.argmin(axis=1))
+        active = active[(counts[active] == done) & (done < most[active])]
+    return np.minimum(counts, most)
+
+
+def each_within_edits(
+    symbols: np.ndarray, offsets: np.ndarray, text: int, others: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """`within_edits` between a text and each of the `others`, on all diagonals in lockstep."""
+    start, length = offsets[text], offsets[text + 1] - offsets[text]
+    found, active = np.zeros(len(others), bool), np.arange(len(others))
+    reach, edits = np.zeros((len(others), 1), int), 0
+    while len(active):
+        starts, stops = offsets[others[active], None], offsets[others[active] + 1, None]
+        shifts = np.arange(-edits, edits + 1)
+        ends = np.minimum(length, stops - starts - shifts)
+        reach = np.minimum(reach, ends)
+        slides = (start + reach, starts + reach + shifts, ends - reach)
+        reach += _agreeing(symbols, *map(np.ravel, slides)).reshape(reach.shape)
+        found[active] = ((reach == length) & (shifts == stops - starts - length)).any(axis=1)
+        undecided = ~found[active] & (limits[active] > edits)
+        active, edits = active[undecided], edits + 1
+        earlier = np.full((len(active), 2 * edits + 3), -2)
+        earlier[:, 2:-2] = reach[undecided]
+        reach = np.maximum(np.maximum(earlier[:, 1:-1], earlier[:, 2:]) + 1, earlier[:, :-2])
+    return found
+
+
 class EditVerifier:
-    """Tells exactly which texts are within `max_edits`, and `max_share` of the longer's length."""
+    """Tells exactly which texts are at most `max_share` of the longer's length in edits apart."""
 
-    def __init__(self, max_edits: int, max_share: float):
-        self._max_edits = max_edits
+    def __init__(self, max_share: float):
         self._max_share = max_share
 
     def among(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """A function from a text's position and those of others to the ones that are close."""
         strings = texts.to_pylist()
-        points = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in strings)
-        letters = np.array([np.bincount(own % 128, minlength=128) for own in points])
-        lengths = letters.sum(axis=1)
+        lengths = np.fromiter(map(len, strings), np.int64)
+        offsets, (width, _) = offsets_of(lengths), sized_for(self._max_share)
+        symbols = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+        points = np.split(symbols, offsets[1:-1])
+        letters = np.array([np.bincount(own % 128, minlength=128) for own in points], np.int32)
+        letters = letters.compress(letters.any(axis=0), axis=1)
+
+        def could_be_within(text: int, other: int, limit: int) -> bool:
+            grams = np.sort(numbered_grams([strings[text], strings[other]], width))
+            return (grams[1:] == grams[:-1]).sum() >= lengths[[text, other]].max() - width * limit
 
         def close(text: int, others: np.ndarray) -> np.ndarray:
-            allowed = self._max_share * np.maximum(lengths[text], lengths[others])
-            limits = np.minimum(allowed.astype(int), self._max_edits)
+            limits = (self._max_share * np.maximum(lengths[text], lengths[others])).astype(int)
             # An edit takes away at most one character and adds at most one, which rules out most.
-            surplus = letters[others] - letters[text]
-            possible = abs(surplus).sum(axis=1) + abs(surplus.sum(axis=1)) <= 2 * limits
-            pairs = zip(others[possible], limits[possible], strict=True)
+            surplus = abs(letters[others] - letters[text]).sum(axis=1)
+            possible = surplus + abs(lengths[others] - lengths[text]) <= 2 * limits
+            # Long texts have much the same letters, and their grams cost less than the diagonals.
+            for at in np.flatnonzero(possible & (limits > _MANY_EDITS)):
+                possible[at] = could_be_within(text, others[at], limits[at])
+            others, limits = others[possible], limits[possible]
+            if limits @ limits > _FEW_DIAGONALS:
+                return others[each_within_edits(symbols, offsets, text, others, limits)]
+            pairs = zip(others, limits, strict=True)
             found = [other for other, n in pairs if within_edits(strings[text], strings[other], n)]
             return np.array(found, int)
 

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from casemill.llm.fingerprints import EditFingerprint, edit_duplicates
-from casemill.llm.kernels.walks import Embedder, within_edits
+from casemill.llm.kernels.arrays import offsets_of
+from casemill.llm.kernels.walks import Embedder, each_within_edits, within_edits
 from tests.llm.corpus import by_id, documents, least_connected, prose, with_clashing_columns
 
 
@@ -38,6 +39,19 @@ def test_bounded_edit_distance_is_that_of_the_full_table():
         assert not within_edits(first, second, distance - 1)
 
 
+def test_edit_distances_in_lockstep_are_those_of_the_full_table():
+    generator = random.Random(1)
+    texts = ["".join(generator.choices("aaaab€", k=n % 30)) for n in range(50)]
+    symbols, everyone = np.array([ord(char) for char in "".join(texts)]), np.arange(len(texts))
+    offsets = offsets_of([len(text) for text in texts])
+    for place, text in enumerate(texts):
+        distances = np.array([levenshtein(text, other) for other in texts])
+
+        for limits in (distances, (distances - 1).clip(0)):
+            found = each_within_edits(symbols, offsets, place, everyone, limits)
+            assert found.tolist() == (distances <= limits).tolist()
+
+
 def test_samples_estimate_the_hamming_distance_of_the_written_out_walk():
     embed = Embedder(n_walks=1, n_samples=4000, seed=3)
     factors = embed.coins(np.arange(4000)).ravel().tolist()
@@ -86,10 +100,11 @@ def test_fingerprint_does_not_depend_on_the_batch(spark):
 def test_classes_are_those_of_brute_force(spark):
     texts = [prose(n, 40 + 8 * n) for n in range(24)]
     texts += [mistyped(text, 1 + n % 12, n) for n, text in enumerate(texts)]
+    texts += [mistyped(texts[n], len(texts[n]) // (60 - n), 100 + n) for n in range(0, 24, 2)]
 
     def are_close(a: int, b: int) -> bool:
         shorter, longer = sorted([len(texts[a]), len(texts[b])])
-        limit = min(8, 0.02 * longer)
+        limit = 0.02 * longer
         return longer - shorter <= limit and levenshtein(texts[a], texts[b]) <= limit
 
     wanted = least_connected(range(len(texts)), are_close)
@@ -97,6 +112,22 @@ def test_classes_are_those_of_brute_force(spark):
     assert 28 < len(set(wanted.values())) < 38
 
 
+def test_the_edit_limit_follows_the_length(spark):
+    texts, wanted = [], []
+    for seed, length in enumerate([50, 500, 1500, 10_000, 60_000] * 3):
+        text, limit = prose(seed, length)[:length], length // 50
+
+        # Made-up damage: marks spread evenly, or a lost beginning, or one mark too many.
+        marked = "".join("#" if at % 50 == 25 else char for at, char in enumerate(text))
+        copy = [marked, text[limit:], f"#{marked[1:]}"][seed // 5]
+        wanted += [len(texts), len(texts) + (seed // 5 == 2)]
+        texts += [text, copy]
+
+    found = edit_duplicates(documents(spark, enumerate(texts)))
+
+    assert by_id(found, "class_id") == dict(enumerate(wanted))
+
+
 def test_odd_rows(spark):
     long = prose(1, 20_000)
     rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "b"), (4, long), (5, f"{long}!")]
