@@ -25,12 +25,14 @@ def shingles(text: str) -> Counter:
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
 
 
-def brute_force(texts: dict[int, str]) -> dict[int, int]:
+def brute_force(texts: dict[int, str], rare_share: float = 0.0) -> dict[int, int]:
     bags = {doc_id: shingles(text) for doc_id, text in texts.items()}
     spread = Counter(shingle for bag in bags.values() for shingle in bag)
+    floor = max(1, rare_share * spread.total())
+    idf = {shingle: 1 + math.log(len(texts) / max(n, floor)) for shingle, n in spread.items()}
 
     def weight(bag: Counter) -> float:
-        return sum(n * (1 + math.log(len(texts) / spread[shingle])) for shingle, n in bag.items())
+        return sum(n * idf[shingle] for shingle, n in bag.items())
 
     return least_connected(
         texts, lambda a, b: weight(bags[a] & bags[b]) >= 0.8 * weight(bags[a] | bags[b])
@@ -100,6 +102,17 @@ def test_classes_are_those_of_brute_force(spark, planted):
     assert 40 < len(sizes) < len(planted) - 20
 
 
+def test_classes_are_those_of_brute_force_with_a_floor_above_one(spark, planted):
+    docs = documents(spark, planted.items())
+    weights = shingle_weights(docs, rare_share=0.001)
+
+    found = by_id(near_duplicates(docs, weights=weights), "class_id")
+
+    assert len(weights.common) and weights.rare_idf < 1 + math.log(len(planted) / 10)
+    assert found == brute_force(planted, rare_share=0.001)
+    assert found != brute_force(planted)
+
+
 def test_tiny_blocks_lose_no_link(spark, as_if_large, planted):
     crowd = {2000 + n: reworded(prose(77, 400), 1, n) for n in range(60)}
     texts = planted | crowd
