@@ -24,6 +24,7 @@ SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?<![0-9a-zA-Z])(?=[a-fA-F-]*[0-9])[0-9a-fA-F][0-9a-fA-F-]{15,}"
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
+_HAS_MORE = "depth < size(shape)"
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,15 @@ class TemplateSettings:
     """How templates are formed and judged.
 
     A branch keeps its name if it has `min_urls` and its share of bad labels is `min_z` standard
-    errors away from its siblings' median. Segments past `max_depth` become one `**`. A template's
-    share of bad labels is smoothed by `strength` imaginary labels at its host's share, and that by
-    as many at the share of all hosts. It is rejected if the result reaches `max_purity`.
+    errors away from its siblings' median, at any depth. Past `named_depth`, the rest of a path that
+    is alone in its branch is written `**`, which changes no purity. A template's share of bad
+    labels is smoothed by `strength` imaginary labels at its host's share, and that by as many at
+    the share of all hosts. It is rejected if the result reaches `max_purity`.
     """
 
     min_urls: int = 5
     min_z: float = 3.0
-    max_depth: int = 6
+    named_depth: int = 6
     strength: float = 4.0
     max_purity: float = 0.7
 
@@ -75,12 +77,10 @@ def has_spam_word(url: Column | str, words: Sequence[str] = SPAM_WORDS) -> Colum
     return F.arrays_overlap(F.split(F.lower(url), "[^a-z]+"), F.lit(list(words)))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The segments of a path, with `{id}` for hexadecimal identifiers and `{n}` for numbers."""
     masked = F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    segments = F.array_remove(F.split(masked, "/"), "")
-    folded = F.array_append(F.slice(segments, 1, max_depth), "**")
-    return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
+    return F.array_remove(F.split(masked, "/"), "")
 
 
 def _key(*parts: Column | str) -> Column:
@@ -94,9 +94,9 @@ def _with_totals(rows: DataFrame, group: Column, prefix: str, **more: Column) ->
     return Summary.of(totals, "group").joined_to(keyed, "key").drop("group", "n_rows")
 
 
-def _descend(shapes: DataFrame, depth: int, settings: TemplateSettings) -> DataFrame:
+def _descend(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Extend each shape's `template` by its segment at `depth`, or by `*` if that is merged."""
-    segment = F.get("shape", depth)
+    segment = F.get("shape", F.col("depth"))
     deep = shapes.where(segment.isNotNull()).withColumn("branch", _key("host", "template", segment))
     branches = deep.groupBy(F.col("branch").alias("key"), "host", "template").agg(
         F.count("*").alias("n_shapes"), *(F.sum(name).alias(name) for name in _COUNTS)
@@ -113,9 +113,44 @@ def _descend(shapes: DataFrame, depth: int, settings: TemplateSettings) -> DataF
     )
     extended = F.concat("template", F.lit("/"), F.when(F.col("stands"), segment).otherwise("*"))
     deeper = Summary.of(decided, "branch").joined_to(deep, "key").withColumn("template", extended)
+    deeper = deeper.withColumn("depth", F.col("depth") + 1)
     return checkpoint_as_table(deeper.select(shapes.columns).union(shapes.where(segment.isNull())))
 
 
+def _skip_to_forks(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Extend each `template` at once by all segments up to the next at which it could split.
+
+    Until then there is a single branch, or none with `min_urls`, so the labels have no say.
+    """
+    deep = shapes.where(_HAS_MORE).withColumn("node", _key("host", "template"))
+    ahead = "posexplode(slice(shape, depth + 1, size(shape))) AS (place, segment)"
+    could_stand = F.max("n_urls") >= settings.min_urls
+    runs = (
+        deep.selectExpr("node", "n_urls", ahead)
+        .groupBy("node", "place", "segment")
+        .agg(F.count("*").alias("n_rows"), F.sum("n_urls").alias("n_urls"))
+        .groupBy("node", "place")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            (could_stand & (F.count("*") > 1)).alias("forks"),
+            F.when(could_stand, F.max("segment")).otherwise("*").alias("name"),
+        )
+        .groupBy("node")
+        .agg(
+            F.max("n_rows").alias("n_rows"),
+            F.expr("coalesce(min(place) FILTER (WHERE forks), max(place) + 1) AS n_plain"),
+            F.expr("sort_array(collect_list(struct(place, name))).name AS names"),
+        )
+        .selectExpr("node", "n_rows", "slice(names, 1, n_plain) AS names")
+    )
+    names = F.expr("if(n_rows = 1, array('**'), slice(names, 1, size(shape) - depth))")
+    skipped = Summary.of(runs, "node").joined_to(deep, "key").withColumns(
+        {"template": F.concat_ws("/", "template", names), "depth": F.expr("depth + size(names)")}
+    )
+    finished = shapes.where(f"NOT {_HAS_MORE}")
+    return checkpoint_as_table(skipped.select(shapes.columns).union(finished))
+
+
 def _templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each `key` of a host and shape its `n_rows`, its `template` and that one's `purity`."""
     shapes = urls.groupBy("key", "host", "shape").agg(
@@ -124,13 +159,17 @@ def _templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
         F.count_if("is_bad").alias("n_bad"),
     )
     shapes, measured = checkpoint_measured(
-        shapes.withColumn("template", F.lit("")),
+        shapes.withColumns({"template": F.lit(""), "depth": F.lit(0)}),
         checkpoint_as_table,
         depth=F.max(F.size("shape")),
         bad_share=F.sum("n_bad") / (F.sum("n_labelled") + settings.strength),
     )
-    for depth in range(measured["depth"] or 0):
-        shapes = _descend(shapes, depth, settings)
+    depth = measured["depth"] or 0
+    for _ in range(min(depth, settings.named_depth)):
+        shapes = _descend(shapes, settings)
+    if depth > settings.named_depth:
+        while not (shapes := _skip_to_forks(shapes, settings)).where(_HAS_MORE).isEmpty():
+            shapes = _descend(shapes, settings)
 
     def smoothed(prefix: str, prior: Column) -> Column:
         n_bad, n_labelled = F.col(f"{prefix}_n_bad"), F.col(f"{prefix}_n_labelled")
@@ -165,7 +204,7 @@ def judge_urls(
         pages.select("page_id", host.alias("host"), path.alias("path"), is_bad.alias("is_bad"))
         .withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
         .withColumn("is_bad", F.coalesce(F.col("fit.verdict") == BLOCK, "is_bad"))
-        .withColumn("shape", _shape(F.col("path"), settings.max_depth))
+        .withColumn("shape", _shape(F.col("path")))
         .withColumn("key", _key("host", "shape"))
     )
     judged = Summary.of(_templates(urls, settings), "key").joined_to(urls, "page_id")

@@ -76,6 +76,25 @@ def test_like_branches_merge_and_an_unlike_one_is_rejected(spark, as_if_large):
     }
 
 
+def test_branches_split_at_any_depth(spark):
+    sections = {"news": False, "sport": False, "arts": False, "tag": True}
+    stems = {"a.test": "/x" * 6, "b.test": "/x" * 300 + "/{}"}
+    rows = [
+        (f"http://{host}{stem.format(section + 'z' * n)}/{section}", is_bad)
+        for host, stem in stems.items()
+        for section, is_bad in sections.items()
+        for n in range(30)
+    ]
+
+    found = judged(spark, rows).groupBy("host", "template", "verdict").count()
+
+    assert set(found.collect()) == {
+        (host, f"{stem.format('*')}/{end}", verdict, n)
+        for host, stem in stems.items()
+        for end, verdict, n in [("*", ALLOW, 90), ("tag", BLOCK, 30)]
+    }
+
+
 def test_purity_is_smoothed_towards_the_host_and_all_hosts(spark):
     rows = [("http://one.test/", True)] + [("http://many.test/", True)] * 15
     rows += [("http://good.test/", False)] * 60
