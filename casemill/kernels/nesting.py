@@ -5,7 +5,7 @@ three words to a block of phenotypes.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,8 @@ from casemill.kernels.bits import BITS, indicators
 GROUPS_PER_SLOT = 3
 _LABELLED = 2
 
-# A group whose search takes more steps than this is not known to be safe, and is hidden.
-_MAX_STEPS = 100_000
+# In this order of fields, the lesser phenotype is the one with less to lose.
+_WORTH = ("depth", "sex_depth", "n_cases", "n_controls", "phenotype_id")
 
 
 def slots_of(groups: np.ndarray) -> np.ndarray:
@@ -41,24 +41,31 @@ def company(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.Rec
 
 @dataclass(frozen=True)
 class Groups:
-    """Per group: `company`, its `sizes` by rank and sex, and the two `depths` of its phenotype.
+    """Per group: its id, whom it `ever` meets, `sizes` by rank and sex, its phenotype's `depths`.
 
     Where one of several phenotypes has to show less, the one with the lowest `worth` does, unless
     another has already `conceded` as much.
     """
 
-    always: np.ndarray
+    ids: np.ndarray
     ever: np.ndarray
     sizes: np.ndarray
     depths: np.ndarray
     worth: np.ndarray
     conceded: np.ndarray
 
-    def after(self, slots: np.ndarray, depths: np.ndarray) -> "Groups":
-        """The groups once an earlier search has held the `slots` to these `depths`."""
-        by_slot = np.full((len(self.depths) // GROUPS_PER_SLOT, 2), -1)
-        by_slot[slots] = depths
-        return replace(self, conceded=by_slot[slots_of(np.arange(len(self.depths)))])
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Groups":
+        """The groups of a table with a row for each `part`."""
+        rows = rows.sort_by([(name, "ascending") for name in (*_WORTH, "part")])
+        ids = rows["part"].to_numpy()
+        ever, sizes, conceded = (
+            rows[name].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+            for name in ("ever", "sizes", "conceded")
+        )
+        depths = np.column_stack([rows["depth"], rows["sex_depth"]])
+        worth = (np.diff(slots_of(ids), prepend=-1) != 0).cumsum()
+        return cls(ids, ever, sizes.reshape(len(ids), -1, 2), depths, worth, conceded)
 
     def giving_way(self, family: np.ndarray, needed: np.ndarray, spare_first: bool) -> int:
         """The group that goes down to the `needed` depths. Any of the family would make it safe."""
@@ -88,51 +95,69 @@ class Groups:
         return depths
 
 
+def _cliques(meets: np.ndarray) -> np.ndarray:
+    """A label for each group, such that any two with the same label share people."""
+    labels = np.zeros(len(meets), np.int64)
+    for group in range(1, len(meets)):
+        apart = labels[:group][~meets[group, :group]]
+        labels[group] = np.bincount(apart, minlength=group + 1).argmin()
+    return labels
+
+
+def _removable(figures: np.ndarray, cliques: np.ndarray) -> np.ndarray:
+    """The most that disjoint parts from each place on take away: the largest of every clique."""
+    gains, cliques = figures[::-1].copy(), cliques[::-1]
+    for clique in np.flatnonzero(np.bincount(cliques) > 1):
+        largest = np.maximum.accumulate(gains[cliques == clique])
+        gains[cliques == clique] = np.diff(largest, axis=0, prepend=0)
+    return gains.cumsum(axis=0)[::-1]
+
+
 def _limits_within(groups: Groups, whole: int, least: int) -> Iterator[tuple[int, int, int]]:
     """Subtract from `whole` each family of its disjoint parts that could leave too few people."""
-    is_part = groups.always[:, whole // BITS] >> whole % BITS & 1 == 1
-    totals = groups.sizes.sum(axis=(1, 2))
-    parts = np.flatnonzero(is_part & (totals < totals[whole]) & (groups.depths[:, 0] >= 0))
-    members = np.append(whole, parts[np.lexsort((groups.worth[parts], -totals[parts]))])
-    figures, depths, slots = groups.figures(members), groups.depths[members], slots_of(members)
+    own, totals = (groups.ids == whole).argmax(), groups.sizes.sum(axis=(1, 2))
+    parts = np.flatnonzero((totals < totals[own]) & (groups.depths[:, 0] >= 0))
+    members = np.append(own, parts[np.lexsort((groups.worth[parts], -totals[parts]))])
+    ids = groups.ids[members]
+    figures, depths, slots = groups.figures(members), groups.depths[members], slots_of(ids)
 
     # Many phenotypes may label the same people. A part then gives way, rather than all of them.
-    n_equal = is_part[totals == totals[whole]].sum()
+    n_equal = (totals == totals[own]).sum()
     is_common = whole // BITS % GROUPS_PER_SLOT == _LABELLED and n_equal > 1
 
+    meets = np.array([indicators(groups.ever[[member]], bool)[0, ids] for member in members])
+    cliques = _cliques(meets)
+    # Parts with the same figures and the same company leave the same remainders.
+    traits = np.column_stack([np.packbits(meets, axis=1), figures.reshape(len(members), -1)])
+    kinds = np.unique(traits, axis=0, return_inverse=True)[1].ravel()
+
     pending = [([0], figures[0], np.arange(1, len(members)))]
-    for _ in range(_MAX_STEPS):
-        if not pending:
-            return
+    while pending:
         family, left, others = pending.pop()
         shared = depths[family].min(axis=0)
         if shared[0] < 0 or not left.any():
             continue
+        last = family[-1]
+        if (depths[:last][kinds[:last] == kinds[last]] >= depths[last]).all(axis=1).any():
+            continue
         safe = groups.safe_depths(left, shared, least)
         if (safe != shared).any():
             needed = np.where(safe < shared, safe, np.inf)
-            slot = slots_of(groups.giving_way(members[family], needed, spare_first=is_common))
+            slot = slots_of(groups.ids[groups.giving_way(members[family], needed, is_common)])
             limit = np.where(safe < shared, safe, depths[slots == slot][0])
             depths[slots == slot] = limit[0], limit.min()
             yield slot, limit[0], limit.min()
 
         if len(family) > 1:
-            meets = indicators(groups.ever[members[family[-1:]]], bool)[0]
-            others = others[~meets[members[others]]]
-        # All the parts from some place on cannot take away more than their sum.
-        removable = (figures[others] * groups.known(depths[others]))[::-1].cumsum(axis=0)[::-1]
+            others = others[~meets[last, others]]
+        removable = _removable(figures[others] * groups.known(depths[others]), cliques[others])
         could_harm = ((left - removable < least) & groups.known(safe)).any(axis=(1, 2, 3))
         for at in np.flatnonzero(could_harm)[::-1]:
             pending.append(([*family, others[at]], left - figures[others[at]], others[at + 1 :]))
-    yield slots[0], -1, -1
 
 
-def remainder_limits(
-    batches: Iterator[pa.RecordBatch], groups: Groups, least: int
-) -> Iterator[pa.RecordBatch]:
-    """The depths to which slots are held so that no remainder of a group `id` is too small."""
-    for batch in batches:
-        wholes = batch["id"].to_pylist()
-        limits = [limit for whole in wholes for limit in _limits_within(groups, whole, least)]
-        columns = np.array(limits, np.int64).reshape(-1, 3).T
-        yield pa.record_batch(list(columns), names=["slot", "depth", "sex_depth"])
+def remainder_limits(parts: pa.Table, least: int) -> pa.Table:
+    """The depths to which slots are held so that no remainder of one `whole` is too small."""
+    limits = list(_limits_within(Groups.of(parts), parts["whole"][0].as_py(), least))
+    columns = np.array(limits, np.int64).reshape(-1, 3).T
+    return pa.table(list(columns), names=["slot", "depth", "sex_depth"])

@@ -13,20 +13,19 @@ its controls. Where groups that share nobody lie within another, as subtypes do
 the least of all their depths must also be safe for the people left once they are subtracted.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.bitsets import BLOCK_SIZE
 from casemill.functions.masking import MIN_PUBLISHED_COUNT
 from casemill.functions.reshaping import stack
-from casemill.kernels.nesting import GROUPS_PER_SLOT, Groups, company, remainder_limits
+from casemill.kernels.nesting import GROUPS_PER_SLOT, company, remainder_limits
 from casemill.operators.cohorts import per_person
 from casemill.operators.counts import masked, status_counts
 from casemill.operators.people import FEMALE, MALE
 from casemill.operators.study import Study
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import shipped
+from casemill.plans.parallel import shipped, shuffle_partitions
 
 ALL = "ALL"
 HIDDEN = "hidden"
@@ -103,42 +102,44 @@ def _own_depths(rows: DataFrame) -> DataFrame:
     )
 
 
-def _groups(labels: DataFrame, rows: DataFrame, own: DataFrame, n_blocks: int) -> Groups:
-    """What is known of every group: two bits for each other group, and a few counts.
-
-    That grows with the definitions and not with the people.
-    """
+def _groups(labels: DataFrame, rows: DataFrame, own: DataFrame, n_blocks: int) -> DataFrame:
+    """Each group as a `part`: the `wholes` it lies within, whom it `ever` meets, and its counts."""
     n_words = GROUPS_PER_SLOT * n_blocks
-    found = (
+    bits = f"filter(sequence(0, {BLOCK_SIZE - 1}), bit -> getbit(always, bit) = 1)"
+    wholes = f"transform({bits}, bit -> place % {n_words} * {BLOCK_SIZE} + bit)"
+    nesting = (
         per_person(labels)
         .mapInArrow(shipped(company, n_blocks=n_blocks), "place long, always long, ever long")
         .groupBy("place")
         .agg(F.bit_and("always").alias("always"), F.bit_or("ever").alias("ever"))
-        .toArrow()
+        .groupBy(F.expr(f"place DIV {n_words}").alias("part"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, ever))).ever AS ever"),
+            F.expr(f"flatten(collect_list({wholes})) AS wholes"),
+        )
+    )
+    part = f"(slot DIV {BLOCK_SIZE} * {GROUPS_PER_SLOT} + kind) * {BLOCK_SIZE}"
+    ranked = "sort_array(collect_list(struct(rank, array(size.female, size.male) AS sexes)))"
+    sizes = (
+        rows.selectExpr("slot", "rank", f"posexplode(array({', '.join(_GROUPS)})) AS (kind, size)")
+        .groupBy("slot", F.expr(f"{part} + slot % {BLOCK_SIZE}").alias("part"))
+        .agg(F.expr(f"flatten({ranked}.sexes) AS sizes"))
     )
-    always, ever = np.zeros((2, n_words * BLOCK_SIZE, n_words), np.int64)
-    places = found["place"].to_numpy()
-    always.flat[places], ever.flat[places] = found["always"], found["ever"]
-
-    # In this order of fields, the lesser phenotype is the one with less to lose.
-    worth = ["depth", "sex_depth", "n_cases", "n_controls", "phenotype_id"]
-    cells = rows.join(own, "slot").toArrow().sort_by([(name, "ascending") for name in worth])
-    slots, ranks = cells["slot"].to_numpy(), cells["rank"].to_numpy()
-    sizes = np.zeros((len(always), ranks.max(initial=1), len(_SEXES)), np.int64)
-    depths, order = np.full((len(always), 2), -1), np.zeros(len(always), np.int64)
-    for kind, name in enumerate(_GROUPS):
-        ids = (slots // BLOCK_SIZE * GROUPS_PER_SLOT + kind) * BLOCK_SIZE + slots % BLOCK_SIZE
-        sizes[ids, ranks - 1] = np.column_stack(cells[name].flatten())
-        depths[ids] = np.column_stack([cells["depth"], cells["sex_depth"]])
-        order[ids] = np.arange(len(ids))
-    return Groups(always, ever, sizes, depths, order, conceded=depths)
-
-
-def _held_depths(own: DataFrame, groups: Groups) -> DataFrame:
-    """Per slot, depths within its `own` at which no remainder of any group is too small."""
-    limits = own.sparkSession.range(len(groups.sizes)).mapInArrow(
-        shipped(remainder_limits, groups=groups, least=MIN_PUBLISHED_COUNT),
-        "slot long, depth long, sex_depth long",
+    return checkpoint(nesting.join(sizes, "part").join(own, "slot"))
+
+
+def _held_depths(own: DataFrame, groups: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per slot, depths within its `own` at which no remainder of any group is too small.
+
+    Each group is searched with just its own parts, knowing the depths conceded `earlier`.
+    """
+    search = shipped(remainder_limits, least=MIN_PUBLISHED_COUNT)
+    limits = (
+        groups.join(earlier.selectExpr("slot", "array(depth, sex_depth) AS conceded"), "slot")
+        .selectExpr("* EXCEPT (wholes)", "explode(wholes) AS whole")
+        .repartition(shuffle_partitions(own.sparkSession), "whole")
+        .groupBy("whole")
+        .applyInArrow(search, "slot long, depth long, sex_depth long")
     )
     return (
         limits.union(own.select(*limits.columns))
@@ -159,8 +160,7 @@ def disclosure_safe_counts(study: Study) -> DataFrame:
     own = checkpoint(_own_depths(rows).join(study.panel.names(), "slot"))
     groups = _groups(labels, rows, own, study.panel.n_blocks)
     # Groups are searched apart, so at first some give way to phenotypes that are hidden anyway.
-    slots, *conceded = (column.to_numpy() for column in _held_depths(own, groups).toArrow().columns)
-    depths = _held_depths(own, groups.after(slots, np.column_stack(conceded)))
+    depths = _held_depths(own, groups, checkpoint(_held_depths(own, groups, own)))
     by_sex = stack(
         [(f"'{sex}'", f"cases.{key}", f"controls.{key}") for key, sex in _SEXES.items()],
         "sex_at_birth",

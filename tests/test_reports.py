@@ -205,6 +205,20 @@ def test_nothing_is_hidden_for_the_sake_of_a_phenotype_that_is_hidden_itself(spa
     assert totals == {"narrow": "100", "middle": HIDDEN, "wide": "130"}
 
 
+def test_a_parent_with_very_many_safe_families_of_subtypes_is_shown(spark, tmp_path):
+    sizes = dict.fromkeys(range(1, 20), 25) | {99: 500}
+    concepts = [[concept] for concept, size in sizes.items() for _ in range(size)]
+    lists = {f"{name}_{concept}": [concept] for concept in range(1, 19) for name in "ab"}
+    lists["parent"] = list(range(1, 20))
+    definitions = {name: {"case_cond": own} for name, own in lists.items()}
+    folder = write_folder(tmp_path, tables_of(dict(enumerate(concepts)), **definitions))
+
+    report = queries.disclosure_safe_counts(spark, folder).where("stratum_level = 'total'")
+
+    totals = dict(as_set(report, "phenotype_id", "ncases"))
+    assert totals == {name: str(25 * len(own)) for name, own in lists.items()}
+
+
 def test_safe_counts_show_only_true_counts(spark, data_dir):
     report = queries.disclosure_safe_counts(spark, data_dir).toPandas()
 
