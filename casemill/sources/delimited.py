@@ -1,5 +1,6 @@
 """CSV and TSV files in the common dialect: a header, and quotes doubled inside quotes."""
 
+import csv
 import logging
 from collections.abc import Sequence
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.plans.checkpoints import checkpoint, checkpoint_measured
+from casemill.plans.checkpoints import checkpoint, checkpoint_as_table, checkpoint_measured
 from casemill.plans.numbering import chain_runs
 from casemill.sources import files
 
@@ -45,30 +46,105 @@ def read_whole_files(
     return reader.csv(path, schema=schema, multiLine=True, lineSep=line_end)
 
 
+def _ends_in_quotes(line: Column, separator: str) -> Column:
+    """Whether a line that starts a record leaves a field open. Only a leading quote opens one."""
+    mark, opened = rf"\x{{{ord(separator):x}}}", '"(?:[^"]++|"")*+'
+    return line.rlike(rf'\A(?:(?:{opened}"|(?!"))[^{mark}]*+{mark})*+{opened}\z')
+
+
+def _with_quote_state(lines: DataFrame, separator: str) -> DataFrame:
+    """Add to lines from `with_place` whether each `starts` a record, `ends` one, or `is_header`.
+
+    A line passes on the state before it, or `resets` it, and then flips it if it `opens`. Runs of
+    lines act alike, so every split is scanned alone and the state is carried with a row per split.
+    """
+
+    def scanned(rows: DataFrame, within: list[str], order: str) -> DataFrame:
+        above = Window.partitionBy(*within).orderBy(order)
+        above = above.rowsBetween(Window.unboundedPreceding, -1)
+        at_reset = F.max(F.when(F.col("resets"), F.col("n_flips"))).over(above)
+        return (
+            rows.withColumn("n_flips", F.count_if("opens").over(above))
+            .withColumns({"at_reset": at_reset, "is_first": F.count("*").over(above) == 0})
+            .withColumn("flipped", F.expr("(n_flips - coalesce(at_reset, 0)) % 2 = 1"))
+        )
+
+    lines = lines.withColumn("opens", _ends_in_quotes(F.col("value"), separator))
+    stays_open = _ends_in_quotes(F.concat(F.lit('"'), "value"), separator)
+    lines = lines.withColumn("resets", F.col("opens") == stays_open)
+    lines = checkpoint_as_table(scanned(lines, ["file", "split"], "position"))
+    splits = lines.groupBy("file", "split").agg(
+        F.expr("max_by(flipped != opens, position) AS opens"), F.bool_or("resets").alias("resets")
+    )
+    carried = scanned(splits, ["file"], "split").selectExpr("file", "split", "flipped AS carried")
+    return (
+        lines.join(carried, ["file", "split"])
+        .withColumn("starts", F.expr("flipped = (carried AND at_reset IS NULL)"))
+        .withColumn("ends", F.expr("opens != (starts OR resets)"))
+        .withColumn("is_header", F.expr("is_first AND split = 0"))
+    )
+
+
+def _joined_records(lines: DataFrame, separator: str) -> DataFrame:
+    """The `value` of every record but the headers. Only lines that are no record are grouped."""
+
+    def joined(rows: DataFrame, *within: str) -> DataFrame:
+        so_far = Window.partitionBy(*within).orderBy("split", "position")
+        pieces = F.sort_array(F.collect_list(F.struct("split", "position", "value")))
+        return (
+            rows.where("NOT (starts AND ends)")
+            .withColumn("record", F.struct(*within, F.count_if("starts").over(so_far)))
+            .groupBy("file", "record")
+            .agg(
+                F.array_join(pieces["value"], "\n").alias("value"),
+                *(F.min(name).alias(name) for name in ("split", "position")),
+                *(F.bool_or(name).alias(name) for name in ("starts", "ends", "is_header")),
+            )
+        )
+
+    lines = _with_quote_state(with_place(lines), separator)
+    in_splits = joined(lines, "file", "split")
+    columns = ["value", "is_header"]
+    single, several = (rows.where("starts AND ends").select(columns) for rows in (lines, in_splits))
+    records = single.union(several).union(joined(in_splits, "file").select(columns))
+    return records.where("NOT is_header")
+
+
+def _names(header: str, separator: str) -> tuple[str, ...] | None:
+    """The column names in a first line, in lower case, or None if it is not a header by itself."""
+    if not header.strip() or "\r" in header[:-1] or header.count('"') % 2:
+        return None
+    return tuple(next(csv.reader([header.removeprefix("\ufeff").lower()], delimiter=separator)))
+
+
 def read_delimited(
     spark: SparkSession, path: str, separator: str, schema: StructType | None = None
 ) -> DataFrame:
     """Read files with a header, as text unless a schema is given. An empty field is null.
 
-    A first, split pass finds out whether every line is a record, and then files of any size are
-    split over tasks. Otherwise a quoted field spans lines, and each file is read front to back with
-    its own line end, so that line breaks within fields stay as they are.
+    Files of any size are split over tasks. A first pass finds out whether every line is a record;
+    if not, the lines of each record are joined, and line breaks within fields stay as they are.
+    Files are read front to back only if their first lines do not all name the same columns.
     """
     lines = spark.read.text(path, lineSep="\n")
-    n_quotes = F.regexp_count("value", F.lit('"'))
+    spans = F.col("value").contains('"') & _ends_in_quotes(F.col("value"), separator)
     per_file = with_place(lines).groupBy("file").agg(
         F.min_by("value", F.struct("split", "position")).alias("header"),
-        F.bool_or((n_quotes % 2 == 1) | F.col("value").rlike(r"(?s)\r.")).alias("spans"),
+        F.bool_or(spans).alias("spans"),
     )
-    headers = per_file.groupBy("header").agg(F.bool_or("spans")).take(2)
-    if len(headers) != 1:
-        return read_whole_files(spark, path, separator, schema, line_end=None)
-    ((header, spans_lines),) = headers
-    line_end = None if "\r" in header[:-1] else "\r\n" if header.endswith("\r") else "\n"
+    headers = dict(per_file.groupBy("header").agg(F.bool_or("spans")).collect())
+    header, line_end = min(headers, default=""), None
+    if len(headers) == 1 and "\r" not in header[:-1]:
+        line_end = "\r\n" if header.endswith("\r") else "\n"
     whole = read_whole_files(spark, path, separator, schema, line_end)
-    if spans_lines or not header.strip():
+    names = {_names(line, separator) for line in headers}
+    if len(names) != 1 or None in names:
         return whole
-    records = lines.where(~F.col("value").isin(header, "", "\r"))
+    if len(headers) > 1 or headers[header]:
+        records = _joined_records(lines, separator)
+    else:
+        records = lines.where(F.col("value") != header)
+    records = records.where(~F.col("value").isin("", "\r"))
     record = F.rtrim("value", F.lit("\r"))
     return records.select(F.inline(F.array(parse_record(record, separator, whole.schema))))
 

@@ -121,6 +121,23 @@ def test_quoted_line_breaks_survive_either_line_end(spark, tmp_path, end):
     assert as_set(read, "n", "text") == {("1", "x\r\ny"), ("2", "x\ny"), ("3", "x\ry"), ("4", "z")}
 
 
+@pytest.mark.parametrize("ends", [["\n"], ["\n", "\r\n"]])
+def test_files_with_quoted_line_breaks_stay_split(spark, tmp_path, configure, as_if_large, ends):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1k"})
+    texts = ["plain", 'a\n\n"b"\r\n', '5" disk', "\nn\ttext\n", '"\n"\t"', "x\ry"] * 300
+    texts.insert(900, "long\n" * 3000)
+    rows = [(str(n), text) for n, text in enumerate(texts)]
+    lines = ["\t".join(row) if "disk" in row[1] else delimited.tsv_record(row) for row in rows]
+    for part, end in enumerate(ends):
+        (tmp_path / f"{part}.tsv").write_bytes(end.join(["n\ttext", *lines, ""]).encode())
+
+    read = delimited.read_delimited(spark, str(tmp_path), "\t")
+
+    found = read.select("n", "text", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in found) == Counter(rows * len(ends))
+    assert len({row[2] for row in found}) > 5
+
+
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
 
