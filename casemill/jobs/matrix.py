@@ -93,14 +93,27 @@ def read_matrix_lines(spark: SparkSession, path: str) -> DataFrame:
     return header.union(file.numbered_lines().selectExpr("row_no + 1", "line"))
 
 
-def read_matrix_cells(spark: SparkSession, path: str) -> DataFrame:
-    """A written matrix as `phenotype_id`, `person_id` and `status`. Nothing is shuffled."""
-    file = PersonFile(spark, path)
-    (_, *ids) = next(csv.reader(io.StringIO(file.header(), newline=""), delimiter=TAB))
+def read_matrix_ids(spark: SparkSession, path: str) -> list[str]:
+    """The phenotypes in a written matrix's header, in order."""
+    header = io.StringIO(PersonFile(spark, path).header(), newline="")
+    return next(csv.reader(header, delimiter=TAB))[1:]
+
+
+def split_cells(lines: DataFrame, ids: Sequence[str], *more: Column) -> DataFrame:
+    """`phenotype_id`, `person_id` and `status` for each cell of a matrix's `lines`.
+
+    The columns in `more` may use the text of the `cell` and its place `at`, counted from 1.
+    """
     names = F.from_json(F.lit(json.dumps(ids)), "array<string>")
-    cells = file.read().select("person_id", F.posexplode(F.split("line", TAB)).alias("at", "cell"))
+    cells = lines.select("*", F.posexplode(F.split("line", TAB)).alias("at", "cell"))
     return cells.where("at > 0").select(
         F.element_at(names, F.col("at")).alias("phenotype_id"),
         "person_id",
         F.nullif("cell", F.lit(NOT_AVAILABLE)).cast("int").alias("status"),
+        *more,
     )
+
+
+def read_matrix_cells(spark: SparkSession, path: str) -> DataFrame:
+    """A written matrix as `phenotype_id`, `person_id` and `status`. Nothing is shuffled."""
+    return split_cells(PersonFile(spark, path).read(), read_matrix_ids(spark, path))

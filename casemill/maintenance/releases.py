@@ -1,17 +1,24 @@
 """Carrying a finished study into the next release of the data."""
 
-from functools import partial
+import json
+from collections.abc import Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemill.definitions.sheets import check_header
 from casemill.errors import IncompleteStoreError
+from casemill.jobs.matrix import read_matrix_ids, split_cells
 from casemill.jobs.store import UNFINISHED_RELEASE
 from casemill.jobs.workflow import StudyFolder
 from casemill.maintenance.people import merge_people
 from casemill.operators.store import SourceStore
-from casemill.plans.parallel import together
+from casemill.plans.checkpoints import checkpoint_as_table
+from casemill.plans.parallel import concurrently, together
 from casemill.schemas import DOMAINS
+from casemill.sources.delimited import TAB
+from casemill.sources.person_files import PersonFile
 
 
 def _merge_events(study: StudyFolder, table: str, events: DataFrame, release: str) -> None:
@@ -52,3 +59,38 @@ def refresh_study(
     )
     store.record_provenance(provenance | {"latest_release": release})
     study.ensure_results()
+
+
+class MatrixSnapshot:
+    """A copy of the `matrices`, given as a folder per sheet, to tell what a refresh changes."""
+
+    def __init__(self, spark: SparkSession, matrices: Mapping[str, str]):
+        def copy(path: str) -> tuple[list[str], DataFrame]:
+            return read_matrix_ids(spark, path), checkpoint_as_table(PersonFile(spark, path).read())
+
+        self._spark = spark
+        self._kept = dict(zip(matrices, concurrently(spark, copy, matrices.values()), strict=True))
+
+    def _compared(self, sheet: str, path: str) -> DataFrame:
+        ids, lines = read_matrix_ids(self._spark, path), PersonFile(self._spark, path).read()
+        old_ids, old_lines = self._kept.get(sheet, ([], lines.limit(0)))
+        # Labels compress so well that Spark would take a large matrix for one it can broadcast.
+        old_lines = old_lines.withColumnRenamed("line", "old").hint("merge")
+        both = lines.join(old_lines, "person_id", "left").withColumn("old", F.split("old", TAB))
+
+        place_of = {name: place for place, name in enumerate(old_ids, start=1)}
+        places = F.from_json(F.lit(json.dumps([place_of.get(name) for name in ids])), "array<int>")
+        old = F.get("old", F.element_at(places, F.col("at")))
+        change = F.when(old.isNull(), "added").when(old == F.col("cell"), "same")
+        cells = split_cells(both, ids, change.otherwise("changed").alias("cell_change"))
+        return cells.select(F.lit(sheet).alias("sheet_name"), "*")
+
+    def compared_with(self, matrices: Mapping[str, str]) -> DataFrame:
+        """Every cell of the newer `matrices`, with its `cell_change`: added, changed or same.
+
+        Whole lines are joined and split afterwards, so the shuffle has a row per sheet and person.
+        """
+        columns = "'' sheet_name, '' phenotype_id, 0L person_id, 0 status, '' cell_change"
+        none = self._spark.sql(f"SELECT {columns} LIMIT 0")
+        sheets = concurrently(self._spark, lambda item: self._compared(*item), matrices.items())
+        return reduce(DataFrame.union, sheets, none)
