@@ -23,6 +23,7 @@ _LONGEST_WALK = 2**34
 _SYMBOLS_AT_ONCE = 2**20
 _FEW_DIAGONALS = 1024
 _MANY_EDITS = 64
+_BAND = 64
 
 
 def _advance(positions: np.ndarray, symbols: np.ndarray, coins: np.ndarray) -> None:
@@ -174,6 +175,48 @@ def each_within_edits(
     return found
 
 
+def each_within_band(
+    symbols: np.ndarray, offsets: np.ndarray, text: int, others: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """`each_within_edits` for `limits` under 64, with all diagonals of a pair in one word.
+
+    This is the banded form of Myers' bit-vector algorithm (Hyyrö 2003). Both texts are padded with
+    the same symbol at either end, and a pair drops out as soon as it has used up its edits.
+    """
+    alphabet, own = np.unique(symbols[offsets[text] : offsets[text + 1]], return_inverse=True)
+    padding, foreign = len(alphabet), len(alphabet) + 1
+    codes = np.full(int(alphabet.max(initial=0)) + 2, foreign)
+    codes[alphabet] = np.arange(len(alphabet))
+    padded, steps = np.pad(own, 1, constant_values=padding), np.arange(_BAND)[:, None]
+    one, bits = np.uint64(1), 1 << np.arange(_BAND, dtype=np.uint64)
+
+    starts, lengths = offsets[others], offsets[others + 1] - offsets[others]
+    surplus = len(own) - lengths
+    # How far a pair's band reaches below the main diagonal.
+    lags, spare = (limits + surplus) // 2, limits - abs(surplus)
+    active, done = np.flatnonzero(spare >= 0), 0
+    falls = bits[_BAND - 1 - lags[active]] - one
+    rises = ~falls
+    while len(active):
+        places = np.zeros((_BAND, foreign + 1), np.uint64)
+        window = padded.take(done + steps + steps.T - (_BAND - 2), mode="clip")
+        np.add.at(places.ravel(), (steps * (foreign + 1) + window).ravel(), np.tile(bits, _BAND))
+        at = done + steps - lags[active]
+        met = codes.take(symbols.take(starts[active] + at, mode="clip"), mode="clip")
+        met[(at < 0) | (at >= lengths[active])] = padding
+        levels = places.take(steps * (foreign + 1) + met)
+        for level in levels:
+            level |= (((level & rises) + rises) ^ rises) | falls
+            grows, ahead = falls | ~(level | rises), level >> one
+            rises, falls = (level & rises) | ~(ahead | grows), ahead & grows
+        goals = bits[_BAND - 1 - lags[active] + surplus[active]]
+        spare[active] -= (levels & goals == 0).sum(axis=0)
+        done += _BAND
+        goes_on = (spare[active] >= 0) & (done < lengths[active] + lags[active])
+        active, rises, falls = active[goes_on], rises[goes_on], falls[goes_on]
+    return spare >= 0
+
+
 class EditVerifier:
     """Tells exactly which texts are at most `max_share` of the longer's length in edits apart."""
 
@@ -203,8 +246,10 @@ class EditVerifier:
             for at in np.flatnonzero(possible & (limits > _MANY_EDITS)):
                 possible[at] = could_be_within(text, others[at], limits[at])
             others, limits = others[possible], limits[possible]
-            if limits @ limits > _FEW_DIAGONALS:
-                return others[each_within_edits(symbols, offsets, text, others, limits)]
+            if (n_diagonals := limits @ limits) > _FEW_DIAGONALS:
+                is_crowded = n_diagonals > _BAND * lengths[text] and limits.max() < _BAND
+                each_within = each_within_band if is_crowded else each_within_edits
+                return others[each_within(symbols, offsets, text, others, limits)]
             pairs = zip(others, limits, strict=True)
             found = [other for other, n in pairs if within_edits(strings[text], strings[other], n)]
             return np.array(found, int)

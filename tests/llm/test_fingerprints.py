@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from casemill.llm.fingerprints import EditFingerprint, edit_duplicates
+from casemill.llm.kernels import walks
 from casemill.llm.kernels.arrays import offsets_of
 from casemill.llm.kernels.walks import Embedder, each_within_edits, within_edits
 from tests.llm.corpus import by_id, documents, least_connected, prose, with_clashing_columns
@@ -52,6 +53,30 @@ def test_edit_distances_in_lockstep_are_those_of_the_full_table():
             assert found.tolist() == (distances <= limits).tolist()
 
 
+def test_edit_distances_in_a_band_are_those_of_the_full_table():
+    generator = random.Random(2)
+    texts = ["".join(generator.choices("aaaab€", k=n)) for n in [1, 2, 63, 64, *range(0, 150, 7)]]
+    texts += [mistyped(texts[-1], n, n) for n in range(0, 90, 10)]
+    symbols, everyone = np.array([ord(char) for char in "".join(texts)]), np.arange(len(texts))
+    offsets = offsets_of([len(text) for text in texts])
+    for place, text in enumerate(texts):
+        distances = np.array([levenshtein(text, other) for other in texts])
+
+        for limits in (distances.clip(0, 63), (distances - 1).clip(0, 63)):
+            found = walks.each_within_band(symbols, offsets, place, everyone, limits)
+            assert found.tolist() == (distances <= limits).tolist()
+
+
+def test_many_variants_of_a_text_are_not_verified_diagonal_by_diagonal(monkeypatch):
+    texts = [mistyped(prose(1, 2000)[:2000], n // 2, n) for n in range(130)]
+    others = np.arange(1, len(texts))
+    wanted = [n for n in others if within_edits(texts[0], texts[n], 40)]
+    monkeypatch.delattr(walks, "each_within_edits")
+
+    assert walks.EditVerifier(0.02).among(pa.array(texts))(0, others).tolist() == wanted
+    assert 80 < len(wanted) < 100
+
+
 def test_samples_estimate_the_hamming_distance_of_the_written_out_walk():
     embed = Embedder(n_walks=1, n_samples=4000, seed=3)
     factors = embed.coins(np.arange(4000)).ravel().tolist()
