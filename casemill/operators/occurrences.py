@@ -10,6 +10,7 @@ from casemill.operators.events import first_events, join_concepts
 from casemill.operators.evidence import ROLE_SETS
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import Sized
+from casemill.plans.parallel import in_tasks, tasks_for
 
 
 def _per_criterion(rows: DataFrame) -> DataFrame:
@@ -24,8 +25,10 @@ def set_matches(events: DataFrame, sets: Sized, people: DataFrame) -> DataFrame:
     Only `people` are kept, with their columns. The result is partitioned by person before it
     multiplies, so grouping it by person and set needs no shuffle if the sets can be broadcast.
     """
-    firsts = first_events(join_concepts(events, sets, "left_semi"))
-    return join_concepts(firsts.repartition("person_id").join(people, "person_id"), sets)
+    firsts, n_tasks = first_events(join_concepts(events, sets, "left_semi")), tasks_for(events)
+    # Both sides, or the join would fall back on the partitions that the people come in.
+    firsts, people = (in_tasks(side, n_tasks, "person_id") for side in (firsts, people))
+    return join_concepts(firsts.join(people, "person_id"), sets)
 
 
 def matching_events(study: Study) -> DataFrame:

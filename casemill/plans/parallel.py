@@ -1,5 +1,6 @@
 """Keeping the cluster busy: side-by-side actions, fixed partition counts and Arrow tasks."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -8,6 +9,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill import kernels
+from casemill.sources.files import scanned_bytes
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -15,6 +17,12 @@ Result = TypeVar("Result")
 _CONCURRENT_ACTIONS = 8
 _MIN_ROWS_PER_TASK = 25_000
 
+TASK_INPUT_SETTING = "spark.casemill.taskInputBytes"
+DEFAULT_TASK_INPUT = 8 * 2**20
+
+# About what an event takes in a compressed file.
+_STORED_ROW_BYTES = 24
+
 
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
@@ -47,6 +55,27 @@ def spread(rows: DataFrame, *keys: str, n_produced: float) -> DataFrame:
     return rows.repartition(n_tasks, *keys)
 
 
+def tasks_for(events: DataFrame) -> int:
+    """How many tasks it takes for each to get `spark.casemill.taskInputBytes` of stored `events`.
+
+    Events that do not come straight from files, such as a stream's batch, are counted.
+    """
+    n_bytes = scanned_bytes(events) or events.count() * _STORED_ROW_BYTES
+    per_task = events.sparkSession.conf.get(TASK_INPUT_SETTING, str(DEFAULT_TASK_INPUT))
+    return math.ceil(n_bytes / int(per_task))
+
+
+def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
+    """Partition by `keys` into at least `n_tasks`, ahead of a step that multiplies and holds rows.
+
+    Adaptive execution sees only the few bytes that go in, and never exceeds the session's number of
+    partitions. With `tasks_for`, more data means more tasks and not more memory for each.
+    """
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def shipped(kernel: Callable, **arguments: Any) -> Callable:
     """A kernel with its `arguments` bound, for `mapInArrow` or `applyInPandas`.
 

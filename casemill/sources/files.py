@@ -38,6 +38,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def scanned_bytes(rows: DataFrame) -> int | None:
+    """The size of the files that `rows` are read from; none if Spark knows of no such files."""
+    spark = rows.sparkSession
+    located = (_locate(spark, spark._jvm.java.net.URI(uri)) for uri in rows.inputFiles())
+    return sum(system.getFileStatus(location).getLen() for system, location in located) or None
+
+
 def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer for `path` that replaces an earlier output there, and nothing else.
 
