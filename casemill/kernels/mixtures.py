@@ -10,6 +10,8 @@ per phenotype, so the `tally` of different partitions can simply be added up.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,12 @@ _PLAIN = 0
 _TINY = 1e-9
 _N_SUMS = 7
 
+# Taken off the log odds of a class that is not alive.
+_RULED_OUT = 1e9
+
+# Few enough for the arrays of a step to stay in the processor's cache.
+_CASES_PER_PACK = 2048
+
 
 @dataclass(frozen=True)
 class Terms:
@@ -44,7 +52,7 @@ class Terms:
         """For each term, the position of its phenotype."""
         return np.repeat(np.arange(len(self.slots)), self.sizes)
 
-    @property
+    @cached_property
     def starts(self) -> np.ndarray:
         """The position of each phenotype's first term."""
         return np.cumsum(self.sizes) - self.sizes
@@ -56,7 +64,12 @@ class Terms:
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Rows per term added up per phenotype."""
-        return _add_up(self.owners, values, len(self.slots))
+        return _add_runs(values, self.sizes)
+
+    def locate(self, slot: int) -> tuple[int, slice]:
+        """The position of a phenotype, and those of its terms."""
+        owner = np.searchsorted(self.slots, slot)
+        return owner, slice(self.starts[owner], self.starts[owner] + self.sizes[owner])
 
 
 @dataclass
@@ -70,46 +83,99 @@ class Mixtures:
     coefficients: np.ndarray
     is_marker: np.ndarray
 
-    def memberships(self, cases: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Each case's share in each class, log-likelihood and phenotype, and its (case, term)s."""
-        owners = np.searchsorted(self.terms.slots, cases["slot"].to_numpy())
-        rows = cases["terms"].value_parent_indices().to_numpy()
-        terms = self.terms.starts[owners[rows]] + cases["terms"].flatten().to_numpy()
-        volume, age = cases["n_concepts"].to_numpy(), cases["onset_age"].to_numpy()
-        traits = np.column_stack([np.ones(len(cases)), volume, age, age**2])
-        joint = np.einsum("nt,ntk->nk", traits, self.coefficients[owners])
-        joint += _add_up(rows, self.weights[terms], len(cases))
-        likelihood = np.logaddexp.reduce(joint, axis=1)
-        return np.exp(joint - likelihood[:, None]), likelihood, owners, rows, terms
+    def memberships(self, slot: int, cases: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """For cases of one phenotype: their shares, a row per class, and their log-likelihoods."""
+        owner, own = self.terms.locate(slot)
+        terms, lengths = _terms_of(cases)
+        joint = self.coefficients[owner].T @ _traits(cases)
+        for number in np.flatnonzero(self.coefficients[owner, 0] > -_RULED_OUT / 2):
+            joint[number] += _add_runs(self.weights[own, number].astype(float).take(terms), lengths)
+        highest = joint.max(axis=0)
+        odds = np.exp(joint - highest)
+        total = odds.sum(axis=0)
+        return odds / total, highest + np.log(total)
+
+
+def _terms_of(cases: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of all cases in a row, and how many each case has."""
+    lists = cases["terms"]
+    return lists.flatten().to_numpy().astype(np.intp), np.diff(lists.offsets.to_numpy())
+
 
+def _traits(cases: pa.RecordBatch) -> np.ndarray:
+    volume, age = cases["n_concepts"].to_numpy(), cases["onset_age"].to_numpy()
+    return np.stack([np.ones(len(cases)), volume, age, age**2])
 
-def _add_up(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T])
+
+def _add_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of rows, some of which may be empty."""
+    sums, is_filled = np.zeros((len(lengths), *values.shape[1:])), lengths > 0
+    starts = np.cumsum(lengths) - lengths
+    sums[is_filled] = np.add.reduceat(values, starts[is_filled], dtype=float)
+    return sums
+
+
+def _by_phenotype(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of at most `_CASES_PER_PACK` cases with the same slot."""
+    for batch in batches:
+        slots = batch["slot"].to_numpy()
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(slots)) + 1, len(slots)]):
+            for start in range(first, end, _CASES_PER_PACK):
+                yield slots[start], batch[start : min(start + _CASES_PER_PACK, end)]
+
+
+def pack(
+    batches: Iterator[pa.RecordBatch], terms: Terms, concepts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Many `cases` of one `slot` to a row, as bytes that reach each step without any conversion.
+
+    Each case's `history` of concept numbers becomes its terms. `concepts` has each term's number.
+    """
+    for slot, cases in _by_phenotype(batches):
+        own, history = concepts[terms.locate(slot)[1]], cases["history"]
+        term_of = np.full(own.max(initial=0) + 2, -1, np.int32)
+        term_of[own] = np.arange(len(own))
+        found = term_of.take(history.flatten().to_numpy(), mode="clip")
+        offsets = history.offsets.to_numpy()
+        offsets = np.append(0, np.cumsum(found >= 0))[offsets - offsets[0]].astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, found[found >= 0])
+        cases = cases.drop_columns("history").append_column("terms", lists)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, cases.schema) as writer:
+            writer.write_batch(cases)
+        yield pa.record_batch({"slot": np.array([slot]), "cases": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for packs in batches:
+        for slot, packed in zip(packs["slot"].to_pylist(), packs["cases"], strict=True):
+            yield slot, pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
 
 
 def tally(batches: Iterator[pa.RecordBatch], model: Mixtures) -> Iterator[pa.RecordBatch]:
-    """One partition's sums for a step: a row per `place` that it touches, a column per class."""
-    n_terms, n_phenotypes = len(model.weights), len(model.terms.slots)
-    sums = np.zeros((model.terms.n_places, model.weights.shape[1]))
-    for cases in batches:
-        shares, likelihood, owners, rows, terms = model.memberships(cases)
-        age = cases["onset_age"].to_numpy()
-        summed = (np.ones(len(cases)), cases["n_concepts"].to_numpy(), age, age**2, likelihood)
-        is_best = np.arange(shares.shape[1]) == shares.argmax(axis=1)[:, None]
-        loss_without = -np.log(np.maximum(1 - shares, _TINY))
-        per_case = [*(shares * values[:, None] for values in summed), is_best, loss_without]
-        sums[:n_terms] += _add_up(terms, shares[rows], n_terms)
-        sums[n_terms:] += np.vstack([_add_up(owners, each, n_phenotypes) for each in per_case])
-    places = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"place": places} | {f"c{k}": c for k, c in enumerate(sums[places].T)})
+    """The sums of a partition of packs: a row per `place` that it touches, a column per class."""
+    sums = np.zeros((model.weights.shape[1], model.terms.n_places))
+    for slot, cases in _unpacked(batches):
+        shares, likelihood = model.memberships(slot, cases)
+        (owner, own), (terms, lengths) = model.terms.locate(slot), _terms_of(cases)
+        for number in np.flatnonzero(shares.any(axis=1)):
+            per_term = np.repeat(shares[number], lengths)
+            sums[number, own] += np.bincount(terms, per_term, own.stop - own.start)
+        weighted = shares @ np.vstack([_traits(cases), likelihood]).T
+        n_best = np.bincount(shares.argmax(axis=0), minlength=len(shares))
+        loss_without = -np.log(np.maximum(1 - shares, _TINY)).sum(axis=1)
+        of_phenotype = slice(len(model.weights) + owner, None, len(model.terms.slots))
+        sums[:, of_phenotype] += np.column_stack([weighted, n_best, loss_without])
+    places = np.flatnonzero(sums.any(axis=0))
+    yield pa.record_batch({"place": places} | {f"c{k}": c[places] for k, c in enumerate(sums)})
 
 
 def assign(batches: Iterator[pa.RecordBatch], model: Mixtures) -> Iterator[pa.RecordBatch]:
-    """Add each case's likeliest `class_no` and their share in it, as `confidence`."""
-    for cases in batches:
-        shares = model.memberships(cases)[0]
-        classed = cases.append_column("class_no", shares.argmax(axis=1))
-        yield classed.append_column("confidence", shares.max(axis=1).clip(max=1))
+    """Add each packed case's likeliest `class_no` and their share in it, as `confidence`."""
+    for slot, cases in _unpacked(batches):
+        shares, _ = model.memberships(slot, cases)
+        classed = cases.drop_columns("terms").append_column("class_no", shares.argmax(axis=0))
+        yield classed.append_column("confidence", shares.max(axis=0).clip(max=1))
 
 
 def _markers(terms: Terms, seen: np.ndarray, volume: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -155,7 +221,7 @@ def _refit(terms: Terms, sums: np.ndarray, alive: np.ndarray, is_open: bool) ->
         is_marker, base, expected = _markers(terms, seen, volume)
         lifts = np.where(is_marker, (seen + _PRIOR_CASES) / (expected + _PRIOR_CASES), 1)
 
-    prior = np.log(size / (size * alive).sum(axis=1, keepdims=True)) - 1e9 * ~alive
+    prior = np.log(size / (size * alive).sum(axis=1, keepdims=True)) - _RULED_OUT * ~alive
     coefficients = np.broadcast_arrays(
         prior - (np.log(variance) + mean**2 / variance) / 2,
         -np.log(rare + terms.totals(base * lifts) + _TINY),
@@ -176,7 +242,7 @@ def _start(terms: Terms, alive: np.ndarray) -> Mixtures:
     shapes = [(size, alive.shape[1]) for size in terms.sizes]
     weights = np.vstack([np.random.default_rng(0).normal(0, 0.4, shape) for shape in shapes])
     coefficients = np.zeros((len(alive), 4, alive.shape[1]))
-    coefficients[:, 0] = -1e9 * ~alive
+    coefficients[:, 0] = -_RULED_OUT * ~alive
     return Mixtures(terms, weights, coefficients, np.zeros(weights.shape, bool))
 
 

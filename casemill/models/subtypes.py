@@ -13,16 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.functions.bitsets import contains, unpack
+from casemill.functions.bitsets import unpack
 from casemill.functions.dates import age_at
 from casemill.kernels import mixtures
 from casemill.kernels.mixtures import Mixtures, Terms
 from casemill.models.evaluation import MIN_GROUP_SIZE
 from casemill.operators.events import CONCEPT_KEY
-from casemill.operators.study import Study
+from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import Sized, lookup_table, measure
 from casemill.plans.checkpoints import checkpoint
-from casemill.plans.parallel import shipped
+from casemill.plans.numbering import dense_ids
+from casemill.plans.parallel import in_tasks, shipped, tasks_for
 from casemill.plans.skew import scattered_join
 
 # Phenotypes are fitted together up to about this many terms, which bounds what a pass sends out.
@@ -32,32 +33,40 @@ _CLASS = ["slot", "class_no"]
 
 
 def _cases_and_terms(study: Study, min_cases: int) -> tuple[DataFrame, Sized]:
-    """Each case's `onset_age`, `n_concepts` and `terms`, and the concept behind each term."""
-    firsts = study.first_events()
+    """Each case's `onset_age`, `n_concepts` and `history`, and the concept behind each term.
+
+    A history lists numbered concepts. It is gathered once per person and block, not per phenotype.
+    """
+    firsts, person = study.first_events(), F.col("person_id")
     labels = study.kept_labels("dob", events=firsts).where("cases != 0")
-    rows, defining = firsts.join(labels, "person_id"), measure(study.case_index())
-    rows = scattered_join(rows, defining, [*CONCEPT_KEY, "block"], F.col("person_id"), "left")
-    rows = unpack(rows, "cases").withColumn("defines", contains("coalesce(as_case, 0L)"))
+    rows = in_tasks(firsts, tasks_for(study.events), "person_id").join(labels, "person_id")
+    defining = measure(study.case_index())
+    marked = scattered_join(rows, defining, [*CONCEPT_KEY, "block"], person, "left")
 
+    numbers = dense_ids(firsts.select(*CONCEPT_KEY).distinct(), "concept_no")
     in_order = Window.partitionBy("slot").orderBy(*CONCEPT_KEY)
     terms = measure(
-        rows.where("NOT defines")
+        unpack(marked, "cases & ~coalesce(as_case, 0L)")
         .groupBy("slot", *CONCEPT_KEY)
         .count()
         .where(F.col("count") >= min_cases)
+        .join(numbers.hinted, CONCEPT_KEY)
         .withColumn("term", F.row_number().over(in_order) - 1)
     )
+    histories = (
+        scattered_join(rows, numbers, CONCEPT_KEY, person)
+        .groupBy(*BLOCK_KEY)
+        .agg(F.expr("collect_list(int(concept_no)) AS history"))
+    )
+    n_concepts = "size(history) - n_defining AS n_concepts"
     cases = (
-        scattered_join(rows, terms, ["slot", *CONCEPT_KEY], F.col("person_id"), "left")
-        .groupBy("slot", "person_id")
-        .agg(
-            F.min(F.when(F.col("defines"), age_at("event_date"))).alias("onset_age"),
-            F.expr("count_if(NOT defines) AS n_concepts"),
-            F.collect_list("term").alias("terms"),
-        )
+        unpack(marked, "cases & as_case")
+        .groupBy(*BLOCK_KEY, "slot")
+        .agg(F.min(age_at("event_date")).alias("onset_age"), F.count("*").alias("n_defining"))
+        .join(histories.hint("merge"), BLOCK_KEY)
+        .selectExpr("slot", "person_id", "onset_age", n_concepts, "history")
     )
-    # A task then holds few phenotypes and has few sums to send, while a large one spans tasks.
-    return checkpoint(cases.repartitionByRange("slot", "person_id")), terms
+    return checkpoint(cases), terms
 
 
 def _batches(sizes: pa.Table) -> Iterator[pa.Table]:
@@ -65,16 +74,25 @@ def _batches(sizes: pa.Table) -> Iterator[pa.Table]:
     return (sizes.filter(numbers == number) for number in np.unique(numbers))
 
 
-def _classify(cases: DataFrame, sizes: pa.Table, max_subtypes: int) -> tuple[DataFrame, DataFrame]:
+def _classify(
+    cases: DataFrame, concepts: DataFrame, sizes: pa.Table, max_subtypes: int
+) -> tuple[DataFrame, DataFrame]:
     """The cases of some phenotypes with their class, and each class's markers with a `weight`."""
     slots, n_cases, n_terms = (sizes[name].to_numpy() for name in ("slot", "n_cases", "n_terms"))
-    cases, terms = cases.where(f"slot BETWEEN {slots[0]} AND {slots[-1]}"), Terms(slots, n_terms)
+    is_fitted = f"slot BETWEEN {slots[0]} AND {slots[-1]}"
+    cases, terms = cases.where(is_fitted), Terms(slots, n_terms)
+    numbers = concepts.where(is_fitted).select("slot", "term", "concept_no").toArrow()
+    numbers = numbers.sort_by([("slot", "ascending"), ("term", "ascending")])["concept_no"]
+    pack = shipped(mixtures.pack, terms=terms, concepts=numbers.to_numpy())
     n_classes = np.clip(n_cases // MIN_GROUP_SIZE, 1, max_subtypes)
     columns = [f"c{number}" for number in range(n_classes.max())]
+    # A task then holds few phenotypes and has few sums to send, while a large one spans tasks.
+    ranged = cases.repartitionByRange("slot", "person_id").sortWithinPartitions("slot")
+    packs = checkpoint(ranged.mapInArrow(pack, "slot int, cases binary"))
 
     def sums_under(model: Mixtures) -> np.ndarray:
         schema = ", ".join(["place bigint", *(f"{name} double" for name in columns)])
-        partial = cases.mapInArrow(shipped(mixtures.tally, model=model), schema)
+        partial = packs.mapInArrow(shipped(mixtures.tally, model=model), schema)
         places, *totals = partial.groupBy("place").sum(*columns).toArrow().columns
         sums = np.zeros((terms.n_places, len(columns)))
         sums[places] = np.column_stack(totals)
@@ -89,8 +107,8 @@ def _classify(cases: DataFrame, sizes: pa.Table, max_subtypes: int) -> tuple[Dat
         "class_no": classes,
         "weight": model.weights[marked, classes],
     }
-    schema = f"{cases.schema.toDDL()}, class_no bigint, confidence double"
-    classed = cases.mapInArrow(shipped(mixtures.assign, model=model), schema)
+    schema = f"{cases.drop('history').schema.toDDL()}, class_no bigint, confidence double"
+    classed = packs.mapInArrow(shipped(mixtures.assign, model=model), schema)
     return classed, cases.sparkSession.createDataFrame(pa.table(markers))
 
 
@@ -119,12 +137,12 @@ def case_subtypes(study: Study, max_subtypes: int = 8, min_cases: int = 5) -> Da
     n_terms = terms.rows.groupBy("slot").agg(F.count("*").alias("n_terms"))
     sizes = n_cases.join(n_terms, "slot", "left").fillna(0).toArrow().sort_by("slot")
     nothing = (
-        cases.selectExpr("*", "0L AS class_no", "1D AS confidence").limit(0),
+        cases.selectExpr("* EXCEPT (history)", "0L AS class_no", "1D AS confidence").limit(0),
         terms.rows.selectExpr("slot", "term", "0L AS class_no", "0D AS weight").limit(0),
     )
-    fits = [nothing, *(_classify(cases, batch, max_subtypes) for batch in _batches(sizes))]
-    classed, markers = (reduce(DataFrame.union, parts) for parts in zip(*fits, strict=True))
-    classed = checkpoint(classed.drop("terms", "n_concepts"))
+    fits = [_classify(cases, terms.rows, batch, max_subtypes) for batch in _batches(sizes)]
+    classed, markers = (reduce(DataFrame.union, each) for each in zip(nothing, *fits, strict=True))
+    classed = checkpoint(classed.drop("n_concepts"))
     described = lookup_table(_descriptions(classed, markers.join(terms.rows, ["slot", "term"])))
     of_case = ["slot", "person_id", "onset_age", "subtype_no", "confidence"]
     of_subtype = ["subtype_size", "subtype_onset_age", "subtype_concepts"]
