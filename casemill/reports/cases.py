@@ -8,6 +8,9 @@ from casemill.functions.dates import age_at
 from casemill.operators.events import CONCEPT_KEY, first_events
 from casemill.operators.occurrences import case_histories
 from casemill.operators.study import BLOCK_KEY, Study
+from casemill.plans.broadcasts import measure
+from casemill.plans.parallel import in_tasks, tasks_for
+from casemill.plans.skew import scattered_join
 
 
 def control_cohort(study: Study) -> DataFrame:
@@ -28,7 +31,8 @@ def _case_concepts(study: Study, **dates: str) -> DataFrame:
     Keywords are further SQL aggregates over the concept's events. A case's rows share a window,
     and there is at most one for each concept of the vocabulary.
     """
-    concepts = first_events(study.events_in_use(), **dates).repartition("person_id")
+    concepts = first_events(study.events_in_use(), **dates)
+    concepts = in_tasks(concepts, tasks_for(study.events), "person_id")
     matched = study.with_cases(study.match_reduced(concepts))
     matched = matched.withColumnRenamed("event_date", "first_date")
     case = Window.partitionBy(*BLOCK_KEY, "slot")
@@ -41,9 +45,10 @@ def case_evidence(study: Study, concept: DataFrame) -> DataFrame:
     """Every concept and day on which a case matched the definition: the audit trail."""
     # One person's days of one concept are bounded by the calendar, however many records there are.
     rows = _case_concepts(study, days="collect_set(event_date)")
-    names = concept.select("concept_id", "concept_name")
+    defining = study.case_index().select("concept_id")
+    names = concept.select("concept_id", "concept_name").join(defining, "concept_id", "left_semi")
     return study.panel.named(
-        rows.join(names, "concept_id", "left")
+        scattered_join(rows, measure(names), ["concept_id"], F.col("person_id"), "left")
         .withColumn("event_date", F.explode("days"))
         .select(
             "slot",
