@@ -41,14 +41,17 @@ def matching_days(study: Study) -> DataFrame:
     """The distinct dates on which a person matches a criterion.
 
     Dates are made distinct while phenotypes are still packed, so the rows multiply only after
-    the last shuffle.
+    the last shuffle. Events are dealt out by person and day before they meet the index, which
+    spreads a person with many records and keeps the days of a whole file split out of memory.
     """
+    n_tasks = tasks_for(study.prepare().events)
+    events = in_tasks(study.events_in_use(), n_tasks, "person_id", "event_date")
     days = (
-        study.indexed_events()
+        study.indexed_events(events)
         .groupBy(*BLOCK_KEY, "domain_id", "event_date")
         .agg(*(F.bit_or(name).alias(name) for name in ROLE_SETS.values()))
     )
-    matched = _per_criterion(days.repartition("person_id").sortWithinPartitions("person_id"))
+    matched = _per_criterion(in_tasks(days, n_tasks, "person_id").sortWithinPartitions("person_id"))
     return matched.select("slot", "role", "domain_id", "person_id", "event_date")
 
 
@@ -67,6 +70,7 @@ def occurrence_summary(study: Study) -> DataFrame:
         )
     )
     births = study.store["demographics"].select("person_id", "dob")
+    births = in_tasks(births, tasks_for(study.events), "person_id")
     return summary.join(births, "person_id", "left").select(
         "slot",
         "role",

@@ -138,9 +138,9 @@ class Study:
     def _pruned_events(self) -> DataFrame:
         return self.store.pruned(self.prepare().events, self._index)
 
-    def indexed_events(self) -> DataFrame:
-        """Everyone's dated events beside the index rows that they match."""
-        return join_concepts(self._pruned_events, self._index)
+    def indexed_events(self, events: DataFrame | None = None) -> DataFrame:
+        """The `events`, by default everyone's dated ones, beside the index rows that they match."""
+        return join_concepts(self._pruned_events if events is None else events, self._index)
 
     def events_in_use(self, events: DataFrame | None = None) -> DataFrame:
         """Those of the `events`, by default the store's, that match any criterion."""
