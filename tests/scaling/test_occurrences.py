@@ -3,3 +3,7 @@ from casemill.operators import queries
 
 def test_occurrence_summary_takes_more_tasks_for_more_events(assert_tasks_follow_input):
     assert_tasks_follow_input(queries.occurrence_summary)
+
+
+def test_occurrence_with_dob_takes_more_tasks_for_more_events(assert_tasks_follow_input):
+    assert_tasks_follow_input(queries.occurrence_with_dob)
