@@ -29,7 +29,7 @@ def _by_month(rows: DataFrame, n_months: int) -> DataFrame:
     """Partition the rows so that a large month is split and many small ones are shared out."""
     n_tasks = shuffle_partitions(rows.sparkSession)
     if n_months < n_tasks:
-        return rows.hint("rebalance", "received_month")
+        return rows.repartitionByRange("received_month", "occurrence_id")
     return rows.repartitionByRange(n_tasks, "received_month", "occurrence_id")
 
 
@@ -60,20 +60,20 @@ class EventLog:
         return self._stored().select(*_COLUMNS)
 
     def append(self, events: DataFrame, months: Collection[str], batch: int) -> None:
-        """Store those `events` of the `months` that no earlier batch has."""
+        """Store those `events` of the `months` that no earlier batch has, each once."""
         if self._draft.unfinished():
             self.retain(lambda rows: rows)
         new = events.join(self._stored(months).where(f"batch < {batch}"), _EVENT_KEY, "left_anti")
         rows = new.selectExpr(*_COLUMNS, "received_month", f"{batch}L AS batch")
-        writer = _by_month(rows, len(months)).write.partitionBy(*_PARTITIONS)
+        # Copies land in one partition, so dropping them takes no shuffle of its own.
+        writer = _by_month(rows, len(months)).distinct().write.partitionBy(*_PARTITIONS)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def retain(self, keep: Filter) -> None:
-        """Reduce the log to the rows that `keep` returns."""
-        n_months = len(files.list_names(self.spark, self.path))
+        """Reduce the log to the rows that `keep` returns. They are read month by month already."""
 
         def write(rows: DataFrame, path: str) -> None:
-            writer = files.replacing(_by_month(rows, n_months), path, "received_month")
+            writer = files.replacing(rows, path, "received_month")
             writer.partitionBy(*_PARTITIONS).parquet(path)
 
         self._draft.rewrite(keep(self._stored()), write)
@@ -97,8 +97,8 @@ class EventIngest:
     def write_batch(self, events: DataFrame, batch: int) -> None:
         """Store the events not seen in earlier batches. A repeated batch replaces itself."""
         listed = F.array_join(F.collect_set("received_month").cast("array<string>"), ",")
-        distinct, seen = checkpoint_measured(events.distinct(), months=listed)
-        rows, months = self.blocklist.admitted(distinct), seen["months"].split(",")
+        arrived, seen = checkpoint_measured(events, months=listed)
+        rows, months = self.blocklist.admitted(arrived), seen["months"].split(",")
         together(
             self.spark,
             lambda: self.accepted.append(rows.where("is_standard"), months, batch),

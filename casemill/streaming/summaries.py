@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.operators.events import UNKNOWN_SITE, join_concepts
+from casemill.operators.events import CONCEPT_KEY, UNKNOWN_SITE, join_concepts
 from casemill.plans.broadcasts import Sized
+from casemill.plans.parallel import in_tasks, tasks_for
 from casemill.sources.blocklist import Blocklist
 from casemill.sources.tables import UpsertTable
 from casemill.streaming.running import start_stream
@@ -73,6 +74,15 @@ class CaseSummaries:
         self._table = stored_summaries(case_sets.rows.sparkSession, folder)
         self._blocklist = Blocklist(self._table.spark, folder)
 
+    def _by_person(self, events: DataFrame) -> DataFrame:
+        """The case events without repeats, shuffled before the phenotypes multiply them."""
+        days = (
+            join_concepts(events, self._case_sets, "left_semi")
+            .groupBy("person_id", *CONCEPT_KEY, "event_date")
+            .agg(F.min(F.to_date("received_at")).alias("received_at"))
+        )
+        return in_tasks(days, tasks_for(events), "person_id")
+
     def _summarised(self, events: DataFrame) -> DataFrame:
         pairs = join_concepts(events, self._case_sets).groupBy(*self._table.key)
         return pairs.agg(
@@ -84,7 +94,7 @@ class CaseSummaries:
         """Merge the `events` into the summaries that they touch."""
         if batch <= self._table.last_batch():
             return
-        arrived = self._blocklist.admitted(self._summarised(events))
+        arrived = self._blocklist.admitted(self._summarised(self._by_person(events)))
         merged = self._table.beside_stored(arrived).selectExpr(
             *self._table.key,
             "array_union(dates, coalesce(stored.dates, array())) AS dates",
