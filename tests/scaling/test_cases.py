@@ -3,3 +3,7 @@ from casemill.reports import queries
 
 def test_case_evidence_takes_more_tasks_for_more_events(assert_tasks_follow_input):
     assert_tasks_follow_input(queries.case_evidence)
+
+
+def test_concept_contribution_takes_more_tasks_for_more_events(assert_tasks_follow_input):
+    assert_tasks_follow_input(queries.concept_contribution)
