@@ -10,8 +10,9 @@ from casemill.kernels.bits import BITS, indicators
 
 COUNTS = ("n_case_case", "n_case_control", "n_control_case", "n_control_control", "n_either_case")
 
+# The people whose sets are held, still packed, for one round of partial counts.
+_PEOPLE_PER_CHUNK = 100_000
 # Small enough for the counts to be exact in 32-bit floats, and for the matrices to fit in memory.
-_PEOPLE_PER_PRODUCT = 100_000
 _PEOPLE_PER_BAND = 2048
 _STRIP = 256
 
@@ -19,15 +20,28 @@ _STRIP = 256
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        for start in range(0, batch.num_rows, _PEOPLE_PER_PRODUCT):
-            held.append(batch.slice(start, _PEOPLE_PER_PRODUCT))
-            if sum(part.num_rows for part in held) >= _PEOPLE_PER_PRODUCT:
+        for start in range(0, batch.num_rows, _PEOPLE_PER_CHUNK):
+            held.append(batch.slice(start, _PEOPLE_PER_CHUNK))
+            if sum(part.num_rows for part in held) >= _PEOPLE_PER_CHUNK:
                 yield pa.concat_batches(held)
                 held = []
     if held:
         yield pa.concat_batches(held)
 
 
+def _product(sets_a: np.ndarray, sets_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The people that each two bits share, and those of each bit, unpacking a band at a time."""
+    product = np.zeros((2 * BITS, 2 * BITS))
+    n_a, n_b = np.zeros((2, 2 * BITS))
+    for first in range(0, len(sets_a), _PEOPLE_PER_BAND):
+        band = slice(first, first + _PEOPLE_PER_BAND)
+        left, right = (indicators(sets[band], np.float32) for sets in (sets_a, sets_b))
+        product += left.T @ right
+        n_a += left.sum(axis=0)
+        n_b += right.sum(axis=0)
+    return product.reshape(2, BITS, 2, BITS), n_a, n_b
+
+
 def count_overlaps(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
     """Partial `COUNTS` for every `slot_a` < `slot_b`, as products of indicator matrices."""
     bit_a, bit_b = np.indices((BITS, BITS), dtype=np.int32).reshape(2, -1)
@@ -35,10 +49,9 @@ def count_overlaps(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[
         sides = [chunk[side].flatten().to_numpy() for side in ("cases", "controls")]
         sets = np.stack(sides, axis=1).reshape(chunk.num_rows, -1, 2)
         for block_a, block_b in combinations_with_replacement(range(sets.shape[1]), 2):
-            left, right = (indicators(sets[:, block], np.float32) for block in (block_a, block_b))
-            product = (left.T @ right).reshape(2, BITS, 2, BITS)
+            product, n_a, n_b = _product(sets[:, block_a], sets[:, block_b])
             shared = [product[side_a, bit_a, side_b, bit_b] for side_a, side_b in np.ndindex(2, 2)]
-            either = left.sum(axis=0)[bit_a] + right.sum(axis=0)[bit_b] - shared[0]
+            either = n_a[bit_a] + n_b[bit_b] - shared[0]
 
             slot_a, slot_b = block_a * BITS + bit_a, block_b * BITS + bit_b
             wanted = (slot_a < slot_b) & (slot_b < n_slots)
