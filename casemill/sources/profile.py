@@ -19,6 +19,17 @@ def _values(table: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(stack(cells, "source", "number", "text"))
 
 
+def _distinct(values: DataFrame) -> DataFrame:
+    """One row per text, and per 64 consecutive numbers with a bit for each that is `present`.
+
+    Ids and dates lie close together, so there are far fewer such rows to hold than values.
+    """
+    return values.groupBy("source", F.shiftright("number", 6).alias("word"), "text").agg(
+        F.count("*").alias("count"),
+        F.expr("bit_or(shiftleft(1L, int(number & 63))) AS present"),
+    )
+
+
 def _shown(number: str, text: str) -> Column:
     as_date = F.date_from_unix_date(F.col(number).cast("int")).cast("string")
     as_number = F.coalesce(F.col(number).cast("string"), text)
@@ -33,17 +44,16 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     columns = text_table(spark, table_name=table_names, column_name=column_names, kind=kinds)
 
     values = reduce(DataFrame.unionByName, (_values(*entry) for entry in tables.items()))
-    is_null = F.isnull("number") & F.isnull("text")
+    is_null = F.isnull("word") & F.isnull("text")
     figures = (
-        values.groupBy("source", "number", "text")
-        .count()
+        _distinct(values)
         .groupBy("source")
         .agg(
             F.sum("count").alias("n_rows"),
             F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
-            F.count_if(~is_null).alias("n_distinct"),
-            F.min("number").alias("min_number"),
-            F.max("number").alias("max_number"),
+            F.expr("coalesce(sum(bit_count(present)), count(text)) AS n_distinct"),
+            F.expr("min(word * 64 + (instr(reverse(bin(present)), '1') - 1)) AS min_number"),
+            F.expr("max(word * 64 + (length(bin(present)) - 1)) AS max_number"),
             F.min("text").alias("min_text"),
             F.max("text").alias("max_text"),
         )
