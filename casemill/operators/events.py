@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.plans.broadcasts import Sized
+from casemill.plans.parallel import in_tasks
 from casemill.plans.skew import scattered_join
 from casemill.schemas import DOMAINS, Domain
 from casemill.sources.omop import Source
@@ -68,6 +69,17 @@ def first_events(events: DataFrame, **aggregates: str) -> DataFrame:
     return events.groupBy(*keys).agg(F.min("event_date").alias("event_date"), *more)
 
 
+def first_events_by_person(events: DataFrame, n_tasks: int, **aggregates: str) -> DataFrame:
+    """`first_events`, reduced in at least `n_tasks` and then partitioned by person into as many.
+
+    Events are dealt out by person and concept first. A task then holds only its share of those
+    pairs, whatever the size of file splits and the session's number of partitions, and a person
+    with many records stays spread until one row per concept is left.
+    """
+    dealt = in_tasks(events, n_tasks, "person_id", "concept_id")
+    return in_tasks(first_events(dealt, **aggregates), n_tasks, "person_id")
+
+
 def person_concepts(events: DataFrame, people: DataFrame | None = None) -> DataFrame:
     """The distinct concepts of each person, or of each of the given `people`."""
     pairs = events.select("person_id", *CONCEPT_KEY).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemill.functions.bitsets import unpack
 from casemill.functions.dates import age_at
 from casemill.functions.reshaping import stack
-from casemill.operators.events import first_events, join_concepts
+from casemill.operators.events import first_events_by_person, join_concepts
 from casemill.operators.evidence import ROLE_SETS
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import Sized
@@ -25,9 +25,10 @@ def set_matches(events: DataFrame, sets: Sized, people: DataFrame) -> DataFrame:
     Only `people` are kept, with their columns. The result is partitioned by person before it
     multiplies, so grouping it by person and set needs no shuffle if the sets can be broadcast.
     """
-    firsts, n_tasks = first_events(join_concepts(events, sets, "left_semi")), tasks_for(events)
+    n_tasks = tasks_for(events)
+    firsts = first_events_by_person(join_concepts(events, sets, "left_semi"), n_tasks)
     # Both sides, or the join would fall back on the partitions that the people come in.
-    firsts, people = (in_tasks(side, n_tasks, "person_id") for side in (firsts, people))
+    people = in_tasks(people, n_tasks, "person_id")
     return join_concepts(firsts.join(people, "person_id"), sets)
 
 

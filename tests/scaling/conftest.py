@@ -19,3 +19,20 @@ def assert_tasks_follow_input(spark, awkward_dir, configure, monkeypatch):
             assert_as_stated(rows, query.__name__, awkward_dir)
 
     return check
+
+
+@pytest.fixture
+def assert_reduction_follows_input(spark, awkward_dir, configure, monkeypatch):
+    """Check that events are reduced per person and concept in as many tasks as they fill."""
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    configure({"spark.casemill.taskInputBytes": "1000"})
+    monkeypatch.setattr("casemill.plans.parallel.scanned_bytes", lambda rows: n_tasks * 1000)
+
+    def check(query) -> None:
+        rows = query(spark, awkward_dir)
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan_of(rows))
+        by_pair = [int(n) for keys, n in shuffles if "person_id" in keys and "concept_id" in keys]
+        assert by_pair == [n_tasks]
+        assert_as_stated(rows, query.__name__, awkward_dir)
+
+    return check

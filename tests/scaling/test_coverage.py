@@ -3,3 +3,7 @@ from casemill.vocabulary import queries
 
 def test_procedure_vocabulary_coverage_takes_more_tasks_for_more_events(assert_tasks_follow_input):
     assert_tasks_follow_input(queries.procedure_vocabulary_coverage)
+
+
+def test_procedure_vocabulary_coverage_reduces_events_in_many_tasks(assert_reduction_follows_input):
+    assert_reduction_follows_input(queries.procedure_vocabulary_coverage)
