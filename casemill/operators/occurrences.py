@@ -38,14 +38,15 @@ def matching_events(study: Study) -> DataFrame:
     return matched.select("slot", "role", "domain_id", "person_id", "concept_id", "event_date")
 
 
-def matching_days(study: Study) -> DataFrame:
+def matching_days(study: Study, n_tasks: int | None = None) -> DataFrame:
     """The distinct dates on which a person matches a criterion.
 
     Dates are made distinct while phenotypes are still packed, so the rows multiply only after
     the last shuffle. Events are dealt out by person and day before they meet the index, which
     spreads a person with many records and keeps the days of a whole file split out of memory.
+    By default `n_tasks` follows the size of the events.
     """
-    n_tasks = tasks_for(study.prepare().events)
+    n_tasks = n_tasks or tasks_for(study.prepare().events)
     events = in_tasks(study.events_in_use(), n_tasks, "person_id", "event_date")
     days = (
         study.indexed_events(events)
@@ -61,8 +62,10 @@ def occurrence_summary(study: Study) -> DataFrame:
 
     `dob` and the ages are null for people whom the store does not know.
     """
+    births = study.prepare().store["demographics"].select("person_id", "dob")
+    n_tasks = max(tasks_for(study.events), tasks_for(births))
     summary = (
-        matching_days(study)
+        matching_days(study, n_tasks)
         .groupBy("slot", "role", "domain_id", "person_id")
         .agg(
             F.min("event_date").alias("min_date"),
@@ -70,8 +73,8 @@ def occurrence_summary(study: Study) -> DataFrame:
             F.count("*").alias("n_dates"),
         )
     )
-    births = study.store["demographics"].select("person_id", "dob")
-    births = in_tasks(births, tasks_for(study.events), "person_id")
+    # Each task looks up its own people. A merge join would hold and sort all their summaries.
+    births = in_tasks(births, n_tasks, "person_id").hint("shuffle_hash")
     return summary.join(births, "person_id", "left").select(
         "slot",
         "role",

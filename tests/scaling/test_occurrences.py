@@ -1,4 +1,7 @@
+import re
+
 from casemill.operators import queries
+from tests.comparing import assert_as_stated, plan_of
 
 
 def test_occurrence_summary_takes_more_tasks_for_more_events(assert_tasks_follow_input):
@@ -7,3 +10,25 @@ def test_occurrence_summary_takes_more_tasks_for_more_events(assert_tasks_follow
 
 def test_occurrence_with_dob_takes_more_tasks_for_more_events(assert_tasks_follow_input):
     assert_tasks_follow_input(queries.occurrence_with_dob)
+
+
+def test_birth_dates_are_added_without_sorting_the_summaries(spark, awkward_dir, as_if_large):
+    rows = queries.occurrence_with_dob(spark, awkward_dir)
+
+    assert re.findall(r"(\w+Join) \[person_id#", plan_of(rows)) == ["ShuffledHashJoin"]
+    assert_as_stated(rows, "occurrence_with_dob", awkward_dir)
+
+
+def test_many_people_with_few_events_take_more_tasks(spark, awkward_dir, configure, monkeypatch):
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    configure({"spark.casemill.taskInputBytes": "1000"})
+    monkeypatch.setattr(
+        "casemill.plans.parallel.scanned_bytes",
+        lambda rows: n_tasks * 1000 if "dob" in rows.columns else 1000,
+    )
+
+    rows = queries.occurrence_with_dob(spark, awkward_dir)
+
+    by_person = re.findall(r"hashpartitioning\(person_id#\w+, (\d+)\)", plan_of(rows))
+    assert by_person == [str(n_tasks)] * 2
+    assert_as_stated(rows, "occurrence_with_dob", awkward_dir)
