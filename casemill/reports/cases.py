@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from casemill.functions.bitsets import contains, unpack
 from casemill.functions.dates import age_at
-from casemill.operators.events import CONCEPT_KEY, first_events
+from casemill.operators.events import CONCEPT_KEY, first_events_by_person
 from casemill.operators.occurrences import case_histories
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import measure
-from casemill.plans.parallel import in_tasks, tasks_for
+from casemill.plans.parallel import tasks_for
 from casemill.plans.skew import scattered_join
 
 
@@ -31,8 +31,7 @@ def _case_concepts(study: Study, **dates: str) -> DataFrame:
     Keywords are further SQL aggregates over the concept's events. A case's rows share a window,
     and there is at most one for each concept of the vocabulary.
     """
-    concepts = first_events(study.events_in_use(), **dates)
-    concepts = in_tasks(concepts, tasks_for(study.events), "person_id")
+    concepts = first_events_by_person(study.events_in_use(), tasks_for(study.events), **dates)
     matched = study.with_cases(study.match_reduced(concepts))
     matched = matched.withColumnRenamed("event_date", "first_date")
     case = Window.partitionBy(*BLOCK_KEY, "slot")

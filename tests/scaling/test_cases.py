@@ -7,3 +7,11 @@ def test_case_evidence_takes_more_tasks_for_more_events(assert_tasks_follow_inpu
 
 def test_concept_contribution_takes_more_tasks_for_more_events(assert_tasks_follow_input):
     assert_tasks_follow_input(queries.concept_contribution)
+
+
+def test_case_evidence_reduces_events_in_many_tasks(assert_reduction_follows_input):
+    assert_reduction_follows_input(queries.case_evidence)
+
+
+def test_concept_contribution_reduces_events_in_many_tasks(assert_reduction_follows_input):
+    assert_reduction_follows_input(queries.concept_contribution)
