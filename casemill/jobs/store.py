@@ -15,13 +15,16 @@ from casemill.schemas import OMOP_TABLES
 from casemill.sources import delimited, files
 from casemill.sources.ancestry import read_ancestry
 from casemill.sources.omop import open_source, qualified_dataset
-from casemill.sources.tables import Table
+from casemill.sources.tables import Filter, Table
 
 log = logging.getLogger(__name__)
 
 # The metadata holds this key while a release is being merged in.
 UNFINISHED_RELEASE = "unfinished_release"
 
+# The partition that wrote a row's file, which is named `part-<number>-...`.
+_PART_NUMBER = "int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1))"
+
 
 class StoreFolder:
     """A store on storage: a folder per table, their TSV copies under `tsv`, and `metadata`.
@@ -75,6 +78,24 @@ class StoreFolder:
         if tsv or self.has_tsv(name):
             self.export_tsv(name)
 
+    def retain(self, name: str, keep: Filter) -> None:
+        """Reduce a table and its TSV copy to the rows that `keep` returns, in all versions.
+
+        Rows stay in the part that holds them, so it takes no pass to find new ranges of the key.
+        """
+        table = self.table(name)
+        if keys := STORE_KEYS.get(name):
+            parts = files.list_names(self.spark, table.folder())
+            n_parts = 1 + max((int(part.split("-")[1]) for part in parts), default=0)
+            rows = keep(table.read().withColumn("part", F.expr(_PART_NUMBER)))
+            rows = rows.repartitionById(n_parts, "part").drop("part").sortWithinPartitions(*keys)
+        else:
+            rows = keep(table.read())
+        table.replace(rows, **table.note())
+        if self.has_tsv(name):
+            self.export_tsv(name)
+        table.forget_previous()
+
     def export_tsv(self, name: str) -> None:
         """Replace a table's TSV copy with its current rows."""
         delimited.write_tsv(self.table(name).read(), self.tsv_path(name))

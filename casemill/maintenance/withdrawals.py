@@ -52,16 +52,10 @@ def person_file(spark: SparkSession, path: str) -> Holding:
 
 def store_tables(store: StoreFolder) -> dict[str, Holding]:
     """The person-level tables of a store. They stay sorted, and their TSV copies follow."""
-
-    def retain(name: str, keep: Filter) -> None:
-        table = store.table(name)
-        store.write(name, keep(table.read()), **table.note())
-        table.forget_previous()
-
     present = [name for name in PERSON_LEVEL_TABLES if store.table(name).exists()]
     if not present:
         raise SourceError(f"There is no store at {store.path}")
-    return {name: Holding(store.table(name).read, partial(retain, name)) for name in present}
+    return {name: Holding(store.table(name).read, partial(store.retain, name)) for name in present}
 
 
 def study_results(study: StudyFolder) -> Holding:
@@ -103,13 +97,16 @@ def live_labels(spark: SparkSession, folder: str) -> Holding:
     return Holding(lambda: table.read().selectExpr(per_label), table.retain)
 
 
-def _records_per_person(spark: SparkSession, holdings: Mapping[str, Holding]) -> DataFrame:
+def _records(spark: SparkSession, holdings: Mapping[str, Holding]) -> DataFrame:
     def people(name: str) -> DataFrame:
         return holdings[name].records().select(F.lit(name).alias("name"), "person_id")
 
     none = spark.sql("SELECT '' AS name, 0L AS person_id LIMIT 0")
-    records = reduce(DataFrame.union, concurrently(spark, people, holdings), none)
-    return records.groupBy("name", "person_id").count()
+    return reduce(DataFrame.union, concurrently(spark, people, holdings), none)
+
+
+def _records_per_person(spark: SparkSession, holdings: Mapping[str, Holding]) -> DataFrame:
+    return _records(spark, holdings).groupBy("name", "person_id").count()
 
 
 def purge_withdrawn(updates: DataFrame, holdings: Mapping[str, Holding]) -> DataFrame:
@@ -134,8 +131,7 @@ def purge_withdrawn(updates: DataFrame, holdings: Mapping[str, Holding]) -> Data
     keep = partial(without_people, people=withdrawn)
     concurrently(spark, lambda held: held.retain(keep), holdings.values())
 
-    remaining = _records_per_person(spark, holdings)
-    after = remaining.groupBy("name").agg(F.sum("count").alias("n_after"))
+    after = _records(spark, holdings).groupBy("name").agg(F.count("*").alias("n_after"))
     return (
         files.text_table(spark, name=list(holdings))
         .join(before, "name", "left")

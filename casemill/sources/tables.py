@@ -174,6 +174,9 @@ class UpsertTable:
         pending = self._pending()
         return pending[-1].version if pending else self._folded_batch()
 
+    def _awaits_first_rows(self) -> bool:
+        return self.last_batch() < 0 and self._base.read().isEmpty()
+
     def create(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless it exists already."""
         if not self.exists():
@@ -203,13 +206,18 @@ class UpsertTable:
 
         If the keys are few they filter the scan, so that the rest of the table is not shuffled.
         """
+        if self._awaits_first_rows():
+            return rows.withColumn("stored", F.lit(None).cast(self._base.read().schema))
         arrived = measure(rows, left_out=set(rows.columns) - set(self.key))
         stored = self.read(arrived.narrowed(*self.key)).selectExpr(*self.key, "struct(*) AS stored")
         return arrived.rows.join(stored, self.key, "left")
 
     def upsert(self, rows: DataFrame, batch: int, **note: Any) -> None:
-        """Insert or replace `rows` by key. Batches count up; the latest may be sent again."""
-        if not self.exists():
+        """Insert or replace `rows` by key. Batches count up; the latest may be sent again.
+
+        The first rows become the base, so that readers need not lay them over an empty one.
+        """
+        if not self.exists() or self._awaits_first_rows():
             self._base.replace(rows, folded_batch=batch, folded_note=note)
             return
         in_use = {commit.folder for commit in self._pending() if commit.version != batch}

@@ -104,6 +104,8 @@ class CaseSummaries:
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume with a stream of usable `events` that have `received_at`."""
+        # A batch is read with all the columns of its stream, whichever of them are used.
+        events = events.select("person_id", *CONCEPT_KEY, "event_date", "received_at")
         nothing = self._table.spark.read.schema(events.schema).parquet()
         self._table.create(self._summarised(nothing))
         return start_stream(events, self._folder, self.write_batch, every)

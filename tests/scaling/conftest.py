@@ -5,6 +5,23 @@ import pytest
 from tests.comparing import assert_as_stated, plan_of
 
 
+@pytest.fixture
+def counted(spark):
+    """Wrap a frame so that each row is counted whenever it is computed."""
+
+    def wrap(rows):
+        n_computed = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                n_computed.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), n_computed
+
+    return wrap
+
+
 @pytest.fixture
 def assert_tasks_follow_input(spark, awkward_dir, configure, monkeypatch):
     """Check that a query deals its people to as many tasks as its input fills, and stays right."""
