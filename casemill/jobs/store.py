@@ -1,6 +1,7 @@
 """Building the analysis store from raw tables."""
 
 import logging
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from casemill.errors import IncompleteStoreError
 from casemill.operators.people import ancestry_conflicts
 from casemill.operators.store import STORE_KEYS, SourceStore, Store
+from casemill.plans.checkpoints import computed_once
 from casemill.plans.parallel import concurrently, together
-from casemill.schemas import OMOP_TABLES
+from casemill.schemas import DOMAINS, OMOP_TABLES
 from casemill.sources import delimited, files
 from casemill.sources.ancestry import read_ancestry
 from casemill.sources.omop import open_source, qualified_dataset
@@ -22,6 +24,10 @@ log = logging.getLogger(__name__)
 # The metadata holds this key while a release is being merged in.
 UNFINISHED_RELEASE = "unfinished_release"
 
+# A sort passes over its input twice, first to find ranges of the key. These extracts may have no
+# shuffle that holds their rows in between, so each pass would read and filter the raw table.
+_KEPT_FOR_SORTING = {name for domain in DOMAINS for name in (domain.events, domain.descendants)}
+
 # The partition that wrote a row's file, which is named `part-<number>-...`.
 _PART_NUMBER = "int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1))"
 
@@ -138,11 +144,17 @@ def build_store(
     tables = {name: extracts[name] for name in STORE_KEYS}
 
     store = StoreFolder(spark, output)
+
+    def write(name: str) -> None:
+        keep = computed_once if name in _KEPT_FOR_SORTING else nullcontext
+        with keep(tables[name]) as rows:
+            store.write(name, rows, tsv)
+
     if store.provenance():
         store.record_provenance({})
     together(
         spark,
-        lambda: concurrently(spark, lambda name: store.write(name, tables[name], tsv), tables),
+        lambda: concurrently(spark, write, tables),
         lambda: report_ancestry_conflicts(ancestry, store.table("ancestry_conflicts")),
     )
     store.record_provenance(

@@ -14,7 +14,7 @@ from casemill.jobs.store import UNFINISHED_RELEASE
 from casemill.jobs.workflow import StudyFolder
 from casemill.maintenance.people import merge_people
 from casemill.operators.store import SourceStore
-from casemill.plans.checkpoints import checkpoint_as_table
+from casemill.plans.checkpoints import checkpoint_as_table, computed_once
 from casemill.plans.parallel import concurrently, together
 from casemill.schemas import DOMAINS
 from casemill.sources.delimited import TAB
@@ -26,8 +26,9 @@ def _merge_events(study: StudyFolder, table: str, events: DataFrame, release: st
     stored = study.store.table(table)
     merged = stored.note().get("releases", [])
     if release not in merged:
-        rows = stored.read().unionByName(study.blocklist.admitted(events))
-        study.store.write(table, rows, releases=[*merged, release])
+        # The sort passes over its input twice, and the raw events need not be read for each pass.
+        with computed_once(study.blocklist.admitted(events)) as new:
+            study.store.write(table, stored.read().unionByName(new), releases=[*merged, release])
     elif study.store.has_tsv(table):
         study.store.export_tsv(table)
 

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,6 +42,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors' disks for a block that passes over them more than once.
+
+    Unlike a `checkpoint`, the copy is gone after the block, and a lost part is computed again.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but through Parquet, which is what loops need.
 
