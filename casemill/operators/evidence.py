onset_age_profile: hold only a share of the case days in each task

Symptom: Case histories took more memory per task as the events grew, until they spilled.
Evidence: At 0.12 GB each scan task grouped a whole file split after the concept index had multiplied it (236 MB), and a window sorted 8.4M wide rows in the session's fixed partitions (234 MB). Ineligible people went through both shuffles.
Fix: Eligible people's events are dealt out by person and day, in tasks that follow the input size, before they meet the index. Each day becomes one row of evidence per block, so the window gets 5.2M rows and one grouping goes away. case_cohort shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 978 -> 603 s, shuffle 4.53 -> 2.56 GB, spill 1.49 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 901 -> 202 MB; at 6 GB of input CPU 3907 -> 2542 s, shuffle 25.51 -> 18.49 GB, spill 8.70 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 1143 -> 810 MB; with hot keys, at 1 GB of input CPU 1088 -> 593 s, shuffle 5.03 -> 2.33 GB, spill 1.68 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 34 -> 5 s, peak JVM execution memory of a task 800 -> 193 MB.

@@ -113,6 +113,12 @@ def gather_evidence(matches: DataFrame, **readings: Reading) -> DataFrame:
     )
 
 
+def merged_evidence(parts: str, over: str) -> Column:
+    """`over` a window: the evidence of all its rows together, from each one's column `parts`."""
+    sets = (f"bit_or({parts}.{name}) OVER ({over}) AS {name}" for name in EVIDENCE)
+    return F.expr(f"struct({', '.join(sets)})")
+
+
 def no_evidence() -> Column:
     """The evidence of a person without events."""
     return F.expr(f"struct({', '.join(f'0L AS {name}' for name in EVIDENCE)})")

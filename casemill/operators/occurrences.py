@@ -7,7 +7,7 @@ from casemill.functions.bitsets import unpack
 from casemill.functions.dates import age_at
 from casemill.functions.reshaping import stack
 from casemill.operators.events import first_events_by_person, join_concepts
-from casemill.operators.evidence import ROLE_SETS
+from casemill.operators.evidence import ROLE_SETS, Reading
 from casemill.operators.study import BLOCK_KEY, Study
 from casemill.plans.broadcasts import Sized
 from casemill.plans.parallel import in_tasks, tasks_for
@@ -97,22 +97,23 @@ def onsets(study: Study) -> DataFrame:
 
 
 def case_histories(study: Study) -> DataFrame:
-    """Each case with `ancestry`, `first_date`, `onset_age` and the `n_dates` of case events."""
-    # Only case events need their dates. Domains stay apart until the universe has been tested.
-    day = F.expr("if(as_case != 0, event_date, NULL) AS event_date")
+    """Each case with `ancestry`, `first_date`, `onset_age` and the `n_dates` of case events.
+
+    The eligible people's events are dealt out by person and day before the index multiplies them,
+    so a task holds only its share of the days and a person with many records stays spread. A day's
+    evidence is one row per block, whatever its domains and age bounds.
+    """
+    n_tasks = tasks_for(study.prepare().events)
+    people = study.people_lookup.select("person_id", "ancestry", "dob")
+    events = study.events_in_use().join(people, "person_id")
+    dealt = in_tasks(events, n_tasks, "person_id", "event_date")
     days = (
-        study.indexed_events()
-        .groupBy(*BLOCK_KEY, day, "domain_id", "min_age", "max_age")
-        .agg(*(F.bit_or(name).alias(name) for name in ROLE_SETS.values()))
-        .repartition("person_id")
-        .join(study.people_lookup.select("person_id", "ancestry", "dob"), "person_id")
-        .withColumn("age", age_at("event_date"))
-    )
-    case_days = (
-        study.with_cases(days)
-        .where("as_case & cases != 0")
+        study.indexed_events(dealt.withColumn("age", age_at("event_date")))
         .groupBy(*BLOCK_KEY, "ancestry", "dob", "event_date")
-        .agg(F.expr("bit_or(as_case & cases) AS phenotypes"))
+        .agg(Reading().evidence().alias("day"))
+    )
+    case_days = study.with_cases(in_tasks(days, n_tasks, "person_id"), parts="day").selectExpr(
+        *BLOCK_KEY, "ancestry", "dob", "event_date", "day.case_event & cases AS phenotypes"
     )
     return (
         unpack(case_days, "phenotypes")

@@ -165,13 +165,18 @@ class Study:
         """`matches` for `events` of which nobody has many."""
         return evidence.match_events(events, self.people_lookup, self._index)
 
-    def with_cases(self, matches: DataFrame) -> DataFrame:
+    def with_cases(self, matches: DataFrame, parts: str | None = None) -> DataFrame:
         """Give each of the `matches` the set `cases` of its person and block.
 
         A case always has a match, so a report on the cases' events needs no second scan. The
         matches must be reduced to a bounded number per person, such as one per concept or per day.
+        If that has turned them into evidence already, `parts` names its column.
         """
-        gathered = evidence.Reading().evidence(over=f"PARTITION BY {', '.join(BLOCK_KEY)}")
+        over = f"PARTITION BY {', '.join(BLOCK_KEY)}"
+        if parts:
+            gathered = evidence.merged_evidence(parts, over)
+        else:
+            gathered = evidence.Reading().evidence(over)
         rows = with_cohorts(self.with_requirements(matches.withColumn("evidence", gathered)))
         return rows.select(*matches.columns, "cases")
 
