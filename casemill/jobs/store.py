@@ -88,18 +88,19 @@ class StoreFolder:
         """Reduce a table and its TSV copy to the rows that `keep` returns, in all versions.
 
         Rows stay in the part that holds them, so it takes no pass to find new ranges of the key.
+        A table in one part has no ranges to keep, and is divided anew rather than left to one task.
         """
-        table = self.table(name)
-        if keys := STORE_KEYS.get(name):
-            parts = files.list_names(self.spark, table.folder())
-            n_parts = 1 + max((int(part.split("-")[1]) for part in parts), default=0)
+        table, keys = self.table(name), STORE_KEYS.get(name)
+        parts = files.list_names(self.spark, table.folder())
+        if keys and len(parts) > 1:
+            n_parts = 1 + max(int(part.split("-")[1]) for part in parts)
             rows = keep(table.read().withColumn("part", F.expr(_PART_NUMBER)))
             rows = rows.repartitionById(n_parts, "part").drop("part").sortWithinPartitions(*keys)
+            table.replace(rows, **table.note())
+            if self.has_tsv(name):
+                self.export_tsv(name)
         else:
-            rows = keep(table.read())
-        table.replace(rows, **table.note())
-        if self.has_tsv(name):
-            self.export_tsv(name)
+            self.write(name, keep(table.read()), **table.note())
         table.forget_previous()
 
     def export_tsv(self, name: str) -> None:
